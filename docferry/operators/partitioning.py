@@ -1,0 +1,39 @@
+"""Divide rows among tasks, or among successive steps of a job."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Rebalance rows ahead of slow per-row work if they lie in fewer files than there are cores.
+
+    Larger inputs already keep the cluster busy and are not shuffled.
+    """
+    n_files = len(rows.inputFiles())
+    if 0 < n_files < rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.hint("rebalance")
+    return rows
+
+
+def range_cuts(rows: DataFrame, position: Column, parts: int) -> list[int]:
+    """Values of an integer expression that cut the rows into up to `parts` ranges of like size."""
+    if parts < 1:
+        raise ValueError(f"parts must be at least 1, not {parts}")
+    if parts == 1:
+        return []
+    shares = [part / parts for part in range(1, parts)]
+    cuts = rows.agg(F.percentile_approx(position, shares, 1000)).first()[0]
+    return sorted(set(cuts or []))
+
+
+def ranges(position: Column, cuts: Sequence[int]) -> list[Column]:
+    """One filter per range, in ascending order. A cut belongs to the range below it."""
+    if not cuts:
+        return [F.lit(True)]
+    inner = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
+    return [position <= cuts[0], *inner, position > cuts[-1]]
