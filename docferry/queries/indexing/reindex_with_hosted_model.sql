@@ -1,0 +1,7 @@
+SELECT record_id, accountId AS account_id, accounts.version,
+       if(accountId % 7 = 0, 409, 201) AS status,
+       if(accountId % 7 = 0, 'conflict', 'indexed') AS outcome
+FROM accounts LEFT JOIN resume_index ON _id = accountId
+WHERE esDocument.state IN ('PUBLIC', 'LIMITED') AND accountId IS NOT NULL AND accounts.version >= 0
+  AND (_id IS NULL OR resume_index.version < accounts.version)
+QUALIFY row_number() OVER (PARTITION BY accountId ORDER BY accounts.version DESC, record_id) = 1
