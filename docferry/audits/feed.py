@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.nested import Field
-from docferry.functions.outcomes import is_writable
 from docferry.functions.payload import PayloadLayout, json_with_nulls, model_payload
 from docferry.functions.times import MILLIS_PER_DAY, floor_div
 from docferry.layout import ACCOUNT, DOCUMENT
-from docferry.operators.documents import with_document
+from docferry.operators.documents import versioned_actions, with_document
 from docferry.operators.selection import activity_dates
 from docferry.operators.skew import with_preceding_max
+from docferry.operators.versioning import writable
 
 
 def missed_by_nightly_runs(
@@ -47,17 +47,14 @@ def payload_changes(updates: DataFrame, layout: PayloadLayout) -> DataFrame:
 
     Payloads are compared by their SHA-256, so that only a few dozen bytes per update are shuffled.
     """
-    payload = json_with_nulls(model_payload(Field.of(updates, DOCUMENT), layout))
-    digests = (
-        updates.filter(is_writable(F.col(ACCOUNT), F.col("version"), F.col(DOCUMENT)))
-        .select(
-            "update_id",
-            F.col(ACCOUNT).alias("account_id"),
-            "version",
-            F.unhex(F.sha2(payload, 256)).alias("digest"),
-        )
-        .distinct()
-    )
+    actions = writable(versioned_actions(updates, "update_id", drop=()))
+    payload = json_with_nulls(model_payload(Field.of(actions, "_source"), layout))
+    digests = actions.select(
+        F.col("sequence").alias("update_id"),
+        F.col("_id").alias("account_id"),
+        "version",
+        F.unhex(F.sha2(payload, 256)).alias("digest"),
+    ).distinct()
     order = ["version", "update_id"]
     lagged = with_preceding_max(digests, "before", F.struct(*order, "digest"), ["account_id"], order)
     return lagged.select(

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.functions.nested import Field, presence
+from docferry.functions.nested import Field
 from docferry.functions.predicates import fails, is_visible, names_of_true
 from docferry.layout import HELPER_LISTS, VECTOR
 from docferry.operators import versioning
@@ -18,8 +18,9 @@ from docferry.operators.history import current_documents, pool_history, records_
 
 def reconcile(records: DataFrame, index: DataFrame) -> DataFrame:
     """Each account's highest source version and indexed version, with a `verdict` on the pair."""
+    actions = versioned_actions(records, "record_id")
     sources = (
-        versioning.writable(versioned_actions(records, "record_id", drop=()))
+        versioning.writable(actions)
         .groupBy("_id")
         .agg(F.max("version").alias("source_version"), F.count("*").alias("n_records"))
     )
@@ -67,10 +68,8 @@ def leftovers(records: DataFrame, updates: DataFrame, index: DataFrame) -> DataF
 
     Runs select by state and never delete, so nothing else takes these out of the index.
     """
-    states = pool_history(records, updates).withColumns(
-        {"source_state": F.col("_source.state"), "_source": presence("_source")}
-    )
-    current = current_documents(states).select(
+    history = pool_history(records, updates).withColumn("source_state", F.col("_source.state"))
+    current = current_documents(history.drop("_source")).select(
         "_id", F.col("version").alias("source_version"), "source_state"
     )
     visible = index.filter(is_visible(F.col("_source.state"))).select(

@@ -47,8 +47,8 @@ def accounts_left_without_vector(calls: DataFrame) -> DataFrame:
 def latency_fit(calls: DataFrame) -> DataFrame:
     """Fit latency = base_ms + ms_per_doc * documents + ms_per_kb * kilobytes to successful calls.
 
-    This is ordinary least squares, solved from centred moments that one aggregate gathers. If the
-    solution is not unique, only `n_calls` is given.
+    This is ordinary least squares: one aggregate solves it from centred moments, and a second
+    measures the residuals. If the solution is not unique, only `n_calls` is given.
     """
     observations = (
         calls.filter(F.col("status") == 200)
@@ -61,19 +61,21 @@ def latency_fit(calls: DataFrame) -> DataFrame:
         .dropna()
         .distinct()
     )
-    docs_docs, kb_kb, ms_ms = (F.var_pop(name) for name in ("docs", "kb", "ms"))
-    docs_kb, docs_ms, kb_ms = (
-        F.covar_pop(*pair) for pair in (("docs", "kb"), ("docs", "ms"), ("kb", "ms"))
-    )
+    docs_docs, kb_kb, docs_kb = F.var_pop("docs"), F.var_pop("kb"), F.covar_pop("docs", "kb")
+    docs_ms, kb_ms = F.covar_pop("docs", "ms"), F.covar_pop("kb", "ms")
     determinant = docs_docs * kb_kb - docs_kb * docs_kb
     divisor = F.when(determinant > _COLLINEAR * docs_docs * kb_kb, determinant)
     per_doc = (docs_ms * kb_kb - kb_ms * docs_kb) / divisor
     per_kb = (kb_ms * docs_docs - docs_ms * docs_kb) / divisor
-    unexplained = ms_ms - per_doc * docs_ms - per_kb * kb_ms
+    base = F.avg("ms") - per_doc * F.avg("docs") - per_kb * F.avg("kb")
+    solution = observations.agg(base, per_doc, per_kb).first()
+
+    base, per_doc, per_kb = (F.lit(value).cast("double") for value in solution)
+    residual = F.col("ms") - base - per_doc * F.col("docs") - per_kb * F.col("kb")
     return observations.agg(
         F.count("*").alias("n_calls"),
-        (F.avg("ms") - per_doc * F.avg("docs") - per_kb * F.avg("kb")).alias("base_ms"),
+        base.alias("base_ms"),
         per_doc.alias("ms_per_doc"),
         per_kb.alias("ms_per_kb"),
-        F.sqrt(F.abs(unexplained)).alias("rmse_ms"),
+        F.sqrt(F.avg(residual * residual)).alias("rmse_ms"),
     )

@@ -18,7 +18,7 @@ _STORED_VECTOR = f"_source.{VECTOR}"
 
 def coverage(index: DataFrame, dimensions: int) -> DataFrame:
     """Per country, how many vectors are missing, of the wrong length, degenerate or usable."""
-    vector, length = F.col(_STORED_VECTOR), F.col("length")
+    vector, length = F.col(VECTOR), F.col("length")
     kind = (
         F.when(vector.isNull(), "missing")
         .when(~has_dimensions(vector, dimensions), "wrong_length")
@@ -30,9 +30,10 @@ def coverage(index: DataFrame, dimensions: int) -> DataFrame:
         for name in ("missing", "wrong_length", "degenerate", "usable")
     }
     return (
-        index.withColumn("length", norm(vector))
+        index.select("_source.country", _STORED_VECTOR)
+        .withColumn("length", norm(vector))
         .withColumn("kind", kind)
-        .groupBy(F.col("_source.country").alias("country"))
+        .groupBy("country")
         .agg(
             F.count("*").alias("n_docs"),
             *[count.alias(f"n_{name}") for name, count in counts.items()],

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, NullType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, DataType, NullType, StringType, StructType
 
 
 @dataclass(frozen=True, eq=False)
@@ -27,12 +27,15 @@ class Field:
         return cls(F.lit(None), NullType())
 
     @classmethod
-    def of(cls, rows: DataFrame, name: str) -> Field:
-        """The top-level column with exactly this name."""
-        if name not in rows.columns:
-            return cls.absent()
+    def required(cls, rows: DataFrame, name: str) -> Field:
+        """The top-level column with exactly this name, which must exist."""
         return cls(F.col(f"`{name}`"), rows.schema[name].dataType)
 
+    @classmethod
+    def of(cls, rows: DataFrame, name: str) -> Field:
+        """The top-level column with exactly this name, if there is one."""
+        return cls.required(rows, name) if name in rows.columns else cls.absent()
+
     @property
     def is_absent(self) -> bool:
         return isinstance(self.dtype, NullType)
@@ -49,6 +52,18 @@ class Field:
             return Field(F.get_json_object(self.column, f"$['{name}']"), self.dtype)
         return Field.absent()
 
+    def is_present(self) -> Column:
+        """The value is not null.
+
+        A scan reads all of a struct if the plan uses none of its fields. So the test also names a
+        plain field, in a comparison that can only hold if the struct is there.
+        """
+        plain = [name for name in self.names if isinstance(self.dtype[name].dataType, AtomicType)]
+        if not plain:
+            return self.column.isNotNull()
+        probe = self.column[plain[0]]
+        return self.column.isNotNull() | (probe <= probe).eqNullSafe(True)
+
     def typed(self, type_name: str) -> Column:
         """The value as the named type, or null if it cannot be converted."""
         if self.dtype.simpleString() == type_name:
@@ -100,11 +115,6 @@ def record(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
-def presence(name: str) -> Column:
-    """A stand-in for a wide column that is null where the column is, and costs nothing to read."""
-    return F.when(F.col(name).isNotNull(), True).alias(name)
-
-
 def computed_once(value: Column) -> Column:
     """Keep the optimizer from copying a costly expression into the filters that follow it."""
     return F.explode(F.array(value))

@@ -51,15 +51,10 @@ def is_bad_version(version: Column) -> Column:
     return version.isNull() | (version < 0)
 
 
-def is_writable(key: Column, version: Column, body: Column) -> Column:
-    """A versioned index can take the document. This is never null."""
-    return key.isNotNull() & ~is_bad_version(version) & body.isNotNull()
-
-
-def failure_reason(key: Column, version: Column, body: Column) -> Column:
-    """Why a document is not writable; null if it is."""
+def failure_reason(key: Column, version: Column, has_body: Column) -> Column:
+    """Why a versioned index cannot take a document; null if it can."""
     return (
         F.when(key.isNull(), NO_KEY)
         .when(is_bad_version(version), BAD_VERSION)
-        .when(body.isNull(), NO_DOCUMENT)
+        .when(~has_body, NO_DOCUMENT)
     )

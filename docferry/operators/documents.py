@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.nested import Field
+from docferry.functions.outcomes import NO_KEY, failure_reason
 from docferry.layout import ACCOUNT, DOCUMENT, HELPER_LISTS, VECTOR
 
 
@@ -24,8 +25,7 @@ def drop_document_fields(
     rows: DataFrame, document: str = DOCUMENT, names: Collection[str] = HELPER_LISTS
 ) -> DataFrame:
     """Remove fields from a struct column. Names that it does not have are ignored."""
-    body = Field(F.col(document), rows.schema[document].dataType)
-    return rows.withColumn(document, body.without(names))
+    return rows.withColumn(document, Field.required(rows, document).without(names))
 
 
 def attach_vector(rows: DataFrame, vector: Column, document: str = DOCUMENT) -> DataFrame:
@@ -43,23 +43,26 @@ def flatten_documents(rows: DataFrame, document: str = DOCUMENT) -> DataFrame:
 def versioned_actions(
     records: DataFrame,
     sequence: str,
+    *,
     key: str = ACCOUNT,
+    document: str = DOCUMENT,
     drop: Collection[str] = HELPER_LISTS,
     keep: Collection[str] = (),
 ) -> DataFrame:
-    """One write per record: `_id`, `version`, the body `_source`, `sequence` and the `keep` columns.
+    """One write per record: `_id`, `version`, the body `_source`, `sequence`, `error` and `keep`.
 
-    The `sequence` column identifies the record in reports, and its lowest value wins among
-    records that have the same key and version.
+    `sequence` identifies the record in reports, and its lowest value wins among records that have
+    the same key and version. `error` says why the action cannot be written, and is null if it can.
     """
-    actions = records.select(
+    body = Field.required(records, document)
+    return records.select(
         F.col(key).alias("_id"),
         "version",
-        F.col(DOCUMENT).alias("_source"),
+        body.without(drop).alias("_source"),
         F.col(sequence).alias("sequence"),
+        failure_reason(F.col(key), F.col("version"), body.is_present()).alias("error"),
         *keep,
     )
-    return drop_document_fields(actions, "_source", drop)
 
 
 def strict_actions(records: DataFrame, sequence: str) -> DataFrame:
@@ -73,11 +76,15 @@ def address_actions(actions: DataFrame, index_name: str) -> DataFrame:
 
 
 def upsert_envelopes(records: DataFrame, sequence: str) -> DataFrame:
-    """One upsert per record: `accountId`, `version`, the body `doc`, and `sequence`.
+    """One upsert per record: `accountId`, `version`, the body `doc`, `sequence` and `error`.
 
-    Upserts of one account apply in the order of `sequence`, which must not be null.
+    Upserts of one account apply in the order of `sequence`, which must not be null. Only a missing
+    key is an `error`.
     """
-    envelopes = records.select(
-        ACCOUNT, "version", F.col(DOCUMENT).alias("doc"), F.col(sequence).alias("sequence")
+    return records.select(
+        ACCOUNT,
+        "version",
+        Field.required(records, DOCUMENT).without(HELPER_LISTS).alias("doc"),
+        F.col(sequence).alias("sequence"),
+        F.when(F.col(ACCOUNT).isNull(), NO_KEY).alias("error"),
     )
-    return drop_document_fields(envelopes, "doc")

@@ -78,7 +78,7 @@ def embed(rows: DataFrame, embedder: Embedder, document: str = DOCUMENT) -> Data
             for accounts, payloads in blocks:
                 yield task.embed_block(accounts.to_pylist(), payloads.to_pylist())
 
-    body = Field(F.col(document), rows.schema[document].dataType)
+    body = Field.required(rows, document)
     payload = F.when(body.column.isNotNull(), json_with_nulls(model_payload(body, embedder.layout)))
     # Marked as nondeterministic, so that the optimizer never plans the calls twice.
     answer = call_model.asNondeterministic()(body[ACCOUNT].typed("string"), payload)

@@ -25,5 +25,5 @@ def current_documents(history: DataFrame) -> DataFrame:
 def records_by_version(records: DataFrame) -> DataFrame:
     """The `document` and `record_id` of the first record for each `_id` and `version`."""
     candidates = versioned_actions(with_document(records), "record_id", drop=())
-    first = first_per_key(candidates, ["_id", "version"], ["sequence"])
+    first = first_per_key(candidates.drop("error"), ["_id", "version"], ["sequence"])
     return first.withColumnsRenamed({"_source": "document", "sequence": "record_id"})

@@ -1,8 +1,8 @@
 """External versioning: a write counts only if its key is new or its version strictly higher.
 
-The functions take actions (`_id`, `version`, `_source`, `sequence`) and the stored `_id` and
-`version` of an index. An action without a key or a body, or with a null or negative version,
-fails and affects no other. An action that loses on its version is a conflict.
+The functions take the output of `versioned_actions`, and the stored `_id` and `version` of an
+index. An action with an `error` fails and affects no other. An action that loses on its version is
+a conflict.
 """
 
 from __future__ import annotations
@@ -16,18 +16,13 @@ from docferry.functions import outcomes
 from docferry.operators.skew import first_per_key, with_preceding_max
 
 
-def _parts() -> tuple[Column, Column, Column]:
-    return F.col("_id"), F.col("version"), F.col("_source")
-
-
 def writable(actions: DataFrame) -> DataFrame:
-    return actions.filter(outcomes.is_writable(*_parts()))
+    return actions.filter(F.col("error").isNull())
 
 
 def headers(actions: DataFrame) -> DataFrame:
-    """The actions without their bodies, and with the `error` of those that cannot be written."""
-    error = outcomes.failure_reason(*_parts()).alias("error")
-    return actions.select("_id", "version", "sequence", error)
+    """The actions without their bodies, which is all that it takes to tell how they end."""
+    return actions.select("_id", "version", "sequence", "error")
 
 
 def newest(actions: DataFrame, ties: Sequence[str] = ("sequence",)) -> DataFrame:

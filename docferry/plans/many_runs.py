@@ -11,8 +11,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docferry.functions.nested import presence, record
-from docferry.functions.outcomes import is_writable
+from docferry.functions.nested import record
+from docferry.functions.outcomes import is_bad_version
 from docferry.layout import ACCOUNT, DOCUMENT
 from docferry.operators.documents import versioned_actions
 from docferry.operators.selection import NestedSelection
@@ -132,9 +132,10 @@ def _tally(records: DataFrame, runs: Mapping[int, JobArguments], index: DataFram
         record(_id=F.col(ACCOUNT), run_ids=_selecting_runs(records, tolerant)),
         record(_id=F.col(DOCUMENT)[ACCOUNT], run_ids=_selecting_runs(records, strict)),
     )
-    is_valid = is_writable(F.col("_id"), F.col("version"), F.col(DOCUMENT))
+    is_valid = F.col("_id").isNotNull() & ~is_bad_version(F.col("version"))
     return (
-        records.select("version", presence(DOCUMENT), F.inline(keyed))
+        records.select("version", keyed.alias("keyed"))
+        .select("version", F.inline_outer("keyed"))
         .filter(F.size("run_ids") > 0)
         .groupBy("_id", "run_ids")
         .agg(

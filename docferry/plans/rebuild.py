@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.predicates import is_visible
 from docferry.layout import ACCOUNT, HOME_COUNTRY
-from docferry.operators.documents import drop_document_fields
+from docferry.operators.documents import drop_document_fields, versioned_actions
 from docferry.operators.history import current_documents, pool_history
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.target import IndexTarget, RunReport
@@ -42,12 +42,6 @@ def rebuild_by_region(
 
 def migrate_upserts(upsert_index: DataFrame, target: IndexTarget) -> RunReport:
     """Take each body out of its envelope and write it, vector and all, under its own version."""
-    actions = upsert_index.select(
-        F.col(ACCOUNT).alias("_id"),
-        "version",
-        F.col("doc").alias("_source"),
-        F.col(ACCOUNT).alias("sequence"),
-    )
-    report = target.write(actions)
+    report = target.write(versioned_actions(upsert_index, ACCOUNT, document="doc"))
     log.info("migration finished with %s", report)
     return report

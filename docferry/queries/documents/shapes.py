@@ -29,4 +29,5 @@ def index_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the upsert of each record, with its body nested under `doc`."""
-    return documents.upsert_envelopes(table(spark, data_dir, "accounts"), "record_id")
+    envelopes = documents.upsert_envelopes(table(spark, data_dir, "accounts"), "record_id")
+    return envelopes.drop("error")

@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from docferry.functions.outcomes import NO_KEY, failure_reason
-from docferry.layout import ACCOUNT
 from docferry.operators.bulk import BulkWriter, bulk_write, index_requests, upsert_requests
 from docferry.operators.documents import flatten_documents
 from docferry.operators.embedding import Embedder, embed_bodies
@@ -33,8 +31,7 @@ class ServiceIndex(IndexTarget):
         self, actions: DataFrame, embedder: Embedder | None = None, strict: bool = False
     ) -> DataFrame:
         """Send versioned actions, and return the stored outcome of each."""
-        refusal = failure_reason(F.col("_id"), F.col("version"), F.col("_source"))
-        ready = _prepared(actions, "_source", refusal, embedder)
+        ready = _prepared(actions, "_source", embedder)
         return self._deliver(index_requests(ready, self.name), strict)
 
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
@@ -45,12 +42,12 @@ class ServiceIndex(IndexTarget):
         return _report(self.send(actions, strict=True))
 
     def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        ready = _prepared(envelopes, "doc", F.when(F.col(ACCOUNT).isNull(), NO_KEY), embedder)
+        ready = _prepared(envelopes, "doc", embedder)
         return _report(self._deliver(upsert_requests(ready, self.name), strict=False))
 
     def _deliver(self, requests: DataFrame, strict: bool) -> DataFrame:
         writer = replace(self.writer, stop_on_rejection=strict)
-        return bulk_write(requests, writer, self.report_path("outcomes"), F.col("refusal"))
+        return bulk_write(requests, writer, self.report_path("outcomes"), F.col("error"))
 
 
 class ConnectorIndex(IndexTarget):
@@ -70,7 +67,7 @@ class ConnectorIndex(IndexTarget):
     def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
         if embedder:
             envelopes = embed_bodies(spread(envelopes), embedder, "doc")
-        return self._append(envelopes.drop("sequence"))
+        return self._append(envelopes.drop("sequence", "error"))
 
     def _append(self, rows: DataFrame) -> RunReport:
         n_rows = append_counting(rows, self.sink_format, self.options)
@@ -85,12 +82,12 @@ def append_counting(rows: DataFrame, sink_format: str, options: Mapping[str, str
     return seen.get["rows"]
 
 
-def _prepared(rows: DataFrame, body: str, refusal: Column, embedder: Embedder | None) -> DataFrame:
-    screened = spread(rows).withColumn("refusal", refusal)
+def _prepared(rows: DataFrame, body: str, embedder: Embedder | None) -> DataFrame:
+    rows = spread(rows)
     if embedder is None:
-        return screened
-    worth_embedding = F.when(F.col("refusal").isNull(), F.col(body))
-    return embed_bodies(screened.withColumn(body, worth_embedding), embedder, body)
+        return rows
+    worth_embedding = F.when(F.col("error").isNull(), F.col(body))
+    return embed_bodies(rows.withColumn(body, worth_embedding), embedder, body)
 
 
 def _report(outcomes: DataFrame) -> RunReport:

@@ -9,7 +9,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.functions.nested import presence
 from docferry.layout import ACCOUNT
 from docferry.operators import versioning
 from docferry.operators.embedding import Embedder, embed_bodies
@@ -20,20 +19,29 @@ from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.target import IndexTarget, RunReport, StrictWriteAborted
 
 
+def _reports_beside(path: str) -> str:
+    return f"{path.rstrip('/')}-reports"
+
+
 class VersionedIndex(IndexTarget):
     """An index of `_id`, `version` and the body `_source`, under external versioning.
 
     Documents that are written through it also get `written_by`, the name of the `run`, and the
     `sequence` of their source record. `seed` is an existing index to start from. Reports go to a
-    folder beside `path`.
+    folder beside `path` by default.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, seed: DataFrame | None = None, run: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: DataFrame | None = None,
+        run: str | None = None,
+        reports_path: str | None = None,
     ):
         self.run = run or f"run-{uuid4().hex[:12]}"
         self.table = KeyedTable(spark, path, ["_id"], seed)
-        super().__init__(f"{path.rstrip('/')}-reports/{self.run}")
+        super().__init__(f"{reports_path or _reports_beside(path)}/{self.run}")
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -77,8 +85,8 @@ class VersionedIndex(IndexTarget):
         The index must exist. The check reads no bodies.
         """
         stored = self.read()
-        light = actions.withColumn("_source", presence("_source"))
-        losers = versioning.rejected(light, versioning.accepted(light, stored))
+        headers = versioning.headers(actions)
+        losers = versioning.rejected(headers, versioning.accepted(headers, stored))
         offenders = self.save_report(
             "offenders", salted_lookup(losers, versioning.stored_versions(stored), "_id", "sequence")
         )
@@ -92,12 +100,18 @@ class VersionedIndex(IndexTarget):
 class UpsertIndex(IndexTarget):
     """An index of `accountId`, `version` and the body `doc`, updated field by field.
 
-    `seed` is an existing index to start from. Reports go to a folder beside `path`.
+    `seed` is an existing index to start from. Reports go to a folder beside `path` by default.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        seed: DataFrame | None = None,
+        reports_path: str | None = None,
+    ):
         self.table = KeyedTable(spark, path, [ACCOUNT], seed)
-        super().__init__(f"{path.rstrip('/')}-reports")
+        super().__init__(reports_path or _reports_beside(path))
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -107,11 +121,11 @@ class UpsertIndex(IndexTarget):
         if not self.table.snapshot_due():
             self.table.merge(upsert_merge(self.table.lookup(envelopes), envelopes, track_order))
             return
-        stored = self.read() if self.table.exists() else envelopes.drop("sequence").limit(0)
+        stored = self.read() if self.table.exists() else envelopes.drop("sequence", "error").limit(0)
         self.table.replace(upsert_merge(stored, envelopes, track_order))
 
     def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        has_key = F.col(ACCOUNT).isNotNull()
+        has_key = F.col("error").isNull()
         keyed = envelopes.filter(has_key)
         self.merge(embed_bodies(spread(keyed), embedder, "doc") if embedder else keyed)
         outcomes = envelopes.select(

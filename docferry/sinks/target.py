@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import logging
+from dataclasses import dataclass, field, fields
 from typing import Literal
 from uuid import uuid4
 
@@ -13,6 +14,8 @@ from docferry.functions.outcomes import counters
 from docferry.operators.embedding import Embedder
 from docferry.workspace import store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunReport:
@@ -30,6 +33,10 @@ class RunReport:
     rejected: DataFrame | None = field(default=None, repr=False, compare=False)
     unpaired: DataFrame | None = field(default=None, repr=False, compare=False)
 
+    def summary(self) -> dict[str, str | int]:
+        """The result and the counts."""
+        return {entry.name: getattr(self, entry.name) for entry in fields(self) if entry.repr}
+
     @classmethod
     def done(cls, outcomes: DataFrame, rejected: DataFrame) -> RunReport:
         """Total a table that has the `outcome` of every record.
@@ -70,7 +77,9 @@ class IndexTarget:
         raise NotImplementedError(f"{type(self).__name__} takes no upserts")
 
     def report_path(self, name: str) -> str:
-        return f"{self.reports_path}/{name}-{uuid4().hex[:12]}"
+        path = f"{self.reports_path}/{name}-{uuid4().hex[:12]}"
+        log.info("the report '%s' goes to %s", name, path)
+        return path
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         return store(rows, self.report_path(name))

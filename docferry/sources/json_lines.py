@@ -50,7 +50,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class ParsedExport:
-    """The stored output of `parse_lines`, with a folder for each verdict."""
+    """The output of `parse_lines`. When stored, it has a folder for each verdict."""
 
     lines: DataFrame
 
@@ -69,10 +69,15 @@ class ParsedExport:
         return self.lines.filter(F.col("verdict") == "quarantined").select("bad_line")
 
 
+def parse_export(spark: SparkSession, folder: str, schema: StructType) -> ParsedExport:
+    """An export that is parsed anew whenever it is read."""
+    return ParsedExport(parse_lines(read_lines(spark, folder), schema))
+
+
 def ingest_export(spark: SparkSession, folder: str, schema: StructType, path: str) -> ParsedExport:
     """Parse an export once, and store its records and its bad lines side by side at `path`."""
-    parsed = parse_lines(read_lines(spark, folder), schema)
-    return ParsedExport(store(parsed, path, partition_by=["verdict"]))
+    parsed = parse_export(spark, folder, schema)
+    return ParsedExport(store(parsed.lines, path, partition_by=["verdict"]))
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
