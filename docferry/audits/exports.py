@@ -12,6 +12,15 @@ from docferry.operators.json_values import with_json_value
 
 _JSON_OBJECT = MapType(StringType(), VariantType())
 
+# The JSON types by the SQL types of their variants. Any other SQL type stands for a number.
+_JSON_TYPES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
+    "VOID": "null",
+}
+
 
 def field_census(lines: DataFrame, schema: StructType) -> DataFrame:
     """Count the lines for each `path` and `json_type` among top-level and document fields.
@@ -20,10 +29,10 @@ def field_census(lines: DataFrame, schema: StructType) -> DataFrame:
     that is not `declared` is one that reading under the schema drops without a word.
     """
     fields = F.col("fields")
-    document_fields = F.try_element_at(fields, F.lit(DOCUMENT)).try_cast(_JSON_OBJECT)
-    seen = F.concat(_typed_paths(fields, ""), _typed_paths(document_fields, f"{DOCUMENT}."))
+    seen = F.concat(_typed_paths(fields, ""), _typed_paths(F.col("nested"), f"{DOCUMENT}."))
     return (
         with_json_value(lines, "fields", F.col("raw_line"), _JSON_OBJECT)
+        .withColumn("nested", F.try_element_at(fields, F.lit(DOCUMENT)).try_cast(_JSON_OBJECT))
         .select("line_id", F.inline(F.array_distinct(seen)))
         .groupBy("path", "json_type")
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
@@ -32,20 +41,24 @@ def field_census(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _typed_paths(json_object: Column, prefix: str) -> Column:
-    entries = F.transform(
-        F.map_entries(json_object),
-        lambda entry: record(
-            path=F.concat(F.lit(prefix), entry["key"]), json_type=_json_type(entry["value"])
-        ),
+    """The `path` and `json_type` of each entry. Null gives an empty list."""
+    sql_types = F.transform(
+        F.map_values(json_object),
+        lambda value: F.substring_index(F.schema_of_variant(value), "<", 1),
+    )
+    entries = F.zip_with(
+        F.map_keys(json_object),
+        sql_types,
+        lambda key, kind: record(path=F.concat(F.lit(prefix), key), json_type=_json_type(kind)),
     )
     return F.coalesce(entries, F.array())
 
 
-def _json_type(value: Column) -> Column:
-    """The first character of a value's JSON text gives its type away."""
-    types = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-    lookup = F.create_map(*[F.lit(text) for entry in types.items() for text in entry])
-    return F.coalesce(F.try_element_at(lookup, F.substring(F.to_json(value), 1, 1)), F.lit("number"))
+def _json_type(sql_type: Column) -> Column:
+    json_type = F.lit("number")
+    for name, meaning in _JSON_TYPES.items():
+        json_type = F.when(sql_type == name, meaning).otherwise(json_type)
+    return json_type
 
 
 def _declared_paths(schema: StructType) -> list[str]:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from docferry.clients.protocols import ModelFactory
 from docferry.clients.web import Endpoint, HostedModel, SearchService, no_credentials
-from docferry.operators.batching import BatchLimits
-from docferry.operators.bulk import BULK_MAX_BYTES, BulkWriter
+from docferry.operators.bulk import BulkWriter
 from docferry.plans.arguments import (
     InvalidArguments,
     JobArguments,
@@ -148,7 +147,7 @@ def _run_job(options: argparse.Namespace) -> None:
         seed = read_collection(_session(), options.seed) if options.seed else None
         target = table_index(_session(), options.table, seed, reports_path=options.reports)
     else:
-        target = _remote_index(options, arguments)
+        target = _remote_index(options)
     records, sequence = _with_sequence(_records(options, arguments, target), options.sequence)
     _print_report(job(records, arguments, target, model, sequence))
 
@@ -161,7 +160,7 @@ def _model(options: argparse.Namespace, arguments: JobArguments) -> ModelFactory
     return options.model_factory
 
 
-def _remote_index(options: argparse.Namespace, arguments: JobArguments) -> IndexTarget:
+def _remote_index(options: argparse.Namespace) -> IndexTarget:
     if not options.reports:
         raise InvalidArguments("--service-url and --connector need --reports")
     if options.connector:
@@ -169,8 +168,7 @@ def _remote_index(options: argparse.Namespace, arguments: JobArguments) -> Index
     if not options.index:
         raise InvalidArguments("--service-url needs --index")
     client = partial(SearchService, Endpoint(options.service_url, options.service_credentials))
-    writer = BulkWriter(client, BatchLimits(arguments.batch_size, BULK_MAX_BYTES))
-    return ServiceIndex(options.index, writer, options.reports)
+    return ServiceIndex(options.index, BulkWriter(client), options.reports)
 
 
 def _records(options: argparse.Namespace, arguments: JobArguments, target: IndexTarget) -> DataFrame:

@@ -6,7 +6,9 @@ import hashlib
 import json
 import time
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+
+import numpy as np
 
 from docferry.clients.protocols import BulkAction, BulkAnswer, ModelRefusal
 from docferry.clients.web import Credentials, Response
@@ -15,23 +17,26 @@ DIMENSIONS = 16
 _SUFFIXES = [str(component).encode() for component in range(DIMENSIONS)]
 
 
-def digest_vector(resume: dict) -> list[float]:
-    """A vector hashed from the summary and the job titles, with components from -1 to 1.
+def digest_vectors(resumes: Iterable[dict]) -> np.ndarray:
+    """Vectors hashed from the summary and the job titles, with components from -1 to 1.
 
-    It carries no meaning. It shows whether every vector ends up with its own document.
+    They carry no meaning. They show whether every vector ends up with its own document.
     """
-    titles = [job.get("jobTitle") or job.get("title") or "" for job in resume["experiences"]]
-    stem = hashlib.md5("".join([resume["summary"], *titles, ":"]).encode(), usedforsecurity=False)
-    vector = []
-    for suffix in _SUFFIXES:
-        component = stem.copy()
-        component.update(suffix)
-        vector.append(int.from_bytes(component.digest()[:2]) / 32768 - 1)
-    return vector
+    digests = []
+    for resume in resumes:
+        titles = [job.get("jobTitle") or job.get("title") or "" for job in resume["experiences"]]
+        text = "".join([resume["summary"], *titles, ":"])
+        stem = hashlib.md5(text.encode(), usedforsecurity=False)
+        for suffix in _SUFFIXES:
+            component = stem.copy()
+            component.update(suffix)
+            digests.append(component.digest())
+    leading_words = np.frombuffer(b"".join(digests), ">u2")[::8]
+    return leading_words.reshape(-1, DIMENSIONS) / 32768 - 1
 
 
 class DigestModel:
-    """A model that answers with `digest_vector`, and can be made to fail in two ways.
+    """A model that answers with `digest_vectors`, and can be made to fail in two ways.
 
     It refuses a call that holds a summary of more than `max_summary` characters. It times out on
     the first call to carry a payload whose account id is a multiple of `slow_every`.
@@ -42,7 +47,7 @@ class DigestModel:
         self._slow_every = slow_every
         self._seen_slow: set[int] = set()
 
-    def __call__(self, payloads: Sequence[str]) -> list[list[float]]:
+    def __call__(self, payloads: Sequence[str]) -> np.ndarray:
         resumes = [json.loads(payload) for payload in payloads]
         slow = {hash(text) for text, resume in zip(payloads, resumes) if self._is_slow(resume)}
         if not slow <= self._seen_slow:
@@ -50,7 +55,7 @@ class DigestModel:
             raise TimeoutError("the model did not answer in time")
         if self._max_summary and any(len(r["summary"]) > self._max_summary for r in resumes):
             raise ModelRefusal("the input is too long")
-        return [digest_vector(resume) for resume in resumes]
+        return digest_vectors(resumes)
 
     def _is_slow(self, resume: dict) -> bool:
         account = resume["accountId"]
@@ -93,7 +98,7 @@ def hourly_credentials() -> Credentials:
 
 def model_transport(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> Response:
     """Answer a `HostedModel` request in this process, with digest vectors."""
-    return Response(200, json.dumps([digest_vector(r) for r in json.loads(body)["resumes"]]))
+    return Response(200, json.dumps(digest_vectors(json.loads(body)["resumes"]).tolist()))
 
 
 def bulk_transport(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> Response:

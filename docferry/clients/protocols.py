@@ -39,7 +39,8 @@ class BulkAnswer(NamedTuple):
     error: str | None = None
 
 
-# Takes JSON payloads and returns one vector for each, in order. Several threads call it at once.
+# Takes JSON payloads and returns one vector for each, in order, as lists or as a NumPy matrix.
+# Several threads call it at once.
 Model = Callable[[Sequence[str]], Sequence[Sequence[float] | None]]
 ModelFactory = Callable[[], Model]
 

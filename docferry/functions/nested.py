@@ -7,7 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, DataType, NullType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    DataType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 
 @dataclass(frozen=True, eq=False)
@@ -47,10 +55,17 @@ class Field:
 
     def __getitem__(self, name: str) -> Field:
         if name in self.names:
-            return Field(self.column[name], self.dtype[name].dataType)
+            return Field(self._extract(name), self.dtype[name].dataType)
         if isinstance(self.dtype, StringType):
             return Field(F.get_json_object(self.column, f"$['{name}']"), self.dtype)
-        return Field.absent()
+        return self if self.is_absent else Field.absent()
+
+    def _extract(self, name: str) -> Column:
+        """Spark cannot tell names apart by case alone, so such fields are taken by position."""
+        if sum(other.lower() == name.lower() for other in self.names) == 1:
+            return self.column[name]
+        numbered = [StructField(str(n), field.dataType) for n, field in enumerate(self.dtype)]
+        return self.column.cast(StructType(numbered))[str(self.names.index(name))]
 
     def is_present(self) -> Column:
         """The value is not null.
@@ -61,7 +76,7 @@ class Field:
         plain = [name for name in self.names if isinstance(self.dtype[name].dataType, AtomicType)]
         if not plain:
             return self.column.isNotNull()
-        probe = self.column[plain[0]]
+        probe = self._extract(plain[0])
         return self.column.isNotNull() | (probe <= probe).eqNullSafe(True)
 
     def typed(self, type_name: str) -> Column:
@@ -106,7 +121,7 @@ class Field:
         kept = [name for name in self.names if name not in names]
         if kept == self.names:
             return self.column
-        fields = [self.column[name].alias(name) for name in kept]
+        fields = [self._extract(name).alias(name) for name in kept]
         return F.when(self.column.isNotNull(), F.struct(*fields))
 
 

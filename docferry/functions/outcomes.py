@@ -42,9 +42,12 @@ def is_retryable(status: Column) -> Column:
     return status.isNull() | (status == THROTTLED) | status.between(500, 599)
 
 
-def counters(outcome: Column) -> list[Column]:
+def counters(outcome: Column, copies: Column | int = 1) -> list[Column]:
     """The aggregates `docs_indexed`, `version_conflicts` and `docs_failed`."""
-    return [F.count_if(outcome == value).alias(name) for value, name in COUNTERS.items()]
+    return [
+        F.coalesce(F.sum(F.when(outcome == value, copies)), F.lit(0)).alias(name)
+        for value, name in COUNTERS.items()
+    ]
 
 
 def is_bad_version(version: Column) -> Column:

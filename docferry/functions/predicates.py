@@ -17,11 +17,11 @@ from docferry.layout import HOME_COUNTRY, REST_OF_WORLD, VISIBLE_STATES
 
 
 def all_of(tests: Iterable[Column]) -> Column:
-    return reduce(and_, tests, F.lit(True))
+    return reduce(and_, list(tests) or [F.lit(True)])
 
 
 def any_of(tests: Iterable[Column]) -> Column:
-    return reduce(or_, tests, F.lit(False))
+    return reduce(or_, list(tests) or [F.lit(False)])
 
 
 def fails(test: Column) -> Column:

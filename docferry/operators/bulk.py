@@ -21,7 +21,6 @@ from docferry.operators.batching import BatchLimits
 from docferry.operators.documents import address_actions
 from docferry.workspace import ship_package, store
 
-BULK_MAX_BYTES = 5_000_000
 _IDENTITY = ["sequence", "_id", "version"]
 
 
@@ -38,7 +37,7 @@ class BulkWriter:
     """
 
     client_factory: BulkClientFactory
-    limits: BatchLimits = BatchLimits(1000, BULK_MAX_BYTES)
+    limits: BatchLimits = BatchLimits(max_items=1000, max_bytes=5_000_000)
     retry: Retry = Retry()
     stop_on_rejection: bool = False
 

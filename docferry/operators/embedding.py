@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Any, Literal, NamedTuple, get_args
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ from docferry.functions.payload import PayloadLayout, json_with_nulls, model_pay
 from docferry.layout import ACCOUNT, DOCUMENT
 from docferry.operators.batching import BatchLimits, task_local_ids
 from docferry.operators.documents import attach_vector, drop_document_fields
+from docferry.operators.geometry import to_lists
 from docferry.workspace import ship_package
 
 log = logging.getLogger(__name__)
@@ -156,4 +158,6 @@ class _EmbeddingTask:
         vectors = self._embedder.retry.call(self._model, [item.payload for item in items])
         if len(vectors) != len(items):
             raise ValueError(f"{len(vectors)} vectors for {len(items)} payloads")
+        if isinstance(vectors, np.ndarray) and vectors.ndim == 2:
+            return to_lists(vectors.astype(np.float32, copy=False))
         return pa.array(list(vectors), _VECTORS)

@@ -6,6 +6,8 @@ follows the first value, and it accepts any value where text is declared. Both a
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -21,13 +23,18 @@ from pyspark.sql.types import (
 from docferry.functions.nested import computed_once
 from docferry.functions.predicates import all_of
 
-UNPARSED = "_unparsed_text"
-STANDARD_JSON = {
+_UNPARSED = "_unparsed_text"
+_STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": UNPARSED,
+    "columnNameOfCorruptRecord": _UNPARSED,
 }
 
+# The plain types that stand in for those of a variant's schema, and a pattern that finds the
+# latter while stepping over field names and whole decimals.
+_PLAIN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECIMAL": "DOUBLE"}
+_VARIANT_TYPE = re.compile(r"`[^`]*`|\w+:|DECIMAL\(\d+,0\)|(\w+)(?:\(\d+,\d+\))?")
+
 
 def with_json_value(rows: DataFrame, name: str, text: Column, dtype: DataType) -> DataFrame:
     """Add the parsed text as column `name`; null unless it is exactly one value of that type.
@@ -36,13 +43,13 @@ def with_json_value(rows: DataFrame, name: str, text: Column, dtype: DataType) -
     the syntax, lengthens the list or hides the mark.
     """
     frame = (
-        StructType().add("values", ArrayType(dtype)).add("end", "boolean").add(UNPARSED, "string")
+        StructType().add("values", ArrayType(dtype)).add("end", "boolean").add(_UNPARSED, "string")
     )
     framed = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
     parsed = F.col(name)
-    whole = parsed[UNPARSED].isNull() & parsed["end"] & (F.array_size(parsed["values"]) == 1)
+    whole = parsed[_UNPARSED].isNull() & parsed["end"] & (F.array_size(parsed["values"]) == 1)
     return rows.withColumn(
-        name, computed_once(F.from_json(framed, frame, STANDARD_JSON))
+        name, computed_once(F.from_json(framed, frame, _STANDARD_JSON))
     ).withColumn(name, F.when(whole, F.get(parsed["values"], 0)))
 
 
@@ -54,6 +61,18 @@ def with_typed_json_value(rows: DataFrame, name: str, text: Column, dtype: DataT
     return parsed.withColumn(name, computed_once(typed))
 
 
+def infer_object_type(rows: DataFrame, text: Column) -> StructType:
+    """The narrowest struct that holds all these JSON objects. A mix of types becomes text.
+
+    Spark's JSON reader takes '' for null when it infers, and then cannot parse that same line if
+    the field is otherwise a number. The schema of variants has no such gap.
+    """
+    described = rows.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
+    if described == "VOID":
+        return StructType()
+    return StructType.fromDDL(_VARIANT_TYPE.sub(lambda m: _PLAIN_TYPES.get(m[1], m[0]), described))
+
+
 def _with_text_as(dtype: DataType, text_type: DataType) -> DataType:
     """The nullable form of a type, with `text_type` in place of every string."""
     if isinstance(dtype, StructType):

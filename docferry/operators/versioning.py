@@ -53,14 +53,22 @@ def accepted(actions: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def rejected(actions: DataFrame, written: DataFrame) -> DataFrame:
-    """The headers of all actions but the `written` ones, with their `status` and `outcome`.
+    """The headers of all actions but the `written` ones, with `copies`, `status` and `outcome`.
 
-    A multiset difference tells a written action from its copies, and shuffles by the whole
-    header, so a busy key does not end up in one task.
+    Counting headers tells a written action from its copies. It also shuffles by the whole header,
+    so neither a busy key nor a much repeated record ends up in one task.
     """
-    taken = written.select("_id", "version", "sequence", F.lit(None).cast("string"))
+    sent = headers(actions)
+    taken = written.select("_id", "version", "sequence", F.lit(-1).alias("copies"))
+    left_over = (
+        sent.withColumn("copies", F.lit(1))
+        .unionByName(taken, allowMissingColumns=True)
+        .groupBy(*sent.columns)
+        .agg(F.sum("copies").alias("copies"))
+        .filter(F.col("copies") > 0)
+    )
     status = F.when(F.col("error").isNull(), outcomes.VERSION_CONFLICT).otherwise(outcomes.INVALID)
-    return _with_status(headers(actions).exceptAll(taken), status)
+    return _with_status(left_over, status)
 
 
 def outcomes_in_order(sent: DataFrame, index: DataFrame) -> DataFrame:

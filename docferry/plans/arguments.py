@@ -19,8 +19,6 @@ MODES = ("default", "dry", "fragile")
 WITHOUT_EMBEDDING = "DEFAULT"
 WITH_EMBEDDING = "WITH_EMBEDDING"
 
-BATCH_SIZE = 1000
-
 RawArguments = Mapping[str, str | None]
 
 
@@ -33,20 +31,21 @@ class JobArguments:
     """What to select and how to write it.
 
     Mode 'default' goes on past conflicts and failures, 'fragile' stops at them, and 'dry' only
-    reads. `batch_size` and `model_batch_size` limit the documents in one bulk or model call.
+    reads. `batch_size` and `model_batch_size` limit the documents in one bulk or model call;
+    without a `batch_size` the target keeps its own limit.
     """
 
     selection: Selection
     mode: str = "default"
     with_embedding: bool = False
-    batch_size: int = BATCH_SIZE
+    batch_size: int | None = None
     model_batch_size: int = MODEL_BATCH_SIZE
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
             raise InvalidArguments(f"mode must be one of {', '.join(MODES)}, not {self.mode!r}")
         for name in ("batch_size", "model_batch_size"):
-            if getattr(self, name) < 1:
+            if (size := getattr(self, name)) is not None and size < 1:
                 raise InvalidArguments(f"{name} must be at least 1")
         if self.with_embedding and not self.embeds:
             log.warning("mode %s ignores the request for embedding", self.mode)
@@ -94,7 +93,7 @@ def _job_arguments(selection: Selection, raw: RawArguments) -> JobArguments:
         selection,
         mode=raw.get("mode", "default"),
         with_embedding=index_mode == WITH_EMBEDDING,
-        batch_size=_whole_number(raw, "batch_size", BATCH_SIZE),
+        batch_size=_whole_number(raw, "batch_size"),
         model_batch_size=_whole_number(raw, "model_batch_size", MODEL_BATCH_SIZE),
     )
 

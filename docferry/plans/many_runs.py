@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,15 +18,22 @@ from docferry.layout import ACCOUNT, DOCUMENT
 from docferry.operators.documents import versioned_actions
 from docferry.operators.selection import NestedSelection
 from docferry.operators.versioning import beats, stored_versions
-from docferry.plans.arguments import InvalidArguments, JobArguments, versioned_arguments
+from docferry.plans.arguments import InvalidArguments, versioned_arguments
 from docferry.sinks.table_indexes import VersionedIndex
 
 log = logging.getLogger(__name__)
 
-_RUNS_PER_PASS = 64
+# The runs that select a record are kept as the bits of a BIGINT.
+_RUNS_PER_PASS = 63
 _COUNTS = ("selected", "docs_indexed", "version_conflicts", "docs_failed")
 
 
+class _Run(NamedTuple):
+    run_id: int
+    selects: Column
+    uses_nested_key: bool = False
+
+
 def forecast_runs(runs: DataFrame, records: DataFrame, index: DataFrame) -> DataFrame:
     """The result and counters that each run would report if it alone ran against the index.
 
@@ -39,10 +47,11 @@ def forecast_runs(runs: DataFrame, records: DataFrame, index: DataFrame) -> Data
         except InvalidArguments as reason:
             log.warning("run %s is rejected: %s", raw.run_id, reason)
 
-    items = list(valid.items())
-    starts = range(0, max(len(items), 1), _RUNS_PER_PASS)
-    passes = [dict(items[start : start + _RUNS_PER_PASS]) for start in starts]
-    tallies = reduce(DataFrame.union, [_tally(records, batch, index) for batch in passes])
+    planned = [
+        _Run(run_id, arguments.selection.predicate(records), arguments.mode == "fragile")
+        for run_id, arguments in valid.items()
+    ]
+    tallies = _tally(records, planned, index)
     totals = _totals(tallies.withColumn("prior_version", F.col("stored_version")))
 
     counts = {name: F.coalesce(name, F.lit(0)) for name in _COUNTS}
@@ -84,12 +93,15 @@ def backfill_in_windows(
     The index is written once. Returns each run's counters by `window_no`, from 1, and the
     `index_size` after it. A record can be selected by many windows, which shows as conflicts.
     """
-    windows = {
-        number: JobArguments(replace(selection, active_from=start, active_before=end))
+    if len(bounds) < 2:
+        raise ValueError("it takes two bounds to make a window")
+    windows = [
+        _Run(number, replace(selection, active_from=start, active_before=end).predicate(records))
         for number, (start, end) in enumerate(pairwise(bounds), start=1)
-    }
-    ordered = records.withColumn("first_window", F.array_min(_selecting_runs(records, windows)))
-    selected = ordered.filter(F.col("first_window").isNotNull())
+    ]
+    first_window = F.coalesce(*[F.when(window.selects, window.run_id) for window in windows])
+    in_reach = replace(selection, active_from=min(bounds), active_before=max(bounds)).apply(records)
+    selected = in_reach.withColumn("first_window", first_window).dropna(subset="first_window")
     actions = versioned_actions(selected, sequence, keep=["first_window"])
     before = index.read() if index.table.exists() else actions.limit(0)
     index.merge(actions, ties=["first_window", "sequence"])
@@ -97,7 +109,7 @@ def backfill_in_windows(
     # A key has at most one tally per window.
     earlier = Window.partitionBy("_id").orderBy("run_id").rowsBetween(Window.unboundedPreceding, -1)
     prior_version = F.greatest("stored_version", F.max("version").over(earlier))
-    totals = _totals(_tally(records, windows, before).withColumn("prior_version", prior_version))
+    totals = _totals(_tally(in_reach, windows, before).withColumn("prior_version", prior_version))
 
     # Documents count towards the size after the window that adds them and after all later ones.
     already_there = before.agg(F.count("*").alias("docs_added"))
@@ -114,37 +126,43 @@ def backfill_in_windows(
     )
 
 
-def _selecting_runs(records: DataFrame, runs: Mapping[int, JobArguments]) -> Column:
-    """The ids of the runs that select a record."""
-    ids = [F.when(run.selection.predicate(records), run_id) for run_id, run in runs.items()]
-    return F.array_compact(F.array(*ids).cast("array<bigint>"))
+def _tally(records: DataFrame, runs: Sequence[_Run], index: DataFrame) -> DataFrame:
+    """Per key and run: the records selected and failed, the highest and the stored version."""
+    starts = range(0, max(len(runs), 1), _RUNS_PER_PASS)
+    passes = [_tally_pass(records, runs[start : start + _RUNS_PER_PASS], index) for start in starts]
+    return reduce(DataFrame.union, passes)
 
 
-def _tally(records: DataFrame, runs: Mapping[int, JobArguments], index: DataFrame) -> DataFrame:
-    """Per key and run: the records selected and failed, the highest and the stored version.
+def _tally_pass(records: DataFrame, runs: Sequence[_Run], index: DataFrame) -> DataFrame:
+    """A record goes into the shuffle once with the set of its runs, not once for each run.
 
-    Records go into the shuffle once with the list of their runs, not once per run, and already
-    summed up, so a busy key has only as many rows as there are different lists.
+    Records are summed up on the way, so a busy key has only as many rows as there are such sets.
     """
-    strict = {run_id: run for run_id, run in runs.items() if run.mode == "fragile"}
-    tolerant = {run_id: run for run_id, run in runs.items() if run_id not in strict}
-    keyed = F.array(
-        record(_id=F.col(ACCOUNT), run_ids=_selecting_runs(records, tolerant)),
-        record(_id=F.col(DOCUMENT)[ACCOUNT], run_ids=_selecting_runs(records, strict)),
-    )
+
+    def keyed(key: Column, nested: bool) -> Column:
+        bits = [
+            F.when(run.selects, 1 << bit).otherwise(0)
+            for bit, run in enumerate(runs)
+            if run.uses_nested_key == nested
+        ]
+        return record(_id=key, runs=sum(bits, F.lit(0).cast("bigint")))
+
+    both_keys = F.array(keyed(F.col(ACCOUNT), False), keyed(F.col(DOCUMENT)[ACCOUNT], True))
     is_valid = F.col("_id").isNotNull() & ~is_bad_version(F.col("version"))
+    run_ids = F.lit([run.run_id for run in runs]).cast("array<bigint>")
     return (
-        records.select("version", keyed.alias("keyed"))
+        records.select("version", both_keys.alias("keyed"))
         .select("version", F.inline_outer("keyed"))
-        .filter(F.size("run_ids") > 0)
-        .groupBy("_id", "run_ids")
+        .filter(F.col("runs") != 0)
+        .groupBy("_id", "runs")
         .agg(
             F.count("*").alias("selected"),
             F.count_if(~is_valid).alias("docs_failed"),
             F.max(F.when(is_valid, F.col("version"))).alias("version"),
         )
         .join(stored_versions(index), "_id", "left")
-        .withColumn("run_id", F.explode("run_ids"))
+        .select("*", F.posexplode(run_ids).alias("bit", "run_id"))
+        .filter(F.bit_get("runs", "bit") == 1)
         .groupBy("_id", "run_id")
         .agg(
             *[F.sum(name).alias(name) for name in ("selected", "docs_failed")],

@@ -73,11 +73,14 @@ def redrive(results: DataFrame, records: DataFrame, index: VersionedIndex) -> Da
         .when(versioning.beats(F.col("version"), F.col("stored_version")), "indexed")
         .otherwise("conflict")
     )
+    actions = versioned_actions(records, "record_id")
     decided = materialize(
-        due.join(versioning.newest(versioned_actions(records, "record_id")), "_id", "left")
+        due.join(versioning.newest(versioning.headers(actions)), "_id", "left")
         .join(versioning.stored_versions(index.read()), "_id", "left")
         .withColumn("outcome", outcome),
         "redrive",
     )
-    index.put(decided.filter(F.col("outcome") == "indexed"))
-    return decided.drop("_source")
+    # Few accounts are due, so bodies are fetched last, and by the unique record id.
+    chosen = decided.filter(F.col("outcome") == "indexed").select("sequence")
+    index.put(actions.join(chosen, "sequence", "semi"))
+    return decided.drop("error")

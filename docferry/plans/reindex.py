@@ -35,7 +35,7 @@ def reindex(
     id, and any conflict or failure fails the job.
     """
 
-    def write(selected: DataFrame) -> RunReport:
+    def write(selected: DataFrame, target: IndexTarget) -> RunReport:
         if arguments.mode == "fragile":
             return target.write_strict(strict_actions(selected, sequence))
         embedder = _embedder(arguments, model, "parallel", "raise")
@@ -45,7 +45,7 @@ def reindex(
         report = target.write(versioned_actions(selected, sequence, drop=()), embedder)
         return replace(report, unpaired=unpaired)
 
-    return _run(records, arguments, write)
+    return _run(records, arguments, target, write)
 
 
 def reindex_by_upsert(
@@ -61,24 +61,29 @@ def reindex_by_upsert(
     cannot conflict, so mode 'fragile' differs from 'default' only in that it does not embed.
     """
 
-    def write(selected: DataFrame) -> RunReport:
+    def write(selected: DataFrame, target: IndexTarget) -> RunReport:
         embedder = _embedder(arguments, model, "structured", "null")
         return target.upsert(upsert_envelopes(selected, sequence), embedder)
 
-    return _run(records, arguments, write)
+    return _run(records, arguments, target, write)
 
 
 def _run(
-    records: DataFrame, arguments: JobArguments, write: Callable[[DataFrame], RunReport]
+    records: DataFrame,
+    arguments: JobArguments,
+    target: IndexTarget,
+    write: Callable[[DataFrame, IndexTarget], RunReport],
 ) -> RunReport:
     """Select and write. A dry run reads the selected records in full, and discards them."""
     log.info("starting with %s", arguments)
+    if arguments.batch_size is not None:
+        target = target.with_batch_size(arguments.batch_size)
     try:
         selected = arguments.selection.apply(records)
         if arguments.mode == "dry":
             report = RunReport("dry", append_counting(selected, "noop", {}))
         else:
-            report = write(selected)
+            report = write(selected, target)
     except Exception as error:
         log.error("the run failed: %s", error)
         raise

@@ -22,8 +22,8 @@ from docferry.workspace import scratch_path
 
 def embed_batched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed every document, 100 to a call and four calls at a time. A model error fails the job."""
-    embedded = embed(_documents(spark, data_dir), Embedder(DigestModel))
-    return embedded.select("record_id", F.col(DOCUMENT)[ACCOUNT].alias("account_id"), "vector")
+    documents = _documents(spark, data_dir).withColumn("account_id", F.col(DOCUMENT)[ACCOUNT])
+    return embed(documents, Embedder(DigestModel)).select("record_id", "account_id", "vector")
 
 
 def attach_vector(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +37,8 @@ def embed_null_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     max_summary = 10_000
     embedder = Embedder(partial(DigestModel, max_summary), "structured", on_error="null")
     oversized = (F.length(F.col(DOCUMENT)["summary"]) > max_summary).eqNullSafe(True)
-    embedded = embed(_documents(spark, data_dir), embedder)
-    return embedded.select("record_id", "call_id", oversized.alias("oversized"), "vector")
+    embedded = embed(_documents(spark, data_dir).withColumn("oversized", oversized), embedder)
+    return embedded.select("record_id", "call_id", "oversized", "vector")
 
 
 def embed_retry_and_isolate(spark: SparkSession, data_dir: str) -> DataFrame:

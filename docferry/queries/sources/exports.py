@@ -36,12 +36,14 @@ def scan_with_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the export without a schema, which keeps undeclared fields and values of mixed type."""
     records = read_inferred(spark, export_folder(spark, data_dir))
-    document = Field.of(records, DOCUMENT)
-    return records.select(
-        Field.of(records, "record_id").typed("bigint").alias("record_id"),
-        Field.of(records, "migrated").typed("boolean").alias("migrated"),
-        Field.of(records, ACCOUNT).typed("string").alias("account_id"),
-        Field.of(records, "version").typed("string").alias("version"),
+    whole = records.select(F.struct("*").alias("record"))
+    record = Field.of(whole, "record")
+    document = record[DOCUMENT]
+    return whole.select(
+        record["record_id"].typed("bigint").alias("record_id"),
+        record["migrated"].typed("boolean").alias("migrated"),
+        record[ACCOUNT].typed("string").alias("account_id"),
+        record["version"].typed("string").alias("version"),
         document["state"].typed("string").alias("state"),
         document["headline"].typed("string").alias("headline"),
         document["desiredPay"]["amount"].typed("double").alias("pay_amount"),

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docferry.clients.offline import DigestModel
 from docferry.functions.outcomes import COUNTERS
-from docferry.layout import DOCUMENT, VISIBLE_STATES
+from docferry.layout import ACCOUNT, DOCUMENT, VISIBLE_STATES
 from docferry.operators.embedding import Embedder
 from docferry.operators.selection import NestedSelection, TopLevelSelection
 from docferry.queries.common import (
@@ -33,6 +34,10 @@ from docferry.streaming.progress import METRIC_KEYS, start_progress_metrics
 from docferry.streaming.replay import Feed, replay
 from docferry.workspace import scratch_path
 
+# All that the monitoring jobs read of an update.
+_MONITORED_FIELDS = f"""update_id bigint, received_at timestamp_ntz, {ACCOUNT} bigint,
+    version bigint, {DOCUMENT} struct<state: string>"""
+
 
 def stream_reindex_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the versioned index current for the core markets from the stream of updates."""
@@ -86,8 +91,9 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each account's current version and its indexed, conflicting and failed updates."""
-    feed, checkpoint = _update_feed(spark, data_dir), _checkpoint(spark)
-    counters = counter_table(table(spark, data_dir, "resume_index"), scratch_path(spark, "counters"))
+    feed, checkpoint = _update_feed(spark, data_dir, _MONITORED_FIELDS), _checkpoint(spark)
+    stored = table(spark, data_dir, "resume_index")
+    counters = counter_table(stored, scratch_path(spark, "counters"))
     replay([feed], lambda: start_conflict_tracking(feed.stream(), counters, checkpoint))
     updated = counters.read().filter(F.greatest(*COUNTERS.values()) > 0)
     return updated.withColumnsRenamed({"_id": "account_id", "version": "current_version"})
@@ -103,7 +109,8 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_indexing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match visible updates with write results, to see how long each takes to reach the index."""
-    updates, results = _update_feed(spark, data_dir), _result_feed(spark, data_dir)
+    updates = _update_feed(spark, data_dir, _MONITORED_FIELDS)
+    results = _result_feed(spark, data_dir)
     visible, checkpoint = NestedSelection(VISIBLE_STATES), _checkpoint(spark)
     delays = KeyedTable(spark, scratch_path(spark, "delays"), ["update_id"])
     replay(
@@ -115,8 +122,9 @@ def stream_indexing_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.read()
 
 
-def _update_feed(spark: SparkSession, data_dir: str) -> Feed:
-    return Feed(table(spark, data_dir, "account_updates"), "update_id", scratch_path(spark, "inbox"))
+def _update_feed(spark: SparkSession, data_dir: str, fields: str | None = None) -> Feed:
+    updates = table(spark, data_dir, "account_updates", fields and StructType.fromDDL(fields))
+    return Feed(updates, "update_id", scratch_path(spark, "inbox"))
 
 
 def _result_feed(spark: SparkSession, data_dir: str) -> Feed:

@@ -27,6 +27,10 @@ class ServiceIndex(IndexTarget):
         self.name = name
         self.writer = writer
 
+    def with_batch_size(self, batch_size: int) -> ServiceIndex:
+        limits = replace(self.writer.limits, max_items=batch_size)
+        return ServiceIndex(self.name, replace(self.writer, limits=limits), self.reports_path)
+
     def send(
         self, actions: DataFrame, embedder: Embedder | None = None, strict: bool = False
     ) -> DataFrame:

@@ -76,8 +76,8 @@ class VersionedIndex(IndexTarget):
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
         written = self.merge(actions, embedder)
         rejected = self.save_report("rejected", versioning.rejected(actions, written))
-        outcomes = rejected.select("outcome").union(written.select(F.lit("indexed")))
-        return RunReport.done(outcomes, rejected)
+        indexed = written.select(F.lit("indexed"), F.lit(1))
+        return RunReport.done(rejected.select("outcome", "copies").union(indexed), rejected)
 
     def write_strict(self, actions: DataFrame) -> RunReport:
         """Check the whole load first, so that an abort leaves the index as it was.
@@ -87,9 +87,8 @@ class VersionedIndex(IndexTarget):
         stored = self.read()
         headers = versioning.headers(actions)
         losers = versioning.rejected(headers, versioning.accepted(headers, stored))
-        offenders = self.save_report(
-            "offenders", salted_lookup(losers, versioning.stored_versions(stored), "_id", "sequence")
-        )
+        explained = salted_lookup(losers, versioning.stored_versions(stored), "_id", "sequence")
+        offenders = self.save_report("offenders", explained)
         report = RunReport.done(offenders, offenders)
         if report.selected:
             raise StrictWriteAborted(replace(report, result="aborted", selected=actions.count()))

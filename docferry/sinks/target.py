@@ -39,11 +39,12 @@ class RunReport:
 
     @classmethod
     def done(cls, outcomes: DataFrame, rejected: DataFrame) -> RunReport:
-        """Total a table that has the `outcome` of every record.
+        """Total a table that has the `outcome` of every record, or of so many `copies` of it.
 
         Unlike accumulators, this counts nothing twice when tasks are retried.
         """
-        totals = outcomes.agg(*counters(F.col("outcome"))).first().asDict()
+        copies = F.col("copies") if "copies" in outcomes.columns else 1
+        totals = outcomes.agg(*counters(F.col("outcome"), copies)).first().asDict()
         return cls("done", sum(totals.values()), **totals, rejected=rejected)
 
 
@@ -76,6 +77,10 @@ class IndexTarget:
         """Merge envelopes into the stored documents field by field."""
         raise NotImplementedError(f"{type(self).__name__} takes no upserts")
 
+    def with_batch_size(self, batch_size: int) -> IndexTarget:
+        """The same index, written so many documents at a time if it is written in calls."""
+        return self
+
     def report_path(self, name: str) -> str:
         path = f"{self.reports_path}/{name}-{uuid4().hex[:12]}"
         log.info("the report '%s' goes to %s", name, path)

@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry.operators.json_values import (
-    STANDARD_JSON,
-    UNPARSED,
-    with_json_value,
-    with_typed_json_value,
-)
+from docferry.operators.json_values import infer_object_type, with_json_value, with_typed_json_value
 from docferry.workspace import store
 
 LINE_END = "\n"
@@ -86,7 +81,7 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     Every field is kept, however rare. Integers mixed with fractions become fractional, and any
     other mix of types becomes text.
     """
-    inferred = spark.read.options(**STANDARD_JSON).json(folder, lineSep=LINE_END).schema
-    schema = StructType([field for field in inferred if field.name != UNPARSED])
-    parsed = with_json_value(read_lines(spark, folder), "record", F.col("value"), schema)
-    return parsed.filter(F.col("record").isNotNull()).select("record.*")
+    lines, line = read_lines(spark, folder), F.col("value")
+    objects = with_json_value(lines, "record", line, StructType()).dropna(subset="record")
+    parsed = with_json_value(lines, "record", line, infer_object_type(objects, line))
+    return parsed.dropna(subset="record").select("record.*")

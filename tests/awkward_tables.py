@@ -63,6 +63,9 @@ DAMAGED_LINES = [
     '{"record_id": 18, "migrated": true, "esDocument": {"desiredPay": "open"}}',
     '{"record_id": 19, "esDocument": {"desiredPay": {"amount": 2.5}}, "with space": [1]}',
     '{"record_id": 20, "esDocument": {"state": "PUB',
+    '{"record_id": "", "Version": 3, "esDocument": {"STATE": "x", "jsLastAppliedDate": ""}}',
+    '{"record_id": 22, "a`b: VOID": {}, "OBJECT": 1e3, "": [], "a.b": 99999999999999999999}',
+    '{"record_id": 23, "esDocument": "withheld"}',
 ]
 DAMAGED_RESPONSES = [None, "", "null", "[]", "[1]", '[["1"]]', "[[1,null]]", "[[[1]]]", "[[true]]"]
 DAMAGED_RESPONSES += ["[[1]] x", "[[1]]]", "[[1]", "[[NaN]]", '{"vectors":[[1]]}', "[[1]],[[2]]"]

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from docferry.clients.offline import DigestModel, digest_vector
+from docferry.clients.offline import DigestModel, digest_vectors
 from docferry.clients.protocols import ModelRefusal, Retry
 from docferry.operators.batching import BatchLimits
 from docferry.operators.documents import versioned_actions
@@ -44,7 +44,7 @@ def vectors_of(rows):
 
 def test_the_stand_in_vector_is_a_known_hash():
     resume = {"summary": "a", "experiences": [{"jobTitle": "b"}, {"jobTitle": None}, {"title": "c"}]}
-    assert digest_vector(resume)[0] == 0.619476318359375
+    assert digest_vectors([resume])[0, 0] == 0.619476318359375
 
 
 def test_calls_are_full_and_a_filter_on_the_result_does_not_repeat_them(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docferry.audits import feed, model_log, write_log
-from docferry.clients.offline import digest_vector
+from docferry.clients.offline import digest_vectors
 from docferry.operators.batching import BatchLimits
 from docferry.operators.model_io import decode_responses, encode_requests, failed_calls
 from docferry.queries.catalog import expected_sql
@@ -71,7 +71,7 @@ def test_exactly_the_calls_with_an_oversized_document_give_null_vectors(spark, d
         for row in call:
             resume = resumes[row["record_id"]]
             assert row["oversized"] == (len(resume["summary"]) > 10_000)
-            assert row["vector"] == (None if has_failed else digest_vector(resume))
+            assert row["vector"] == (None if has_failed else list(digest_vectors([resume])[0]))
 
 
 def test_batches_keep_both_limits_and_are_well_filled(spark, data):

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from docferry.clients.offline import DigestModel
 from docferry.operators import versioning
 from docferry.operators.documents import versioned_actions
+from docferry.operators.embedding import Embedder, embed
 from docferry.operators.selection import NestedSelection, TopLevelSelection
 from docferry.queries.catalog import all_queries
 from docferry.queries.common import table
@@ -89,6 +91,12 @@ def test_embedding_is_one_python_step(spark, datasets):
     assert len(re.findall(r"\(\d+\) ArrowEvalPython", plan)) == 1
 
 
+def test_embedding_reads_only_the_fields_of_the_payload(accounts):
+    vectors = embed(accounts, Embedder(DigestModel)).select("record_id", "vector")
+    read = scan_detail(vectors, "ReadSchema")
+    assert "allJobDescs" in read and "experiences" not in read
+
+
 def test_winners_are_reduced_before_the_shuffle(accounts):
     plan = plan_of(versioning.newest(versioned_actions(accounts, "record_id")))
     assert "partial_min_by" in plan and len(re.findall(r"\(\d+\) Exchange", plan)) == 1

@@ -74,10 +74,10 @@ def test_only_throttled_actions_are_sent_again_and_reading_sends_nothing(spark,
 
 
 def test_one_client_sends_batches_limited_by_count_and_bytes(spark, tmp_path):
-    index, calls = scripted_service(tmp_path, limits=BatchLimits(3, 2000))
+    index, calls = scripted_service(tmp_path, limits=BatchLimits(1000, 2000))
     sizes = [1, 1, 1, 1, 5000, 1, 700, 700]
     rows = records(spark, *[record(n, n, summary="x" * size) for n, size in enumerate(sizes)])
-    reindex(rows, JobArguments(NESTED), index)
+    reindex(rows, JobArguments(NESTED, batch_size=3), index)
     assert keys_sent(calls) == [[0, 1, 2], [3], [4], [5, 6], [7]]
     assert calls().count("connected") == 1
 
