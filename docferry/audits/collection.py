@@ -47,7 +47,9 @@ def record_problems(records: DataFrame) -> DataFrame:
     problems = {name: F.col(name) for name in own_problems}
     problems["repeated_key"] = account.isNotNull() & F.col("is_alone").isNull()
     return checked.join(alone, "record_id", "left").select(
-        "record_id", F.explode(names_of_true(problems)).alias("problem"), account.alias("account_id")
+        "record_id",
+        F.explode(names_of_true(problems)).alias("problem"),
+        account.alias("account_id"),
     )
 
 
@@ -88,9 +90,8 @@ def free_text_sizes(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
     document = Field.of(records, DOCUMENT)
     descriptions, *_ = payload.job_lists(document)
     texts = document["summary"].text(), document["additionalInfo"].text()
-    sized = records.withColumn(
-        "n_bytes", F.octet_length(F.concat_ws("", *texts, descriptions.as_list().column)).cast("long")
-    )
+    free_text = F.concat_ws("", *texts, descriptions.as_list().column)
+    sized = records.withColumn("n_bytes", F.octet_length(free_text).cast("bigint"))
     quantiles = F.percentile_approx("n_bytes", list(_QUANTILES.values()), accuracy)
     totals = {"total_bytes": F.sum("n_bytes"), "max_bytes": F.max("n_bytes")}
     return _by_country(sized, totals | {name: quantiles[i] for i, name in enumerate(_QUANTILES)})

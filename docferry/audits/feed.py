@@ -17,9 +17,7 @@ from docferry.operators.skew import with_preceding_max
 from docferry.operators.versioning import writable
 
 
-def missed_by_nightly_runs(
-    updates: DataFrame, run_at: timedelta = timedelta(hours=2)
-) -> DataFrame:
+def missed_by_nightly_runs(updates: DataFrame, run_at: timedelta = timedelta(hours=2)) -> DataFrame:
     """The updates that no run selects if each UTC day is reindexed once, at `run_at` the next day.
 
     An update is 'undated', or it is 'late' for the run of its latest date. `lookback_days` says
@@ -56,8 +54,8 @@ def payload_changes(updates: DataFrame, layout: PayloadLayout) -> DataFrame:
         F.unhex(F.sha2(payload, 256)).alias("digest"),
     ).distinct()
     order = ["version", "update_id"]
-    lagged = with_preceding_max(digests, "before", F.struct(*order, "digest"), ["account_id"], order)
-    return lagged.select(
+    entry = F.struct(*order, "digest")
+    return with_preceding_max(digests, "before", entry, ["account_id"], order).select(
         "update_id",
         "account_id",
         "version",

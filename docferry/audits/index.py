@@ -75,8 +75,8 @@ def leftovers(records: DataFrame, updates: DataFrame, index: DataFrame) -> DataF
     visible = index.filter(is_visible(F.col("_source.state"))).select(
         "_id", F.col("version").alias("index_version"), F.col("_source.state").alias("index_state")
     )
-    source_version = F.col("source_version")
-    is_hidden = (source_version >= F.col("index_version")) & fails(is_visible(F.col("source_state")))
+    source_version, source_state = F.col("source_version"), F.col("source_state")
+    is_hidden = (source_version >= F.col("index_version")) & fails(is_visible(source_state))
     reason = F.when(source_version.isNull(), "gone").when(is_hidden, "hidden")
     return (
         visible.join(current, "_id", "left")

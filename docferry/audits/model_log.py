@@ -14,7 +14,7 @@ _COLLINEAR = 1e-12
 
 
 def accounts_left_without_vector(calls: DataFrame) -> DataFrame:
-    """The accounts whose latest call failed, with the number of failures since their last success."""
+    """The accounts whose latest call failed, and how many have since the last good one."""
     verdicts = decode_responses(calls).select(
         "call_id",
         "called_at",

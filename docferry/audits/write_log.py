@@ -38,7 +38,7 @@ def action_outcomes(results: DataFrame) -> DataFrame:
 def counters_by_run(results: DataFrame, runs: DataFrame) -> DataFrame:
     """The counters of every run in either table, with each action counted once, by its last try."""
     tries = results.select("action_id", "attempt", "result_id", "run_id", "status")
-    actions = last_tries(tries).select("run_id", "attempt", outcome_of(F.col("status")).alias("outcome"))
+    actions = last_tries(tries).withColumn("outcome", outcome_of(F.col("status")))
     # A run whose tries were all followed by another run's has no actions, but still gets its row.
     logged_runs = results.select("run_id").distinct()
     return (
@@ -79,7 +79,6 @@ def conflict_hot_accounts(
         F.sum("conflicts").alias("total_conflicts"),
     )
     frequent = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(1 / (share - error))})")
-    return (
-        merged.select(F.inline(frequent).alias("account_id", "approx_conflicts"), "total_conflicts")
-        .filter(F.col("approx_conflicts") >= threshold * F.col("total_conflicts"))
-    )
+    is_hot = F.col("approx_conflicts") >= threshold * F.col("total_conflicts")
+    accounts = F.inline(frequent).alias("account_id", "approx_conflicts")
+    return merged.select(accounts, "total_conflicts").filter(is_hot)

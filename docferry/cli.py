@@ -6,7 +6,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from pkgutil import resolve_name
 
@@ -29,7 +29,7 @@ from docferry.sinks.table_indexes import UpsertIndex, VersionedIndex
 from docferry.sinks.target import IndexTarget, RunReport, StrictWriteAborted
 from docferry.sources.collection import read_collection, schema_from_file
 from docferry.sources.json_lines import ingest_export, parse_export, read_inferred
-from docferry.workspace import release_scratch
+from docferry.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +58,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except Exception:
         log.exception("the %s command failed", options.command)
         return 1
-    finally:
-        if spark := SparkSession.getActiveSession():
-            release_scratch(spark)
     return 0
 
 
@@ -68,8 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="docferry", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     for name, (_, job, _) in _JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=_purpose(job), description=inspect.getdoc(job))
         command.set_defaults(run=_run_job)
         _add_job_options(command)
 
@@ -78,10 +74,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--data", required=True, help="the folder of Parquet tables")
     query.add_argument("--output", help="a new folder for the result; otherwise it is previewed")
     query.set_defaults(run=_run_query)
-    commands.add_parser("queries", help="List the ready-made queries.").set_defaults(run=_list_queries)
+    listing = commands.add_parser("queries", help="List the ready-made queries.")
+    listing.set_defaults(run=_list_queries)
     return parser
 
 
+def _purpose(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _add_job_options(command: argparse.ArgumentParser) -> None:
     settings = {"action": "append", "type": _setting, "default": [], "metavar": "KEY=VALUE"}
     imported = {"type": _imported, "metavar": "MODULE:NAME"}
@@ -90,7 +91,7 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     add("--source", help="the path of the collection, if its format takes one")
     add("--source-format", default="parquet", help=f"a Spark data source, or {JSON_LINES}")
     add("--source-option", **settings)
-    add("--source-schema", help="a file with a schema in Spark's JSON notation; else it is inferred")
+    add("--source-schema", help="a schema file in Spark's JSON notation; else it is inferred")
     add("--sequence", help="the column that orders records; else record_id or a hash of the record")
 
     add = command.add_argument_group("run").add_argument
@@ -148,8 +149,10 @@ def _run_job(options: argparse.Namespace) -> None:
         target = table_index(_session(), options.table, seed, reports_path=options.reports)
     else:
         target = _remote_index(options)
-    records, sequence = _with_sequence(_records(options, arguments, target), options.sequence)
-    _print_report(job(records, arguments, target, model, sequence))
+    with scratch_scope(_session()):
+        records = _read_records(options, arguments, target)
+        records, sequence = _with_sequence(records, options.sequence)
+        _print_report(job(records, arguments, target, model, sequence))
 
 
 def _model(options: argparse.Namespace, arguments: JobArguments) -> ModelFactory | None:
@@ -171,20 +174,28 @@ def _remote_index(options: argparse.Namespace) -> IndexTarget:
     return ServiceIndex(options.index, BulkWriter(client), options.reports)
 
 
-def _records(options: argparse.Namespace, arguments: JobArguments, target: IndexTarget) -> DataFrame:
-    spark, path = _session(), options.source
+def _read_records(
+    options: argparse.Namespace, arguments: JobArguments, target: IndexTarget
+) -> DataFrame:
+    spark, path, writes = _session(), options.source, arguments.mode != "dry"
     schema = schema_from_file(spark, options.source_schema) if options.source_schema else None
-    if options.source_format != JSON_LINES:
-        return read_collection(spark, path, options.source_format, schema, dict(options.source_option))
-    if schema is None:
-        return read_inferred(spark, path)
-    if arguments.mode == "dry":
+    if options.source_format == JSON_LINES:
+        if schema is None:
+            return read_inferred(spark, path)
+        if writes:
+            return ingest_export(spark, path, schema, target.report_path("export")).records
         return parse_export(spark, path, schema).records
-    return ingest_export(spark, path, schema, target.report_path("export")).records
+
+    settings = dict(options.source_option)
+    records = read_collection(spark, path, options.source_format, schema, settings)
+    if writes and options.table and not records.inputFiles():
+        # A Parquet index reads its load twice, and a live store could change in between.
+        return materialize(arguments.selection.apply(records), "selected")
+    return records
 
 
 def _with_sequence(records: DataFrame, named: str | None) -> tuple[DataFrame, str]:
-    """The records and their ordering column. A hash at least makes ties fall the same way each run."""
+    """The records and their ordering column. A hash makes ties fall the same way each run."""
     if named or "record_id" in records.columns:
         return records, named or "record_id"
     return records.withColumn("record_hash", F.xxhash64(F.to_json(F.struct("*")))), "record_hash"
@@ -198,13 +209,14 @@ def _run_query(options: argparse.Namespace) -> None:
     query = all_queries().get(options.name)
     if query is None:
         raise InvalidArguments(f"there is no query {options.name!r}; see `docferry queries`")
-    result = query(_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show()
+    with scratch_scope(_session()):
+        result = query(_session(), options.data)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show()
 
 
 def _list_queries(options: argparse.Namespace) -> None:
     for name, query in all_queries().items():
-        print(f"{name:34}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:34}{_purpose(query)}")

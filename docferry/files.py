@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,12 +19,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if the folder does not exist."""
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below a folder."""
     system, location = resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    return system.getContentSummary(location).getLength()
+
+
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names that match a glob pattern, from last to first."""
+    system, location = resolve(spark, pattern)
+    return (entry.getPath().getName() for entry in reversed(system.globStatus(location) or []))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

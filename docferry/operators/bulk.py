@@ -84,8 +84,8 @@ def bulk_write(
     )
     schema = StructType([outgoing.schema[name] for name in _IDENTITY])
     schema = schema.add("tries", "integer").add("status", "integer").add("error", "string")
-    answered = outgoing.mapInArrow(send, schema)
-    return store(answered.withColumn("outcome", outcomes.outcome_of(F.col("status"))), outcomes_path)
+    outcome = outcomes.outcome_of(F.col("status"))
+    return store(outgoing.mapInArrow(send, schema).withColumn("outcome", outcome), outcomes_path)
 
 
 @dataclass(slots=True)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -41,22 +40,21 @@ def cluster_points(
     points = materialize(points, "points")
     total = points.count()
     if total == 0:
-        return Clustering(points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)}), [], [])
+        nobody = points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
+        return Clustering(nobody, [], [])
 
     sample = sample_points(points, k * _SEED_CANDIDATES_PER_CLUSTER, total)
-    centers = _spread_seeds(unit_matrix(sample["vector"]), k)
-    means = None
+    division = _divide(points, _spread_seeds(unit_matrix(sample["vector"]), k))
     for _ in range(max_passes):
-        proposal = centers if means is None else means
-        step = _compare(points, centers, proposal)
-        if means is not None and step.moved <= unsettled_share * total:
-            members = _assign(points, centers, means)
-            stray = _farthest(members) if len(centers) < k else None
-            if stray is None:
-                return Clustering(members, step.sizes_before.tolist(), means.tolist())
-            centers, means = np.vstack([means, stray]), None
-        else:
-            centers, means = proposal[step.occupied], step.means
+        refined = _divide(points, division.means, former_centers=division.centers)
+        if refined.moved > unsettled_share * total:
+            division = refined
+            continue
+        members = _assign(points, division)
+        stray = _farthest(members) if len(division.centers) < k else None
+        if stray is None:
+            return Clustering(members, division.sizes.tolist(), division.means.tolist())
+        division = _divide(points, np.vstack([division.means, stray]))
     raise RuntimeError(f"the clusters did not settle in {max_passes} passes")
 
 
@@ -74,39 +72,42 @@ def _spread_seeds(sample: np.ndarray, k: int) -> np.ndarray:
     return np.array(seeds)
 
 
-class _Step(NamedTuple):
-    sizes_before: np.ndarray
-    moved: int
-    occupied: np.ndarray
+class _Division(NamedTuple):
+    """The centers that attract any points, and the number and mean of the points of each."""
+
+    centers: np.ndarray
+    sizes: np.ndarray
     means: np.ndarray
+    moved: int
 
 
-def _move_of(before: np.ndarray, after: np.ndarray, units: np.ndarray) -> np.ndarray:
-    return nearest_center(units, before)[0] * len(after) + nearest_center(units, after)[0]
+def _divide(
+    points: DataFrame, centers: np.ndarray, former_centers: np.ndarray | None = None
+) -> _Division:
+    """Give each point to its nearest center, and count those that thereby change cluster."""
+    k, dimensions = centers.shape
 
+    def move_of(units: np.ndarray) -> np.ndarray:
+        now, _ = nearest_center(units, centers)
+        before = now if former_centers is None else nearest_center(units, former_centers)[0]
+        return before * k + now
 
-def _compare(points: DataFrame, before: np.ndarray, after: np.ndarray) -> _Step:
-    """How many points change cluster between two sets of centers, and the means afterwards."""
-    totals = group_totals(points, partial(_move_of, before, after), after.shape[1])
-    origin, destination = np.divmod(totals.groups, len(after))
-    sizes, sums = np.zeros(len(after)), np.zeros_like(after)
-    np.add.at(sizes, destination, totals.sizes)
-    np.add.at(sums, destination, totals.sums)
-    occupied = sizes > 0
-    return _Step(
-        sizes_before=np.bincount(origin, totals.sizes).astype(np.int64),
-        moved=totals.sizes[origin != destination].sum(),
-        occupied=occupied,
-        means=sums[occupied] / sizes[occupied, None],
-    )
+    moves = group_totals(points, move_of, dimensions)
+    origin, destination = np.divmod(moves.groups, k)
+    sizes, sums = np.zeros(k, dtype=np.int64), np.zeros_like(centers)
+    np.add.at(sizes, destination, moves.sizes)
+    np.add.at(sums, destination, moves.sums)
+    used = sizes > 0
+    moved = moves.sizes[origin != destination].sum()
+    return _Division(centers[used], sizes[used], sums[used] / sizes[used, None], moved)
 
 
-def _assign(points: DataFrame, centers: np.ndarray, means: np.ndarray) -> DataFrame:
+def _assign(points: DataFrame, division: _Division) -> DataFrame:
     @F.arrow_udf("struct<cluster_id: int, distance: double>")
     def place(vectors: pa.Array) -> pa.Array:
         units = unit_matrix(vectors)
-        clusters, _ = nearest_center(units, centers)
-        distances = np.linalg.norm(units - means[clusters], axis=1)
+        clusters, _ = nearest_center(units, division.centers)
+        distances = np.linalg.norm(units - division.means[clusters], axis=1)
         return pa.StructArray.from_arrays([clusters, distances], ["cluster_id", "distance"])
 
     return points.withColumn("place", place("vector")).select(*points.columns, "place.*")

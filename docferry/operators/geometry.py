@@ -77,10 +77,10 @@ def group_totals(
     def subtotals(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
             units = unit_matrix(block["vector"])
-            groups, slots, sizes = np.unique(group_of(units), return_inverse=True, return_counts=True)
+            groups, slots = np.unique(group_of(units).astype(np.int64), return_inverse=True)
             sums = np.column_stack([np.bincount(slots, component) for component in units.T])
             yield pa.record_batch(
-                {"number": groups.astype(np.int64), "size": sizes, "sum": to_lists(sums)}
+                {"number": groups, "size": np.bincount(slots), "sum": to_lists(sums)}
             )
 
     sums = F.array(*[F.sum(F.col("sum")[i]) for i in range(dimensions)])

@@ -12,8 +12,11 @@ from docferry.operators.skew import first_per_key
 
 def pool_history(records: DataFrame, updates: DataFrame) -> DataFrame:
     """Actions with whole documents from both tables, told apart by `is_update`."""
-    snapshot = versioned_actions(records, "record_id", drop=()).withColumn("is_update", F.lit(False))
-    later = versioned_actions(updates, "update_id", drop=()).withColumn("is_update", F.lit(True))
+
+    def tagged(rows: DataFrame, sequence: str, is_update: bool) -> DataFrame:
+        return versioned_actions(rows, sequence, drop=()).withColumn("is_update", F.lit(is_update))
+
+    snapshot, later = tagged(records, "record_id", False), tagged(updates, "update_id", True)
     return snapshot.unionByName(later, allowMissingColumns=True)
 
 

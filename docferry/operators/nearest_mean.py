@@ -1,4 +1,4 @@
-"""A nearest-mean classifier: a vector gets the label whose training vectors are nearest on average."""
+"""A classifier that gives a vector the label whose mean training vector is nearest."""
 
 from __future__ import annotations
 

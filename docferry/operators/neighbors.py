@@ -40,10 +40,11 @@ _SLAB = 1 << 18
 def nearest_neighbors(
     points: DataFrame, k: int, recall: float = 0.96, block_size: int = 20_000
 ) -> DataFrame:
-    """For each point `k` others, or all if there are fewer: `id`, `rank`, `neighbor_id`, `similarity`.
+    """`id`, `rank`, `neighbor_id` and `similarity` of each point's `k` nearest others.
 
-    Similarities are exact, and ties go to the lowest id. About `recall` of the true neighbors are
-    found. No task holds much more than `block_size` points on either side of a comparison.
+    A point gets all others if there are fewer. Similarities are exact, and ties go to the lowest
+    id. About `recall` of the true neighbors are found. No task holds much more than `block_size`
+    points on either side of a comparison.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
@@ -195,6 +196,7 @@ def _search_block(block: pa.Table, k: int) -> pa.Table:
 
     similarity = np.einsum("ij,ikj->ik", units[seekers], units[hits]).round(12)
     is_other = ids[hits] != ids[seekers, None]
-    found = pa.StructArray.from_arrays([-similarity[is_other], ids[hits][is_other]], ["negated", "id"])
+    fields = [-similarity[is_other], ids[hits][is_other]]
+    found = pa.StructArray.from_arrays(fields, ["negated", "id"])
     offsets = np.concatenate([[0], is_other.sum(axis=1).cumsum()]).astype(np.int32)
     return pa.table({"id": ids[seekers], "found": pa.ListArray.from_arrays(offsets, found)})

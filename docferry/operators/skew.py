@@ -79,9 +79,9 @@ def _carried_into_segments(segmented: DataFrame, value: Column) -> DataFrame:
     edges = segmented.groupBy("_segment").agg(
         F.min("_key").alias("head"), F.max(F.struct("_key", value.alias("value"))).alias("tail")
     )
-    ends = edges.select(
+    ends = edges.selectExpr(
         "_segment",
-        F.expr("stack(2, true, head, null, false, tail._key, tail.value) AS (is_head, _key, value)"),
+        "stack(2, true, head, null, false, tail._key, tail.value) AS (is_head, _key, value)",
     )
     earlier_segments = (
         Window.partitionBy("_key").orderBy("_segment").rangeBetween(Window.unboundedPreceding, -1)

@@ -30,7 +30,9 @@ def rebuild_by_region(
     history = drop_document_fields(pool_history(records, updates), "_source")
     country = F.col("_source.country")
     target = (
-        F.when(country.isNull(), "unrouted").when(country == home, "home").otherwise("rest_of_world")
+        F.when(country.isNull(), "unrouted")
+        .when(country == home, "home")
+        .otherwise("rest_of_world")
     )
     routed = (
         current_documents(history)

@@ -89,7 +89,8 @@ def fill_missing_vectors(
         .when(F.col("document").isNull(), "no_source")
         .otherwise("embedded")
     )
-    due = matched.withColumns({"action": action, "document": F.when(~is_complete, F.col("document"))})
+    to_embed = F.when(~is_complete, F.col("document"))
+    due = matched.withColumns({"action": action, "document": to_embed})
     embedded = embed(due, embedder, "document")
     return _write_fresh_index(embedded.select(*index.columns, "action", "vector"), path)
 

@@ -17,13 +17,14 @@ log = logging.getLogger(__name__)
 
 
 def decode_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each vector of each good call with its account, and store a report of the other calls."""
+    """Pair each vector of each good call with its account, and report the other calls."""
     calls = table(spark, data_dir, "model_calls").dropDuplicates(["call_id"])
     decoded = materialize(model_io.decode_responses(calls), "decoded-calls")
     report_path = scratch_path(spark, "failed-calls")
     store(model_io.failed_calls(decoded), report_path)
     log.info("the calls that gave no vectors are listed in %s", report_path)
-    return model_io.vectors_by_account(decoded).select("call_id", "position", "account_id", "vector")
+    vectors = model_io.vectors_by_account(decoded)
+    return vectors.select("call_id", "position", "account_id", "vector")
 
 
 def attach_logged_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ def validate_source_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_array_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the resumes whose job texts never reach the model because their lists differ in length."""
+    """List the resumes whose job texts never reach the model for lack of matching titles."""
     return collection.unpaired_job_lists(table(spark, data_dir, "accounts"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,13 +41,16 @@ def reindex_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def reindex_replay_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same load twice. The counters of the second pass show that it changes nothing."""
     records, index = table(spark, data_dir, "accounts"), resume_index_copy(spark, data_dir)
-    passes = []
-    for pass_no in (1, 2):
-        report = reindex(records, JobArguments(_VISIBLE), index)
-        counters = {name: getattr(report, name) for name in COUNTERS.values()}
-        passes.append({"pass_no": pass_no, **counters, "index_size": index.read().count()})
-    summary = spark.createDataFrame(pa.Table.from_pylist(passes))
-    return summary.withColumn("pass_no", F.col("pass_no").cast("int"))
+
+    def run(pass_no: int) -> DataFrame:
+        report = reindex(records, JobArguments(_VISIBLE), index).summary()
+        return index.read().agg(
+            F.lit(pass_no).alias("pass_no"),
+            *[F.lit(report[name]).cast("bigint").alias(name) for name in COUNTERS.values()],
+            F.count("*").alias("index_size"),
+        )
+
+    return run(1).union(run(2))
 
 
 def reindex_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:

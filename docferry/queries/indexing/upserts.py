@@ -37,9 +37,8 @@ def reindex_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reindex_upsert_with_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all visible accounts with vectors; where the model fails, an earlier vector stays."""
-    arguments = upsert_arguments(
-        {"states": _STATES, "countries": "", "index_mode": "WITH_EMBEDDING", "model_batch_size": "1"}
-    )
+    embedding = {"index_mode": "WITH_EMBEDDING", "model_batch_size": "1"}
+    arguments = upsert_arguments({"states": _STATES, "countries": "", **embedding})
     index = upsert_index_copy(spark, data_dir)
     model = partial(DigestModel, max_summary=2_000)
     reindex_by_upsert(table(spark, data_dir, "accounts"), arguments, index, model)
@@ -47,7 +46,7 @@ def reindex_upsert_with_embedding(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the whole backlog of full and sparse updates in order of arrival, and show the index."""
+    """Upsert the backlog of full and sparse updates in order of arrival, and show the index."""
     index = upsert_index_copy(spark, data_dir)
     index.merge(upsert_envelopes(table(spark, data_dir, "account_updates"), "update_id"))
     return upsert_overview(index.read(), *_DETAILS, "n_certifications", "has_vector")

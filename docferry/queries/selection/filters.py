@@ -52,7 +52,7 @@ def filter_active_before(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_state_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the records whose top-level state is visible and whose top-level country is a core one."""
+    """List the records that are visible and from a core market by their top-level columns."""
     selection = TopLevelSelection(VISIBLE_STATES, CORE_MARKETS)
     selected = selection.apply(table(spark, data_dir, "accounts"))
     return selected.select("record_id", F.col(ACCOUNT).alias("account_id"), "state", "country")

@@ -44,4 +44,5 @@ def selection_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         NestedSelection(VISIBLE_STATES, CORE_MARKETS, START_MILLIS, END_MILLIS),
         TopLevelSelection(VISIBLE_STATES, CORE_MARKETS, FIRST_DAY, END_DAY),
     )
-    return differing.select("record_id", F.col(ACCOUNT).alias("account_id"), "selected_by", "reason")
+    account = F.col(ACCOUNT).alias("account_id")
+    return differing.select("record_id", account, "selected_by", "reason")

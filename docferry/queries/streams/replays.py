@@ -82,10 +82,10 @@ def stream_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = Feed(table(spark, data_dir, "account_dump"), "line_id", inbox, line="raw_line")
     replay([feed], lambda: start_export_ingest(spark, inbox, schema, path, checkpoint))
     document = f"record.{DOCUMENT}"
-    return (
-        ParsedExport.open(spark, path, schema)
-        .lines.groupBy("verdict", body_detail(document, "state"), body_detail(document, "country"))
-        .agg(F.count("*").alias("n_lines"), F.max(f"{document}.lastModified").alias("newest_modified"))
+    groups = "verdict", body_detail(document, "state"), body_detail(document, "country")
+    lines = ParsedExport.open(spark, path, schema).lines
+    return lines.groupBy(*groups).agg(
+        F.count("*").alias("n_lines"), F.max(f"{document}.lastModified").alias("newest_modified")
     )
 
 

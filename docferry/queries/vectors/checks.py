@@ -37,6 +37,6 @@ def cluster_resume_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occupation_from_vector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each resume's first occupation from its vector, to check that vectors carry meaning."""
+    """Predict each resume's first occupation from its vector, as a check on the vectors."""
     predictions = vectors.predicted_occupations(table(spark, data_dir, "resume_index"), DIMENSIONS)
     return predictions.withColumnRenamed("id", "account_id")

@@ -1,17 +1,18 @@
-"""A Parquet table with one row per key, which can be updated without being rewritten in place.
+"""A Parquet table with one row per key, which can be updated without being rewritten.
 
-Each update writes a new numbered folder and then a marker file. Readers only see folders that
-have the marker, so a job that dies midway leaves the table as it was. A folder holds either a
-snapshot of all rows or just the changed ones, which keeps a small update to a large table cheap.
-Nothing is ever deleted, and there must be one writer at a time.
+An update writes just the changed rows to a new numbered folder, and then a marker file that lists
+the folders, or layers, that now make up the table. Readers go by the latest marker, so a job that
+dies midway leaves the table as it was. Nothing is ever deleted, and there must be one writer at a
+time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +29,9 @@ class MissingTable(FileNotFoundError):
     """The table has neither a commit nor a seed."""
 
 
-@dataclass(frozen=True)
-class _Commit:
+class _Layer(NamedTuple):
     folder: str
-    label: str | None
-    is_snapshot: bool
+    n_bytes: int
     schema: dict
 
 
@@ -40,56 +39,52 @@ class _Commit:
 class KeyedTable:
     """The table at `path`. Its `keys` must not be null.
 
-    `seed` is what it holds before its first commit, and is only ever read. Once `max_changes`
-    folders of changes have piled up, the next update writes a snapshot.
+    `seed` is what it holds to begin with. It is only ever read, and the first commit copies it.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     seed: DataFrame | None = None
-    max_changes: int = 8
+    max_layers: int = 16
+
+    def has_commits(self) -> bool:
+        return bool(self._layers())
 
     def exists(self) -> bool:
-        return self.seed is not None or bool(self._live_commits())
+        return self.seed is not None or self.has_commits()
 
     def last_label(self) -> str | None:
         """The label of the latest commit, by which a writer can tell that it is being replayed."""
-        commits = self._live_commits()
-        return commits[-1].label if commits else None
+        return self._marker().get("label")
 
-    def snapshot_due(self) -> bool:
-        return not 0 < len(self._live_commits()) <= self.max_changes
+    def folders_in_use(self) -> list[str]:
+        """The folders that the table now consists of. Older ones only serve earlier readers."""
+        return [f"{self.path}/{layer.folder}" for layer in self._layers()]
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later commits do not change the returned DataFrame."""
-        snapshot, *changes = self._layers()
-        if not changes:
-            return snapshot
-        changed = _stack(changes)
-        untouched = self._without_keys_of(snapshot, changed)
-        return untouched.unionByName(self._topmost(changed), allowMissingColumns=True)
+        return self._flatten(self._contents())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The rows whose key occurs in `wanted`. Few keys filter the table without shuffling it."""
         keys = wanted.select(*self.keys).distinct()
-        layers = self._layers()
-        if len(layers) == 1:
-            return layers[0].join(keys, list(self.keys), "semi")
-        return self._topmost(_stack(layers).join(keys, list(self.keys), "semi"))
+        contents = self._contents()
+        if len(contents) == 1:
+            return contents[0].join(keys, list(self.keys), "semi")
+        return self._topmost(_stack(contents).join(keys, list(self.keys), "semi"))
 
     def merge(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace one row per key. Returns those rows, read from where they now lie."""
-        is_snapshot, folder = self.snapshot_due(), self._next_folder()
-        current = self.read() if self.exists() else None
-        if current is not None:
-            rows = current.limit(0).unionByName(rows, allowMissingColumns=True)
-        changed = store(rows, f"{folder}/_rows=changed")
-        if is_snapshot and current is not None:
-            untouched = self._without_keys_of(current, changed)
-            untouched = changed.limit(0).unionByName(untouched, allowMissingColumns=True)
-            untouched.write.parquet(f"{folder}/_rows=untouched")
-        self._commit(folder, label, is_snapshot, changed.schema)
+        if not self.exists():
+            return self.replace(rows, label)
+        layers, contents, folder = self._layers(), self._contents(), self._next_folder()
+        changed = store(_widened(rows, contents[-1]), f"{folder}/_rows=changed")
+        kept = self._layers_to_keep(layers, files.size(self.spark, folder))
+        if absorbed := contents[len(kept) :]:
+            untouched = self._without_keys_of(self._flatten(absorbed), changed)
+            _widened(untouched, changed).write.parquet(f"{folder}/_rows=untouched")
+        self._commit(kept, folder, changed.schema, label)
         return changed
 
     def replace(
@@ -98,44 +93,65 @@ class KeyedTable:
         """Make these rows the whole table. Returns them, read from where they now lie."""
         folder = self._next_folder()
         stored = store(rows, folder, partition_by)
-        self._commit(folder, label, True, stored.schema)
+        self._commit([], folder, stored.schema, label)
         return stored
 
-    def _folder_names(self) -> list[str]:
-        names = files.list_names(self.spark, self.path)
-        return [name for name in names if name.startswith(_PREFIX)]
+    def _layers_to_keep(self, layers: list[_Layer], n_bytes: int) -> list[_Layer]:
+        """At `max_layers` a new layer takes in those below it, until one is over twice its size.
+
+        So a large layer is only rewritten once the changes on top of it have grown comparable.
+        """
+        kept = list(layers)
+        if len(kept) >= self.max_layers:
+            n_bytes += kept.pop().n_bytes
+            while kept and kept[-1].n_bytes <= 2 * n_bytes:
+                n_bytes += kept.pop().n_bytes
+        return kept
+
+    def _newest_folders(self) -> Iterator[str]:
+        return files.names_descending(self.spark, f"{self.path}/{_PREFIX}*")
 
     def _next_folder(self) -> str:
         """A number above all others, those of unfinished commits included."""
-        names = self._folder_names()
-        number = int(names[-1].removeprefix(_PREFIX)) + 1 if names else 1
-        return f"{self.path}/{_PREFIX}{number:010d}"
-
-    def _commit(self, folder: str, label: str | None, is_snapshot: bool, schema: StructType) -> None:
-        marker = {"label": label, "is_snapshot": is_snapshot, "schema": schema.jsonValue()}
+        newest = next(self._newest_folders(), "0")
+        return f"{self.path}/{_PREFIX}{int(newest.removeprefix(_PREFIX)) + 1:010d}"
+
+    def _commit(
+        self, kept: list[_Layer], folder: str, schema: StructType, label: str | None
+    ) -> None:
+        top = _Layer(folder.rpartition("/")[2], files.size(self.spark, folder), schema.jsonValue())
+        marker = {"label": label, "layers": [layer._asdict() for layer in (*kept, top)]}
         files.publish(self.spark, f"{folder}/{_MARKER}", json.dumps(marker).encode())
 
-    def _live_commits(self) -> list[_Commit]:
-        """The latest snapshot and the commits after it, oldest first."""
-        commits = []
-        for name in reversed(self._folder_names()):
-            folder = f"{self.path}/{name}"
-            if marker := files.read_text(self.spark, f"{folder}/{_MARKER}"):
-                commits.append(_Commit(folder, **json.loads(marker)))
-                if commits[-1].is_snapshot:
-                    break
-        return commits[::-1]
-
-    def _layers(self) -> list[DataFrame]:
-        layers = [
-            self.spark.read.schema(StructType.fromJson(commit.schema))
-            .parquet(commit.folder)
+    def _marker(self) -> dict:
+        for name in self._newest_folders():
+            if text := files.read_text(self.spark, f"{self.path}/{name}/{_MARKER}"):
+                return json.loads(text)
+        return {}
+
+    def _layers(self) -> list[_Layer]:
+        return [_Layer(**layer) for layer in self._marker().get("layers", [])]
+
+    def _contents(self) -> list[DataFrame]:
+        """The rows of each layer, oldest first, or else the seed."""
+        contents = [
+            self.spark.read.schema(StructType.fromJson(layer.schema))
+            .parquet(f"{self.path}/{layer.folder}")
             .drop("_rows")
-            for commit in self._live_commits()
+            for layer in self._layers()
         ]
-        if not layers and self.seed is None:
+        if not contents and self.seed is None:
             raise MissingTable(f"there is no table at {self.path}")
-        return layers or [self.seed]
+        return contents or [self.seed]
+
+    def _flatten(self, contents: Sequence[DataFrame]) -> DataFrame:
+        """Each key's latest row. The bottom layer, being the largest, is only filtered."""
+        bottom, *above = contents
+        if not above:
+            return bottom
+        changed = _stack(above)
+        untouched = self._without_keys_of(bottom, changed)
+        return untouched.unionByName(self._topmost(changed), allowMissingColumns=True)
 
     def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
         return rows.join(others.select(*self.keys), list(self.keys), "anti")
@@ -146,6 +162,11 @@ class KeyedTable:
         return stacked.withColumn("_layer", depth).filter(F.col("_layer") == 1).drop("_layer")
 
 
-def _stack(layers: Sequence[DataFrame]) -> DataFrame:
-    numbered = [layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers)]
+def _stack(contents: Sequence[DataFrame]) -> DataFrame:
+    numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(contents)]
     return reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), numbered)
+
+
+def _widened(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """The rows, with nulls for the columns and nested fields that only `like` has."""
+    return like.limit(0).unionByName(rows, allowMissingColumns=True)

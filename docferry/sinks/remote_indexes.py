@@ -19,7 +19,8 @@ class ServiceIndex(IndexTarget):
     """The index `name`, reached through a bulk client.
 
     Reading, embedding and sending form a single stage. Documents that the service could not even
-    parse, such as those without a key, fail without being embedded or sent.
+    parse, such as those without a key, fail without being embedded or sent. Records of one key
+    reach the service in no fixed order, which matters to upserts but not to versioned writes.
     """
 
     def __init__(self, name: str, writer: BulkWriter, reports_path: str):

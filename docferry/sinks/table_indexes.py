@@ -53,7 +53,7 @@ class VersionedIndex(IndexTarget):
         """
         if not self.table.exists():
             return candidates
-        stored = self.read() if self.table.snapshot_due() else self.table.lookup(actions)
+        stored = self.table.lookup(actions) if self.table.has_commits() else self.read()
         return versioning.newer_than(candidates, stored)
 
     def put(self, documents: DataFrame, label: str | None = None) -> DataFrame:
@@ -117,10 +117,12 @@ class UpsertIndex(IndexTarget):
 
     def merge(self, envelopes: DataFrame, track_order: bool = False) -> None:
         """Apply the envelopes that have a key. See `upsert_merge` for `track_order`."""
-        if not self.table.snapshot_due():
+        if self.table.has_commits():
             self.table.merge(upsert_merge(self.table.lookup(envelopes), envelopes, track_order))
             return
-        stored = self.read() if self.table.exists() else envelopes.drop("sequence", "error").limit(0)
+        # The first commit copies the whole seed anyway, so one join serves for both.
+        nothing = envelopes.select(ACCOUNT, "version", "doc").limit(0)
+        stored = self.read() if self.table.exists() else nothing
         self.table.replace(upsert_merge(stored, envelopes, track_order))
 
     def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:

@@ -51,8 +51,8 @@ class ParsedExport:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, schema: StructType) -> ParsedExport:
-        stored = StructType().add("record", schema).add("bad_line", "string").add("verdict", "string")
-        return cls(spark.read.schema(stored).parquet(path))
+        stored = StructType().add("record", schema).add("bad_line", "string")
+        return cls(spark.read.schema(stored.add("verdict", "string")).parquet(path))
 
     @property
     def records(self) -> DataFrame:

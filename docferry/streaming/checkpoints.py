@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from docferry.workspace import scratch_scope
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -32,10 +34,11 @@ class Checkpoint:
         A batch whose call fails or is cut short comes again after a restart, with the same label.
         """
 
-        def apply_once_read(batch: DataFrame, number: int) -> None:
+        def run_batch(batch: DataFrame, number: int) -> None:
             try:
-                apply(batch.persist(), f"{self.path}#{number}")
+                with scratch_scope(stream.sparkSession):
+                    apply(batch.persist(), f"{self.path}#{number}")
             finally:
                 batch.unpersist()
 
-        return self.writer(stream).outputMode(mode).foreachBatch(apply_once_read).start()
+        return self.writer(stream).outputMode(mode).foreachBatch(run_batch).start()

@@ -11,6 +11,7 @@ from docferry.operators.documents import versioned_actions
 from docferry.operators.versioning import headers, outcomes_in_order
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.streaming.checkpoints import Checkpoint
+from docferry.workspace import materialize
 
 
 def counter_table(index: DataFrame, path: str) -> KeyedTable:
@@ -31,7 +32,8 @@ def start_conflict_tracking(
 
     def apply(sent: DataFrame, label: str) -> None:
         if table.last_label() != label:
-            table.merge(_advance(table.lookup(sent), sent), label)
+            before = materialize(table.lookup(sent), "counters-before")
+            table.merge(_advance(before, sent), label)
 
     sent = headers(versioned_actions(updates, "update_id", drop=()))
     return checkpoint.for_each_batch(sent.filter(F.col("_id").isNotNull()), apply)
@@ -51,4 +53,5 @@ def _advance(before: DataFrame, sent: DataFrame) -> DataFrame:
         failed.alias("docs_failed"),
     )
     totals = [F.sum(name).alias(name) for name in COUNTERS.values()]
-    return before.unionByName(increments).groupBy("_id").agg(F.max("version").alias("version"), *totals)
+    per_account = before.unionByName(increments).groupBy("_id")
+    return per_account.agg(F.max("version").alias("version"), *totals)

@@ -20,6 +20,7 @@ from docferry.layout import ACCOUNT
 from docferry.operators.skew import with_preceding_max
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.streaming.checkpoints import Checkpoint
+from docferry.workspace import materialize
 
 _MATCH_KEYS = ["account_id", "version"]
 
@@ -42,14 +43,17 @@ def start_delay_tracking(
 
     def apply(events: DataFrame, label: str) -> None:
         events.write.mode("append").partitionBy("period").parquet(log_path)
-        first, last = events.agg(F.min("period"), F.max("period")).first()
-        first, last, period = F.lit(first).cast("long"), F.lit(last).cast("long"), F.col("period")
+        # Once stored, these keys have a known size. Spark broadcasts them if they are few, and
+        # otherwise splits up the partitions of the log that hold a busy one.
+        touched = materialize(events.select(*_MATCH_KEYS, "period").distinct(), "touched")
+        period = F.col("period")
+        first, last = (bound or 0 for bound in touched.agg(F.min(period), F.max(period)).first())
         # A new answer reaches one period back, and a new update needs answers one period ahead.
         related = (
             delays.spark.read.schema(events.schema)
             .parquet(log_path)
             .filter(period.between(first - 1, last + 1))
-            .join(events.select(*_MATCH_KEYS).distinct(), _MATCH_KEYS, "semi")
+            .join(touched.drop("period"), _MATCH_KEYS, "semi")
         )
         affected = _confirm(related.distinct(), span).filter(period <= last)
         delays.merge(affected.drop("period"), label)

@@ -52,5 +52,8 @@ def start_upserting(
     The index remembers which update set each field, so one that is delivered late or again fills
     in what it should and never undoes a later one.
     """
-    envelopes = upsert_envelopes(selection.apply(updates), "update_id")
-    return checkpoint.for_each_batch(envelopes, lambda batch, _: index.merge(batch, track_order=True))
+
+    def apply(envelopes: DataFrame, label: str) -> None:
+        index.merge(envelopes, track_order=True)
+
+    return checkpoint.for_each_batch(upsert_envelopes(selection.apply(updates), "update_id"), apply)

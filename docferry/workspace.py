@@ -8,7 +8,9 @@ from __future__ import annotations
 import io
 import tempfile
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from uuid import uuid4
 
@@ -18,6 +20,7 @@ from docferry import files
 
 _own_folders: dict[str, str] = {}
 _shipped_to: set[str] = set()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,13 +42,23 @@ def _own_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in scratch space that nothing has used yet."""
-    return f"{_own_folder(spark)}/tables/{name}-{uuid4().hex[:12]}"
-
-
-def release_scratch(spark: SparkSession) -> None:
-    """Delete the scratch tables that this application wrote, once nothing reads them any more."""
-    system, tables = files.resolve(spark, f"{_own_folder(spark)}/tables")
-    system.delete(tables, True)
+    return f"{_scope.get() or _own_folder(spark)}/{name}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch tables of a block of work into a new folder, and delete it afterwards.
+
+    Outside such a block they are kept, since a DataFrame that reads them may still be in use.
+    """
+    folder = scratch_path(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        system, location = files.resolve(spark, folder)
+        system.delete(location, True)
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

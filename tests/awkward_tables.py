@@ -107,7 +107,9 @@ class _Maker:
         job = ("title", "company", "description", "startDate", "endDate")
         months, current = [None, -3, 0, 12], [None, True, False]
         attributes = {
-            "skills": self.some(lambda: self.texts("label") | {"monthsOfExperience": self.pick(months)}),
+            "skills": self.some(
+                lambda: self.texts("label") | {"monthsOfExperience": self.pick(months)}
+            ),
             "educations": self.some(lambda: self.texts(*education)),
             "occupations": self.some(lambda: self.texts("label")),
             "certifications": self.some(lambda: self.texts("label")),
@@ -199,8 +201,13 @@ class _Maker:
 def awkward_rows(seed: int) -> dict[str, list[dict]]:
     make = _Maker(seed)
     exported = [make.record() | {"record_id": record_id} for record_id in range(100, 250)]
-    lines = [json.dumps(r, default=datetime.isoformat, ensure_ascii=make.pick([0, 1])) for r in exported]
-    updates = [make.record() | {"update_id": i, "received_at": make.moment()} for i in make.ids(400)]
+    lines = [
+        json.dumps(record, default=datetime.isoformat, ensure_ascii=make.pick([False, True]))
+        for record in exported
+    ]
+    updates = [
+        make.record() | {"update_id": i, "received_at": make.moment()} for i in make.ids(400)
+    ]
     return {
         "accounts": [make.record() | {"record_id": i} for i in make.ids(400)],
         "account_updates": make.with_copies(updates),

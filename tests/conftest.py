@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from docferry.workspace import release_scratch
+from docferry.workspace import scratch_scope
 from tests.awkward_tables import awkward_rows, write_tables
 
 
@@ -21,8 +21,8 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    yield session
-    release_scratch(session)
+    with scratch_scope(session):
+        yield session
 
 
 @pytest.fixture
@@ -42,7 +42,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Make small inputs take the paths of large ones: many partitions, blocks and shuffled joins."""
+    """Make small inputs behave like large ones: many partitions, blocks and shuffled joins."""
     settings(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

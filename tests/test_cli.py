@@ -14,7 +14,8 @@ def run(spark, tmp_path, capsys):
     """Run a job over a small export, into a table. Gives the exit code and the printed report."""
     made = [record(1, 1, 2), record(2, 1, 1), record(3, None), record(4, 4, country="DE")]
     # The last line is deliberately cut off.
-    (tmp_path / "export.json").write_text("\n".join([*map(json.dumps, made), '{"record_id": 5, "acc']))
+    lines = [*map(json.dumps, made), '{"record_id": 5, "acc']
+    (tmp_path / "export.json").write_text("\n".join(lines))
     (tmp_path / "schema.json").write_text(StructType.fromDDL(RECORD).json())
 
     def run_job(command, *options):
@@ -32,7 +33,8 @@ def declared(tmp_path):
 
 
 def test_reindexing_an_export_with_embedding(spark, tmp_path, run, declared):
-    model = ["--index-mode", "WITH_EMBEDDING", "--model-factory", "docferry.clients.offline:DigestModel"]
+    model = ["--index-mode", "WITH_EMBEDDING"]
+    model += ["--model-factory", "docferry.clients.offline:DigestModel"]
     counts = {"selected": 3, "docs_indexed": 1, "version_conflicts": 1, "docs_failed": 1}
     assert run("reindex", *declared, *model) == (0, {"result": "done", **counts})
 

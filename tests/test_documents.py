@@ -76,7 +76,8 @@ def test_list_elements_that_are_null_or_incomplete_get_defaults(spark):
 
 
 def test_lists_and_objects_are_found_in_fields_that_were_inferred_as_text(spark):
-    texts = {"anycompany": '["c"]', "allAttrs": '{"skills": [{"label": "a", "monthsOfExperience": 3}]}'}
+    attributes = '{"skills": [{"label": "a", "monthsOfExperience": 3}]}'
+    texts = {"anycompany": '["c"]', "allAttrs": attributes}
     built = payload_of(one_document(spark, "anycompany: string, allAttrs: string", texts))
     assert built["experiences"] == [{"jobDescription": "", "jobTitle": "", "company": "c"}]
     assert built["skills"] == [{"label": "a", "monthsOfExperience": 3}]

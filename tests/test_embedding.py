@@ -19,7 +19,7 @@ from tests.records import frame, journal, numbered_records, record, records, sto
 
 
 def model_that(act):
-    """A factory for a model that calls `act` with the account ids, then embeds each id as itself."""
+    """A factory for a model that calls `act` with the account ids and embeds each as itself."""
 
     def model(payloads):
         accounts = [json.loads(payload)["accountId"] for payload in payloads]
@@ -43,7 +43,8 @@ def vectors_of(rows):
 
 
 def test_the_stand_in_vector_is_a_known_hash():
-    resume = {"summary": "a", "experiences": [{"jobTitle": "b"}, {"jobTitle": None}, {"title": "c"}]}
+    jobs = [{"jobTitle": "b"}, {"jobTitle": None}, {"title": "c"}]
+    resume = {"summary": "a", "experiences": jobs}
     assert digest_vectors([resume])[0, 0] == 0.619476318359375
 
 
@@ -56,7 +57,8 @@ def test_calls_are_full_and_a_filter_on_the_result_does_not_repeat_them(spark, t
 
 def test_calls_can_be_limited_by_bytes(spark, tmp_path):
     note, calls = journal(tmp_path)
-    rows = records(spark, *[record(n, n, summary="é" * size) for n, size in enumerate([1, 1, 900, 1])])
+    sizes = [1, 1, 900, 1]
+    rows = records(spark, *[record(n, n, summary="é" * size) for n, size in enumerate(sizes)])
     embed(rows, Embedder(model_that(note), limits=BatchLimits(100, 1500))).collect()
     assert sorted(calls()) == [[0, 1], [2], [3]]
 

@@ -1,9 +1,10 @@
+import contextvars
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from docferry import workspace
+from docferry import files, workspace
 from docferry.sinks.keyed_table import KeyedTable, MissingTable
 from tests.helpers import by_key
 from tests.records import frame
@@ -17,9 +18,9 @@ def contents(rows):
     return {key: row["x"] for key, row in by_key(rows, "key").items()}
 
 
-def test_it_behaves_like_a_dictionary_across_snapshots(spark, tmp_path):
+def test_it_behaves_like_a_dictionary_while_layers_are_combined(spark, tmp_path):
     expected, pick = {key: 0 for key in range(10)}, random.Random(0)
-    table = KeyedTable(spark, str(tmp_path), ["key"], pairs(spark, expected), max_changes=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], pairs(spark, expected), max_layers=3)
     for step in range(1, 7):
         changes = dict.fromkeys(pick.sample(range(15), pick.randrange(6)), step)
         assert contents(table.merge(pairs(spark, changes))) == changes
@@ -38,6 +39,19 @@ def test_only_the_first_commit_holds_all_rows(spark, tmp_path):
     assert stored == [{1: 1, 2: 2, 3: 3}, {1: 4}]
 
 
+def test_small_changes_never_cause_a_large_layer_to_be_rewritten(spark, tmp_path):
+    large = spark.range(50_000).select(F.col("id").cast("int").alias("key"), F.lit(0).alias("x"))
+    table = KeyedTable(spark, str(tmp_path), ["key"], large, max_layers=2)
+    for step in range(1, 6):
+        table.merge(pairs(spark, {step: step}))
+    assert table.folders_in_use() == [f"{tmp_path}/commit-000000000{n}" for n in (1, 5)]
+    assert contents(table.read().filter("x > 0")) == {step: step for step in range(1, 6)}
+
+    table.merge(large.filter("key > 3"))
+    assert len(table.folders_in_use()) == 1
+    assert contents(table.read().filter("x > 0")) == {1: 1, 2: 2, 3: 3}
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"])
     table.merge(pairs(spark, {1: 1}), "first")
@@ -73,10 +87,17 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert workspace.scratch_path(spark, "x").startswith(shared or "/")
 
 
+def test_a_scratch_scope_removes_only_what_was_written_inside_it(spark):
+    [kept] = workspace.materialize(pairs(spark, {1: 1}), "before").inputFiles()
+    with workspace.scratch_scope(spark):
+        [removed] = workspace.materialize(pairs(spark, {1: 1}), "inside").inputFiles()
+    assert files.exists(spark, kept) and not files.exists(spark, removed)
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(workspace, "_own_folders", {})
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.scratch_path(spark, "x")
+        contextvars.Context().run(workspace.scratch_path, spark, "x")

@@ -26,7 +26,8 @@ def versions_in(index):
 
 
 def test_a_stopped_run_resumes_without_the_collection_and_sets_nothing_back(spark, tmp_path):
-    path, actions = str(tmp_path / "index"), versioned_actions(numbered_records(spark, 30), "record_id")
+    path = str(tmp_path / "index")
+    actions = versioned_actions(numbered_records(spark, 30), "record_id")
     first = ResumableRun(VersionedIndex(spark, path, stored_index(spark, {99: 1}), run="nightly"))
     assert not first.attempt(actions, should_stop=lambda: True)
     assert not first.is_complete()
@@ -128,6 +129,7 @@ def test_a_redrive_changes_only_the_accounts_that_it_indexes(spark, datasets):
     data = datasets["awkward"]
     index = resume_index_copy(spark, data)
     before = versions_in(index)
-    outcomes = recovery.redrive(table(spark, data, "write_results"), table(spark, data, "accounts"), index)
-    indexed = dict(outcomes.filter(F.col("outcome") == "indexed").select("_id", "version").collect())
+    results, source = table(spark, data, "write_results"), table(spark, data, "accounts")
+    written = recovery.redrive(results, source, index).filter(F.col("outcome") == "indexed")
+    indexed = dict(written.select("_id", "version").collect())
     assert indexed and versions_in(index) == before | indexed

@@ -15,7 +15,7 @@ from docferry.queries.documents import payloads
 from docferry.queries.embedding import model_calls
 from docferry.queries.health import reports
 from tests.helpers import by_key, rows_of, run_sql
-from tests.records import frame, numbered_records
+from tests.records import numbered_records
 
 
 @pytest.fixture(params=["sf0.1", "awkward", "empty"])
@@ -88,7 +88,8 @@ def test_batches_keep_both_limits_and_are_well_filled(spark, data):
 
 def test_text_size_quantiles_are_sizes_of_nearly_the_right_rank(spark, data):
     sizes = defaultdict(list)
-    for row in run_sql("SELECT esDocument.* FROM accounts WHERE esDocument NOT NULL", data).to_pylist():
+    documents = run_sql("SELECT esDocument.* FROM accounts WHERE esDocument IS NOT NULL", data)
+    for row in documents.to_pylist():
         texts = [row["summary"], row["additionalInfo"], *(row["allJobDescs"] or [])]
         sizes[row["country"]].append(sum(len(text.encode()) for text in texts if text))
 
@@ -124,7 +125,8 @@ def test_slice_sizes_are_close_at_every_level(spark, data):
 
 def test_slice_sizes_stay_close_for_a_million_accounts(spark):
     document = F.expr("named_struct('state', string(id % 3), 'country', string(id % 7))")
-    many = spark.range(2_000_000).select((F.col("id") % 10**6).alias("accountId"), document.alias("esDocument"))
+    columns = {"accountId": F.col("id") % 10**6, "esDocument": document}
+    many = spark.range(2_000_000).withColumns(columns)
     [overall] = feed.slice_sizes(many).filter(F.col("level") == "all").collect()
     assert overall.approx_accounts == pytest.approx(10**6, rel=0.02)
 
@@ -154,12 +156,9 @@ def test_hot_accounts_among_far_more_accounts_than_the_sketch_tracks(spark):
 
 
 def latency_fit(spark, calls):
-    schema = "call_id int, status int, account_ids array<int>, request_bytes bigint, latency_ms bigint"
-    rows = [
-        {"call_id": n, "status": 200, "account_ids": [1] * docs, "request_bytes": size, "latency_ms": ms}
-        for n, (docs, size, ms) in enumerate(calls)
-    ]
-    return tuple(model_log.latency_fit(frame(spark, schema, rows)).first())
+    columns = ["call_id", "status", "account_ids", "request_bytes", "latency_ms"]
+    rows = [(n, 200, [1] * docs, size, ms) for n, (docs, size, ms) in enumerate(calls)]
+    return tuple(model_log.latency_fit(spark.createDataFrame(rows, columns)).first())
 
 
 def test_an_exact_latency_law_is_recovered(spark):
@@ -167,18 +166,20 @@ def test_an_exact_latency_law_is_recovered(spark):
     assert latency_fit(spark, calls) == pytest.approx((50, 40, 3, 2, 0), abs=1e-7)
 
 
-@pytest.mark.parametrize("inputs", [lambda n: (3, n), lambda n: (n, 777), lambda n: (n, 777 * n + 5)])
+@pytest.mark.parametrize(
+    "inputs", [lambda n: (3, n), lambda n: (n, 777), lambda n: (n, 777 * n + 5)]
+)
 def test_a_latency_fit_without_a_unique_solution_is_null(spark, inputs):
-    assert latency_fit(spark, [(*inputs(n), n * n) for n in range(9)]) == (9, None, None, None, None)
+    calls = [(*inputs(n), n * n) for n in range(9)]
+    assert latency_fit(spark, calls) == (9, None, None, None, None)
 
 
 def test_failed_calls_are_reported_with_their_accounts_and_reason(spark):
     # Deliberately damaged responses, made up for the test.
     answers = [(200, "[null]"), (None, None), (500, "[[1]]"), (200, "[[1"), (200, "[]")]
-    calls = frame(
-        spark,
+    calls = spark.createDataFrame(
+        [(n, [n], *answer) for n, answer in enumerate(answers)],
         "call_id int, account_ids array<bigint>, status int, response string",
-        [{"call_id": n, "account_ids": [n], "status": s, "response": r} for n, (s, r) in enumerate(answers)],
     )
     report = failed_calls(decode_responses(calls)).select("account_ids", "problem")
     assert sorted(report.collect()) == [

@@ -28,8 +28,8 @@ def scan_detail(frame, name):
 
 def test_every_filter_reaches_the_scan(accounts):
     nested = NestedSelection(("A", "B"), ("ROW",), 1, 2).apply(accounts)
-    top_level = TopLevelSelection(("A", "B"), ("C", "D"), "2024-01-01", "2024-02-01").apply(accounts)
-    pushed = scan_detail(nested.union(top_level), "PushedFilters")
+    top_level = TopLevelSelection(("A", "B"), ("C", "D"), "2024-01-01", "2024-02-01")
+    pushed = scan_detail(nested.union(top_level.apply(accounts)), "PushedFilters")
     for expected in (
         "In(esDocument.state",
         "Not(EqualTo(esDocument.country,US))",

@@ -41,7 +41,8 @@ def scripted_service(folder, script=None, limits=BatchLimits(1000)):
 
         def client(actions):
             note([[action.key, action.request] for action in actions])
-            return [BulkAnswer(next(remaining.get(action.key, iter([])), 201)) for action in actions]
+            scripts = [remaining.get(action.key, iter([])) for action in actions]
+            return [BulkAnswer(next(statuses, 201)) for statuses in scripts]
 
         return client
 
@@ -60,8 +61,8 @@ def first_request(calls):
 def test_only_throttled_actions_are_sent_again_and_reading_sends_nothing(spark, tmp_path):
     index, calls = scripted_service(tmp_path, {0: [409], 1: [429], 2: [429] * 9, 3: [503]})
     outcomes = index.send(versioned_actions(numbered_records(spark, 5), "record_id"))
-    for _ in range(2):
-        found = {key: (row["tries"], row["outcome"]) for key, row in by_key(outcomes, "_id").items()}
+    assert outcomes.count() == 5
+    found = {key: (row["tries"], row["outcome"]) for key, row in by_key(outcomes, "_id").items()}
 
     assert found == {
         0: (1, "conflict"),
@@ -91,7 +92,8 @@ def test_a_tolerant_run_sends_complete_actions_and_counts_the_answers(spark, tmp
     assert report == RunReport("done", 5, docs_indexed=1, version_conflicts=1, docs_failed=3)
     assert keys_sent(calls) == [[1, 2, 3]]
     header, body = first_request(calls)
-    assert header["index"] == {"_index": "resumes", "_id": 1, "version_type": "external", "version": 7}
+    address = {"_index": "resumes", "_id": 1, "version_type": "external", "version": 7}
+    assert header == {"index": address}
     assert body["summary"] == "a\nb" and body["anycompany"] is None
     assert len(body["resumeVector"]) == 16 and "allJobDescs" not in body
     assert by_key(report.rejected, "sequence")[4]["error"].startswith("no_key")
@@ -185,7 +187,8 @@ def test_the_service_client_reads_an_answer_per_action():
     conflict = {"status": 409, "error": {"type": "conflict", "reason": "older"}}
     items = json.dumps({"items": [{"index": {"status": 201}}, {"update": conflict}]})
     place, sent = endpoint([(200, items), (413, "large")])
-    service, actions = SearchService(place), [BulkAction(1, 1, 1, "a\n"), BulkAction(2, 2, 1, "b\n")]
+    service = SearchService(place)
+    actions = [BulkAction(1, 1, 1, "a\n"), BulkAction(2, 2, 1, "b\n")]
 
     assert service(actions) == [BulkAnswer(201), BulkAnswer(409, "conflict: older")]
     assert service(actions) == [BulkAnswer(413, "request_refused: large")] * 2
@@ -193,7 +196,8 @@ def test_the_service_client_reads_an_answer_per_action():
 
 
 def test_http_errors_become_responses_and_network_errors_are_transient(monkeypatch):
-    errors = [urllib.error.URLError("no route"), urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"x"))]
+    throttled = urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"x"))
+    errors = [urllib.error.URLError("no route"), throttled]
 
     def urlopen(request, timeout):
         raise errors.pop()

@@ -18,7 +18,7 @@ def largest_share(rows):
 def one_busy_key(spark, as_on_a_cluster, settings):
     """Rows of which two thirds have the key 0, in a session with 32 shuffle partitions."""
     settings({"spark.sql.shuffle.partitions": "32"})
-    return spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(0))
+    return spark.range(30_000).withColumn("key", F.expr("if(id % 3 = 0, id, 0)"))
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -27,7 +27,8 @@ def test_the_segmented_scan_equals_a_plain_window(spark, as_on_a_cluster, seed,
     pick = random.Random(seed)
     keys = [None, 1, 2, 3, *[pick.choice([None, 1, 3])] * 8]
     values = [*[None] * pick.choice([10, 20_000]), *range(-500, 500)]
-    made = [{"key": pick.choice(keys), "at": at, "x": pick.choice(values)} for at in range(3 * 5**seed)]
+    moments = range(3 * 5**seed)
+    made = [{"key": pick.choice(keys), "at": at, "x": pick.choice(values)} for at in moments]
     rows = frame(spark, "key int, at int, x int", made)
     earlier = Window.partitionBy("key").orderBy(direction("at")).rowsBetween(-10_000, -1)
 
@@ -51,6 +52,7 @@ def test_the_salted_lookup_spreads_a_busy_key_and_equals_a_left_join(spark, one_
 @pytest.mark.parametrize("count", [0, 1, 2, 100])
 def test_ranges_cover_every_row_once(spark, count):
     rows, position = spark.range(count), F.col("id")
-    parts = [rows.filter(part).collect() for part in ranges(position, range_cuts(rows, position, 3))]
+    cuts = range_cuts(rows, position, 3)
+    parts = [rows.filter(part).collect() for part in ranges(position, cuts)]
     assert sum(parts, []) == rows.collect()
     assert count < 2 or 0 < len(parts[0]) < count

@@ -10,7 +10,8 @@ from docferry.sources.collection import (
 from docferry.sources.json_lines import ingest_export, read_inferred
 from tests.helpers import by_key
 
-SCHEMA = "id bigint, n int, at timestamp_ntz, doc struct<tags: array<string>, more: map<string, string>>"
+SCHEMA = """id bigint, n int, at timestamp_ntz,
+    doc struct<tags: array<string>, more: map<string, string>>"""
 
 # Deliberately damaged lines, made up for the test.
 BAD_LINES = [
@@ -64,8 +65,9 @@ def test_inference_keeps_rare_fields_and_widens_mixed_ones(spark, tmp_path):
 
 
 @pytest.mark.parametrize("source_format", ["parquet", "json", "orc"])
-def test_a_stored_schema_drops_undeclared_fields_and_fills_absent_ones(spark, tmp_path, source_format):
-    path, declared = str(tmp_path / "in"), StructType.fromDDL("doc struct<a: bigint, absent: string>")
+def test_a_stored_schema_drops_and_fills_fields(spark, tmp_path, source_format):
+    path = str(tmp_path / "in")
+    declared = StructType.fromDDL("doc struct<a: bigint, absent: string>")
     spark.sql("SELECT named_struct('a', 1L, 'b', 2L) AS doc").write.save(path, source_format)
     (tmp_path / "schema.json").write_text(declared.json())
     schema = schema_from_file(spark, str(tmp_path / "schema.json"))
@@ -74,7 +76,9 @@ def test_a_stored_schema_drops_undeclared_fields_and_fills_absent_ones(spark, tm
     assert read_collection(spark, path, source_format).first().doc == (1, 2)
 
 
-@pytest.mark.parametrize("text", [None, "", "[]", '{"type": "struct"}', '{"fields": [{"name": 1}]}'])
+@pytest.mark.parametrize(
+    "text", [None, "", "[]", '{"type": "struct"}', '{"fields": [{"name": 1}]}']
+)
 def test_a_missing_or_unreadable_schema_file_is_an_error(spark, tmp_path, text):
     if text is not None:
         (tmp_path / "schema.json").write_text(text)

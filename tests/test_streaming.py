@@ -78,7 +78,7 @@ def test_a_crash_between_writing_and_saving_progress_doubles_nothing(
     assert crashes
 
 
-def test_a_model_error_holds_the_stream_back_until_the_model_works(spark, tmp_path, feed, checkpoint):
+def test_a_model_error_does_not_advance_the_stream(spark, tmp_path, feed, checkpoint):
     index = VersionedIndex(spark, str(tmp_path / "index"))
 
     def run(model):
@@ -106,13 +106,15 @@ def test_a_running_job_records_each_failed_update_once(spark, tmp_path, feed):
         job.processAllAvailable()
     finally:
         job.stop()
-    kinds = {key: row["error"].split(":")[0] for key, row in by_key(failures.read(), "sequence").items()}
+    recorded = by_key(failures.read(), "sequence")
+    kinds = {key: row["error"].split(":")[0] for key, row in recorded.items()}
     assert kinds == {1: "no_key", 3: "bad_version"}
 
 
 def test_a_late_upsert_fills_gaps_and_undoes_nothing(spark, tmp_path, feed, checkpoint):
     index, selection = UpsertIndex(spark, str(tmp_path / "index")), TopLevelSelection(("PUBLIC",))
-    for update in record(2, 7, 2, summary="new"), record(1, 7, 1, summary="old", additionalInfo="x"):
+    late = record(1, 7, 1, summary="old", additionalInfo="x")
+    for update in record(2, 7, 2, summary="new"), late:
         feed.deliver(updates(spark, update))
         start_upserting(feed.stream(), selection, index, checkpoint).awaitTermination()
     assert index.read().select("version", "doc.summary", "doc.additionalInfo").collect() == [
@@ -141,8 +143,8 @@ def test_delays_do_not_depend_on_how_the_streams_interleave(
     for number in range(4):
         for source, wave in zip((sent, answers), waves):
             source.deliver(source.rows.filter(wave == number))
-        job = start_delay_tracking(visible.apply(sent.stream()), answers.stream(), delays, checkpoint)
-        job.awaitTermination()
+        streams = visible.apply(sent.stream()), answers.stream()
+        start_delay_tracking(*streams, delays, checkpoint).awaitTermination()
     assert_same_rows(delays.read(), run_sql(expected_sql(replays.stream_indexing_delay), data))
 
 
@@ -159,6 +161,7 @@ def test_late_tries_count_unless_lateness_is_bounded(
     metrics = KeyedTable(spark, str(tmp_path / "metrics"), METRIC_KEYS)
     for delivery in result(1, 1), result(2, 9), result(1, 1).union(result(3, 1)):
         source.deliver(delivery)
-        start_progress_metrics(source.stream(), metrics, checkpoint, lateness=lateness).awaitTermination()
+        job = start_progress_metrics(source.stream(), metrics, checkpoint, lateness=lateness)
+        job.awaitTermination()
     tries = {str(row.window_start): row.n_tries for row in metrics.read().collect()}
     assert tries == {"2025-01-01 00:00:00": first_window_tries, "2025-01-09 00:00:00": 1}

@@ -48,7 +48,8 @@ def test_a_tolerant_run_reports_every_conflict_and_failure(index, mixed_load):
 
     assert report == RunReport("done", 9, docs_indexed=2, version_conflicts=4, docs_failed=3)
     assert state_of(index) == {1: (7, "3"), 2: (0, "5"), 9: (1, "stored")}
-    kinds = {row.sequence: (row.error or row.outcome).split(":")[0] for row in report.rejected.collect()}
+    rejected = report.rejected.collect()
+    kinds = {row.sequence: (row.error or row.outcome).split(":")[0] for row in rejected}
     failures = {7: "bad_version", 8: "no_key", 9: "bad_version"}
     assert kinds == dict.fromkeys([1, 2, 4, 6], "conflict") | failures
 

@@ -26,7 +26,8 @@ SHAPES = {
 
 
 def units_by_id(ids, vectors):
-    return {key: np.array(v, float) / np.linalg.norm(np.array(v, float)) for key, v in zip(ids, vectors)}
+    exact = [np.array(vector, float) for vector in vectors]
+    return {key: vector / np.linalg.norm(vector) for key, vector in zip(ids, exact)}
 
 
 def as_points(spark, matrix):
