@@ -21,7 +21,8 @@ from docferry.operators.batching import BatchLimits
 from docferry.operators.documents import address_actions
 from docferry.workspace import ship_package, store
 
-_IDENTITY = ["sequence", "_id", "version"]
+# The columns that an outcome keeps of its request. `copies` counts the records behind the request.
+_IDENTITY = ["sequence", "_id", "version", "copies"]
 
 
 class WriteRejected(RuntimeError):
@@ -50,11 +51,12 @@ def index_requests(actions: DataFrame, index_name: str) -> DataFrame:
     """Add the `request` that replaces a whole document under external versioning."""
     header = record(index=F.struct("_index", "_id", "version_type", "version"))
     request = _lines(header, json_with_nulls(F.col("_source")))
-    return address_actions(actions, index_name).withColumn("request", request)
+    addressed = address_actions(actions, index_name)
+    return addressed.withColumns({"request": request, "copies": F.lit(1)})
 
 
 def upsert_requests(envelopes: DataFrame, index_name: str) -> DataFrame:
-    """Add `_id` and the `request` that upserts an envelope. Null fields are not sent."""
+    """Add `_id` and the `request` that upserts a collapsed envelope. Null fields are not sent."""
     header = record(update=record(_index=F.lit(index_name), _id=F.col(ACCOUNT)))
     change = record(doc=F.struct(ACCOUNT, "version", "doc"), doc_as_upsert=F.lit(True))
     request = _lines(header, F.to_json(change))
@@ -68,7 +70,7 @@ def bulk_write(
 
     Rows for which `refusal` gives a reason are not sent, and fail with it. The outcomes are stored
     at `outcomes_path`, so reading them sends nothing again. There is no shuffle. A task that is
-    retried sends its rows again, which external versioning turns into harmless conflicts.
+    retried sends its rows again, which changes no document.
     """
     ship_package(requests.sparkSession)
 
@@ -108,7 +110,9 @@ class _BulkTask:
 
     def send_block(self, block: pa.RecordBatch) -> pa.RecordBatch:
         deliveries = []
-        for *action, n_bytes, refusal in zip(*(column.to_pylist() for column in block.columns)):
+        columns = [block[name].to_pylist() for name in ("sequence", "_id", "version", "request")]
+        sizes, refusals = block["n_bytes"].to_pylist(), block["refusal"].to_pylist()
+        for *action, n_bytes, refusal in zip(*columns, sizes, refusals):
             answer = None if refusal is None else BulkAnswer(outcomes.INVALID, refusal)
             deliveries.append(_Delivery(BulkAction(*action), n_bytes, answer))
         self._check([delivery for delivery in deliveries if delivery.answer])

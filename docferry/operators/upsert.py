@@ -17,33 +17,40 @@ SET_BY = "set_by"
 _MERGED = ("version", "doc")
 
 
-def upsert_merge(stored: DataFrame, envelopes: DataFrame, track_order: bool = False) -> DataFrame:
-    """The stored documents after the envelopes are applied in the order of `sequence`.
+def collapse(envelopes: DataFrame, track_order: bool = False) -> DataFrame:
+    """One envelope per key that does what the key's envelopes do in the order of `sequence`.
 
-    Envelopes without a key are left out. The others are first reduced to one per key by an
-    aggregate, so a busy key sends one row per task into the shuffle.
-
-    With `track_order`, column `set_by` remembers the sequence that last set each field. A value
-    then only replaces one of a lower sequence, so the result is the same however a feed is cut
-    into batches, and in whatever order and however often they are applied.
+    It has the last `sequence` and the number of envelopes as `copies`. With `track_order`, `set_by`
+    has the sequence that each value came from. Envelopes without a key are left out. Being an
+    aggregate, this sends one row per task into the shuffle for a busy key.
     """
     fields = {name: Field.of(envelopes, name) for name in _MERGED}
-    reduced = [record(**{name: _last_value(f) for name, f in fields.items()}).alias("_values")]
+    totals = [_last_value(field).alias(name) for name, field in fields.items()]
     if track_order:
-        stamps = record(**{name: _last_sequence(f) for name, f in fields.items()})
-        reduced.append(stamps.alias("_stamps"))
-    changes = envelopes.filter(F.col(ACCOUNT).isNotNull()).groupBy(ACCOUNT).agg(*reduced)
+        stamps = record(**{name: _last_sequence(field) for name, field in fields.items()})
+        totals.append(stamps.alias(SET_BY))
+    per_key = envelopes.filter(F.col(ACCOUNT).isNotNull()).groupBy(ACCOUNT)
+    return per_key.agg(*totals, F.max("sequence").alias("sequence"), F.count("*").alias("copies"))
+
 
+def upsert_merge(stored: DataFrame, envelopes: DataFrame, track_order: bool = False) -> DataFrame:
+    """The stored documents after the envelopes are applied in the order of `sequence`.
+
+    With `track_order`, the documents keep `set_by`. A value then only replaces one of a lower
+    sequence, so the result is the same however a feed is cut into batches, and in whatever order
+    and however often they are applied.
+    """
+    change = F.struct(*_MERGED, SET_BY) if track_order else F.struct(*_MERGED)
+    changes = collapse(envelopes, track_order).select(ACCOUNT, change.alias("_change"))
     both = stored.join(changes, ACCOUNT, "full")
-    new, new_stamps = Field.of(both, "_values"), Field.of(both, "_stamps")
-    old_stamps = Field.of(both, SET_BY)
+    new, old_stamps = Field.of(both, "_change"), Field.of(both, SET_BY)
     merged = {
-        name: _overlay(Field.of(both, name), new[name], old_stamps[name], new_stamps[name])
+        name: _overlay(Field.of(both, name), new[name], old_stamps[name], new[SET_BY][name])
         for name in _MERGED
     }
     if track_order:
-        merged[SET_BY] = _overlay(old_stamps, new_stamps, old_stamps, new_stamps)
-    return both.withColumns(merged).drop("_values", "_stamps")
+        merged[SET_BY] = _overlay(old_stamps, new[SET_BY], old_stamps, new[SET_BY])
+    return both.withColumns(merged).drop("_change")
 
 
 def _sequence_if_set(field: Field) -> Column:

@@ -34,7 +34,8 @@ def newest(actions: DataFrame, ties: Sequence[str] = ("sequence",)) -> DataFrame
 
 
 def beats(version: Column, stored_version: Column) -> Column:
-    return stored_version.isNull() | (version > stored_version)
+    """There is a version, and either none is stored or a lower one."""
+    return version.isNotNull() & (stored_version.isNull() | (version > stored_version))
 
 
 def stored_versions(index: DataFrame) -> DataFrame:
@@ -52,6 +53,23 @@ def accepted(actions: DataFrame, index: DataFrame) -> DataFrame:
     return newer_than(newest(actions), index)
 
 
+def expected_counters(actions: DataFrame, index: DataFrame) -> DataFrame:
+    """One row with the counters that writing the actions would give."""
+    per_key = actions.groupBy("_id").agg(
+        F.count("*").alias("sent"),
+        F.count("error").alias("failed"),
+        F.max(F.when(F.col("error").isNull(), F.col("version"))).alias("version"),
+    )
+    sent, failed = (F.coalesce(F.sum(name), F.lit(0)) for name in ("sent", "failed"))
+    indexed = F.count_if(beats(F.col("version"), F.col("stored_version")))
+    return per_key.join(stored_versions(index), "_id", "left").agg(
+        sent.alias("selected"),
+        indexed.alias("docs_indexed"),
+        (sent - indexed - failed).alias("version_conflicts"),
+        failed.alias("docs_failed"),
+    )
+
+
 def rejected(actions: DataFrame, written: DataFrame) -> DataFrame:
     """The headers of all actions but the `written` ones, with `copies`, `status` and `outcome`.
 

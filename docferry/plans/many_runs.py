@@ -174,7 +174,7 @@ def _tally_pass(records: DataFrame, runs: Sequence[_Run], index: DataFrame) -> D
 def _totals(tallies: DataFrame) -> DataFrame:
     """The counters of each run, given the `prior_version` that it meets for each key."""
     prior_version = F.col("prior_version")
-    is_indexed = F.col("version").isNotNull() & beats(F.col("version"), prior_version)
+    is_indexed = beats(F.col("version"), prior_version)
     selected, indexed, failed = F.sum("selected"), F.count_if(is_indexed), F.sum("docs_failed")
     return tallies.groupBy("run_id").agg(
         selected.alias("selected"),

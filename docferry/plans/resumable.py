@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 from collections.abc import Callable
 
@@ -11,7 +10,6 @@ from pyspark.sql import functions as F
 
 from docferry import files
 from docferry.operators import versioning
-from docferry.operators.partitioning import range_cuts, ranges
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.table_indexes import VersionedIndex
 
@@ -28,6 +26,8 @@ class ResumableRun:
     """
 
     def __init__(self, index: VersionedIndex, installments: int = 3):
+        if installments < 1:
+            raise ValueError(f"installments must be at least 1, not {installments}")
         self._index = index
         self._installments = installments
         self._spark = index.table.spark
@@ -43,32 +43,30 @@ class ResumableRun:
         """
         if self.is_complete():
             return True
-        due = self._due_documents(actions)
-        parts = enumerate(ranges(F.xxhash64("_id"), self._cuts(due)), start=1)
-        missing = [(number, part) for number, part in parts if not self._has(f"part-{number}")]
-        for written_so_far, (number, part) in enumerate(missing):
-            if written_so_far and should_stop():
-                log.info("stopping before installment %d", number)
+        due, installments = self._plan(actions)
+        missing = [number for number in range(installments) if not self._has(f"part-{number}")]
+        for number in missing:
+            if number != missing[0] and should_stop():
+                log.info("stopping after %d of %d installments", number, installments)
                 return False
-            documents = due.filter(part)
+            documents = due.filter(F.col("installment") == number)
             self._index.put(self._index.would_take(documents, documents))
             self._note(f"part-{number}")
         self._note("complete")
         return True
 
-    def _due_documents(self, actions: DataFrame) -> DataFrame:
+    def _plan(self, actions: DataFrame) -> tuple[DataFrame, int]:
+        """The due documents by `installment`, and the number of those, as first decided."""
         due = KeyedTable(self._spark, f"{self._progress}/due", ["_id"])
-        if due.exists():
-            return due.read()
-        return due.replace(self._index.would_take(versioning.newest(actions), actions))
-
-    def _cuts(self, due: DataFrame) -> list[int]:
-        if not self._has("cuts"):
-            self._note("cuts", json.dumps(range_cuts(due, F.xxhash64("_id"), self._installments)))
-        return json.loads(files.read_text(self._spark, f"{self._progress}/cuts"))
+        if not due.exists():
+            winners = self._index.would_take(versioning.newest(actions), actions)
+            in_turn = F.monotonically_increasing_id() % self._installments
+            dealt = winners.withColumn("installment", in_turn)
+            due.replace(dealt, label=str(self._installments), partition_by=["installment"])
+        return due.read(), int(due.last_label())
 
     def _has(self, note: str) -> bool:
         return files.exists(self._spark, f"{self._progress}/{note}")
 
-    def _note(self, note: str, content: str = "") -> None:
-        files.publish(self._spark, f"{self._progress}/{note}", content.encode())
+    def _note(self, note: str) -> None:
+        files.publish(self._spark, f"{self._progress}/{note}", b"")

@@ -5,9 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from docferry.clients.offline import DigestModel
+from docferry.clients.offline import DigestModel, ThrottlingClient
+from docferry.clients.protocols import Retry
 from docferry.layout import VISIBLE_STATES
+from docferry.operators.bulk import BulkWriter
 from docferry.operators.documents import upsert_envelopes
 from docferry.plans.arguments import upsert_arguments
 from docferry.plans.reindex import reindex_by_upsert
@@ -19,6 +22,8 @@ from docferry.queries.common import (
     upsert_index_copy,
     upsert_overview,
 )
+from docferry.sinks.remote_indexes import ServiceIndex
+from docferry.workspace import scratch_path
 
 _STATES = ",".join(VISIBLE_STATES)
 _DETAILS = ("state", "summary", "additional_info", "extra", "n_companies", "n_skills")
@@ -45,6 +50,23 @@ def reindex_upsert_with_embedding(spark: SparkSession, data_dir: str) -> DataFra
     return upsert_overview(index.read(), "state", "summary", "vector")
 
 
+def bulk_upsert_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send one combined upsert per visible account through a client that throttles."""
+    selection = upsert_arguments({"states": _STATES}).selection
+    envelopes = upsert_envelopes(selection.apply(table(spark, data_dir, "accounts")), "record_id")
+    writer = BulkWriter(ThrottlingClient, retry=Retry(retries=3, first_wait=0.001))
+    service = ServiceIndex("resumes", writer, scratch_path(spark, "reports"))
+    return service.send_upserts(envelopes).select(
+        F.col("sequence").alias("last_record_id"),
+        F.col("_id").alias("account_id"),
+        F.col("copies").alias("n_records"),
+        "version",
+        "tries",
+        "status",
+        "outcome",
+    )
+
+
 def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the backlog of full and sparse updates in order of arrival, and show the index."""
     index = upsert_index_copy(spark, data_dir)

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from docferry.operators.bulk import BulkWriter, bulk_write, index_requests, upsert_requests
 from docferry.operators.documents import flatten_documents
-from docferry.operators.embedding import Embedder, embed_bodies
+from docferry.operators.embedding import Embedder
 from docferry.operators.partitioning import spread
-from docferry.sinks.target import IndexTarget, RunReport
+from docferry.operators.upsert import collapse
+from docferry.sinks.target import IndexTarget, RunReport, with_vectors
 
 
 class ServiceIndex(IndexTarget):
     """The index `name`, reached through a bulk client.
 
-    Reading, embedding and sending form a single stage. Documents that the service could not even
-    parse, such as those without a key, fail without being embedded or sent. Records of one key
-    reach the service in no fixed order, which matters to upserts but not to versioned writes.
+    Documents that the service could not even parse, such as those without a key, fail without
+    being embedded or sent.
     """
 
     def __init__(self, name: str, writer: BulkWriter, reports_path: str):
@@ -35,10 +35,21 @@ class ServiceIndex(IndexTarget):
     def send(
         self, actions: DataFrame, embedder: Embedder | None = None, strict: bool = False
     ) -> DataFrame:
-        """Send versioned actions, and return the stored outcome of each."""
-        ready = _prepared(actions, "_source", embedder)
+        """Embed and send versioned actions in one stage, and return the stored outcome of each."""
+        ready = with_vectors(actions, embedder, "_source") if embedder else spread(actions)
         return self._deliver(index_requests(ready, self.name), strict)
 
+    def send_upserts(self, envelopes: DataFrame, embedder: Embedder | None = None) -> DataFrame:
+        """Send one upsert per key, and return the stored outcome of each.
+
+        Tasks call the service in no fixed order, so the envelopes of a key are combined first.
+        """
+        keyless = envelopes.filter(F.col("error").isNotNull()).drop("doc")
+        ready = collapse(with_vectors(envelopes, embedder, "doc")).unionByName(
+            keyless.withColumn("copies", F.lit(1)), allowMissingColumns=True
+        )
+        return self._deliver(upsert_requests(ready, self.name), strict=False)
+
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
         return _report(self.send(actions, embedder))
 
@@ -47,8 +58,7 @@ class ServiceIndex(IndexTarget):
         return _report(self.send(actions, strict=True))
 
     def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        ready = _prepared(envelopes, "doc", embedder)
-        return _report(self._deliver(upsert_requests(ready, self.name), strict=False))
+        return _report(self.send_upserts(envelopes, embedder))
 
     def _deliver(self, requests: DataFrame, strict: bool) -> DataFrame:
         writer = replace(self.writer, stop_on_rejection=strict)
@@ -63,20 +73,17 @@ class ConnectorIndex(IndexTarget):
 
     def __init__(self, sink_format: str, options: Mapping[str, str], reports_path: str):
         super().__init__(reports_path)
-        self.sink_format = sink_format
+        self.format = sink_format
         self.options = dict(options)
 
     def write_strict(self, actions: DataFrame) -> RunReport:
-        return self._append(flatten_documents(actions, "_source"))
+        n_rows = append_counting(flatten_documents(actions, "_source"), self.format, self.options)
+        return RunReport("done", selected=n_rows, docs_indexed=n_rows)
 
     def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        if embedder:
-            envelopes = embed_bodies(spread(envelopes), embedder, "doc")
-        return self._append(envelopes.drop("sequence", "error"))
-
-    def _append(self, rows: DataFrame) -> RunReport:
-        n_rows = append_counting(rows, self.sink_format, self.options)
-        return RunReport("done", selected=n_rows, docs_indexed=n_rows)
+        per_key = collapse(with_vectors(envelopes, embedder, "doc")).drop("sequence", "copies")
+        per_key.write.format(self.format).options(**self.options).mode("append").save()
+        return self.report_upserts(envelopes)
 
 
 def append_counting(rows: DataFrame, sink_format: str, options: Mapping[str, str]) -> int:
@@ -87,13 +94,5 @@ def append_counting(rows: DataFrame, sink_format: str, options: Mapping[str, str
     return seen.get["rows"]
 
 
-def _prepared(rows: DataFrame, body: str, embedder: Embedder | None) -> DataFrame:
-    rows = spread(rows)
-    if embedder is None:
-        return rows
-    worth_embedding = F.when(F.col("error").isNull(), F.col(body))
-    return embed_bodies(rows.withColumn(body, worth_embedding), embedder, body)
-
-
 def _report(outcomes: DataFrame) -> RunReport:
     return RunReport.done(outcomes, outcomes.filter(F.col("outcome") != "indexed"))

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from docferry.layout import ACCOUNT
 from docferry.operators import versioning
 from docferry.operators.embedding import Embedder, embed_bodies
-from docferry.operators.partitioning import spread
 from docferry.operators.skew import salted_lookup
 from docferry.operators.upsert import upsert_merge
 from docferry.sinks.keyed_table import KeyedTable
-from docferry.sinks.target import IndexTarget, RunReport, StrictWriteAborted
+from docferry.sinks.target import IndexTarget, RunReport, StrictWriteAborted, with_vectors
 
 
 def _reports_beside(path: str) -> str:
@@ -84,16 +83,16 @@ class VersionedIndex(IndexTarget):
 
         The index must exist. The check reads no bodies.
         """
-        stored = self.read()
-        headers = versioning.headers(actions)
+        stored, headers = self.read(), versioning.headers(actions)
+        report = RunReport("done", **versioning.expected_counters(headers, stored).first().asDict())
         losers = versioning.rejected(headers, versioning.accepted(headers, stored))
-        explained = salted_lookup(losers, versioning.stored_versions(stored), "_id", "sequence")
-        offenders = self.save_report("offenders", explained)
-        report = RunReport.done(offenders, offenders)
-        if report.selected:
-            raise StrictWriteAborted(replace(report, result="aborted", selected=actions.count()))
-        n_written = self.put(actions).count()
-        return replace(report, selected=n_written, docs_indexed=n_written)
+        offenders = salted_lookup(losers, versioning.stored_versions(stored), "_id", "sequence")
+        if report.docs_indexed < report.selected:
+            saved = self.save_report("offenders", offenders)
+            aborted = replace(report, result="aborted", docs_indexed=0, rejected=saved)
+            raise StrictWriteAborted(aborted)
+        self.put(actions)
+        return replace(report, rejected=offenders.limit(0))
 
 
 class UpsertIndex(IndexTarget):
@@ -126,11 +125,5 @@ class UpsertIndex(IndexTarget):
         self.table.replace(upsert_merge(stored, envelopes, track_order))
 
     def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        has_key = F.col("error").isNull()
-        keyed = envelopes.filter(has_key)
-        self.merge(embed_bodies(spread(keyed), embedder, "doc") if embedder else keyed)
-        outcomes = envelopes.select(
-            "sequence", "version", F.when(has_key, "indexed").otherwise("failed").alias("outcome")
-        )
-        keyless = outcomes.filter(F.col("outcome") == "failed")
-        return RunReport.done(outcomes, self.save_report("keyless", keyless))
+        self.merge(with_vectors(envelopes, embedder, "doc"))
+        return self.report_upserts(envelopes)

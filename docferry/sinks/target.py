@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.outcomes import counters
-from docferry.operators.embedding import Embedder
+from docferry.operators.embedding import Embedder, embed_bodies
+from docferry.operators.partitioning import spread
 from docferry.workspace import store
 
 log = logging.getLogger(__name__)
@@ -56,6 +57,14 @@ class StrictWriteAborted(RuntimeError):
         self.report = report
 
 
+def with_vectors(rows: DataFrame, embedder: Embedder | None, body: str) -> DataFrame:
+    """Embed the bodies, if there is an embedder. Rows that have an `error` lose theirs instead."""
+    if embedder is None:
+        return rows
+    worth_embedding = F.when(F.col("error").isNull(), F.col(body))
+    return embed_bodies(spread(rows).withColumn(body, worth_embedding), embedder, body)
+
+
 class IndexTarget:
     """An index that jobs write to. Each kind supports some of the three write rules."""
 
@@ -77,6 +86,13 @@ class IndexTarget:
         """Merge envelopes into the stored documents field by field."""
         raise NotImplementedError(f"{type(self).__name__} takes no upserts")
 
+    def report_upserts(self, envelopes: DataFrame) -> RunReport:
+        """The report on an upsert that took every envelope with a key."""
+        outcome = F.when(F.col("error").isNull(), "indexed").otherwise("failed")
+        outcomes = envelopes.select("sequence", "version", "error", outcome.alias("outcome"))
+        keyless = self.save_report("keyless", outcomes.filter(F.col("outcome") == "failed"))
+        return RunReport.done(outcomes, keyless)
+
     def with_batch_size(self, batch_size: int) -> IndexTarget:
         """The same index, written so many documents at a time if it is written in calls."""
         return self

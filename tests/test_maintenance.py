@@ -37,20 +37,20 @@ def test_a_stopped_run_resumes_without_the_collection_and_sets_nothing_back(spar
     assert 0 < len(unwritten) < 30
     other.merge(versioned_actions(records(spark, record(0, min(unwritten), 8)), "record_id"))
 
-    second = ResumableRun(VersionedIndex(spark, path, run="nightly"))
+    second = ResumableRun(VersionedIndex(spark, path, run="nightly"), installments=2)
     assert second.attempt(actions.limit(0)) and second.is_complete()
     assert versions_in(other) == dict.fromkeys([*range(30), 99], 1) | {min(unwritten): 8}
     commits = sorted(Path(path).iterdir())
     assert second.attempt(actions) and sorted(Path(path).iterdir()) == commits
 
 
-@pytest.mark.parametrize("fatal_note", ["cuts", "part-2", "complete"])
+@pytest.mark.parametrize("fatal_note", ["part-0", "part-2", "complete"])
 def test_a_run_that_dies_between_two_steps_can_be_restarted(spark, tmp_path, fatal_note):
     class DyingRun(ResumableRun):
-        def _note(self, note, content=""):
+        def _note(self, note):
             if note == fatal_note:
                 raise KeyboardInterrupt
-            super()._note(note, content)
+            super()._note(note)
 
     index = VersionedIndex(spark, str(tmp_path / "index"), run="nightly")
     actions = versioned_actions(numbered_records(spark, 30), "record_id")

@@ -106,13 +106,15 @@ def test_a_strict_run_stops_at_the_first_rejection(spark, tmp_path):
     assert keys_sent(calls) == [[0, 1], [2, 3]]
 
 
-def test_an_upsert_leaves_null_fields_out(spark, tmp_path):
+def test_the_upserts_of_a_key_go_as_one_request_without_null_fields(spark, tmp_path):
     index, calls = scripted_service(tmp_path)
-    rows = records(spark, record(1, 1, None, summary=""), record(2, None))
+    earlier = record(0, 1, None, summary="old", additionalInfo="x")
+    rows = records(spark, record(1, 1, None, summary=""), record(2, None), earlier)
     report = reindex_by_upsert(rows, JobArguments(TOP_LEVEL), index)
 
-    assert report == RunReport("done", 2, docs_indexed=1, docs_failed=1)
-    body = {"accountId": 1, "state": "PUBLIC", "country": "US", "summary": ""}
+    assert report == RunReport("done", 3, docs_indexed=2, docs_failed=1)
+    assert keys_sent(calls) == [[1]]
+    body = earlier["esDocument"] | {"summary": ""}
     assert first_request(calls) == [
         {"update": {"_index": "resumes", "_id": 1}},
         {"doc": {"accountId": 1, "doc": body}, "doc_as_upsert": True},
