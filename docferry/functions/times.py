@@ -15,6 +15,10 @@ def epoch_millis(year: int, month: int, day: int = 1) -> int:
     return int(datetime(year, month, day, tzinfo=UTC).timestamp()) * 1000
 
 
+def micros_in(span: timedelta) -> int:
+    return span // timedelta(microseconds=1)
+
+
 def _epoch() -> Column:
     return F.lit("1970-01-01").cast("timestamp_ntz")
 

@@ -15,12 +15,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docferry.functions.nested import record
 from docferry.functions.outcomes import is_written
-from docferry.functions.times import epoch_micros, floor_div
+from docferry.functions.times import epoch_micros, floor_div, micros_in
 from docferry.layout import ACCOUNT
 from docferry.operators.skew import with_preceding_max
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.streaming.checkpoints import Checkpoint
-from docferry.workspace import materialize
+from docferry.streaming.event_log import LoggedBatch
 
 _MATCH_KEYS = ["account_id", "version"]
 
@@ -38,24 +38,12 @@ def start_delay_tracking(
     the update arrived. Both are null while there is none. It does not matter which stream is ahead,
     and an event that is logged twice counts once, so a batch can safely be repeated.
     """
-    span = horizon // timedelta(microseconds=1)
-    log_path = f"{delays.path}-events"
+    span = micros_in(horizon)
 
     def apply(events: DataFrame, label: str) -> None:
-        events.write.mode("append").partitionBy("period").parquet(log_path)
-        # Once stored, these keys have a known size. Spark broadcasts them if they are few, and
-        # otherwise splits up the partitions of the log that hold a busy one.
-        touched = materialize(events.select(*_MATCH_KEYS, "period").distinct(), "touched")
-        period = F.col("period")
-        first, last = (bound or 0 for bound in touched.agg(F.min(period), F.max(period)).first())
+        batch = LoggedBatch(events, f"{delays.path}-events", _MATCH_KEYS)
         # A new answer reaches one period back, and a new update needs answers one period ahead.
-        related = (
-            delays.spark.read.schema(events.schema)
-            .parquet(log_path)
-            .filter(period.between(first - 1, last + 1))
-            .join(touched.drop("period"), _MATCH_KEYS, "semi")
-        )
-        affected = _confirm(related.distinct(), span).filter(period <= last)
+        affected = _confirm(batch.related(-1, 0, 1), span).filter(batch.in_periods(-1, 0))
         delays.merge(affected.drop("period"), label)
 
     return checkpoint.for_each_batch(_events(updates, results, span), apply)

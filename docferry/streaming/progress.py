@@ -1,43 +1,79 @@
-"""Indexing progress per run and time window, from the stream of the search service's answers."""
+"""Indexing progress per run and time window, from the stream of the search service's answers.
+
+Both jobs count every try once, and update the changed windows of a table after each batch.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docferry.functions.outcomes import THROTTLED, VERSION_CONFLICT, is_written
-from docferry.functions.times import epoch_micros, from_epoch_micros
+from docferry.functions.times import epoch_micros, floor_div, from_epoch_micros, micros_in
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.streaming.checkpoints import Checkpoint
+from docferry.streaming.event_log import LoggedBatch
 from docferry.workspace import ship_package
 
 METRIC_KEYS = ("run_id", "window_start")
+_WINDOW = timedelta(minutes=10)
+_TRY = ("result_id", "run_id", "attempt", "status")
 
 
 def start_progress_metrics(
     results: DataFrame,
     metrics: KeyedTable,
     checkpoint: Checkpoint,
-    window: str = "10 minutes",
-    lateness: str | None = None,
+    window: timedelta = _WINDOW,
+    windows_per_period: int = 144,
 ) -> StreamingQuery:
-    """Count every try once, and update the changed windows in `metrics` after each batch.
+    """Count a try in its own window however late it comes, by recounting each touched window.
 
-    By default a row counts however late it is, so every result id stays in the state store; use
-    RocksDB for that. A `lateness` such as '2 days' bounds the state and drops later rows.
+    A period is the unit in which the log of tries is read back; shorten it for a very busy stream.
     """
+    number = F.col("window_number")
+
+    def apply(tries: DataFrame, label: str) -> None:
+        batch = LoggedBatch(tries, f"{metrics.path}-events", ["run_id", "window_number"])
+        start = from_epoch_micros(number * micros_in(window)).alias("window_start")
+        metrics.merge(batch.related(0).groupBy("run_id", start).agg(*_counts()), label)
+
+    window_number = floor_div(epoch_micros(F.col("logged_at")), micros_in(window))
+    numbered = results.select(*_TRY, window_number.alias("window_number"))
+    period = floor_div(number, windows_per_period)
+    return checkpoint.for_each_batch(numbered.withColumn("period", period), apply)
+
+
+def start_watermarked_progress_metrics(
+    results: DataFrame,
+    metrics: KeyedTable,
+    checkpoint: Checkpoint,
+    lateness: timedelta,
+    window: timedelta = _WINDOW,
+) -> StreamingQuery:
+    """Keep running counts in the state store: cheaper, but tries beyond `lateness` are dropped."""
     ship_package(results.sparkSession)
-    instant = F.timestamp_micros(epoch_micros(F.col("logged_at"))).alias("instant")
-    tries = results.select("result_id", "run_id", "attempt", "status", instant)
-    tries = tries.mapInArrow(_without_nearby_copies, tries.schema)
-    if lateness is not None:
-        tries = tries.withWatermark("instant", lateness)
+    instant = F.timestamp_micros(epoch_micros(F.col("logged_at")))
+    tries = results.select(*_TRY, instant.alias("instant"))
+    windows = (
+        tries.mapInArrow(_without_nearby_copies, tries.schema)
+        .withWatermark("instant", f"{micros_in(lateness)} microseconds")
+        .dropDuplicates(["result_id", "instant"])
+        .groupBy("run_id", F.window("instant", f"{micros_in(window)} microseconds"))
+        .agg(*_counts())
+        .withColumn("window", from_epoch_micros(F.unix_micros("window.start")))
+        .withColumnRenamed("window", "window_start")
+    )
+    return checkpoint.for_each_batch(windows, metrics.merge, mode="update")
 
+
+def _counts() -> list[Column]:
     status, n_tries = F.col("status"), F.count("*")
     explained = {
         "n_indexed": F.count_if(is_written(status)),
@@ -50,14 +86,7 @@ def start_progress_metrics(
         "n_errors": n_tries - sum(explained.values()),
         "n_retries": F.count_if(F.col("attempt") > 1),
     }
-    window_start = from_epoch_micros(F.unix_micros("window.start"))
-    windows = (
-        tries.dropDuplicates(["result_id", "instant"])
-        .groupBy("run_id", F.window("instant", window))
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .select("run_id", window_start.alias("window_start"), *counts)
-    )
-    return checkpoint.for_each_batch(windows, metrics.merge, mode="update")
+    return [count.alias(name) for name, count in counts.items()]
 
 
 def _without_nearby_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,5 +1,8 @@
 """Deliveries and failures that a replay in order does not show."""
 
+from datetime import timedelta
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,10 +15,11 @@ from docferry.queries.common import table
 from docferry.queries.streams import replays
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.table_indexes import UpsertIndex, VersionedIndex
+from docferry.streaming import progress
 from docferry.streaming.checkpoints import Checkpoint
 from docferry.streaming.delay import start_delay_tracking
+from docferry.streaming.event_log import LoggedBatch
 from docferry.streaming.indexing import start_upserting, start_versioned_indexing
-from docferry.streaming.progress import METRIC_KEYS, start_progress_metrics
 from docferry.streaming.replay import Feed, replay
 from tests.helpers import assert_same_rows, by_key, run_sql
 from tests.records import frame, record, records
@@ -148,9 +152,16 @@ def test_delays_do_not_depend_on_how_the_streams_interleave(
     assert_same_rows(delays.read(), run_sql(expected_sql(replays.stream_indexing_delay), data))
 
 
-@pytest.mark.parametrize(("lateness", "first_window_tries"), [(None, 2), ("1 hour", 1)])
+@pytest.mark.parametrize(
+    ("start", "first_window_tries"),
+    [
+        (progress.start_progress_metrics, 2),
+        (partial(progress.start_watermarked_progress_metrics, lateness=timedelta(days=9)), 2),
+        (partial(progress.start_watermarked_progress_metrics, lateness=timedelta(hours=1)), 1),
+    ],
+)
 def test_late_tries_count_unless_lateness_is_bounded(
-    spark, tmp_path, checkpoint, lateness, first_window_tries
+    spark, tmp_path, checkpoint, start, first_window_tries
 ):
     def result(result_id, day):
         schema = "result_id bigint, run_id bigint, attempt int, status int, logged_at timestamp_ntz"
@@ -158,10 +169,23 @@ def test_late_tries_count_unless_lateness_is_bounded(
         return frame(spark, schema, [row])
 
     source = Feed(result(0, 1), "result_id", str(tmp_path / "inbox"))
-    metrics = KeyedTable(spark, str(tmp_path / "metrics"), METRIC_KEYS)
+    metrics = KeyedTable(spark, str(tmp_path / "metrics"), progress.METRIC_KEYS)
     for delivery in result(1, 1), result(2, 9), result(1, 1).union(result(3, 1)):
         source.deliver(delivery)
-        job = start_progress_metrics(source.stream(), metrics, checkpoint, lateness=lateness)
-        job.awaitTermination()
+        start(source.stream(), metrics, checkpoint).awaitTermination()
     tries = {str(row.window_start): row.n_tries for row in metrics.read().collect()}
     assert tries == {"2025-01-01 00:00:00": first_window_tries, "2025-01-09 00:00:00": 1}
+
+
+@pytest.mark.parametrize(("listable", "periods"), [(1000, [1, 2, 8, 9]), (1, [1, 2, 5, 8, 9])])
+def test_the_event_log_reads_back_the_touched_keys_and_periods(
+    spark, tmp_path, monkeypatch, listable, periods
+):
+    def append(*events):
+        rows = frame(spark, "key int, period int", [{"key": k, "period": p} for k, p in events])
+        return LoggedBatch(rows, str(tmp_path / "log"), ["key"])
+
+    monkeypatch.setattr("docferry.streaming.event_log._MAX_LISTED_PERIODS", listable)
+    append((7, 1), (7, 2), (7, 5), (7, 9), (8, 1))
+    related = append((7, 1), (7, 8)).related(0, 1)
+    assert sorted(related.collect()) == [(7, period) for period in periods]
