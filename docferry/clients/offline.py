@@ -12,8 +12,8 @@ import numpy as np
 
 from docferry.clients.protocols import BulkAction, BulkAnswer, ModelRefusal
 from docferry.clients.web import Credentials, Response
+from docferry.layout import DIMENSIONS
 
-DIMENSIONS = 16
 _SUFFIXES = [str(component).encode() for component in range(DIMENSIONS)]
 
 

@@ -42,7 +42,10 @@ Transport = Callable[[str, bytes, Mapping[str, str], float], Response]
 
 
 def http_post(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> Response:
-    request = urllib.request.Request(url, body, dict(headers), method="POST")
+    request = urllib.request.Request(url, body, method="POST")
+    for name, value in headers.items():
+        # Credentials must not follow a redirect to another host.
+        request.add_unredirected_header(name, value)
     try:
         with urllib.request.urlopen(request, timeout=timeout) as response:
             return Response(response.status, response.read().decode())

@@ -10,8 +10,9 @@ HELPER_LISTS = ("allJobDescs", "allNormalizedJobTitles")
 # Document fields that show activity: the last edit and the last job application.
 ACTIVITY_DATES = ("lastModified", "jsLastAppliedDate")
 
-# The field of an indexed body that holds its embedding.
+# The field of an indexed body that holds its embedding, and the length of a full one.
 VECTOR = "resumeVector"
+DIMENSIONS = 16
 
 # The states in which owners let their resumes be found.
 VISIBLE_STATES = ("PUBLIC", "LIMITED")

@@ -21,6 +21,11 @@ def with_document(records: DataFrame) -> DataFrame:
     return records.filter(F.col(DOCUMENT).isNotNull())
 
 
+def widened(rows: DataFrame, like: DataFrame) -> DataFrame:
+    """The rows in the field order of `like`, with nulls for what only `like` has, at any depth."""
+    return like.limit(0).unionByName(rows, allowMissingColumns=True)
+
+
 def drop_document_fields(
     rows: DataFrame, document: str = DOCUMENT, names: Collection[str] = HELPER_LISTS
 ) -> DataFrame:

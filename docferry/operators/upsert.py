@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docferry.functions.nested import Field, record
 from docferry.functions.predicates import fails
 from docferry.layout import ACCOUNT
+from docferry.operators.documents import widened
 
 SET_BY = "set_by"
 _MERGED = ("version", "doc")
@@ -40,9 +41,10 @@ def upsert_merge(stored: DataFrame, envelopes: DataFrame, track_order: bool = Fa
     sequence, so the result is the same however a feed is cut into batches, and in whatever order
     and however often they are applied.
     """
+    changes = widened(collapse(envelopes, track_order), stored.select(*_MERGED))
+    stored = widened(stored, changes.select(ACCOUNT, *_MERGED))
     change = F.struct(*_MERGED, SET_BY) if track_order else F.struct(*_MERGED)
-    changes = collapse(envelopes, track_order).select(ACCOUNT, change.alias("_change"))
-    both = stored.join(changes, ACCOUNT, "full")
+    both = stored.join(changes.select(ACCOUNT, change.alias("_change")), ACCOUNT, "full")
     new, old_stamps = Field.of(both, "_change"), Field.of(both, SET_BY)
     merged = {
         name: _overlay(Field.of(both, name), new[name], old_stamps[name], new[SET_BY][name])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from docferry import files
 from docferry.operators import versioning
+from docferry.operators.embedding import Embedder
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.table_indexes import VersionedIndex
 
@@ -21,15 +22,18 @@ class ResumableRun:
 
     The first attempt stores the documents that are due and fixes how they are divided, so a later
     attempt does not read the collection again. Each installment is one commit to the index. It
-    passes the version check anew, so repeating it changes nothing, and it never undoes what
-    another run has written in the meantime.
+    passes the version check anew, so repeating it changes nothing and embeds nothing, and it never
+    undoes what another run has written in the meantime.
     """
 
-    def __init__(self, index: VersionedIndex, installments: int = 3):
+    def __init__(
+        self, index: VersionedIndex, installments: int = 3, embedder: Embedder | None = None
+    ):
         if installments < 1:
             raise ValueError(f"installments must be at least 1, not {installments}")
         self._index = index
         self._installments = installments
+        self._embedder = embedder
         self._spark = index.table.spark
         self._progress = f"{index.reports_path}/progress"
 
@@ -50,7 +54,7 @@ class ResumableRun:
                 log.info("stopping after %d of %d installments", number, installments)
                 return False
             documents = due.filter(F.col("installment") == number)
-            self._index.put(self._index.would_take(documents, documents))
+            self._index.put(self._index.would_take(documents, documents), self._embedder)
             self._note(f"part-{number}")
         self._note("complete")
         return True

@@ -7,6 +7,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,15 +18,22 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The public functions of the modules in the topic packages."""
-    found = {}
-    for entry in pkgutil.walk_packages(docferry.queries.__path__, "docferry.queries."):
-        if entry.name.count(".") == 3:
-            members = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
-            own = {name: query for name, query in members if query.__module__ == entry.name}
-            found |= {name: query for name, query in own.items() if not name.startswith("_")}
+    topics = [module for module in _submodules(docferry.queries) if hasattr(module, "__path__")]
+    found = {
+        name: function
+        for topic in topics
+        for module in _submodules(topic)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
     return dict(sorted(found.items()))
 
 
+def _submodules(package: ModuleType) -> list[ModuleType]:
+    entries = pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    return [importlib.import_module(entry.name) for entry in entries]
+
+
 def expected_sql(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result, or None if the result is not fixed."""
     package = query.__module__.rpartition(".")[0]

@@ -13,7 +13,8 @@ newest AS (
     SELECT call_id, account_ids[n] AS account, vectors[n] AS logged
     FROM calls, unnest(generate_series(1, len(account_ids))) AS positions(n)
     WHERE is_good AND logged IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY account ORDER BY called_at DESC, call_id DESC, n DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY account ORDER BY called_at DESC, call_id DESC, n DESC) = 1
 )
 SELECT _id AS account_id, version, call_id, coalesce(logged, _source.resumeVector) AS vector
 FROM resume_index LEFT JOIN newest ON account = _id

@@ -16,7 +16,8 @@ per_account AS (
 ),
 trailing_failures AS (
     FROM per_account
-    QUALIFY NOT bool_or(is_good) OVER (PARTITION BY account_id ORDER BY called_at DESC, call_id DESC)
+    QUALIFY NOT bool_or(is_good)
+        OVER (PARTITION BY account_id ORDER BY called_at DESC, call_id DESC)
 )
 SELECT account_id, count(*) OVER (PARTITION BY account_id) AS n_failed,
        call_id AS last_call_id, run_id AS last_run_id, status AS last_status

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.clients.offline import DIMENSIONS, DigestModel
+from docferry.clients.offline import DigestModel
 from docferry.clients.protocols import Retry
-from docferry.layout import ACCOUNT, DOCUMENT, VISIBLE_STATES
+from docferry.layout import ACCOUNT, DIMENSIONS, DOCUMENT, VISIBLE_STATES
 from docferry.operators.batching import BatchLimits, pack_batches
 from docferry.operators.documents import versioned_actions, with_document
 from docferry.operators.embedding import MODEL_BATCH_SIZE, Embedder, embed, embed_bodies

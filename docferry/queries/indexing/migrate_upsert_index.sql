@@ -1,7 +1,9 @@
 WITH contenders AS (
     SELECT _id AS account_id, version, 'versioned' AS origin, _source AS body FROM resume_index
     UNION ALL
-    SELECT accountId, version, 'upsert', doc FROM upsert_index WHERE doc IS NOT NULL AND version >= 0
+    SELECT accountId, version, 'upsert', doc
+    FROM upsert_index
+    WHERE doc IS NOT NULL AND version >= 0
 )
 SELECT account_id, version, origin, body.state AS state, body.summary AS summary,
        body.resumeVector IS NOT NULL AS has_vector

@@ -3,7 +3,8 @@ WITH months AS (
     FROM generate_series(1, 12) AS numbers(month_no)
 ),
 sent AS (
-    SELECT month_no, accountId, version, (accountId IS NOT NULL AND version >= 0) IS TRUE AS is_valid
+    SELECT month_no, accountId, version,
+           (accountId IS NOT NULL AND version >= 0) IS TRUE AS is_valid
     FROM months JOIN accounts
       ON greatest(esDocument.lastModified, esDocument.jsLastAppliedDate) >= epoch_ms(first_day)
      AND least(esDocument.lastModified, esDocument.jsLastAppliedDate)

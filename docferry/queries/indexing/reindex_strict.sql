@@ -2,7 +2,8 @@ WITH newest AS (
     FROM accounts
     WHERE esDocument.state IN ('PUBLIC', 'LIMITED')
       AND esDocument.accountId IS NOT NULL AND version >= 0
-    QUALIFY row_number() OVER (PARTITION BY esDocument.accountId ORDER BY version DESC, record_id) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY esDocument.accountId ORDER BY version DESC, record_id) = 1
 ),
 contenders AS (
     SELECT _id AS account_id, version, false AS written,

@@ -1,6 +1,7 @@
 WITH deliveries AS (
     SELECT accountId AS account_id, resume_index.version AS stored_version,
-           CASE WHEN esDocument IS NOT NULL AND updates.version >= 0 THEN updates.version END AS sent,
+           CASE WHEN esDocument IS NOT NULL AND updates.version >= 0
+                THEN updates.version END AS sent,
            greatest(stored_version, max(sent) OVER (
                PARTITION BY accountId ORDER BY update_id
                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING

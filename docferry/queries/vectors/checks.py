@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.audits import vectors
-from docferry.clients.offline import DIMENSIONS
+from docferry.layout import DIMENSIONS
 from docferry.operators.clustering import cluster_points
 from docferry.operators.neighbors import nearest_neighbors
 from docferry.queries.common import table

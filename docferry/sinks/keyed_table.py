@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry import files
+from docferry.operators.documents import widened
 from docferry.workspace import store
 
 _PREFIX = "commit-"
@@ -79,11 +80,11 @@ class KeyedTable:
         if not self.exists():
             return self.replace(rows, label)
         layers, contents, folder = self._layers(), self._contents(), self._next_folder()
-        changed = store(_widened(rows, contents[-1]), f"{folder}/_rows=changed")
+        changed = store(widened(rows, contents[-1]), f"{folder}/_rows=changed")
         kept = self._layers_to_keep(layers, files.size(self.spark, folder))
         if absorbed := contents[len(kept) :]:
             untouched = self._without_keys_of(self._flatten(absorbed), changed)
-            _widened(untouched, changed).write.parquet(f"{folder}/_rows=untouched")
+            widened(untouched, changed).write.parquet(f"{folder}/_rows=untouched")
         self._commit(kept, folder, changed.schema, label)
         return changed
 
@@ -165,8 +166,3 @@ class KeyedTable:
 def _stack(contents: Sequence[DataFrame]) -> DataFrame:
     numbered = [rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(contents)]
     return reduce(lambda lower, upper: lower.unionByName(upper, allowMissingColumns=True), numbered)
-
-
-def _widened(rows: DataFrame, like: DataFrame) -> DataFrame:
-    """The rows, with nulls for the columns and nested fields that only `like` has."""
-    return like.limit(0).unionByName(rows, allowMissingColumns=True)

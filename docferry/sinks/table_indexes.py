@@ -55,12 +55,14 @@ class VersionedIndex(IndexTarget):
         stored = self.table.lookup(actions) if self.table.has_commits() else self.read()
         return versioning.newer_than(candidates, stored)
 
-    def put(self, documents: DataFrame, label: str | None = None) -> DataFrame:
+    def put(self, documents: DataFrame, embedder: Embedder | None = None) -> DataFrame:
         """Store one document per key without looking at versions, and return them as stored."""
+        if embedder is not None:
+            documents = embed_bodies(documents, embedder, "_source")
         stamped = documents.select(
             "_id", "version", "_source", "sequence", F.lit(self.run).alias("written_by")
         )
-        return self.table.merge(stamped, label)
+        return self.table.merge(stamped)
 
     def merge(
         self,
@@ -69,8 +71,7 @@ class VersionedIndex(IndexTarget):
         ties: Sequence[str] = ("sequence",),
     ) -> DataFrame:
         """Write the actions that win, and return them. Only they are sent to the model."""
-        winners = self.would_take(versioning.newest(actions, ties), actions)
-        return self.put(embed_bodies(winners, embedder, "_source") if embedder else winners)
+        return self.put(self.would_take(versioning.newest(actions, ties), actions), embedder)
 
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
         written = self.merge(actions, embedder)

@@ -1,10 +1,8 @@
-"""Small hand-made records, and stand-in services that note down how they were called."""
+"""Small hand-made records and indexes."""
 
 from __future__ import annotations
 
 import json
-from pathlib import Path
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,15 +47,3 @@ def stored_index(spark: SparkSession, versions: dict[int, int]) -> DataFrame:
         "_id bigint, version bigint, _source struct<summary: string, resumeVector: array<float>>",
         [{"_id": key, "version": version, "_source": body} for key, version in versions.items()],
     )
-
-
-def journal(folder: Path):
-    """A function that executors can call to note a value, and one that reads the notes back."""
-    notes = folder / f"journal-{uuid4().hex}"
-    notes.touch()
-
-    def note(value) -> None:
-        with open(notes, "ab", buffering=0) as file:
-            file.write(f"{json.dumps(value)}\n".encode())
-
-    return note, lambda: [json.loads(line) for line in notes.read_text().splitlines()]

@@ -15,18 +15,8 @@ from docferry.operators.embedding import Embedder, embed
 from docferry.plans import vector_upkeep
 from docferry.sinks.table_indexes import VersionedIndex
 from tests.helpers import by_key, rows_of
-from tests.records import frame, journal, numbered_records, record, records, stored_index
-
-
-def model_that(act):
-    """A factory for a model that calls `act` with the account ids and embeds each as itself."""
-
-    def model(payloads):
-        accounts = [json.loads(payload)["accountId"] for payload in payloads]
-        act(accounts)
-        return [[account] for account in accounts]
-
-    return lambda: model
+from tests.records import frame, numbered_records, record, records, stored_index
+from tests.services import journal, model_that
 
 
 def failing_on(culprits, error, note=lambda accounts: None):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from docferry.functions.times import epoch_millis
 from docferry.operators.documents import versioned_actions
+from docferry.operators.embedding import Embedder
 from docferry.operators.selection import NestedSelection
 from docferry.plans import many_runs, rebuild, recovery
 from docferry.plans.arguments import JobArguments, versioned_arguments
@@ -17,6 +18,7 @@ from docferry.sinks.table_indexes import VersionedIndex
 from docferry.sinks.target import StrictWriteAborted
 from tests.helpers import by_key
 from tests.records import frame, numbered_records, record, records, stored_index
+from tests.services import journal, model_that
 
 VISIBLE = ("PUBLIC", "LIMITED")
 
@@ -53,12 +55,15 @@ def test_a_run_that_dies_between_two_steps_can_be_restarted(spark, tmp_path, fat
             super()._note(note)
 
     index = VersionedIndex(spark, str(tmp_path / "index"), run="nightly")
-    actions = versioned_actions(numbered_records(spark, 30), "record_id")
+    actions = versioned_actions(numbered_records(spark, 30), "record_id", drop=())
+    note, embedded = journal(tmp_path)
+    embedder = Embedder(model_that(note))
     with pytest.raises(KeyboardInterrupt):
-        DyingRun(index).attempt(actions)
+        DyingRun(index, embedder=embedder).attempt(actions)
     assert not ResumableRun(index).is_complete()
-    assert ResumableRun(index).attempt(actions)
+    assert ResumableRun(index, embedder=embedder).attempt(actions)
     assert versions_in(index) == dict.fromkeys(range(30), 1)
+    assert sorted(sum(embedded(), [])) == list(range(30))
 
 
 def test_a_backfill_equals_running_its_windows_one_after_another(spark, datasets):

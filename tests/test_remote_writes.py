@@ -26,7 +26,8 @@ from docferry.plans.reindex import reindex, reindex_by_upsert
 from docferry.sinks.remote_indexes import ConnectorIndex, ServiceIndex
 from docferry.sinks.target import RunReport
 from tests.helpers import by_key, rows_of
-from tests.records import journal, numbered_records, record, records
+from tests.records import numbered_records, record, records
+from tests.services import journal
 
 NESTED, TOP_LEVEL = NestedSelection(("PUBLIC",)), TopLevelSelection(("PUBLIC",))
 

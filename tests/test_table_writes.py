@@ -15,7 +15,7 @@ from docferry.sinks.table_indexes import UpsertIndex, VersionedIndex
 from docferry.sinks.target import RunReport, StrictWriteAborted
 from docferry.workspace import scratch_path
 from tests.helpers import by_key
-from tests.records import record, records, stored_index
+from tests.records import frame, record, records, stored_index
 
 TOLERANT = JobArguments(NestedSelection(("PUBLIC",)))
 STRICT = JobArguments(TOLERANT.selection, mode="fragile")
@@ -143,6 +143,24 @@ def test_an_upsert_run_merges_fields_and_reports_keyless_records(spark, tmp_path
     assert "allJobDescs" not in doc
 
 
+@pytest.mark.parametrize("track_order", [False, True])
+def test_upserts_may_add_drop_and_reorder_the_fields_of_list_elements(spark, tmp_path, track_order):
+    index = UpsertIndex(spark, str(tmp_path / "index"))
+    shapes = [("b: int, a: int", {"a": 1, "b": 2}), ("a: int, c: int", {"a": 3, "c": 4})]
+    for number, (fields, element) in enumerate(shapes):
+        document = f"esDocument struct<items: array<struct<{fields}>>>"
+        made = [
+            {"record_id": number, "accountId": key, "esDocument": {"items": [element]}}
+            for key in (number, 9)
+        ]
+        rows = frame(spark, f"record_id bigint, accountId bigint, version bigint, {document}", made)
+        index.merge(upsert_envelopes(rows, "record_id"), track_order)
+
+    found = {key: row["doc"]["items"] for key, row in by_key(index.read(), "accountId").items()}
+    older, newer = [{"a": 1, "b": 2, "c": None}], [{"a": 3, "b": None, "c": 4}]
+    assert found == {0: older, 1: newer, 9: newer}
+
+
 keys = st.sampled_from([None, 1, 1, 1, 2, 3])
 versions = st.sampled_from([None, -1, 0, 1, 2, 3, 4])
 
