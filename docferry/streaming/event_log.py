@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.workspace import materialize
-
-# A batch that touches more periods than this reads all of them.
+# Limits on what is collected or broadcast to narrow the read. A batch beyond them reads more of the
+# log instead, which gives the same results.
 _MAX_LISTED_PERIODS = 1000
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 class LoggedBatch:
@@ -25,23 +25,29 @@ class LoggedBatch:
     """
 
     def __init__(self, events: DataFrame, path: str, keys: Sequence[str]):
-        events.write.mode("append").partitionBy("period").parquet(path)
+        events.distinct().write.mode("append").partitionBy("period").parquet(path)
         self._log = events.sparkSession.read.schema(events.schema).parquet(path)
-        self._keys = list(keys)
-        # Once stored, the keys have a known size. Spark broadcasts them if they are few, and
-        # otherwise splits up those partitions of the log that hold a busy one.
-        self._touched = materialize(events.select(*keys, "period").distinct(), "touched")
-        periods = self._touched.select("period").distinct().take(_MAX_LISTED_PERIODS + 1)
-        self._periods = [row.period for row in periods]
+
+        key_counts = events.groupBy("period").agg(F.count_distinct(*keys))
+        counts = dict(key_counts.take(_MAX_LISTED_PERIODS + 1))
+        has_few_periods = len(counts) <= _MAX_LISTED_PERIODS
+        has_few_keys = has_few_periods and sum(counts.values()) <= _MAX_BROADCAST_KEYS
+        self._periods = set(counts) if has_few_periods else None
+        self._keys = events.select(*keys).distinct() if has_few_keys else None
 
     def in_periods(self, *offsets: int) -> Column:
-        """A row's period lies at one of these offsets from a period of the batch."""
-        if len(self._periods) > _MAX_LISTED_PERIODS:
+        """Holds at least for the periods at these offsets from a period of the batch."""
+        if self._periods is None:
             return F.lit(True)
         wanted = {period + offset for period in self._periods for offset in offsets}
         return F.col("period").isin(sorted(wanted))
 
     def related(self, *offsets: int) -> DataFrame:
-        """The logged events of those periods that share their keys with an event of the batch."""
+        """The logged events of those periods, for at least the keys of the batch.
+
+        The log is never shuffled by key, since one key may hold much of it.
+        """
         nearby = self._log.filter(self.in_periods(*offsets))
-        return nearby.join(self._touched.drop("period"), self._keys, "semi").distinct()
+        if self._keys is not None:
+            nearby = nearby.join(F.broadcast(self._keys), self._keys.columns, "semi")
+        return nearby.distinct()

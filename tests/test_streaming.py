@@ -177,15 +177,26 @@ def test_late_tries_count_unless_lateness_is_bounded(
     assert tries == {"2025-01-01 00:00:00": first_window_tries, "2025-01-09 00:00:00": 1}
 
 
-@pytest.mark.parametrize(("listable", "periods"), [(1000, [1, 2, 8, 9]), (1, [1, 2, 5, 8, 9])])
-def test_the_event_log_reads_back_the_touched_keys_and_periods(
-    spark, tmp_path, monkeypatch, listable, periods
-):
+def test_the_event_log_reads_back_only_the_touched_keys_and_periods(spark, tmp_path):
     def append(*events):
         rows = frame(spark, "key int, period int", [{"key": k, "period": p} for k, p in events])
         return LoggedBatch(rows, str(tmp_path / "log"), ["key"])
 
-    monkeypatch.setattr("docferry.streaming.event_log._MAX_LISTED_PERIODS", listable)
     append((7, 1), (7, 2), (7, 5), (7, 9), (8, 1))
     related = append((7, 1), (7, 8)).related(0, 1)
-    assert sorted(related.collect()) == [(7, period) for period in periods]
+    assert sorted(related.collect()) == [(7, 1), (7, 2), (7, 8), (7, 9)]
+
+
+@pytest.mark.parametrize(
+    ("limit", "query"),
+    [
+        ("_MAX_BROADCAST_KEYS", replays.stream_indexing_delay),
+        ("_MAX_LISTED_PERIODS", replays.stream_progress_metrics),
+    ],
+)
+def test_batches_too_large_to_narrow_the_log_give_the_same_results(
+    spark, datasets, monkeypatch, limit, query
+):
+    monkeypatch.setattr(f"docferry.streaming.event_log.{limit}", 1)
+    data = datasets["awkward"]
+    assert_same_rows(query(spark, data), run_sql(expected_sql(query), data))
