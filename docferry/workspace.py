@@ -36,7 +36,7 @@ def _shared_folder(spark: SparkSession) -> str:
 def _own_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     if application not in _own_folders:
-        _own_folders[application] = f"{_shared_folder(spark)}/docferry-{uuid4().hex}"
+        _own_folders.setdefault(application, f"{_shared_folder(spark)}/docferry-{uuid4().hex}")
     return _own_folders[application]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from docferry.workspace import scratch_scope
 from tests.awkward_tables import awkward_rows, write_tables
+from tests.helpers import CLUSTER_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -42,14 +43,7 @@ def settings(spark):
 
 @pytest.fixture
 def as_on_a_cluster(settings):
-    """Make small inputs behave like large ones: many partitions, blocks and shuffled joins."""
-    settings(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
-        }
-    )
+    settings(CLUSTER_SETTINGS)
 
 
 @pytest.fixture(scope="session")

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame
 
 from tests.awkward_tables import TABLES
 
+# These make small inputs behave like large ones: many partitions, blocks and shuffled joins.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:

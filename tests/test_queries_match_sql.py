@@ -1,28 +1,35 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from docferry.queries.catalog import all_queries, expected_sql
-from tests.helpers import assert_same_rows, run_sql
+from docferry.workspace import scratch_scope
+from tests.helpers import CLUSTER_SETTINGS, assert_same_rows, run_sql
 
 WITH_SQL = {name: query for name, query in all_queries().items() if expected_sql(query)}
 
 
-def check(spark, name, data_dir):
-    query = WITH_SQL[name]
-    expected = run_sql(expected_sql(query), data_dir)
-    assert_same_rows(query(spark, data_dir), expected)
-    return expected
-
+@pytest.fixture(scope="module", params=["sf0.01", "awkward", "empty"])
+def comparisons(request, spark, datasets):
+    """The selected comparisons on one set of tables, run side by side since each is small."""
+    tables, session = request.param, spark.newSession()
+    if tables == "awkward":
+        for key, value in CLUSTER_SETTINGS.items():
+            session.conf.set(key, value)
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_tables(spark, datasets, name):
-    assert check(spark, name, datasets["sf0.01"]).num_rows > 0
+    def compare(query):
+        expected = run_sql(expected_sql(query), datasets[tables])
+        assert expected.num_rows > 0 or tables == "empty"
+        with scratch_scope(session):
+            assert_same_rows(query(session, datasets[tables]), expected)
 
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_awkward_tables(spark, datasets, as_on_a_cluster, name):
-    assert check(spark, name, datasets["awkward"]).num_rows > 0
+    selected = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [params["name"] for params in selected if params["comparisons"] == tables]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, WITH_SQL[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_empty_tables(spark, datasets, name):
-    check(spark, name, datasets["empty"])
+def test_the_query_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
