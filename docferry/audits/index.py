@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from docferry.functions.nested import Field
 from docferry.functions.predicates import fails, is_visible, names_of_true
-from docferry.layout import HELPER_LISTS, VECTOR
+from docferry.layout import ACCOUNT, DOCUMENT, HELPER_LISTS, VECTOR
 from docferry.operators import versioning
-from docferry.operators.documents import drop_document_fields, versioned_actions
-from docferry.operators.history import current_documents, pool_history, records_by_version
+from docferry.operators.documents import drop_document_fields, versioned_actions, with_document
+from docferry.operators.history import current_documents, pool_history
+from docferry.operators.skew import first_per_key
 
 
 def reconcile(records: DataFrame, index: DataFrame) -> DataFrame:
@@ -47,9 +48,12 @@ def body_drift(records: DataFrame, index: DataFrame) -> DataFrame:
 
     No ordinary run repairs these, since an equal version is a conflict.
     """
-    sources = records_by_version(drop_document_fields(records))
-    pairs = index.join(sources, ["_id", "version"])
-    indexed, source = Field.of(pairs, "_source"), Field.of(pairs, "document")
+    keys = ["_id", "version"]
+    candidates = drop_document_fields(with_document(records)).select(
+        F.col(ACCOUNT).alias("_id"), "version", "record_id", DOCUMENT
+    )
+    pairs = index.join(first_per_key(candidates, keys, ["record_id"]), keys)
+    indexed, source = Field.of(pairs, "_source"), Field.of(pairs, DOCUMENT)
     differences = {
         name: ~indexed[name].column.eqNullSafe(source[name].column)
         for name in source.names + indexed.names

@@ -18,7 +18,7 @@ from docferry.layout import ACCOUNT, DOCUMENT, HELPER_LISTS, VECTOR
 
 def with_document(records: DataFrame) -> DataFrame:
     """The records that have a document."""
-    return records.filter(F.col(DOCUMENT).isNotNull())
+    return records.filter(Field.required(records, DOCUMENT).is_present())
 
 
 def widened(rows: DataFrame, like: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.nested import Field
 from docferry.functions.predicates import is_visible
-from docferry.layout import ACCOUNT, HOME_COUNTRY
-from docferry.operators.documents import drop_document_fields, versioned_actions
+from docferry.layout import ACCOUNT, HELPER_LISTS, HOME_COUNTRY
+from docferry.operators.documents import versioned_actions
 from docferry.operators.history import current_documents, pool_history
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.target import IndexTarget, RunReport
@@ -27,7 +28,10 @@ def rebuild_by_region(
     at, so an older visible version never stands in for a hidden one. All three folders belong to
     one commit, and a later rebuild replaces them together.
     """
-    history = drop_document_fields(pool_history(records, updates), "_source")
+    history = pool_history(records, updates)
+    # Hidden versions still compete, but their bodies need not go through the shuffle.
+    body = Field.of(history, "_source").without(HELPER_LISTS)
+    history = history.withColumn("_source", F.when(is_visible(F.col("_source.state")), body))
     country = F.col("_source.country")
     target = (
         F.when(country.isNull(), "unrouted")
@@ -36,7 +40,7 @@ def rebuild_by_region(
     )
     routed = (
         current_documents(history)
-        .filter(is_visible(F.col("_source.state")))
+        .filter(F.col("_source").isNotNull())
         .select("_id", "version", "_source", target.alias("target"))
     )
     return KeyedTable(records.sparkSession, path, ["_id"]).replace(routed, partition_by=["target"])

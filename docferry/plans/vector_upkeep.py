@@ -9,16 +9,15 @@ from pyspark.sql import functions as F
 
 from docferry.functions.nested import Field
 from docferry.functions.vectors import has_dimensions
-from docferry.layout import VECTOR
+from docferry.layout import ACCOUNT, VECTOR
 from docferry.operators import versioning
-from docferry.operators.documents import attach_vector
+from docferry.operators.documents import attach_vector, with_document
 from docferry.operators.embedding import Embedder, embed
-from docferry.operators.history import records_by_version
 from docferry.operators.model_io import decode_responses, vectors_by_account
 from docferry.operators.skew import last_per_key
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.table_indexes import VersionedIndex
-from docferry.workspace import store
+from docferry.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -83,16 +82,20 @@ def fill_missing_vectors(
     the copy. Its `action` is 'kept', 'embedded' or 'no_source'.
     """
     is_complete = has_dimensions(_stored_vector(index), dimensions)
-    matched = index.join(records_by_version(records), ["_id", "version"], "left")
-    action = (
-        F.when(is_complete, "kept")
-        .when(F.col("document").isNull(), "no_source")
-        .otherwise("embedded")
+    # Sources are chosen by their ids alone, so only the documents to be embedded are ever moved.
+    first_records = (
+        with_document(records)
+        .groupBy(F.col(ACCOUNT).alias("_id"), "version")
+        .agg(F.min("record_id").alias("record_id"))
     )
-    to_embed = F.when(~is_complete, F.col("document"))
-    due = matched.withColumns({"action": action, "document": to_embed})
-    embedded = embed(due, embedder, "document")
-    return _write_fresh_index(embedded.select(*index.columns, "action", "vector"), path)
+    due = first_records.join(index.filter(~is_complete), ["_id", "version"], "semi")
+    sources = records.join(materialize(due.select("record_id"), "due"), "record_id", "semi")
+    embedded = embed(sources, embedder).select(
+        F.col(ACCOUNT).alias("_id"), "vector", F.lit("embedded").alias("action")
+    )
+    matched = index.join(materialize(embedded, "vectors"), "_id", "left")
+    action = F.coalesce("action", F.when(is_complete, "kept").otherwise("no_source"))
+    return _write_fresh_index(matched.withColumn("action", action), path)
 
 
 def _stored_vector(index: DataFrame) -> Column:

@@ -113,6 +113,8 @@ def test_a_second_rebuild_replaces_the_first(spark, tmp_path):
 
     def targets():
         stored = KeyedTable(spark, str(tmp_path), ["_id"]).read()
+        body_fields = stored.select("_source.*").columns
+        assert "anycompany" in body_fields and "allJobDescs" not in body_fields
         return {key: row["target"] for key, row in by_key(stored, "_id").items()}
 
     rebuild.rebuild_by_region(snapshot, updates.limit(0), str(tmp_path))
