@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -30,9 +32,18 @@ def whole_text() -> Column:
     return F.coalesce(F.col(TEXT).cast("string"), F.lit(""))
 
 
-def identity() -> Column:
+def identity(id_column: str = ID) -> Column:
     """A join key for a document that is never null and tells apart texts that share an id."""
-    return F.struct(F.col(ID).cast("long").alias(ID), F.xxhash64(whole_text()).alias("text_hash"))
+    text_hash = F.xxhash64(whole_text()).alias("text_hash")
+    return F.struct(F.col(id_column).cast("long").alias(id_column), text_hash)
+
+
+def attach(docs: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
+    """Left-join `facts` by its first column and add its others, replacing any of the same names."""
+    owner, *names = facts.columns
+    rows = docs.select(key.alias(owner), F.struct("*").alias("row")).join(facts, owner, "left")
+    row = reduce(lambda row, name: row.withField(name, F.col(name)), names, F.col("row"))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -85,23 +96,29 @@ def sum_arrays(
     return result
 
 
-def settle(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows to shared scratch space, and let Spark free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES, "false")
-    settings.set(_DROP_SHUFFLE_FILES, "true")
+@contextmanager
+def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark frees a query's shuffle files as soon as it ends."""
+    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows, name)
+        yield
     finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)
+        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def settle(rows: DataFrame, name: str) -> DataFrame:
+    """Store rows in shared scratch space, where they outlast any executor and have a known size."""
+    with shuffle_files_freed(rows.sparkSession):
+        return materialize(rows, name)
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Count a table of short keys, and mark it for broadcast if it is within `BROADCAST_ROWS`.
+def broadcast_if_small(keys: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Count a table of short rows, and mark it for broadcast if it has at most `max_rows`.
 
     A larger one is joined through a shuffle, with the same result.
     """
-    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+    return F.broadcast(keys) if keys.count() <= max_rows else keys
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:

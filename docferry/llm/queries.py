@@ -12,16 +12,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.llm.bpe import Tokenizer
+from docferry.llm.decontamination import flag_contamination
 from docferry.llm.frames import ID, LABEL, TEXT, broadcast_if_small
+from docferry.llm.language_model import fit_class_model
 from docferry.llm.quality_classifier import fit_quality_model
 from docferry.llm.quality_rules import apply_quality_rules
 from docferry.llm.secret_scan import PATTERNS, scan_secrets
+from docferry.llm.simhash import group_near_duplicates
+from docferry.llm.substring_dedup import remove_repeats
+from docferry.llm.tokens import WORD
+from docferry.llm.toxicity import fit_lexicon
+from docferry.llm.warc import archive_pages, list_pages, read_archive
 from docferry.queries.common import table
+from docferry.workspace import scratch_path
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 # The number of folds for each model, and the one that it does not learn from.
-QUALITY_FOLD = (3, 1)
+QUALITY_FOLD, TOXICITY_FOLD, LANGUAGE_FOLD = (3, 1), (5, 0), (7, 2)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +72,13 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier 20-word passages, and a digest of the rest."""
+    kept_words = F.regexp_extract_all("kept_text", F.lit(WORD), 0)
+    digest = F.sha2(F.array_join(kept_words, " "), 256).alias("kept_sha256")
+    return remove_repeats(documents(spark, data_dir)).select(ID, "n_words", "n_removed", digest)
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     tokenizer, ids = standard_tokenizer(spark), F.col("token_ids")
@@ -75,6 +90,13 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to a new archive, and list the records that are read back from it."""
+    archive = scratch_path(spark, "archive")
+    archive_pages(table(spark, data_dir, "pages"), archive)
+    return list_pages(read_archive(spark, archive))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether to keep each document, with those labelled as good for the trusted corpus."""
     docs = documents(spark, data_dir)
@@ -89,3 +111,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     model = fit_quality_model(docs, training_labels(spark, data_dir, "quality", QUALITY_FOLD))
     return model.score(docs).select(ID, held_out(*QUALITY_FOLD), "score", "predicted")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains a benchmark item, and which one most completely."""
+    return flag_contamination(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability under a class model of the corpus, and under a unigram model."""
+    docs, is_held_out = documents(spark, data_dir), held_out(*LANGUAGE_FOLD)
+    scored = fit_class_model(docs.filter(~is_held_out)).score(docs)
+    return scored.select(ID, is_held_out, *scored.drop(ID).columns)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being labelled as toxic."""
+    docs = documents(spark, data_dir)
+    lexicon = fit_lexicon(docs, training_labels(spark, data_dir, "toxic", TOXICITY_FOLD))
+    return lexicon.score(docs).select(ID, held_out(*TOXICITY_FOLD), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint in hex, and the least id of its group."""
+    in_hex = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return group_near_duplicates(documents(spark, data_dir)).select(ID, in_hex, "component_id")
