@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Iterable, Iterator
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,11 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def fresh_name(stem: str) -> str:
+    """A name or path that starts with `stem` and that nothing has used yet."""
+    return f"{stem}-{uuid4().hex[:12]}"
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
@@ -54,3 +60,14 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def move_in_order(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
+    """Move files into a folder with rising modification times, by which a stream orders them."""
+    system, target = resolve(spark, folder)
+    system.mkdirs(target)
+    for millisecond, path in enumerate(paths, start=time.time_ns() // 1_000_000):
+        _, location = resolve(spark, path)
+        system.setTimes(location, millisecond, -1)
+        if not system.rename(location, target.suffix(f"/{location.getName()}")):
+            raise OSError(f"cannot move {path} to {folder}")

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from docferry.operators.geometry import group_totals, nearest_center, sample_points, unit_matrix
 from docferry.workspace import materialize
 
-_SEED_CANDIDATES_PER_CLUSTER = 40
 _SEED_TRIALS = 8
 # Unit vectors that are closer than this differ only by floating-point error.
 _SAME_POINT = 1e-10
@@ -27,13 +26,18 @@ class Clustering(NamedTuple):
 
 
 def cluster_points(
-    points: DataFrame, k: int, unsettled_share: float = 0.015, max_passes: int = 300
+    points: DataFrame,
+    k: int,
+    unsettled_share: float = 0.015,
+    max_passes: int = 300,
+    seed_candidates: int = 40,
 ) -> Clustering:
     """Divide points into `k` non-empty clusters, or one per distinct direction if there are fewer.
 
     Each pass is one aggregate over the stored points. It ends when at most `unsettled_share` of
     them are nearer to the mean of another cluster than to that of their own, which a bound on the
-    movement of the centers would not guarantee.
+    movement of the centers would not guarantee. The first centers are picked from a sample of
+    `seed_candidates` points per cluster; every pass after that covers all points.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
@@ -43,7 +47,7 @@ def cluster_points(
         nobody = points.withColumns({"cluster_id": F.lit(0), "distance": F.lit(0.0)})
         return Clustering(nobody, [], [])
 
-    sample = sample_points(points, k * _SEED_CANDIDATES_PER_CLUSTER, total)
+    sample = sample_points(points, k * seed_candidates, total)
     division = _divide(points, _spread_seeds(unit_matrix(sample["vector"]), k))
     for _ in range(max_passes):
         refined = _divide(points, division.means, former_centers=division.centers)

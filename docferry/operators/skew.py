@@ -64,13 +64,10 @@ def with_preceding_max(
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    highest = F.max(value).over(earlier_in_segment)
-    if len(segmented.inputFiles()) > 1:
-        # There is one carried row per shuffle partition, however large the data.
-        carried = F.broadcast(_carried_into_segments(segmented, value))
-        segmented = segmented.join(carried, ["_segment", "_key"], "left")
-        highest = F.greatest("_carried", highest)
-    return segmented.select(*rows.columns, highest.alias(name))
+    # There is one carried row per shuffle partition, however large the data.
+    carried = F.broadcast(_carried_into_segments(segmented, value))
+    highest = F.greatest("_carried", F.max(value).over(earlier_in_segment)).alias(name)
+    return segmented.join(carried, ["_segment", "_key"], "left").select(*rows.columns, highest)
 
 
 def _carried_into_segments(segmented: DataFrame, value: Column) -> DataFrame:

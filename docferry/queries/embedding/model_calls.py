@@ -13,7 +13,6 @@ from docferry.layout import ACCOUNT, DIMENSIONS, DOCUMENT, VISIBLE_STATES
 from docferry.operators.batching import BatchLimits, pack_batches
 from docferry.operators.documents import versioned_actions, with_document
 from docferry.operators.embedding import MODEL_BATCH_SIZE, Embedder, embed, embed_bodies
-from docferry.operators.partitioning import spread
 from docferry.operators.selection import NestedSelection
 from docferry.plans import vector_upkeep
 from docferry.queries.common import resume_index_copy, table, versioned_overview
@@ -87,4 +86,4 @@ def size_capped_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(with_document(table(spark, data_dir, "accounts")))
+    return with_document(table(spark, data_dir, "accounts"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from docferry.audits import collection, feed, index, write_log
-from docferry.operators.partitioning import spread
 from docferry.queries.common import table
 
 
@@ -57,7 +56,7 @@ def incremental_window_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def updates_needing_new_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which updates change what the model sees. The others can reuse the previous vector."""
-    return feed.payload_changes(spread(table(spark, data_dir, "account_updates")), "structured")
+    return feed.payload_changes(table(spark, data_dir, "account_updates"), "structured")
 
 
 def upsert_version_regressions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from docferry.operators import versioning
 from docferry.operators.bulk import BulkWriter, bulk_write, index_requests
 from docferry.operators.documents import strict_actions, versioned_actions
 from docferry.operators.embedding import Embedder
-from docferry.operators.partitioning import spread
 from docferry.operators.selection import NestedSelection
 from docferry.plans.arguments import JobArguments, versioned_arguments
 from docferry.plans.reindex import reindex
@@ -145,7 +144,7 @@ def reindex_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bulk_write_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every visible record through a client that throttles, and give each one's outcome."""
-    selected = spread(_VISIBLE.apply(table(spark, data_dir, "accounts")))
+    selected = _VISIBLE.apply(table(spark, data_dir, "accounts"))
     requests = index_requests(versioned_actions(selected, "record_id"), "resumes")
     writer = BulkWriter(offline.ThrottlingClient, retry=Retry(retries=3, first_wait=0.001))
     return bulk_write(requests, writer, scratch_path(spark, "outcomes")).select(

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from docferry.audits.exports import field_census
 from docferry.functions.nested import Field
 from docferry.layout import ACCOUNT, DOCUMENT
-from docferry.operators.partitioning import spread
 from docferry.queries.common import (
     PREVIOUS_SCHEMA,
     body_detail,
@@ -53,4 +52,4 @@ def scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and JSON types in the export, and whether the current schema knows them."""
     schema = stored_schema(spark, data_dir)
-    return field_census(spread(table(spark, data_dir, "account_dump")), schema)
+    return field_census(table(spark, data_dir, "account_dump"), schema)

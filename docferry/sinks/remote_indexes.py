@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from docferry.operators.bulk import BulkWriter, bulk_write, index_requests, upsert_requests
 from docferry.operators.documents import flatten_documents
 from docferry.operators.embedding import Embedder
-from docferry.operators.partitioning import spread
 from docferry.operators.upsert import collapse
 from docferry.sinks.target import IndexTarget, RunReport, with_vectors
 
@@ -36,7 +35,7 @@ class ServiceIndex(IndexTarget):
         self, actions: DataFrame, embedder: Embedder | None = None, strict: bool = False
     ) -> DataFrame:
         """Embed and send versioned actions in one stage, and return the stored outcome of each."""
-        ready = with_vectors(actions, embedder, "_source") if embedder else spread(actions)
+        ready = with_vectors(actions, embedder, "_source")
         return self._deliver(index_requests(ready, self.name), strict)
 
     def send_upserts(self, envelopes: DataFrame, embedder: Embedder | None = None) -> DataFrame:

@@ -7,10 +7,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from docferry import files
 
+_BATCH_BYTES_PER_CORE = 32 << 20
+
 
 class SchemaError(ValueError):
     """A stored schema is missing or unreadable."""
@@ -50,3 +53,13 @@ def read_collection(
     source supplies it. A document store's connector takes its address in `options`, and no path.
     """
     return spark.read.options(**(options or {})).load(path, format=source_format, schema=schema)
+
+
+def stream_reader(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader that takes files oldest first, in batches of at most `batch_bytes` or one file.
+
+    A backlog is worked off in as many batches as it needs. By default a batch is small enough for
+    the cluster's cores to cache.
+    """
+    limit = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", limit)

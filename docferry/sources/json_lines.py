@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.operators.json_values import infer_object_type, with_json_value, with_typed_json_value
+from docferry.sources.collection import stream_reader
 from docferry.workspace import store
 
 LINE_END = "\n"
@@ -24,7 +25,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.readStream.text(folder, lineSep=LINE_END)
+    return stream_reader(spark).text(folder, lineSep=LINE_END)
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:

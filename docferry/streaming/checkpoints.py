@@ -27,7 +27,7 @@ class Checkpoint:
         return stream.writeStream.option("checkpointLocation", self.path).trigger(**trigger)
 
     def for_each_batch(
-        self, stream: DataFrame, apply: Callable[[DataFrame, str], None], mode: str = "append"
+        self, stream: DataFrame, apply: Callable[[DataFrame, str], None]
     ) -> StreamingQuery:
         """Start calling `apply` with each batch, which it may read several times, and its label.
 
@@ -41,4 +41,4 @@ class Checkpoint:
             finally:
                 batch.unpersist()
 
-        return self.writer(stream).outputMode(mode).foreachBatch(run_batch).start()
+        return self.writer(stream).foreachBatch(run_batch).start()

@@ -41,9 +41,9 @@ def start_delay_tracking(
     span = micros_in(horizon)
 
     def apply(events: DataFrame, label: str) -> None:
-        batch = LoggedBatch(events, f"{delays.path}-events", _MATCH_KEYS)
+        batch = LoggedBatch(delays.spark, events, f"{delays.path}-events", _MATCH_KEYS)
         # A new answer reaches one period back, and a new update needs answers one period ahead.
-        affected = _confirm(batch.related(-1, 0, 1), span).filter(batch.in_periods(-1, 0))
+        affected = batch.near(_confirm(batch.related(-1, 0, 1), span), -1, 0)
         delays.merge(affected.drop("period"), label)
 
     return checkpoint.for_each_batch(_events(updates, results, span), apply)

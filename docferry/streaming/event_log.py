@@ -9,14 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Limits on what is collected or broadcast to narrow the read. A batch beyond them reads more of the
-# log instead, which gives the same results.
-_MAX_LISTED_PERIODS = 1000
-_MAX_BROADCAST_KEYS = 1_000_000
-
 
 class LoggedBatch:
     """A batch of events with an integer `period`, which is appended to the log at `path`.
@@ -24,30 +19,23 @@ class LoggedBatch:
     Events are read back without copies, so it does no harm if a batch is appended twice.
     """
 
-    def __init__(self, events: DataFrame, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, events: DataFrame, path: str, keys: Sequence[str]):
+        """`spark` is the job's own session, since that of a batch may not plan adaptively."""
         events.distinct().write.mode("append").partitionBy("period").parquet(path)
-        self._log = events.sparkSession.read.schema(events.schema).parquet(path)
-
-        key_counts = events.groupBy("period").agg(F.count_distinct(*keys))
-        counts = dict(key_counts.take(_MAX_LISTED_PERIODS + 1))
-        has_few_periods = len(counts) <= _MAX_LISTED_PERIODS
-        has_few_keys = has_few_periods and sum(counts.values()) <= _MAX_BROADCAST_KEYS
-        self._periods = set(counts) if has_few_periods else None
-        self._keys = events.select(*keys).distinct() if has_few_keys else None
-
-    def in_periods(self, *offsets: int) -> Column:
-        """Holds at least for the periods at these offsets from a period of the batch."""
-        if self._periods is None:
-            return F.lit(True)
-        wanted = {period + offset for period in self._periods for offset in offsets}
-        return F.col("period").isin(sorted(wanted))
+        self._log = spark.read.schema(events.schema).parquet(path)
+        self._touched = events.select(*keys, "period").distinct()
+        period = F.col("period")
+        bounds = events.agg(F.zeroifnull(F.min(period)), F.zeroifnull(F.max(period)))
+        self._first, self._last = bounds.first()
+
+    def near(self, rows: DataFrame, *offsets: int) -> DataFrame:
+        """The rows that lie so many periods from an event of the batch with the same keys."""
+        period = F.col("period")
+        shifted = F.explode(F.array(*[period + offset for offset in offsets]))
+        wanted = self._touched.withColumn("period", shifted)
+        in_range = period.between(self._first + min(offsets), self._last + max(offsets))
+        return rows.filter(in_range).join(wanted, wanted.columns, "semi").select(*rows.columns)
 
     def related(self, *offsets: int) -> DataFrame:
-        """The logged events of those periods, for at least the keys of the batch.
-
-        The log is never shuffled by key, since one key may hold much of it.
-        """
-        nearby = self._log.filter(self.in_periods(*offsets))
-        if self._keys is not None:
-            nearby = nearby.join(F.broadcast(self._keys), self._keys.columns, "semi")
-        return nearby.distinct()
+        """The logged events that are `near`. Spark splits the join where one key holds many."""
+        return self.near(self._log, *offsets).distinct()

@@ -1,15 +1,12 @@
 """Indexing progress per run and time window, from the stream of the search service's answers.
 
-Both jobs count every try once, and update the changed windows of a table after each batch.
+The job counts every try once, and updates the changed windows of a table after each batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +16,6 @@ from docferry.functions.times import epoch_micros, floor_div, from_epoch_micros,
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.streaming.checkpoints import Checkpoint
 from docferry.streaming.event_log import LoggedBatch
-from docferry.workspace import ship_package
 
 METRIC_KEYS = ("run_id", "window_start")
 _WINDOW = timedelta(minutes=10)
@@ -40,7 +36,8 @@ def start_progress_metrics(
     number = F.col("window_number")
 
     def apply(tries: DataFrame, label: str) -> None:
-        batch = LoggedBatch(tries, f"{metrics.path}-events", ["run_id", "window_number"])
+        keys = ["run_id", "window_number"]
+        batch = LoggedBatch(metrics.spark, tries, f"{metrics.path}-events", keys)
         start = from_epoch_micros(number * micros_in(window)).alias("window_start")
         metrics.merge(batch.related(0).groupBy("run_id", start).agg(*_counts()), label)
 
@@ -50,29 +47,6 @@ def start_progress_metrics(
     return checkpoint.for_each_batch(numbered.withColumn("period", period), apply)
 
 
-def start_watermarked_progress_metrics(
-    results: DataFrame,
-    metrics: KeyedTable,
-    checkpoint: Checkpoint,
-    lateness: timedelta,
-    window: timedelta = _WINDOW,
-) -> StreamingQuery:
-    """Keep running counts in the state store: cheaper, but tries beyond `lateness` are dropped."""
-    ship_package(results.sparkSession)
-    instant = F.timestamp_micros(epoch_micros(F.col("logged_at")))
-    tries = results.select(*_TRY, instant.alias("instant"))
-    windows = (
-        tries.mapInArrow(_without_nearby_copies, tries.schema)
-        .withWatermark("instant", f"{micros_in(lateness)} microseconds")
-        .dropDuplicates(["result_id", "instant"])
-        .groupBy("run_id", F.window("instant", f"{micros_in(window)} microseconds"))
-        .agg(*_counts())
-        .withColumn("window", from_epoch_micros(F.unix_micros("window.start")))
-        .withColumnRenamed("window", "window_start")
-    )
-    return checkpoint.for_each_batch(windows, metrics.merge, mode="update")
-
-
 def _counts() -> list[Column]:
     status, n_tries = F.col("status"), F.count("*")
     explained = {
@@ -87,10 +61,3 @@ def _counts() -> list[Column]:
         "n_retries": F.count_if(F.col("attempt") > 1),
     }
     return [count.alias(name) for name, count in counts.items()]
-
-
-def _without_nearby_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Thin out copies before the shuffle, which streaming deduplication does not do by itself."""
-    for block in blocks:
-        _, firsts = np.unique(block["result_id"].to_numpy(), return_index=True)
-        yield block.take(firsts)

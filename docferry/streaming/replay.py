@@ -2,44 +2,58 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import zip_longest
+from itertools import pairwise, zip_longest
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docferry.operators.partitioning import range_cuts, ranges
+from docferry import files
+from docferry.sources.collection import stream_reader
 from docferry.sources.json_lines import append_lines
 
 
 @dataclass(frozen=True, eq=False)
 class Feed:
-    """Stored rows that are to land in the folder `inbox` in the order of an integer column.
+    """Stored rows that are to land in the folder `inbox` in the order of a column.
 
     They land as Parquet files, or as text files if `line` names the column that holds the lines.
+    Each file holds one range of the order, so a stream may cut its batches between any two.
     """
 
     rows: DataFrame
     order: str
     inbox: str
     line: str | None = None
+    rows_per_file: int = 50_000
+    batch_bytes: int | None = None
 
     def stream(self) -> DataFrame:
         """The Parquet files of the inbox, as a stream under the schema of the rows."""
-        return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(self.inbox)
+        reader = stream_reader(self.rows.sparkSession, self.batch_bytes)
+        return reader.schema(self.rows.schema).parquet(self.inbox)
 
-    def waves(self, count: int) -> list[DataFrame]:
-        position = F.col(self.order)
-        cuts = range_cuts(self.rows, position, count)
-        return [self.rows.filter(part) for part in ranges(position, cuts)]
-
-    def deliver(self, wave: DataFrame) -> None:
+    def waves(self, count: int) -> list[list[str]]:
+        """Write the files beside the inbox, and divide them in order into up to `count` lists."""
+        spark, folder = self.rows.sparkSession, files.fresh_name(f"{self.inbox}-pending")
+        n_files = max(count, math.ceil(self.rows.count() / self.rows_per_file))
+        ranged = self.rows.repartitionByRange(n_files, self.order)
         if self.line is None:
-            wave.write.mode("append").parquet(self.inbox)
+            ranged.write.parquet(folder)
         else:
-            append_lines(wave.select(self.line), self.inbox)
+            append_lines(ranged.select(self.line), folder)
+        names = sorted(files.names_descending(spark, f"{folder}/part-*"), key=_partition_number)
+        cuts = sorted({len(names) * wave // count for wave in range(count + 1)})
+        return [[f"{folder}/{name}" for name in names[start:end]] for start, end in pairwise(cuts)]
+
+    def deliver(self, wave: Sequence[str]) -> None:
+        files.move_in_order(self.rows.sparkSession, wave, self.inbox)
+
+
+def _partition_number(file_name: str) -> int:
+    return int(file_name.split("-")[1])
 
 
 def replay(feeds: Sequence[Feed], start_job: Callable[[], StreamingQuery], waves: int = 3) -> None:
@@ -48,8 +62,7 @@ def replay(feeds: Sequence[Feed], start_job: Callable[[], StreamingQuery], waves
     The job must stop by itself when it has caught up. It is started anew for every wave, with
     nothing to go on but its checkpoint and its tables.
     """
-    for deliveries in zip_longest(*[feed.waves(waves) for feed in feeds]):
+    for deliveries in zip_longest(*[feed.waves(waves) for feed in feeds], fillvalue=[]):
         for feed, wave in zip(feeds, deliveries):
-            if wave is not None:
-                feed.deliver(wave)
+            feed.deliver(wave)
         start_job().awaitTermination()

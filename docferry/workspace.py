@@ -42,7 +42,7 @@ def _own_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A path in scratch space that nothing has used yet."""
-    return f"{_scope.get() or _own_folder(spark)}/{name}-{uuid4().hex[:12]}"
+    return files.fresh_name(f"{_scope.get() or _own_folder(spark)}/{name}")
 
 
 @contextmanager

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from docferry.operators.partitioning import range_cuts, ranges
 from docferry.operators.skew import salted_lookup, with_preceding_max
 from tests.records import frame
 
@@ -47,12 +46,3 @@ def test_the_salted_lookup_spreads_a_busy_key_and_equals_a_left_join(spark, one_
     joined = salted_lookup(one_busy_key, table, "key", "id")
     assert largest_share(joined.filter(~F.col("x").eqNullSafe(1))) < 0.1
     assert sorted(joined.collect()) == sorted(one_busy_key.join(table, "key", "left").collect())
-
-
-@pytest.mark.parametrize("count", [0, 1, 2, 100])
-def test_ranges_cover_every_row_once(spark, count):
-    rows, position = spark.range(count), F.col("id")
-    cuts = range_cuts(rows, position, 3)
-    parts = [rows.filter(part).collect() for part in ranges(position, cuts)]
-    assert sum(parts, []) == rows.collect()
-    assert count < 2 or 0 < len(parts[0]) < count

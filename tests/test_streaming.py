@@ -1,8 +1,9 @@
 """Deliveries and failures that a replay in order does not show."""
 
-from datetime import timedelta
+from dataclasses import replace
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -25,6 +26,13 @@ from tests.helpers import assert_same_rows, by_key, run_sql
 from tests.records import frame, record, records
 
 PUBLIC = NestedSelection(("PUBLIC",))
+REPLAYS = [
+    replays.stream_reindex_versioned,
+    replays.stream_upsert,
+    replays.stream_version_conflicts,
+    replays.stream_progress_metrics,
+    replays.stream_indexing_delay,
+]
 
 
 @pytest.fixture
@@ -41,29 +49,24 @@ def updates(spark, *rows):
     return records(spark, *rows).withColumnRenamed("record_id", "update_id")
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        replays.stream_reindex_versioned,
-        replays.stream_upsert,
-        replays.stream_version_conflicts,
-        replays.stream_progress_metrics,
-        replays.stream_indexing_delay,
-    ],
-)
+def deliver(feed, rows):
+    feed.deliver(*replace(feed, rows=rows).waves(1))
+
+
+@pytest.mark.parametrize("query", REPLAYS)
 def test_a_crash_between_writing_and_saving_progress_doubles_nothing(
     spark, datasets, monkeypatch, query
 ):
     for_each_batch, crashes = Checkpoint.for_each_batch, []
 
-    def crashing_once(self, stream, apply, **options):
+    def crashing_once(self, stream, apply):
         def apply_then_crash(batch, label):
             apply(batch, label)
             if label.endswith("#1") and not crashes:
                 crashes.append(label)
                 raise OSError("power cut")
 
-        return for_each_batch(self, stream, apply_then_crash, **options)
+        return for_each_batch(self, stream, apply_then_crash)
 
     def replay_with_restart(feeds, start_job):
         def start_twice():
@@ -89,7 +92,7 @@ def test_a_model_error_does_not_advance_the_stream(spark, tmp_path, feed, checkp
         job = start_versioned_indexing(feed.stream(), PUBLIC, index, checkpoint, Embedder(model))
         job.awaitTermination()
 
-    feed.deliver(updates(spark, record(1, 7)))
+    deliver(feed, updates(spark, record(1, 7)))
     with pytest.raises(StreamingQueryException, match=r"accounts \[7\]"):
         run(lambda: lambda payloads: [])
     assert not index.table.exists()
@@ -101,12 +104,12 @@ def test_a_running_job_records_each_failed_update_once(spark, tmp_path, feed):
     index = VersionedIndex(spark, str(tmp_path / "index"))
     failures = KeyedTable(spark, str(tmp_path / "failures"), ["sequence"])
     checkpoint = Checkpoint(str(tmp_path / "checkpoint"), interval="100 milliseconds")
-    feed.deliver(updates(spark, record(1, None), record(2, 7)))
+    deliver(feed, updates(spark, record(1, None), record(2, 7)))
     job = start_versioned_indexing(feed.stream(), PUBLIC, index, checkpoint, failures=failures)
     try:
         job.processAllAvailable()
         assert list(by_key(index.read(), "_id")) == [7]
-        feed.deliver(updates(spark, record(1, None), record(3, 7, -1)))
+        deliver(feed, updates(spark, record(1, None), record(3, 7, -1)))
         job.processAllAvailable()
     finally:
         job.stop()
@@ -119,7 +122,7 @@ def test_a_late_upsert_fills_gaps_and_undoes_nothing(spark, tmp_path, feed, chec
     index, selection = UpsertIndex(spark, str(tmp_path / "index")), TopLevelSelection(("PUBLIC",))
     late = record(1, 7, 1, summary="old", additionalInfo="x")
     for update in record(2, 7, 2, summary="new"), late:
-        feed.deliver(updates(spark, update))
+        deliver(feed, updates(spark, update))
         start_upserting(feed.stream(), selection, index, checkpoint).awaitTermination()
     assert index.read().select("version", "doc.summary", "doc.additionalInfo").collect() == [
         (2, "new", "x")
@@ -146,23 +149,13 @@ def test_delays_do_not_depend_on_how_the_streams_interleave(
     }[arrival]
     for number in range(4):
         for source, wave in zip((sent, answers), waves):
-            source.deliver(source.rows.filter(wave == number))
+            deliver(source, source.rows.filter(wave == number))
         streams = visible.apply(sent.stream()), answers.stream()
         start_delay_tracking(*streams, delays, checkpoint).awaitTermination()
     assert_same_rows(delays.read(), run_sql(expected_sql(replays.stream_indexing_delay), data))
 
 
-@pytest.mark.parametrize(
-    ("start", "first_window_tries"),
-    [
-        (progress.start_progress_metrics, 2),
-        (partial(progress.start_watermarked_progress_metrics, lateness=timedelta(days=9)), 2),
-        (partial(progress.start_watermarked_progress_metrics, lateness=timedelta(hours=1)), 1),
-    ],
-)
-def test_late_tries_count_unless_lateness_is_bounded(
-    spark, tmp_path, checkpoint, start, first_window_tries
-):
+def test_a_try_counts_once_however_late_it_comes(spark, tmp_path, checkpoint):
     def result(result_id, day):
         schema = "result_id bigint, run_id bigint, attempt int, status int, logged_at timestamp_ntz"
         row = {"result_id": result_id, "run_id": 1, "logged_at": f"2025-01-0{day}T00:09:59"}
@@ -171,32 +164,43 @@ def test_late_tries_count_unless_lateness_is_bounded(
     source = Feed(result(0, 1), "result_id", str(tmp_path / "inbox"))
     metrics = KeyedTable(spark, str(tmp_path / "metrics"), progress.METRIC_KEYS)
     for delivery in result(1, 1), result(2, 9), result(1, 1).union(result(3, 1)):
-        source.deliver(delivery)
-        start(source.stream(), metrics, checkpoint).awaitTermination()
+        deliver(source, delivery)
+        progress.start_progress_metrics(source.stream(), metrics, checkpoint).awaitTermination()
     tries = {str(row.window_start): row.n_tries for row in metrics.read().collect()}
-    assert tries == {"2025-01-01 00:00:00": first_window_tries, "2025-01-09 00:00:00": 1}
+    assert tries == {"2025-01-01 00:00:00": 2, "2025-01-09 00:00:00": 1}
 
 
 def test_the_event_log_reads_back_only_the_touched_keys_and_periods(spark, tmp_path):
     def append(*events):
         rows = frame(spark, "key int, period int", [{"key": k, "period": p} for k, p in events])
-        return LoggedBatch(rows, str(tmp_path / "log"), ["key"])
+        return LoggedBatch(spark, rows, str(tmp_path / "log"), ["key"])
 
     append((7, 1), (7, 2), (7, 5), (7, 9), (8, 1))
     related = append((7, 1), (7, 8)).related(0, 1)
     assert sorted(related.collect()) == [(7, 1), (7, 2), (7, 8), (7, 9)]
 
 
-@pytest.mark.parametrize(
-    ("limit", "query"),
-    [
-        ("_MAX_BROADCAST_KEYS", replays.stream_indexing_delay),
-        ("_MAX_LISTED_PERIODS", replays.stream_progress_metrics),
-    ],
-)
-def test_batches_too_large_to_narrow_the_log_give_the_same_results(
-    spark, datasets, monkeypatch, limit, query
-):
-    monkeypatch.setattr(f"docferry.streaming.event_log.{limit}", 1)
+@pytest.mark.parametrize("query", REPLAYS)
+def test_several_small_batches_per_wave_give_the_same_results(spark, datasets, monkeypatch, query):
+    for_each_batch, sizes = Checkpoint.for_each_batch, []
+
+    def counting(self, stream, apply):
+        def count_and_apply(batch, label):
+            sizes.append(batch.count())
+            apply(batch, label)
+
+        return for_each_batch(self, stream, count_and_apply)
+
+    monkeypatch.setattr(Checkpoint, "for_each_batch", counting)
+    monkeypatch.setattr(replays, "Feed", partial(Feed, rows_per_file=85, batch_bytes=1))
     data = datasets["awkward"]
     assert_same_rows(query(spark, data), run_sql(expected_sql(query), data))
+    assert len(sizes) >= 6 and max(sizes) <= 2 * 85
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 100])
+def test_waves_hold_every_row_once_and_in_order(spark, tmp_path, count):
+    waves = Feed(spark.range(count), "id", str(tmp_path / "inbox"), rows_per_file=20).waves(3)
+    parts = [pq.read_table(path)["id"].to_pylist() for wave in waves for path in wave]
+    assert sum(map(sorted, parts), []) == list(range(count))
+    assert len(waves) == min(max(count, 1), 3)
