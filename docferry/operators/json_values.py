@@ -7,8 +7,9 @@ follows the first value, and it accepts any value where text is declared. Both a
 from __future__ import annotations
 
 import re
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -36,21 +37,30 @@ _PLAIN_TYPES = {"OBJECT": "STRUCT", "VARIANT": "STRING", "VOID": "STRING", "DECI
 _VARIANT_TYPE = re.compile(r"`[^`]*`|\w+:|DECIMAL\(\d+,0\)|(\w+)(?:\(\d+,\d+\))?")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let variants take an object that repeats a key, as JSON allows. The last value counts.
+
+    Spark reads this setting when a query runs, so it stays on for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def with_json_value(rows: DataFrame, name: str, text: Column, dtype: DataType) -> DataFrame:
     """Add the parsed text as column `name`; null unless it is exactly one value of that type.
 
-    The text is parsed inside a list that is followed by an end mark. Trailing text then breaks
-    the syntax, lengthens the list or hides the mark.
+    The text is parsed as the first of two entries of a map, with an unguessable name for the map
+    and for its second entry. Whatever else the text holds breaks the syntax, adds an entry or cuts
+    the second one off.
     """
-    frame = (
-        StructType().add("values", ArrayType(dtype)).add("end", "boolean").add(_UNPARSED, "string")
-    )
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"end":true}'))
-    parsed = F.col(name)
-    whole = parsed[_UNPARSED].isNull() & parsed["end"] & (F.array_size(parsed["values"]) == 1)
+    allow_repeated_keys(rows.sparkSession)
+    mark = uuid4().hex
+    frame = StructType().add(mark, MapType(StringType(), dtype)).add(_UNPARSED, "string")
+    framed = F.concat(F.lit(f'{{"{mark}":{{"value":'), text, F.lit(f',"{mark}":null}}}}'))
+    entries, names = F.col(name)[mark], F.array(F.lit("value"), F.lit(mark))
+    whole = F.col(name)[_UNPARSED].isNull() & (F.map_keys(entries) == names)
     return rows.withColumn(
         name, computed_once(F.from_json(framed, frame, _STANDARD_JSON))
-    ).withColumn(name, F.when(whole, F.get(parsed["values"], 0)))
+    ).withColumn(name, F.when(whole, entries["value"]))
 
 
 def with_typed_json_value(rows: DataFrame, name: str, text: Column, dtype: DataType) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -76,13 +76,26 @@ def ingest_export(spark: SparkSession, folder: str, schema: StructType, path: st
     return ParsedExport(store(parsed.lines, path, partition_by=["verdict"]))
 
 
+def _with_objects(lines: DataFrame, text: Column) -> DataFrame:
+    """Add `object`, which is null unless the text is exactly one JSON object."""
+    return with_json_value(lines, "object", text, StructType())
+
+
+def infer_schema(lines: DataFrame) -> StructType:
+    """The narrowest schema that holds every line which is one JSON object."""
+    line = F.col("value")
+    return infer_object_type(_with_objects(lines, line).dropna(subset="object"), line)
+
+
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """The lines that are one JSON object, under a schema derived from all lines.
 
     Every field is kept, however rare. Integers mixed with fractions become fractional, and any
-    other mix of types becomes text.
+    other mix of types becomes text. An object that still does not fit fails the job.
     """
-    lines, line = read_lines(spark, folder), F.col("value")
-    objects = with_json_value(lines, "record", line, StructType()).dropna(subset="record")
-    parsed = with_json_value(lines, "record", line, infer_object_type(objects, line))
-    return parsed.dropna(subset="record").select("record.*")
+    lines, line, record = read_lines(spark, folder), F.col("value"), F.col("record")
+    parsed = with_json_value(lines, "record", line, infer_schema(lines))
+    objects = _with_objects(parsed, F.when(record.isNull(), line))
+    complaint = F.raise_error(F.concat(F.lit("a line does not fit the inferred schema: "), line))
+    is_record = F.when(F.isnotnull("object"), complaint).otherwise(record.isNotNull())
+    return objects.filter(is_record).select("record.*")

@@ -12,6 +12,7 @@ from docferry.operators.json_values import with_typed_json_value
 from tests.helpers import by_key
 
 SPLINTERS = [*'{}[],:"\\ 0-.e\'\t', "null", "true", '""', "[]", "{}", "7", '"x"', "NaN", ""]
+ESCAPES = ['],"end":true}', '],"x":[2', ',"value":null', '},"x":{"value":null', "}}"]
 PYTHON_TYPES = {"string": (str,), "long": (int,), "double": (int, float), "boolean": (bool,)}
 SAMPLES = {
     "struct<n: bigint, d: struct<s: string, l: array<string>, r: array<struct<b: boolean>>>>": (
@@ -51,6 +52,7 @@ def parsed_by_python(text, dtype):
 def test_it_accepts_exactly_the_text_that_is_valid_and_fits(spark, type_name):
     pick, dtype = random.Random(0), DataType.fromDDL(type_name)
     texts = sorted({damaged(SAMPLES[type_name], pick) for _ in range(20_000)})
+    texts = sorted({*texts, *(SAMPLES[type_name] + escape for escape in ESCAPES)})
     rows = spark.createDataFrame(pa.table({"text": texts}))
     found = by_key(with_typed_json_value(rows, "value", F.col("text"), dtype), "text")
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql.types import StructType
 
+from docferry.audits.exports import field_census
 from docferry.sources.collection import (
     SchemaError,
     read_collection,
@@ -29,6 +30,11 @@ BAD_LINES = [
     '{"id": 1,}',
     '{"id": 1} // note',
     '{"id": 1}, null',
+    '{"id":1}],"x":[2',
+    '{"id":1}],"end":true}',
+    '{"id":1},"value":{"id":2}',
+    '{"id":1}},"x":{"value":{"id":2}',
+    '{"id":1}}}',
     "text with a\rcarriage return",
 ]
 
@@ -64,6 +70,23 @@ def test_inference_keeps_rare_fields_and_widens_mixed_ones(spark, tmp_path):
     assert found.count() == 3001
 
 
+def test_an_object_that_repeats_a_key_keeps_its_row_and_its_fields(spark, tmp_path):
+    lines = [
+        '{"id": 1, "version": 1}',
+        '{"id": 2, "esDocument": {"state": "A", "state": "B", "headline": "h"}}',
+        '{"id": 3, "version": "3", "x": {"k": 1, "k": 1}}',
+        '{"id": 4}],"x":[2',
+    ]
+    found = by_key(read_inferred(spark.newSession(), export(tmp_path / "in", lines)), "id")
+    assert {key: row["version"] for key, row in found.items()} == {1: "1", 2: None, 3: "3"}
+    assert found[2]["esDocument"] == {"state": "B", "headline": "h"}
+
+    numbered = spark.newSession().createDataFrame(enumerate(lines), "line_id long, raw_line string")
+    census = field_census(numbered, StructType()).collect()
+    counts = {row.path: row.n_lines for row in census}
+    assert (counts["id"], counts["x"], counts["esDocument.headline"]) == (3, 1, 1)
+
+
 @pytest.mark.parametrize("source_format", ["parquet", "json", "orc"])
 def test_a_stored_schema_drops_and_fills_fields(spark, tmp_path, source_format):
     path = str(tmp_path / "in")
