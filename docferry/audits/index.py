@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions.nested import Field
-from docferry.functions.predicates import fails, is_visible, names_of_true
+from docferry.functions.predicates import any_of, fails, is_visible, names_of_true
 from docferry.layout import ACCOUNT, DOCUMENT, HELPER_LISTS, VECTOR
 from docferry.operators import versioning
-from docferry.operators.documents import drop_document_fields, versioned_actions, with_document
+from docferry.operators.documents import versioned_actions, with_document
 from docferry.operators.history import current_documents, pool_history
 from docferry.operators.skew import first_per_key
 
@@ -43,27 +43,37 @@ def reconcile(records: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def body_drift(records: DataFrame, index: DataFrame) -> DataFrame:
-    """One row per field in which a document differs from its source record of the same version.
+def drifted_documents(records: DataFrame, index: DataFrame, order: Column) -> DataFrame:
+    """The indexed documents that differ from their source record of the same version.
 
-    No ordinary run repairs these, since an equal version is a conflict.
+    Of several such records the one with the lowest `order` counts. Adds its whole document, that
+    value as `source_order`, and the names of its `fields` that differ.
     """
     keys = ["_id", "version"]
-    candidates = drop_document_fields(with_document(records)).select(
-        F.col(ACCOUNT).alias("_id"), "version", "record_id", DOCUMENT
+    candidates = with_document(records).select(
+        F.col(ACCOUNT).alias("_id"), "version", order.alias("source_order"), DOCUMENT
     )
-    pairs = index.join(first_per_key(candidates, keys, ["record_id"]), keys)
+    pairs = index.join(first_per_key(candidates, keys, ["source_order"]), keys)
     indexed, source = Field.of(pairs, "_source"), Field.of(pairs, DOCUMENT)
     differences = {
         name: ~indexed[name].column.eqNullSafe(source[name].column)
-        for name in source.names + indexed.names
+        for name in source.names
         if name not in (VECTOR, *HELPER_LISTS)
     }
-    return pairs.select(
+    drifted = pairs.filter(any_of(differences.values()))
+    return drifted.withColumn("fields", names_of_true(differences))
+
+
+def body_drift(records: DataFrame, index: DataFrame) -> DataFrame:
+    """One row per field in which a document differs from its source record of the same version.
+
+    No ordinary run repairs these, since an equal version is a conflict.
+    """
+    return drifted_documents(records, index, F.col("record_id")).select(
         F.col("_id").alias("account_id"),
-        F.explode(names_of_true(differences)).alias("field_name"),
+        F.explode("fields").alias("field_name"),
         "version",
-        "record_id",
+        F.col("source_order").alias("record_id"),
     )
 
 

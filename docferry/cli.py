@@ -13,6 +13,7 @@ from pkgutil import resolve_name
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.clients.connectors import SETTING_NAMES, Connector, WriteSettings
 from docferry.clients.protocols import ModelFactory
 from docferry.clients.web import Endpoint, HostedModel, SearchService, no_credentials
 from docferry.operators.bulk import BulkWriter
@@ -22,13 +23,14 @@ from docferry.plans.arguments import (
     upsert_arguments,
     versioned_arguments,
 )
+from docferry.plans.exports import export_records
 from docferry.plans.reindex import reindex, reindex_by_upsert
 from docferry.queries.catalog import all_queries
 from docferry.sinks.remote_indexes import ConnectorIndex, ServiceIndex
 from docferry.sinks.table_indexes import UpsertIndex, VersionedIndex
-from docferry.sinks.target import IndexTarget, RunReport, StrictWriteAborted
+from docferry.sinks.target import IndexTarget, RunReport, StrictWriteAborted, UnsupportedWrite
 from docferry.sources.collection import read_collection, schema_from_file
-from docferry.sources.json_lines import ingest_export, parse_export, read_inferred
+from docferry.sources.json_lines import read_lines
 from docferry.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
@@ -49,7 +51,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("docferry").setLevel(logging.INFO)
     try:
         options.run(options)
-    except InvalidArguments as reason:
+    except (InvalidArguments, UnsupportedWrite) as reason:
         log.error("rejected: %s", reason)
         return 2
     except StrictWriteAborted as abort:
@@ -101,7 +103,7 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     add("--to-date", help="likewise; exclusive for reindex, inclusive for upsert")
     add("--mode", default="default", help="default, dry or fragile")
     add("--index-mode", help="DEFAULT or WITH_EMBEDDING")
-    add("--batch-size", help="documents per call to the search service")
+    add("--batch-size", help="documents per call to the search service or connector")
     add("--model-batch-size", help="documents per call to the model")
 
     group = command.add_argument_group("target")
@@ -110,9 +112,14 @@ def _add_job_options(command: argparse.ArgumentParser) -> None:
     one_of("--service-url", help="the bulk endpoint of a search service")
     one_of("--connector", help="a Spark data source to append to")
     add("--seed", help="a Parquet index that a new --table starts from")
-    add("--index", help="the name of the index in the search service")
+    add("--index", help="the name of the index in the search service or connector")
     add("--service-credentials", default=no_credentials, **imported)
     add("--connector-option", **settings)
+    add(
+        "--connector-name",
+        help=f"the connector's option for one of the settings: {', '.join(SETTING_NAMES)}",
+        **settings | {"metavar": "SETTING=OPTION"},
+    )
     add("--reports", help="the folder for reports; a --table has one beside it")
 
     group = command.add_argument_group("model")
@@ -167,24 +174,31 @@ def _remote_index(options: argparse.Namespace) -> IndexTarget:
     if not options.reports:
         raise InvalidArguments("--service-url and --connector need --reports")
     if options.connector:
-        return ConnectorIndex(options.connector, dict(options.connector_option), options.reports)
+        return _connector_index(options)
     if not options.index:
         raise InvalidArguments("--service-url needs --index")
     client = partial(SearchService, Endpoint(options.service_url, options.service_credentials))
     return ServiceIndex(options.index, BulkWriter(client), options.reports)
 
 
+def _connector_index(options: argparse.Namespace) -> IndexTarget:
+    if (options.command, options.mode) == ("reindex", "default"):
+        raise InvalidArguments("a connector cannot go on past conflicts; use --mode fragile")
+    try:
+        connector = Connector.data_source(options.connector, dict(options.connector_name))
+    except ValueError as reason:
+        raise InvalidArguments(reason) from None
+    settings = WriteSettings(target=options.index)
+    return ConnectorIndex(connector, dict(options.connector_option), options.reports, settings)
+
+
 def _read_records(
     options: argparse.Namespace, arguments: JobArguments, target: IndexTarget
 ) -> DataFrame:
     spark, path, writes = _session(), options.source, arguments.mode != "dry"
     schema = schema_from_file(spark, options.source_schema) if options.source_schema else None
     if options.source_format == JSON_LINES:
-        if schema is None:
-            return read_inferred(spark, path)
-        if writes:
-            return ingest_export(spark, path, schema, target.report_path("export")).records
-        return parse_export(spark, path, schema).records
+        return export_records(read_lines(spark, path), target, schema, dry=not writes)
 
     settings = dict(options.source_option)
     records = read_collection(spark, path, options.source_format, schema, settings)

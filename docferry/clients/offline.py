@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import hashlib
 import json
-import time
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from docferry.clients.connectors import SETTING_NAMES, Connector
 from docferry.clients.protocols import BulkAction, BulkAnswer, ModelRefusal
-from docferry.clients.web import Credentials, Response
 from docferry.layout import DIMENSIONS
+from docferry.operators.batching import BatchLimits, pack_batches
 
 _SUFFIXES = [str(component).encode() for component in range(DIMENSIONS)]
+_THROTTLED = BulkAnswer(429, "throttled: too many requests")
 
 
 def digest_vectors(resumes: Iterable[dict]) -> np.ndarray:
@@ -62,12 +65,6 @@ class DigestModel:
         return bool(self._slow_every) and account is not None and account % self._slow_every == 0
 
 
-def _final_answer(key: int) -> BulkAnswer:
-    if key % 7 == 0:
-        return BulkAnswer(409, "version_conflict: the stored version is at least as high")
-    return BulkAnswer(201)
-
-
 class ThrottlingClient:
     """A bulk client that stores nothing and gives every kind of answer.
 
@@ -86,26 +83,44 @@ class ThrottlingClient:
             return BulkAnswer(400, "invalid_action: it needs a key and a version of at least 0")
         if self._throttled[action.sequence] < action.version % 5:
             self._throttled[action.sequence] += 1
-            return BulkAnswer(429, "throttled: too many requests")
+            return _THROTTLED
         del self._throttled[action.sequence]
-        return _final_answer(action.key)
+        if action.key % 7 == 0:
+            return BulkAnswer(409, "version_conflict: the stored version is at least as high")
+        return BulkAnswer(201)
+
+
+class ThrottlingUpsertClient:
+    """A bulk client for upserts, to which a version is plain data. It stores nothing.
+
+    It throttles the first (key mod 5) tries of an action, and then takes it.
+    """
 
+    def __init__(self) -> None:
+        self._throttled: Counter = Counter()
+
+    def __call__(self, actions: Sequence[BulkAction]) -> list[BulkAnswer]:
+        return [self._answer(action.key) for action in actions]
+
+    def _answer(self, key: int) -> BulkAnswer:
+        if self._throttled[key] < key % 5:
+            self._throttled[key] += 1
+            return _THROTTLED
+        del self._throttled[key]
+        return BulkAnswer(200)
 
-def hourly_credentials() -> Credentials:
-    """Empty credentials that run out after an hour, as temporary ones do."""
-    return Credentials({}, time.time() + 3600)
 
+def recording_connector(path: str) -> Connector:
+    """A connector that cuts requests by the limits it is handed, and records them in a table.
 
-def model_transport(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> Response:
-    """Answer a `HostedModel` request in this process, with digest vectors."""
-    return Response(200, json.dumps(digest_vectors(json.loads(body)["resumes"]).tolist()))
+    The table at `path` has a row per entry, with its JSON size `n_bytes` and its `request_id`.
+    """
 
+    def append(entries: DataFrame, options: Mapping[str, str]) -> None:
+        limits = BatchLimits(int(options["max_entries"]), int(options["max_bytes"]))
+        n_bytes = F.octet_length(F.to_json(F.struct("*"))).cast("bigint")
+        requests = pack_batches(entries.withColumn("n_bytes", n_bytes), limits, F.col("n_bytes"))
+        recorded = requests.select(F.inline("rows"), F.col("batch_id").alias("request_id"))
+        recorded.write.parquet(path)
 
-def bulk_transport(url: str, body: bytes, headers: Mapping[str, str], timeout: float) -> Response:
-    """Answer a `SearchService` request in this process. Keys that are multiples of 7 conflict."""
-    items = [
-        {operation: _final_answer(header["_id"])._asdict()}
-        for line in body.splitlines()[::2]
-        for operation, header in json.loads(line).items()
-    ]
-    return Response(200, json.dumps({"items": items}))
+    return Connector(append, {name: name for name in SETTING_NAMES})

@@ -22,7 +22,8 @@ from docferry.clients.protocols import (
 # HTTP statuses by what they call for: new credentials, patience, or a different request.
 _UNAUTHORIZED = {401, 403}
 _TRANSIENT = {408, 429, 500, 502, 503, 504}
-_REFUSED = {400, 413, 422, 424}
+_TOO_LARGE = 413
+_REFUSED = {400, _TOO_LARGE, 422, 424}
 
 
 class Credentials(NamedTuple):
@@ -120,13 +121,19 @@ class HostedModel:
 
 
 class SearchService:
-    """A bulk endpoint that takes newline-delimited JSON and answers with an item per action."""
+    """A bulk endpoint that takes newline-delimited JSON and answers with an item per action.
+
+    A request that is too large is halved, until only an action that is too large by itself fails.
+    """
 
     def __init__(self, endpoint: Endpoint):
         self._connection = _Connection(endpoint, "application/x-ndjson")
 
     def __call__(self, actions: Sequence[BulkAction]) -> list[BulkAnswer]:
         response = self._connection.post("".join(action.request for action in actions))
+        if response.status == _TOO_LARGE and len(actions) > 1:
+            middle = len(actions) // 2
+            return self(actions[:middle]) + self(actions[middle:])
         if response.status in _REFUSED:
             return [BulkAnswer(response.status, f"request_refused: {response.text}")] * len(actions)
         items = json.loads(response.text)["items"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import time
 from collections.abc import Iterable, Iterator
 from uuid import uuid4
@@ -62,6 +63,10 @@ def publish(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+def publish_json(spark: SparkSession, path: str, value: object) -> None:
+    publish(spark, path, json.dumps(value).encode())
+
+
 def move_in_order(spark: SparkSession, paths: Iterable[str], folder: str) -> None:
     """Move files into a folder with rising modification times, by which a stream orders them."""
     system, target = resolve(spark, folder)

@@ -11,6 +11,7 @@ from pyspark.sql.types import (
     ArrayType,
     AtomicType,
     DataType,
+    FractionalType,
     NullType,
     StringType,
     StructField,
@@ -85,6 +86,13 @@ class Field:
             return self.column
         return self.column.try_cast(type_name)
 
+    def whole_number(self) -> Column:
+        """The value as a bigint, also if it is quoted. Null if it is a fraction or no number."""
+        number = self.typed("bigint")
+        if isinstance(self.dtype, FractionalType):
+            return F.when(self.column == number, number)
+        return number
+
     def text(self) -> Column:
         """The value as text, with '' for null."""
         return F.coalesce(self.typed("string"), F.lit(""))

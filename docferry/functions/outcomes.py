@@ -14,7 +14,7 @@ THROTTLED = 429
 
 # Why a document cannot be written, as "kind: reason" like the errors of the search service.
 NO_KEY = "no_key: the account id is null"
-BAD_VERSION = "bad_version: the version is null or negative"
+BAD_VERSION = "bad_version: the version is null, negative or no whole number"
 NO_DOCUMENT = "no_document: the body is null"
 
 # The counter under which each outcome is totalled.

@@ -4,16 +4,25 @@
 ACCOUNT = "accountId"
 DOCUMENT = "esDocument"
 
+# The column in which a reader says why a record does not fit its types, if it does not.
+MISFIT = "_misfit"
+
 # Document fields that only feed the model and are kept out of the index.
 HELPER_LISTS = ("allJobDescs", "allNormalizedJobTitles")
 
 # Document fields that show activity: the last edit and the last job application.
 ACTIVITY_DATES = ("lastModified", "jsLastAppliedDate")
 
+# Document fields that are in neither model payload, so that a change leaves the vector valid.
+UNSEEN_BY_MODEL = ("state", "country", "lastModified", "jsLastAppliedDate", "extra")
+
 # The field of an indexed body that holds its embedding, and the length of a full one.
 VECTOR = "resumeVector"
 DIMENSIONS = 16
 
+# The column of a versioned index that makes an entry a tombstone, and says why.
+PURGED = "purged"
+
 # The states in which owners let their resumes be found.
 VISIBLE_STATES = ("PUBLIC", "LIMITED")
 

@@ -10,10 +10,11 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from docferry.functions.nested import Field
 from docferry.functions.outcomes import NO_KEY, failure_reason
-from docferry.layout import ACCOUNT, DOCUMENT, HELPER_LISTS, VECTOR
+from docferry.layout import ACCOUNT, DOCUMENT, HELPER_LISTS, MISFIT, VECTOR
 
 
 def with_document(records: DataFrame) -> DataFrame:
@@ -58,14 +59,17 @@ def versioned_actions(
 
     `sequence` identifies the record in reports, and its lowest value wins among records that have
     the same key and version. `error` says why the action cannot be written, and is null if it can.
+    Versions become numbers, whatever type the source gives them.
     """
     body = Field.required(records, document)
+    version = Field.required(records, "version").whole_number()
+    reason = failure_reason(F.col(key), version, body.is_present())
     return records.select(
         F.col(key).alias("_id"),
-        "version",
+        version.alias("version"),
         body.without(drop).alias("_source"),
         F.col(sequence).alias("sequence"),
-        failure_reason(F.col(key), F.col("version"), body.is_present()).alias("error"),
+        F.coalesce(reason, Field.of(records, MISFIT).column).alias("error"),
         *keep,
     )
 
@@ -83,13 +87,18 @@ def address_actions(actions: DataFrame, index_name: str) -> DataFrame:
 def upsert_envelopes(records: DataFrame, sequence: str) -> DataFrame:
     """One upsert per record: `accountId`, `version`, the body `doc`, `sequence` and `error`.
 
-    Upserts of one account apply in the order of `sequence`, which must not be null. Only a missing
-    key is an `error`.
+    Upserts of one account apply in the order of `sequence`. If that is a bigint, a null one comes
+    first; no other type may be null. Only a missing key, or a value that the reader found not to
+    fit its type, is an `error`.
     """
+    order = F.col(sequence)
+    if isinstance(Field.of(records, sequence).dtype, LongType):
+        order = F.coalesce(order, F.lit(-(2**63)))
+    no_key = F.when(F.col(ACCOUNT).isNull(), NO_KEY)
     return records.select(
         ACCOUNT,
         "version",
         Field.required(records, DOCUMENT).without(HELPER_LISTS).alias("doc"),
-        F.col(sequence).alias("sequence"),
-        F.when(F.col(ACCOUNT).isNull(), NO_KEY).alias("error"),
+        order.alias("sequence"),
+        F.coalesce(Field.of(records, MISFIT).column, no_key).alias("error"),
     )

@@ -88,9 +88,12 @@ def embed(rows: DataFrame, embedder: Embedder, document: str = DOCUMENT) -> Data
 
 
 def embed_bodies(rows: DataFrame, embedder: Embedder, document: str = DOCUMENT) -> DataFrame:
-    """Turn whole documents into index bodies: attach the vector, then drop the helper lists."""
+    """Turn whole documents into index bodies: attach the vector, then drop the helper lists.
+
+    Adds `model_error`, which says why a document got no vector.
+    """
     embedded = attach_vector(embed(rows, embedder, document), F.col("vector"), document)
-    return drop_document_fields(embedded.select(*rows.columns), document)
+    return drop_document_fields(embedded.select(*rows.columns, "model_error"), document)
 
 
 class _Item(NamedTuple):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.functions.nested import record
 from docferry.operators import versioning
 from docferry.operators.documents import versioned_actions
 
@@ -19,6 +20,16 @@ def pool_history(records: DataFrame, updates: DataFrame) -> DataFrame:
     return snapshot.unionByName(later, allowMissingColumns=True)
 
 
+def pool_records(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """Both tables as one source, whose `sequence` puts the snapshot first and then goes by id."""
+
+    def tagged(rows: DataFrame, number: str, is_update: bool) -> DataFrame:
+        return rows.withColumn("sequence", record(is_update=F.lit(is_update), id=F.col(number)))
+
+    snapshot, later = tagged(records, "record_id", False), tagged(updates, "update_id", True)
+    return snapshot.unionByName(later, allowMissingColumns=True)
+
+
 def current_documents(history: DataFrame) -> DataFrame:
     """Each account's highest version. On a tie the snapshot wins, then the earliest row."""
     return versioning.newest(history, ties=["is_update", "sequence"])

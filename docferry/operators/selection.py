@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from docferry.functions import predicates
+from docferry.functions.nested import Field
 from docferry.layout import ACTIVITY_DATES, DOCUMENT, HOME_COUNTRY
 
 
@@ -52,7 +53,11 @@ class NestedSelection(Selection):
     home: str = HOME_COUNTRY
 
     def tests(self, records: DataFrame) -> dict[str, Column]:
-        document, dates = F.col(DOCUMENT), activity_dates()
+        document, fields = F.col(DOCUMENT), Field.of(records, DOCUMENT)
+        dates = [
+            date.whole_number() if isinstance(date.dtype, StringType) else date.column
+            for date in (fields[name] for name in ACTIVITY_DATES)
+        ]
         return {
             "state": predicates.listed(document["state"], self.states),
             "country": predicates.in_countries(document["country"], self.countries, self.home),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docferry.workspace import materialize
 
 _SALTS = 4096
+_BITMAP_WORDS = 1 << 20
 
 
 def first_per_key(
@@ -44,6 +45,20 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, salt_by: str) ->
     return salted.join(needed, [key, "_salt"], "left").drop("_salt")
 
 
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that equal a wanted one in its columns, and a few others. No row is shuffled.
+
+    The wanted rows set bits in a bitmap of fixed size, which is broadcast. A million of them let
+    1.5% of the other rows pass; a hundred times as many let most pass.
+    """
+    hashed = F.xxhash64(*wanted.columns)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def with_preceding_max(
     rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

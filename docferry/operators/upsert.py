@@ -22,7 +22,7 @@ def collapse(envelopes: DataFrame, track_order: bool = False) -> DataFrame:
     """One envelope per key that does what the key's envelopes do in the order of `sequence`.
 
     It has the last `sequence` and the number of envelopes as `copies`. With `track_order`, `set_by`
-    has the sequence that each value came from. Envelopes without a key are left out. Being an
+    has the sequence that each value came from. Envelopes with an `error` are left out. Being an
     aggregate, this sends one row per task into the shuffle for a busy key.
     """
     fields = {name: Field.of(envelopes, name) for name in _MERGED}
@@ -30,7 +30,7 @@ def collapse(envelopes: DataFrame, track_order: bool = False) -> DataFrame:
     if track_order:
         stamps = record(**{name: _last_sequence(field) for name, field in fields.items()})
         totals.append(stamps.alias(SET_BY))
-    per_key = envelopes.filter(F.col(ACCOUNT).isNotNull()).groupBy(ACCOUNT)
+    per_key = envelopes.filter(F.col("error").isNull()).groupBy(ACCOUNT)
     return per_key.agg(*totals, F.max("sequence").alias("sequence"), F.count("*").alias("copies"))
 
 

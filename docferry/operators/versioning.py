@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.functions import outcomes
-from docferry.operators.skew import first_per_key, with_preceding_max
+from docferry.operators.skew import first_per_key, probably_among, with_preceding_max
 
 
 def writable(actions: DataFrame) -> DataFrame:
@@ -33,6 +33,17 @@ def newest(actions: DataFrame, ties: Sequence[str] = ("sequence",)) -> DataFrame
     return first_per_key(writable(actions), ["_id"], order)
 
 
+def with_bodies(
+    winners: DataFrame, actions: DataFrame, ties: Sequence[str] = ("sequence",)
+) -> DataFrame:
+    """The whole actions of some headers that `newest` has chosen. `winners` is read twice.
+
+    Most other bodies are dropped where they are read, and without winners none is read at all.
+    """
+    likely = probably_among(actions, winners.select("_id", "version", *ties))
+    return newest(likely, ties).join(winners.select("_id"), "_id")
+
+
 def beats(version: Column, stored_version: Column) -> Column:
     """There is a version, and either none is stored or a lower one."""
     return version.isNotNull() & (stored_version.isNull() | (version > stored_version))

@@ -103,7 +103,7 @@ def backfill_in_windows(
     in_reach = replace(selection, active_from=min(bounds), active_before=max(bounds)).apply(records)
     selected = in_reach.withColumn("first_window", first_window).dropna(subset="first_window")
     actions = versioned_actions(selected, sequence, keep=["first_window"])
-    before = index.read() if index.table.exists() else actions.limit(0)
+    before = index.table.read() if index.table.exists() else actions.limit(0)
     index.merge(actions, ties=["first_window", "sequence"])
 
     # A key has at most one tally per window.

@@ -76,7 +76,7 @@ def redrive(results: DataFrame, records: DataFrame, index: VersionedIndex) -> Da
     actions = versioned_actions(records, "record_id")
     decided = materialize(
         due.join(versioning.newest(versioning.headers(actions)), "_id", "left")
-        .join(versioning.stored_versions(index.read()), "_id", "left")
+        .join(versioning.stored_versions(index.table.read()), "_id", "left")
         .withColumn("outcome", outcome),
         "redrive",
     )

@@ -6,8 +6,10 @@ import logging
 from collections.abc import Callable
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
+from docferry import files
 from docferry.audits.collection import unpaired_job_lists
 from docferry.clients.protocols import ModelFactory, Retry
 from docferry.functions.payload import PayloadLayout
@@ -15,8 +17,7 @@ from docferry.operators.batching import BatchLimits
 from docferry.operators.documents import strict_actions, upsert_envelopes, versioned_actions
 from docferry.operators.embedding import Embedder, OnError
 from docferry.plans.arguments import InvalidArguments, JobArguments
-from docferry.sinks.remote_indexes import append_counting
-from docferry.sinks.target import IndexTarget, RunReport
+from docferry.sinks.target import IndexTarget, RunReport, StrictWriteAborted
 
 log = logging.getLogger(__name__)
 
@@ -74,23 +75,38 @@ def _run(
     target: IndexTarget,
     write: Callable[[DataFrame, IndexTarget], RunReport],
 ) -> RunReport:
-    """Select and write. A dry run reads the selected records in full, and discards them."""
+    """Select, write and store the counters. A dry run only reads the selected records in full."""
     log.info("starting with %s", arguments)
-    if arguments.batch_size is not None:
-        target = target.with_batch_size(arguments.batch_size)
+
+    def save_counters(report: RunReport) -> None:
+        path = f"{target.report_path('counters')}.json"
+        files.publish_json(records.sparkSession, path, report.summary())
+
     try:
+        if arguments.batch_size is not None:
+            target = target.with_batch_size(arguments.batch_size)
         selected = arguments.selection.apply(records)
         if arguments.mode == "dry":
-            report = RunReport("dry", append_counting(selected, "noop", {}))
+            report = RunReport("dry", _read_in_full(selected))
         else:
             report = write(selected, target)
+            save_counters(report)
     except Exception as error:
         log.error("the run failed: %s", error)
+        if isinstance(error, StrictWriteAborted):
+            save_counters(error.report)
         raise
     log.info("finished with %s", report)
     return report
 
 
+def _read_in_full(rows: DataFrame) -> int:
+    """Read every column of every row, and count the rows in the same pass."""
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+    return seen.get["rows"]
+
+
 def _embedder(
     arguments: JobArguments, model: ModelFactory | None, layout: PayloadLayout, on_error: OnError
 ) -> Embedder | None:

@@ -54,7 +54,7 @@ class ResumableRun:
                 log.info("stopping after %d of %d installments", number, installments)
                 return False
             documents = due.filter(F.col("installment") == number)
-            self._index.put(self._index.would_take(documents, documents), self._embedder)
+            self._index.put(self._index.would_take(documents), self._embedder)
             self._note(f"part-{number}")
         self._note("complete")
         return True
@@ -63,7 +63,7 @@ class ResumableRun:
         """The due documents by `installment`, and the number of those, as first decided."""
         due = KeyedTable(self._spark, f"{self._progress}/due", ["_id"])
         if not due.exists():
-            winners = self._index.would_take(versioning.newest(actions), actions)
+            winners = versioning.with_bodies(self._index.winners(actions), actions)
             in_turn = F.monotonically_increasing_id() % self._installments
             dealt = winners.withColumn("installment", in_turn)
             due.replace(dealt, label=str(self._installments), partition_by=["installment"])

@@ -77,6 +77,7 @@ _DETAILS = {
     "additional_info": ("additionalInfo", F.col),
     "last_modified": ("lastModified", F.col),
     "last_applied": ("jsLastAppliedDate", F.col),
+    "companies": ("anycompany", F.col),
     "n_descs": ("allJobDescs", F.array_size),
     "n_titles": ("allNormalizedJobTitles", F.array_size),
     "n_companies": ("anycompany", F.array_size),

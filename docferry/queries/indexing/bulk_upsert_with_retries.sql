@@ -6,16 +6,11 @@ WITH combined AS (
     GROUP BY accountId, CASE WHEN accountId IS NULL THEN record_id END
 ),
 answers AS (
-    SELECT *, CASE WHEN account_id IS NULL OR version IS NULL OR version < 0 THEN 400
-                   WHEN version % 5 = 4 THEN 429
-                   WHEN account_id % 7 = 0 THEN 409
-                   ELSE 201 END AS status
+    SELECT *, (account_id % 5 + 5) % 5 AS n_throttled,
+           CASE WHEN account_id IS NULL THEN 400 WHEN n_throttled = 4 THEN 429 ELSE 200 END AS status
     FROM combined
 )
 SELECT last_record_id, account_id, n_records, version,
-       CASE WHEN account_id IS NULL THEN 0
-            WHEN status = 400 THEN 1
-            ELSE least(version % 5 + 1, 4) END::INT AS tries,
-       status,
-       CASE status WHEN 201 THEN 'indexed' WHEN 409 THEN 'conflict' ELSE 'failed' END AS outcome
+       if(account_id IS NULL, 0, least(n_throttled + 1, 4))::INT AS tries,
+       status, if(status = 200, 'indexed', 'failed') AS outcome
 FROM answers

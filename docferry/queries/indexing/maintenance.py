@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry.clients.offline import DigestModel
 from docferry.functions.outcomes import COUNTERS
 from docferry.functions.times import epoch_millis
-from docferry.layout import VISIBLE_STATES
+from docferry.layout import PURGED, VISIBLE_STATES
 from docferry.operators.documents import versioned_actions
+from docferry.operators.embedding import Embedder
+from docferry.operators.history import pool_records
 from docferry.operators.selection import NestedSelection
-from docferry.plans import many_runs, rebuild, recovery
+from docferry.plans import many_runs, rebuild, recovery, repairs
 from docferry.plans.arguments import JobArguments
+from docferry.plans.backfill_windows import plan_windows
 from docferry.plans.reindex import reindex
 from docferry.plans.resumable import ResumableRun
 from docferry.queries.common import resume_index_copy, table, versioned_overview, written_by
@@ -38,6 +42,28 @@ def reindex_monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.withColumnRenamed("window_no", "month_no")
 
 
+def plan_backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Choose the dates that split a full reindex into twelve equal runs, and size each run."""
+    records, path = table(spark, data_dir, "accounts"), scratch_path(spark, "backfill-plan")
+    return plan_windows(records, _VISIBLE, 12, path).drop("arguments")
+
+
+def reindex_into_existing_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow a full load with a nightly window, which writes only the documents that it changes."""
+    records, updates = table(spark, data_dir, "accounts"), table(spark, data_dir, "account_updates")
+    received = updates.filter(F.col("received_at") < "2025-01-30")
+    full = resume_index_copy(spark, data_dir)
+    reindex(pool_records(records, received), JobArguments(_VISIBLE), full, sequence="sequence")
+    before = full.read().select("_id", F.col("version").alias("previous_version"))
+
+    nightly = VersionedIndex(spark, full.table.path)
+    window = NestedSelection(VISIBLE_STATES, active_from=epoch_millis(2025, 1, 29))
+    reindex(pool_records(records, updates), JobArguments(window), nightly, sequence="sequence")
+    load_no = F.when(written_by(nightly), 2).when(written_by(full), 1).otherwise(0).alias("load_no")
+    columns = load_no, F.col("previous_version"), "state", "summary", "has_vector"
+    return versioned_overview(nightly.read().join(before, "_id", "left"), *columns)
+
+
 def reindex_replay_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same load twice. The counters of the second pass show that it changes nothing."""
     records, index = table(spark, data_dir, "accounts"), resume_index_copy(spark, data_dir)
@@ -90,6 +116,32 @@ def redrive_failed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def purge_index_leftovers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Purge hidden and deleted accounts, then apply late updates: only newer ones restore any."""
+    records, updates = table(spark, data_dir, "accounts"), table(spark, data_dir, "account_updates")
+    index = resume_index_copy(spark, data_dir)
+    purged = repairs.purge_leftovers(records, updates, index)
+
+    late = VersionedIndex(spark, index.table.path)
+    reindex(table(spark, data_dir, "late_updates"), JobArguments(_VISIBLE), late, None, "update_id")
+    arrival = F.when(F.isnotnull("reason"), "restored").otherwise("written")
+    status = F.coalesce(PURGED, F.when(written_by(late), arrival), F.lit("kept")).alias("status")
+    reasons = purged.select(F.col("account_id").alias("_id"), "reason")
+    entries = late.table.read().join(reasons, "_id", "left")
+    return versioned_overview(entries, status, "state", "summary")
+
+
+def repair_body_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the documents that differ from their source at the same version, and show all."""
+    index, records = resume_index_copy(spark, data_dir), table(spark, data_dir, "accounts")
+    corrections = table(spark, data_dir, "account_corrections")
+    repaired = repairs.repair_drift(records, corrections, index, Embedder(DigestModel))
+    documents = index.read().join(repaired.select("_id", "action"), "_id", "left")
+    action = F.coalesce("action", F.lit("unchanged")).alias("action")
+    details = "state", "country", "last_applied", "summary", "companies", "extra", "vector"
+    return versioned_overview(documents, action, *details)
+
+
 def rebuild_regional_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the home and rest-of-world indexes from the snapshot and its updates."""
     routed = rebuild.rebuild_by_region(

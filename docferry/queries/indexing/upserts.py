@@ -7,26 +7,32 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.clients.offline import DigestModel, ThrottlingClient
+from docferry.clients.connectors import WriteSettings
+from docferry.clients.offline import DigestModel, ThrottlingUpsertClient, recording_connector
 from docferry.clients.protocols import Retry
-from docferry.layout import VISIBLE_STATES
+from docferry.functions.nested import Field
+from docferry.layout import ACCOUNT, VISIBLE_STATES
 from docferry.operators.bulk import BulkWriter
 from docferry.operators.documents import upsert_envelopes
 from docferry.plans.arguments import upsert_arguments
+from docferry.plans.exports import export_records
 from docferry.plans.reindex import reindex_by_upsert
 from docferry.queries.common import (
     CORE_MARKETS,
     END_DAY,
     FIRST_DAY,
+    export_folder,
     table,
     upsert_index_copy,
     upsert_overview,
 )
-from docferry.sinks.remote_indexes import ServiceIndex
+from docferry.sinks.remote_indexes import ConnectorIndex, ServiceIndex
+from docferry.sources.json_lines import read_lines
 from docferry.workspace import scratch_path
 
 _STATES = ",".join(VISIBLE_STATES)
 _DETAILS = ("state", "summary", "additional_info", "extra", "n_companies", "n_skills")
+_NUMBER = r"^-?\d+(\.\d+)?([eE][-+]?\d+)?$"
 
 
 def reindex_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +56,42 @@ def reindex_upsert_with_embedding(spark: SparkSession, data_dir: str) -> DataFra
     return upsert_overview(index.read(), "state", "summary", "vector")
 
 
+def upsert_from_inferred_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert a raw export without a schema: the index keeps its types and gains unknown fields."""
+    index = upsert_index_copy(spark, data_dir)
+    records = export_records(read_lines(spark, export_folder(spark, data_dir)), index)
+    reindex_by_upsert(records, upsert_arguments({"states": _STATES}), index)
+    documents = index.read()
+    body = Field.of(documents, "doc")
+    amount = body["desiredPay"]["amount"].typed("string")
+    return upsert_overview(
+        documents,
+        "summary",
+        "last_modified",
+        "companies",
+        body["headline"].typed("string").alias("headline"),
+        F.when(amount.rlike(_NUMBER), amount.try_cast("double")).alias("pay_amount"),
+        "has_vector",
+    )
+
+
+def upsert_through_connector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert every visible record through a connector, 250 to a request, and list the entries."""
+    recorded, settings = scratch_path(spark, "requests"), WriteSettings(target="resumes")
+    connector, reports = recording_connector(recorded), scratch_path(spark, "reports")
+    index = ConnectorIndex(connector, {}, reports, settings, combine_keys=False)
+    arguments = upsert_arguments({"states": _STATES, "batch_size": "250"})
+    reindex_by_upsert(table(spark, data_dir, "accounts"), arguments, index)
+    return spark.read.parquet(recorded).select(
+        F.col(ACCOUNT).alias("account_id"), "version", "doc.summary", "n_bytes", "request_id"
+    )
+
+
 def bulk_upsert_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send one combined upsert per visible account through a client that throttles."""
     selection = upsert_arguments({"states": _STATES}).selection
     envelopes = upsert_envelopes(selection.apply(table(spark, data_dir, "accounts")), "record_id")
-    writer = BulkWriter(ThrottlingClient, retry=Retry(retries=3, first_wait=0.001))
+    writer = BulkWriter(ThrottlingUpsertClient, retry=Retry(retries=3, first_wait=0.001))
     service = ServiceIndex("resumes", writer, scratch_path(spark, "reports"))
     return service.send_upserts(envelopes).select(
         F.col("sequence").alias("last_record_id"),

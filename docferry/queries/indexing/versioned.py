@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docferry.audits.selections import selection_size
 from docferry.clients import offline
 from docferry.clients.protocols import Retry
-from docferry.clients.web import Endpoint, HostedModel, SearchService
 from docferry.layout import VISIBLE_STATES
 from docferry.operators import versioning
 from docferry.operators.bulk import BulkWriter, bulk_write, index_requests
 from docferry.operators.documents import strict_actions, versioned_actions
-from docferry.operators.embedding import Embedder
 from docferry.operators.selection import NestedSelection
 from docferry.plans.arguments import JobArguments, versioned_arguments
 from docferry.plans.reindex import reindex
@@ -32,10 +28,9 @@ from docferry.queries.common import (
     versioned_overview,
     written_by,
 )
-from docferry.sinks.remote_indexes import ServiceIndex
 from docferry.sinks.target import StrictWriteAborted
 from docferry.sources.json_lines import ingest_export
-from docferry.workspace import materialize, scratch_path
+from docferry.workspace import scratch_path
 
 _VISIBLE = NestedSelection(VISIBLE_STATES)
 _STANDARD_RUN = {
@@ -85,7 +80,7 @@ def reindex_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare a load that cannot conflict, write it all or nothing, and show the index."""
     index = resume_index_copy(spark, data_dir)
     actions = strict_actions(_VISIBLE.apply(declared_accounts(spark, data_dir)), "record_id")
-    index.write_strict(materialize(versioning.accepted(actions, index.read()), "strict-load"))
+    index.write_strict(actions.join(index.winners(actions).select("sequence"), "sequence", "semi"))
     return versioned_overview(
         index.read(), written_by(index), "state", "summary", "n_descs", "n_titles"
     )
@@ -116,32 +111,6 @@ def reindex_from_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return versioned_overview(index.read(), written_by(index), "state", "country", "summary")
 
 
-def reindex_with_hosted_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the production path, from the hosted model to the search service, without a network.
-
-    The real HTTP clients build and read every request, but their transports answer in-process.
-    The stored index tells which documents would lose anyway, so those cost no model call. Gives the
-    service's answer for each document sent.
-    """
-    credentials = offline.hourly_credentials
-    model = Endpoint("offline:model", credentials, offline.model_transport)
-    service = Endpoint("offline:bulk", credentials, offline.bulk_transport)
-    index = ServiceIndex(
-        "resumes", BulkWriter(partial(SearchService, service)), scratch_path(spark, "reports")
-    )
-    selected = _VISIBLE.apply(declared_accounts(spark, data_dir))
-    due = versioning.accepted(
-        versioned_actions(selected, "record_id", drop=()), table(spark, data_dir, "resume_index")
-    )
-    return index.send(due, Embedder(partial(HostedModel, model), retry=Retry())).select(
-        F.col("sequence").alias("record_id"),
-        F.col("_id").alias("account_id"),
-        "version",
-        "status",
-        "outcome",
-    )
-
-
 def bulk_write_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every visible record through a client that throttles, and give each one's outcome."""
     selected = _VISIBLE.apply(table(spark, data_dir, "accounts"))

@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from docferry import files
 from docferry.operators.documents import widened
+from docferry.sinks.buckets import append_rows, join_keys, read_rows
 from docferry.workspace import store
 
 _PREFIX = "commit-"
@@ -34,6 +35,7 @@ class _Layer(NamedTuple):
     folder: str
     n_bytes: int
     schema: dict
+    buckets: int | None = None
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,6 +43,7 @@ class KeyedTable:
     """The table at `path`. Its `keys` must not be null.
 
     `seed` is what it holds to begin with. It is only ever read, and the first commit copies it.
+    With `buckets`, layers are written bucketed by key, so that a lookup shuffles none of them.
     """
 
     spark: SparkSession
@@ -48,6 +51,7 @@ class KeyedTable:
     keys: Sequence[str]
     seed: DataFrame | None = None
     max_layers: int = 16
+    buckets: int | None = None
 
     def has_commits(self) -> bool:
         return bool(self._layers())
@@ -68,24 +72,23 @@ class KeyedTable:
         return self._flatten(self._contents())
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in `wanted`. Few keys filter the table without shuffling it."""
-        keys = wanted.select(*self.keys).distinct()
-        contents = self._contents()
-        if len(contents) == 1:
-            return contents[0].join(keys, list(self.keys), "semi")
-        return self._topmost(_stack(contents).join(keys, list(self.keys), "semi"))
+        """The rows whose key occurs in `wanted`."""
+        keys, contents = wanted.select(*self.keys).distinct(), self._contents()
+        buckets = [layer.buckets for layer in self._layers()] or [None]
+        found = [join_keys(rows, keys, count, "semi") for rows, count in zip(contents, buckets)]
+        return self._topmost(_stack(found)) if len(found) > 1 else found[0]
 
     def merge(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Insert or replace one row per key. Returns those rows, read from where they now lie."""
         if not self.exists():
             return self.replace(rows, label)
         layers, contents, folder = self._layers(), self._contents(), self._next_folder()
-        changed = store(widened(rows, contents[-1]), f"{folder}/_rows=changed")
+        changed = self._append(widened(rows, contents[-1]), folder)
         kept = self._layers_to_keep(layers, files.size(self.spark, folder))
         if absorbed := contents[len(kept) :]:
             untouched = self._without_keys_of(self._flatten(absorbed), changed)
-            widened(untouched, changed).write.parquet(f"{folder}/_rows=untouched")
-        self._commit(kept, folder, changed.schema, label)
+            self._append(widened(untouched, changed), folder)
+        self._commit(kept, folder, changed.schema, label, self.buckets)
         return changed
 
     def replace(
@@ -93,10 +96,15 @@ class KeyedTable:
     ) -> DataFrame:
         """Make these rows the whole table. Returns them, read from where they now lie."""
         folder = self._next_folder()
-        stored = store(rows, folder, partition_by)
-        self._commit([], folder, stored.schema, label)
+        stored = store(rows, folder, partition_by) if partition_by else self._append(rows, folder)
+        self._commit([], folder, stored.schema, label, None if partition_by else self.buckets)
         return stored
 
+    def _append(self, rows: DataFrame, folder: str) -> DataFrame:
+        """Add rows to a folder, and return a reader of the files that it holds now."""
+        append_rows(rows, folder, self.keys, self.buckets)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def _layers_to_keep(self, layers: list[_Layer], n_bytes: int) -> list[_Layer]:
         """At `max_layers` a new layer takes in those below it, until one is over twice its size.
 
@@ -118,11 +126,17 @@ class KeyedTable:
         return f"{self.path}/{_PREFIX}{int(newest.removeprefix(_PREFIX)) + 1:010d}"
 
     def _commit(
-        self, kept: list[_Layer], folder: str, schema: StructType, label: str | None
+        self,
+        kept: list[_Layer],
+        folder: str,
+        schema: StructType,
+        label: str | None,
+        buckets: int | None,
     ) -> None:
-        top = _Layer(folder.rpartition("/")[2], files.size(self.spark, folder), schema.jsonValue())
+        n_bytes = files.size(self.spark, folder)
+        top = _Layer(folder.rpartition("/")[2], n_bytes, schema.jsonValue(), buckets)
         marker = {"label": label, "layers": [layer._asdict() for layer in (*kept, top)]}
-        files.publish(self.spark, f"{folder}/{_MARKER}", json.dumps(marker).encode())
+        files.publish_json(self.spark, f"{folder}/{_MARKER}", marker)
 
     def _marker(self) -> dict:
         for name in self._newest_folders():
@@ -135,12 +149,11 @@ class KeyedTable:
 
     def _contents(self) -> list[DataFrame]:
         """The rows of each layer, oldest first, or else the seed."""
-        contents = [
-            self.spark.read.schema(StructType.fromJson(layer.schema))
-            .parquet(f"{self.path}/{layer.folder}")
-            .drop("_rows")
-            for layer in self._layers()
-        ]
+        contents = []
+        for layer in self._layers():
+            folder, schema = f"{self.path}/{layer.folder}", StructType.fromJson(layer.schema)
+            rows = read_rows(self.spark, folder, schema, self.keys, layer.buckets)
+            contents.append(rows.select(*schema.names))
         if not contents and self.seed is None:
             raise MissingTable(f"there is no table at {self.path}")
         return contents or [self.seed]

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from copy import copy
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docferry.clients.connectors import Connector, WriteSettings
+from docferry.layout import ACCOUNT
 from docferry.operators.bulk import BulkWriter, bulk_write, index_requests, upsert_requests
 from docferry.operators.documents import flatten_documents
 from docferry.operators.embedding import Embedder
 from docferry.operators.upsert import collapse
-from docferry.sinks.target import IndexTarget, RunReport, with_vectors
+from docferry.operators.versioning import writable
+from docferry.sinks.target import IndexTarget, RunReport, UnsupportedWrite, with_vectors
 
 
 class ServiceIndex(IndexTarget):
@@ -38,14 +42,14 @@ class ServiceIndex(IndexTarget):
         ready = with_vectors(actions, embedder, "_source")
         return self._deliver(index_requests(ready, self.name), strict)
 
-    def send_upserts(self, envelopes: DataFrame, embedder: Embedder | None = None) -> DataFrame:
+    def send_upserts(self, envelopes: DataFrame) -> DataFrame:
         """Send one upsert per key, and return the stored outcome of each.
 
         Tasks call the service in no fixed order, so the envelopes of a key are combined first.
         """
-        keyless = envelopes.filter(F.col("error").isNotNull()).drop("doc")
-        ready = collapse(with_vectors(envelopes, embedder, "doc")).unionByName(
-            keyless.withColumn("copies", F.lit(1)), allowMissingColumns=True
+        refused = envelopes.filter(F.col("error").isNotNull()).drop("doc")
+        ready = collapse(envelopes).unionByName(
+            refused.withColumn("copies", F.lit(1)), allowMissingColumns=True
         )
         return self._deliver(upsert_requests(ready, self.name), strict=False)
 
@@ -53,11 +57,16 @@ class ServiceIndex(IndexTarget):
         return _report(self.send(actions, embedder))
 
     def write_strict(self, actions: DataFrame) -> RunReport:
-        """Fail at the first rejection. The service keeps what it has taken until then."""
+        """Send nothing if the load holds a failure or repeats a key.
+
+        Only the service knows its versions. So the job still fails at its first rejection, and the
+        service keeps what it has taken until then.
+        """
+        self.check_strict(actions)
         return _report(self.send(actions, strict=True))
 
-    def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        return _report(self.send_upserts(envelopes, embedder))
+    def write_upserts(self, envelopes: DataFrame) -> RunReport:
+        return _report(self.send_upserts(envelopes))
 
     def _deliver(self, requests: DataFrame, strict: bool) -> DataFrame:
         writer = replace(self.writer, stop_on_rejection=strict)
@@ -65,33 +74,47 @@ class ServiceIndex(IndexTarget):
 
 
 class ConnectorIndex(IndexTarget):
-    """An index behind a Spark data source, whose `options` name the key and the write rule.
+    """An index behind a connector, which is handed its own `options` and the write `settings`.
 
-    A connector answers for the write as a whole, so it cannot serve the tolerant rule.
+    A connector answers for the write as a whole, so it cannot serve the tolerant rule. Its tasks
+    write in no fixed order, so the upserts of a key are combined unless `combine_keys` is off.
     """
 
-    def __init__(self, sink_format: str, options: Mapping[str, str], reports_path: str):
+    def __init__(
+        self,
+        connector: Connector,
+        options: Mapping[str, str],
+        reports_path: str,
+        settings: WriteSettings = WriteSettings(),
+        combine_keys: bool = True,
+    ):
         super().__init__(reports_path)
-        self.format = sink_format
+        self.connector = connector
         self.options = dict(options)
+        self.settings = settings
+        self.combine_keys = combine_keys
 
-    def write_strict(self, actions: DataFrame) -> RunReport:
-        n_rows = append_counting(flatten_documents(actions, "_source"), self.format, self.options)
-        return RunReport("done", selected=n_rows, docs_indexed=n_rows)
+    def with_batch_size(self, batch_size: int) -> ConnectorIndex:
+        if "max_entries" not in self.connector.option_names:
+            raise UnsupportedWrite("the connector has no option that takes a batch size")
+        resized = copy(self)
+        resized.settings = replace(self.settings, max_entries=batch_size)
+        resized.options = self.options | {self.connector.option_names["max_entries"]: batch_size}
+        return resized
 
-    def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        per_key = collapse(with_vectors(envelopes, embedder, "doc")).drop("sequence", "copies")
-        per_key.write.format(self.format).options(**self.options).mode("append").save()
+    def write_strict(self, actions: DataFrame) -> RunReport:
+        """Write nothing if the load holds a failure or repeats a key."""
+        report = self.check_strict(actions)
+        settings = replace(self.settings, operation="index", version_field="version")
+        self.connector.write(flatten_documents(actions, "_source"), settings, self.options)
+        return report
+
+    def write_upserts(self, envelopes: DataFrame) -> RunReport:
+        entries = collapse(envelopes) if self.combine_keys else writable(envelopes)
+        settings = replace(self.settings, operation="upsert", version_field=None)
+        self.connector.write(entries.select(ACCOUNT, "version", "doc"), settings, self.options)
         return self.report_upserts(envelopes)
 
 
-def append_counting(rows: DataFrame, sink_format: str, options: Mapping[str, str]) -> int:
-    """Append rows through a data source, and count them in the same pass."""
-    seen = Observation()
-    counted = rows.observe(seen, F.count("*").alias("rows"))
-    counted.write.format(sink_format).options(**options).mode("append").save()
-    return seen.get["rows"]
-
-
 def _report(outcomes: DataFrame) -> RunReport:
     return RunReport.done(outcomes, outcomes.filter(F.col("outcome") != "indexed"))

@@ -3,25 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from docferry.layout import ACCOUNT
+from docferry.functions.nested import Field
+from docferry.layout import ACCOUNT, DOCUMENT, PURGED
 from docferry.operators import versioning
 from docferry.operators.embedding import Embedder, embed_bodies
-from docferry.operators.skew import salted_lookup
 from docferry.operators.upsert import upsert_merge
 from docferry.sinks.keyed_table import KeyedTable
-from docferry.sinks.target import IndexTarget, RunReport, StrictWriteAborted, with_vectors
+from docferry.sinks.target import IndexTarget, RunReport, UnsupportedWrite
+from docferry.workspace import materialize
 
 
 def _reports_beside(path: str) -> str:
     return f"{path.rstrip('/')}-reports"
 
 
+def _index_table(spark: SparkSession, path: str, key: str, seed: DataFrame | None) -> KeyedTable:
+    """With a bucket per shuffle partition, the shuffle that combines a load also lays it out."""
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return KeyedTable(spark, path, [key], seed, buckets=buckets)
+
+
+def _check_key(load: DataFrame, stored: DataFrame, key: str) -> None:
+    """Keys of different types would be matched by a cast, under which '7' and '07' are one."""
+    given, expected = (rows.schema[key].dataType.simpleString() for rows in (load, stored))
+    if given != expected:
+        raise UnsupportedWrite(f"the index has {expected} keys, but the load has {given} keys")
+
+
+def _record_type(table: KeyedTable, body: str) -> StructType:
+    key, document = F.col(*table.keys).alias(ACCOUNT), F.col(body).alias(DOCUMENT)
+    return table.read().select(key, "version", document).schema
+
+
 class VersionedIndex(IndexTarget):
     """An index of `_id`, `version` and the body `_source`, under external versioning.
 
@@ -39,22 +58,30 @@ class VersionedIndex(IndexTarget):
         reports_path: str | None = None,
     ):
         self.run = run or f"run-{uuid4().hex[:12]}"
-        self.table = KeyedTable(spark, path, ["_id"], seed)
+        self.table = _index_table(spark, path, "_id", seed)
         super().__init__(f"{reports_path or _reports_beside(path)}/{self.run}")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """The documents. `table` also holds tombstones, which keep the version of a purged one."""
+        entries = self.table.read()
+        return entries.filter(Field.of(entries, PURGED).column.isNull()).drop(PURGED)
 
-    def would_take(self, candidates: DataFrame, actions: DataFrame) -> DataFrame:
-        """Those of one candidate per key that beat the stored version.
+    def record_type(self) -> StructType:
+        return _record_type(self.table, "_source") if self.table.exists() else super().record_type()
 
-        `actions` is a cheaper way to get at the same keys, from before the candidates were chosen.
-        """
+    def would_take(self, candidates: DataFrame) -> DataFrame:
+        """Those of one candidate per key that beat the stored version."""
         if not self.table.exists():
             return candidates
-        stored = self.table.lookup(actions) if self.table.has_commits() else self.read()
+        stored = self.table.lookup(candidates) if self.table.has_commits() else self.table.read()
+        _check_key(candidates, stored, "_id")
         return versioning.newer_than(candidates, stored)
 
+    def winners(self, actions: DataFrame, ties: Sequence[str] = ("sequence",)) -> DataFrame:
+        """The stored headers of the actions that the index would take. No body is read."""
+        newest = versioning.newest(actions.select("_id", "version", "error", *ties), ties)
+        return materialize(self.would_take(newest), "winners")
+
     def put(self, documents: DataFrame, embedder: Embedder | None = None) -> DataFrame:
         """Store one document per key without looking at versions, and return them as stored."""
         if embedder is not None:
@@ -71,7 +98,8 @@ class VersionedIndex(IndexTarget):
         ties: Sequence[str] = ("sequence",),
     ) -> DataFrame:
         """Write the actions that win, and return them. Only they are sent to the model."""
-        return self.put(self.would_take(versioning.newest(actions, ties), actions), embedder)
+        documents = versioning.with_bodies(self.winners(actions, ties), actions, ties)
+        return self.put(documents, embedder)
 
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
         written = self.merge(actions, embedder)
@@ -84,16 +112,11 @@ class VersionedIndex(IndexTarget):
 
         The index must exist. The check reads no bodies.
         """
-        stored, headers = self.read(), versioning.headers(actions)
-        report = RunReport("done", **versioning.expected_counters(headers, stored).first().asDict())
-        losers = versioning.rejected(headers, versioning.accepted(headers, stored))
-        offenders = salted_lookup(losers, versioning.stored_versions(stored), "_id", "sequence")
-        if report.docs_indexed < report.selected:
-            saved = self.save_report("offenders", offenders)
-            aborted = replace(report, result="aborted", docs_indexed=0, rejected=saved)
-            raise StrictWriteAborted(aborted)
+        stored = self.table.read()
+        _check_key(actions, stored, "_id")
+        report = self.check_strict(actions, stored)
         self.put(actions)
-        return replace(report, rejected=offenders.limit(0))
+        return report
 
 
 class UpsertIndex(IndexTarget):
@@ -109,22 +132,26 @@ class UpsertIndex(IndexTarget):
         seed: DataFrame | None = None,
         reports_path: str | None = None,
     ):
-        self.table = KeyedTable(spark, path, [ACCOUNT], seed)
+        self.table = _index_table(spark, path, ACCOUNT, seed)
         super().__init__(reports_path or _reports_beside(path))
 
     def read(self) -> DataFrame:
         return self.table.read()
 
+    def record_type(self) -> StructType:
+        return _record_type(self.table, "doc") if self.table.exists() else super().record_type()
+
     def merge(self, envelopes: DataFrame, track_order: bool = False) -> None:
-        """Apply the envelopes that have a key. See `upsert_merge` for `track_order`."""
+        """Apply the envelopes that have no error. See `upsert_merge` for `track_order`."""
         if self.table.has_commits():
-            self.table.merge(upsert_merge(self.table.lookup(envelopes), envelopes, track_order))
-            return
-        # The first commit copies the whole seed anyway, so one join serves for both.
-        nothing = envelopes.select(ACCOUNT, "version", "doc").limit(0)
-        stored = self.read() if self.table.exists() else nothing
-        self.table.replace(upsert_merge(stored, envelopes, track_order))
-
-    def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        self.merge(with_vectors(envelopes, embedder, "doc"))
+            stored, write = self.table.lookup(envelopes), self.table.merge
+        else:
+            # The first commit copies the whole seed anyway, so one join serves for both.
+            nothing = envelopes.select(ACCOUNT, "version", "doc").limit(0)
+            stored, write = self.read() if self.table.exists() else nothing, self.table.replace
+        _check_key(envelopes, stored, ACCOUNT)
+        write(upsert_merge(stored, envelopes, track_order))
+
+    def write_upserts(self, envelopes: DataFrame) -> RunReport:
+        self.merge(envelopes)
         return self.report_upserts(envelopes)

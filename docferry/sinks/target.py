@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field, fields
+from dataclasses import dataclass, field, fields, replace
 from typing import Literal
-from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from docferry import files
 from docferry.functions.outcomes import counters
+from docferry.layout import ACCOUNT
+from docferry.operators import versioning
 from docferry.operators.embedding import Embedder, embed_bodies
-from docferry.workspace import store
+from docferry.operators.skew import salted_lookup
+from docferry.workspace import materialize, store
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +25,9 @@ log = logging.getLogger(__name__)
 class RunReport:
     """What became of the selected records.
 
-    `rejected` lists each conflict and failure, and `unpaired` the records whose job texts could
-    not go to the model. Both read stored tables, so using them repeats no work.
+    `rejected` lists each conflict and failure, `unpaired` the records whose job texts could not go
+    to the model, and `unembedded` the `model_failures`: records that were written without a new
+    vector. All three read stored tables, so using them repeats no work.
     """
 
     result: Literal["dry", "done", "aborted"]
@@ -30,8 +35,10 @@ class RunReport:
     docs_indexed: int = 0
     version_conflicts: int = 0
     docs_failed: int = 0
+    model_failures: int = 0
     rejected: DataFrame | None = field(default=None, repr=False, compare=False)
     unpaired: DataFrame | None = field(default=None, repr=False, compare=False)
+    unembedded: DataFrame | None = field(default=None, repr=False, compare=False)
 
     def summary(self) -> dict[str, str | int]:
         """The result and the counts."""
@@ -56,6 +63,10 @@ class StrictWriteAborted(RuntimeError):
         self.report = report
 
 
+class UnsupportedWrite(ValueError):
+    """The target cannot write in the way that was asked for. Nothing has been written."""
+
+
 def with_vectors(rows: DataFrame, embedder: Embedder | None, body: str) -> DataFrame:
     """Embed the bodies, if there is an embedder. Rows that have an `error` lose theirs instead."""
     if embedder is None:
@@ -70,34 +81,68 @@ class IndexTarget:
     def __init__(self, reports_path: str):
         self.reports_path = reports_path
 
+    def record_type(self) -> StructType:
+        """The types that source records should have, as far as this index fixes them."""
+        return StructType().add(ACCOUNT, "long").add("version", "long")
+
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
         """Write under external versioning, and go on past conflicts and failures.
 
         With an embedder, the bodies must still have their helper lists.
         """
-        raise NotImplementedError(f"{type(self).__name__} takes no tolerant versioned writes")
+        raise UnsupportedWrite(f"{type(self).__name__} takes no tolerant versioned writes")
 
     def write_strict(self, actions: DataFrame) -> RunReport:
         """Write under external versioning, and raise on any conflict or failure."""
-        raise NotImplementedError(f"{type(self).__name__} takes no strict writes")
+        raise UnsupportedWrite(f"{type(self).__name__} takes no strict writes")
+
+    def check_strict(self, actions: DataFrame, stored: DataFrame | None = None) -> RunReport:
+        """The report on a strict write that can go ahead. Raises otherwise. Reads no bodies.
+
+        Without the `stored` versions, only failures and repeated keys can be foreseen.
+        """
+        headers = versioning.headers(actions)
+        stored = headers.limit(0) if stored is None else stored
+        report = RunReport("done", **versioning.expected_counters(headers, stored).first().asDict())
+        losers = versioning.rejected(headers, versioning.accepted(headers, stored))
+        offenders = salted_lookup(losers, versioning.stored_versions(stored), "_id", "sequence")
+        if report.docs_indexed < report.selected:
+            saved = self.save_report("offenders", offenders)
+            aborted = replace(report, result="aborted", docs_indexed=0, rejected=saved)
+            raise StrictWriteAborted(aborted)
+        return replace(report, rejected=offenders.limit(0))
 
     def upsert(self, envelopes: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        """Merge envelopes into the stored documents field by field."""
-        raise NotImplementedError(f"{type(self).__name__} takes no upserts")
+        """Merge envelopes into the stored documents field by field.
+
+        Embedded envelopes are stored first, so that the model is not asked again for the report.
+        """
+        if embedder is None:
+            return self.write_upserts(envelopes)
+        embedded = materialize(with_vectors(envelopes, embedder, "doc"), "embedded")
+        failed = embedded.select("sequence", ACCOUNT, "model_error").dropna(subset="model_error")
+        failed = self.save_report("unembedded", failed)
+        report = self.write_upserts(embedded.drop("model_error"))
+        return replace(report, model_failures=failed.count(), unembedded=failed)
+
+    def write_upserts(self, envelopes: DataFrame) -> RunReport:
+        raise UnsupportedWrite(f"{type(self).__name__} takes no upserts")
 
     def report_upserts(self, envelopes: DataFrame) -> RunReport:
-        """The report on an upsert that took every envelope with a key."""
-        outcome = F.when(F.col("error").isNull(), "indexed").otherwise("failed")
-        outcomes = envelopes.select("sequence", "version", "error", outcome.alias("outcome"))
-        keyless = self.save_report("keyless", outcomes.filter(F.col("outcome") == "failed"))
-        return RunReport.done(outcomes, keyless)
+        """The report on an upsert that took every envelope without an error, from one scan."""
+        outcome = F.when(F.col("error").isNull(), "indexed").otherwise("failed").alias("outcome")
+        outcomes = envelopes.select("sequence", ACCOUNT, "version", "error", outcome)
+        seen = Observation()
+        counted = outcomes.observe(seen, *counters(F.col("outcome")))
+        rejected = self.save_report("rejected", counted.filter(F.col("outcome") == "failed"))
+        return RunReport("done", sum(seen.get.values()), **seen.get, rejected=rejected)
 
     def with_batch_size(self, batch_size: int) -> IndexTarget:
         """The same index, written so many documents at a time if it is written in calls."""
         return self
 
     def report_path(self, name: str) -> str:
-        path = f"{self.reports_path}/{name}-{uuid4().hex[:12]}"
+        path = files.fresh_name(f"{self.reports_path}/{name}")
         log.info("the report '%s' goes to %s", name, path)
         return path
 

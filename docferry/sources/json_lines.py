@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docferry.functions.conform import conformed, first_misfit, with_known_types
+from docferry.functions.nested import computed_once
+from docferry.layout import MISFIT
 from docferry.operators.json_values import infer_object_type, with_json_value, with_typed_json_value
 from docferry.sources.collection import stream_reader
 from docferry.workspace import store
@@ -34,12 +37,33 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A line that is one JSON object whose values fit their declared types gives a `record` and the
     `verdict` 'loaded'. Any other gives its unchanged text as `bad_line`, and 'quarantined'.
     """
-    line = F.col("value")
-    parsed = with_typed_json_value(lines.filter(line.rlike(r"\S")), "record", line, schema)
+    return _with_verdict(with_typed_json_value(_not_blank(lines), "record", F.col("value"), schema))
+
+
+def conform_lines(lines: DataFrame, known: StructType) -> DataFrame:
+    """Like `parse_lines` without a schema: `known` fields keep their types, others are inferred.
+
+    Only a line that is not one JSON object is quarantined. A record with a value that does not fit
+    a known type is loaded with the reason in `MISFIT`, so that the jobs count it as failed.
+    """
+    schema = with_known_types(infer_schema(lines), known)
+    objects, value = _with_objects(_not_blank(lines), F.col("value")), F.col("variant")
+    variant = F.when(F.isnotnull("object"), F.try_parse_json("value"))
+    reason = F.concat(F.lit("wrong_type: "), first_misfit(value, schema))
+    typed = objects.withColumn("variant", computed_once(variant))
+    typed = typed.withColumn("record", computed_once(conformed(value, schema)))
+    return _with_verdict(typed.withColumn("record", F.col("record").withField(MISFIT, reason)))
+
+
+def _not_blank(lines: DataFrame) -> DataFrame:
+    return lines.filter(F.col("value").rlike(r"\S"))
+
+
+def _with_verdict(parsed: DataFrame) -> DataFrame:
     is_bad = F.col("record").isNull()
     return parsed.select(
         "record",
-        F.when(is_bad, line).alias("bad_line"),
+        F.when(is_bad, F.col("value")).alias("bad_line"),
         F.when(is_bad, "quarantined").otherwise("loaded").alias("verdict"),
     )
 
@@ -55,6 +79,10 @@ class ParsedExport:
         stored = StructType().add("record", schema).add("bad_line", "string")
         return cls(spark.read.schema(stored.add("verdict", "string")).parquet(path))
 
+    def stored_at(self, path: str) -> ParsedExport:
+        """Parse once, and store the records and the bad lines side by side."""
+        return ParsedExport(store(self.lines, path, partition_by=["verdict"]))
+
     @property
     def records(self) -> DataFrame:
         """The good lines, with exactly the declared fields and types."""
@@ -72,8 +100,7 @@ def parse_export(spark: SparkSession, folder: str, schema: StructType) -> Parsed
 
 def ingest_export(spark: SparkSession, folder: str, schema: StructType, path: str) -> ParsedExport:
     """Parse an export once, and store its records and its bad lines side by side at `path`."""
-    parsed = parse_export(spark, folder, schema)
-    return ParsedExport(store(parsed.lines, path, partition_by=["verdict"]))
+    return parse_export(spark, folder, schema).stored_at(path)
 
 
 def _with_objects(lines: DataFrame, text: Column) -> DataFrame:

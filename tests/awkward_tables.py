@@ -20,6 +20,8 @@ TABLES = (
     "model_calls",
     "reindex_runs",
     "source_schemas",
+    "account_corrections",
+    "late_updates",
 )
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
@@ -66,9 +68,30 @@ DAMAGED_LINES = [
     '{"record_id": "", "Version": 3, "esDocument": {"STATE": "x", "jsLastAppliedDate": ""}}',
     '{"record_id": 22, "a`b: VOID": {}, "OBJECT": 1e3, "": [], "a.b": 99999999999999999999}',
     '{"record_id": 23, "esDocument": "withheld"}',
+    '{"record_id":24}],"x":[2',
+    '{"record_id":25}],"end":true}',
+    '{"record_id":26,"version":"3","x":{"k":1,"k":1}}',
+    '{"record_id":27,"esDocument":{"state":"DRAFT","state":"DRAFT","headline":"twice"}}',
 ]
+# Visible records whose values have other types than an index gives them.
+MIXED_LINES = [
+    {"accountId": "2001", "version": "7", "esDocument": {"anycompany": "alone", "summary": 5}},
+    {"accountId": 2001, "record_id": "9", "esDocument": {"lastModified": "-12", "headline": "new"}},
+    {"accountId": 2001, "record_id": 10, "version": 1, "esDocument": {"anycompany": '["a"]'}},
+    {"accountId": 2002, "esDocument": {"allJobDescs": 7, "desiredPay": {"amount": "2.5"}}},
+    {"accountId": 2003, "version": 1.5},
+    {"accountId": 2004, "version": True},
+    {"accountId": 2005, "esDocument": "withheld"},
+    {"accountId": 2006, "esDocument": {"anycompany": 7}},
+    {"accountId": 2007, "esDocument": {"jsLastAppliedDate": "last week"}},
+    {"accountId": 2008, "esDocument": {"allAttrs": {"skills": ["bare"]}}},
+    {"accountId": 2009, "esDocument": {"allAttrs": {"experiences": [{"isCurrent": "true"}]}}},
+    {"accountId": 2**63},
+]
+DAMAGED_LINES += [json.dumps(line | {"state": "PUBLIC"}) for line in MIXED_LINES]
 DAMAGED_RESPONSES = [None, "", "null", "[]", "[1]", '[["1"]]', "[[1,null]]", "[[[1]]]", "[[true]]"]
 DAMAGED_RESPONSES += ["[[1]] x", "[[1]]]", "[[1]", "[[NaN]]", '{"vectors":[[1]]}', "[[1]],[[2]]"]
+DAMAGED_RESPONSES += ['[[1.0]]],"end":true}']
 
 
 class _Maker:
@@ -208,7 +231,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
     updates = [
         make.record() | {"update_id": i, "received_at": make.moment()} for i in make.ids(400)
     ]
-    return {
+    rows = {
         "accounts": [make.record() | {"record_id": i} for i in make.ids(400)],
         "account_updates": make.with_copies(updates),
         "account_dump": [
@@ -227,6 +250,18 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "model_calls": make.with_copies([make.call(i) for i in make.ids(300)]),
         "reindex_runs": [make.run(run_id) for run_id in range(-120, 4)],
     }
+    late = [make.record() | {"update_id": i, "received_at": make.moment()} for i in make.ids(300)]
+    edits = [{}, {"state": "DRAFT"}, {"extra": None}, {"summary": "edited"}, {"anycompany": [None]}]
+    corrections = [
+        {
+            "correction_id": number,
+            "accountId": stored["_id"],
+            "version": stored["version"],
+            "esDocument": make.mostly(stored["_source"] | make.pick(edits)),
+        }
+        for number, stored in enumerate(make.random.choices(rows["resume_index"], k=90), -20)
+    ]
+    return rows | {"late_updates": make.with_copies(late), "account_corrections": corrections}
 
 
 def write_tables(folder: Path, like: Path, rows: dict[str, list[dict]]) -> None:

@@ -49,6 +49,8 @@ def as_on_a_cluster(settings):
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Folders of tables by name."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     root = Path(os.environ["TEST_DATA_DIR"])
     folders = {name: root / name for name in ("sf0.001", "sf0.01", "sf0.1")}
     for name, rows in {"awkward": awkward_rows(seed=1), "empty": {}}.items():

@@ -4,6 +4,9 @@ import json
 from pathlib import Path
 from uuid import uuid4
 
+from docferry.clients.offline import digest_vectors
+from docferry.clients.web import Response
+
 
 def journal(folder: Path):
     """A function that executors can call to note a value, and one that reads the notes back."""
@@ -26,3 +29,18 @@ def model_that(act):
         return [[account] for account in accounts]
 
     return lambda: model
+
+
+def model_transport(url, body, headers, timeout):
+    """Answer a `HostedModel` request in this process, with digest vectors."""
+    return Response(200, json.dumps(digest_vectors(json.loads(body)["resumes"]).tolist()))
+
+
+def bulk_transport(url, body, headers, timeout):
+    """Answer a `SearchService` request in this process. Keys that are multiples of 7 conflict."""
+    items = [
+        {operation: {"status": 201 if header["_id"] % 7 else 409}}
+        for line in body.splitlines()[::2]
+        for operation, header in json.loads(line).items()
+    ]
+    return Response(200, json.dumps({"items": items}))

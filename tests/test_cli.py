@@ -36,7 +36,10 @@ def test_reindexing_an_export_with_embedding(spark, tmp_path, run, declared):
     model = ["--index-mode", "WITH_EMBEDDING"]
     model += ["--model-factory", "docferry.clients.offline:DigestModel"]
     counts = {"selected": 3, "docs_indexed": 1, "version_conflicts": 1, "docs_failed": 1}
-    assert run("reindex", *declared, *model) == (0, {"result": "done", **counts})
+    report = {"result": "done", **counts, "model_failures": 0}
+    assert run("reindex", *declared, *model) == (0, report)
+    [stored] = tmp_path.glob("index-reports/*/counters-*.json")
+    assert json.loads(stored.read_text()) == report
 
     [document] = VersionedIndex(spark, str(tmp_path / "index")).read().collect()
     assert (document.version, len(document["_source"].resumeVector)) == (2, 16)
@@ -48,6 +51,35 @@ def test_upserting_without_a_schema(spark, tmp_path, run):
     assert (code, report["docs_indexed"], report["docs_failed"]) == (0, 3, 1)
     stored = by_key(UpsertIndex(spark, str(tmp_path / "index")).read(), "accountId")
     assert {key: row["version"] for key, row in stored.items()} == {1: 1, 4: 1}
+    [counted] = tmp_path.glob("index-reports/export-*.json")
+    assert json.loads(counted.read_text()) == {"lines_quarantined": 1}
+    [quarantine] = tmp_path.glob("index-reports/export-*/verdict=quarantined")
+    assert spark.read.parquet(str(quarantine)).first().bad_line == '{"record_id": 5, "acc'
+
+
+@pytest.mark.parametrize("versions", [("10", "9"), ("9", "10")])
+def test_quoted_versions_of_an_export_without_a_schema_compare_as_numbers(
+    spark, tmp_path, run, versions
+):
+    for version in versions:
+        made = [record(1, "7", version), record(2, 8, 1), record(3, 9, "soon"), record(4, 9, 1.5)]
+        (tmp_path / "export.json").write_text("\n".join(map(json.dumps, made)))
+        code, report = run("reindex", "--countries", "all")
+        assert (code, report["docs_failed"]) == (0, 2)
+    stored = VersionedIndex(spark, str(tmp_path / "index")).read()
+    assert sorted(stored.select("_id", "version").collect()) == [(7, 10), (8, 1)]
+
+
+@pytest.mark.parametrize(
+    "options",
+    [["reindex"], ["upsert", "--batch-size", "5"], ["upsert", "--connector-name", "colour=red"]],
+)
+def test_what_a_connector_cannot_do_is_a_bad_argument(spark, datasets, tmp_path, options):
+    source = ["--source", f"{datasets['sf0.001']}/accounts.parquet"]
+    target = ["--connector", "json", "--connector-option", f"path={tmp_path}/out"]
+    job = ["--states", "PUBLIC", "--countries", "US", "--reports", f"{tmp_path}/reports"]
+    assert main([*options, *source, *target, *job]) == 2
+    assert not list(tmp_path.iterdir())
 
 
 def test_records_without_an_id_are_ordered_by_their_content(tmp_path, run, declared):

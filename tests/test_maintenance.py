@@ -8,8 +8,9 @@ from docferry.functions.times import epoch_millis
 from docferry.operators.documents import versioned_actions
 from docferry.operators.embedding import Embedder
 from docferry.operators.selection import NestedSelection
-from docferry.plans import many_runs, rebuild, recovery
+from docferry.plans import many_runs, rebuild, recovery, repairs
 from docferry.plans.arguments import JobArguments, versioned_arguments
+from docferry.plans.backfill_windows import plan_windows
 from docferry.plans.reindex import reindex
 from docferry.plans.resumable import ResumableRun
 from docferry.queries.common import resume_index_copy, table
@@ -140,3 +141,41 @@ def test_a_redrive_changes_only_the_accounts_that_it_indexes(spark, datasets):
     written = recovery.redrive(results, source, index).filter(F.col("outcome") == "indexed")
     indexed = dict(written.select("_id", "version").collect())
     assert indexed and versions_in(index) == before | indexed
+
+
+def test_a_tombstone_holds_no_body_and_refuses_only_older_updates(spark, tmp_path):
+    index = VersionedIndex(spark, str(tmp_path / "index"), run="first")
+    visible = JobArguments(NestedSelection(VISIBLE))
+    reindex(numbered_records(spark, 3), visible, index)
+    hiding = records(spark, record(1, 1, 5, state="PRIVATE")).withColumn("update_id", F.lit(1))
+    purged = repairs.purge_leftovers(records(spark, record(0, 0)), hiding, index)
+    assert sorted(purged.select("account_id", "reason").collect()) == [(1, "hidden"), (2, "gone")]
+    assert versions_in(index) == {0: 1}
+    assert spark.read.parquet(*index.table.folders_in_use()).dropna(subset="_source").count() == 1
+
+    report = reindex(records(spark, record(1, 1, 5), record(2, 2, 2)), visible, index)
+    assert by_key(report.rejected, "_id")[1]["outcome"] == "conflict"
+    assert versions_in(index) == {0: 1, 2: 2}
+
+
+def test_a_repair_embeds_only_what_the_model_would_see_differently(spark, tmp_path):
+    note, calls = journal(tmp_path)
+    index, source = VersionedIndex(spark, str(tmp_path / "index")), numbered_records(spark, 3)
+    arguments = JobArguments(NestedSelection(VISIBLE), with_embedding=True)
+    reindex(source, arguments, index, lambda: lambda payloads: [[-1]] * len(payloads))
+    edits = record(1, 1, summary="text 1", country=None), record(2, 2, allJobDescs=["d"])
+    corrections = records(spark, *edits).withColumnRenamed("record_id", "correction_id")
+
+    repaired = repairs.repair_drift(source, corrections, index, Embedder(model_that(note)))
+    assert sorted(repaired.select("_id", "fields").collect()) == [(1, ["country"]), (2, ["summary"])]
+    bodies = {key: row["_source"] for key, row in by_key(index.read(), "_id").items()}
+    assert {key: body["resumeVector"] for key, body in bodies.items()} == {0: [-1], 1: [-1], 2: [2]}
+    assert bodies[1]["country"] is None and "allJobDescs" not in bodies[2] and calls() == [[2]]
+
+
+def test_the_stored_backfill_plan_holds_arguments_that_a_run_takes(spark, datasets, tmp_path):
+    accounts = table(spark, datasets["sf0.001"], "accounts")
+    plan_windows(accounts, NestedSelection(VISIBLE), 3, str(tmp_path / "plan"))
+    for window in spark.read.parquet(str(tmp_path / "plan")).collect():
+        selection = versioned_arguments(window.arguments.asDict()).selection
+        assert selection.apply(accounts).count() == window.n_selected > 0

@@ -1,6 +1,7 @@
 """Queries that may group or estimate as they like, checked against exact answers."""
 
 import json
+import math
 from collections import Counter, defaultdict
 
 import pytest
@@ -14,6 +15,7 @@ from docferry.queries.catalog import expected_sql
 from docferry.queries.documents import payloads
 from docferry.queries.embedding import model_calls
 from docferry.queries.health import reports
+from docferry.queries.indexing import maintenance, upserts
 from tests.helpers import by_key, rows_of, run_sql
 from tests.records import numbered_records
 
@@ -188,3 +190,39 @@ def test_failed_calls_are_reported_with_their_accounts_and_reason(spark):
         ([3], "malformed_response"),
         ([4], "wrong_vector_count"),
     ]
+
+
+def test_a_connector_gets_every_entry_once_in_well_filled_requests(spark, data):
+    entries = rows_of(upserts.upsert_through_connector(spark, data))
+    expected = run_sql(
+        "SELECT accountId, version, esDocument.summary FROM accounts"
+        " WHERE state IN ('PUBLIC', 'LIMITED') AND accountId IS NOT NULL",
+        data,
+    )
+    sent = Counter(tuple(row.values())[:3] for row in entries)
+    assert sent == Counter(tuple(row.values()) for row in expected.to_pylist())
+    requests = grouped(entries, "request_id")
+    assert all(len(request) <= 250 for request in requests)
+    assert all(sum(row["n_bytes"] for row in request) <= 5 * 2**20 for request in requests)
+    assert len(requests) <= 1 + 2 * len(entries) / 250
+
+
+def test_backfill_windows_hold_equal_shares_and_exact_counts(spark, data):
+    pairs = run_sql(
+        "SELECT [d FOR d IN [esDocument.lastModified, esDocument.jsLastAppliedDate]"
+        " IF d IS NOT NULL] FROM accounts WHERE esDocument.state IN ('PUBLIC', 'LIMITED')",
+        data,
+    )[0].to_pylist()
+    dated = [(min(dates), max(dates)) for dates in pairs if dates]
+    windows = sorted(maintenance.plan_backfill_windows(spark, data).collect())
+    assert [row.window_no for row in windows] == list(range(1, 13 if dated else 1))
+    for previous_end, row in zip([None, *(row.to_date for row in windows)], windows):
+        assert row.from_date == previous_end and (row.to_date is None) == (row.window_no == 12)
+        start = -math.inf if row.from_date is None else row.from_date
+        end = math.inf if row.to_date is None else row.to_date
+        assert row.n_due == sum(start <= last < end for _, last in dated)
+        assert row.n_selected == sum(last >= start and first < end for first, last in dated)
+        assert row.n_undated == len(pairs) - len(dated)
+        ranks = [n for n, last in enumerate(sorted(last for _, last in dated), 1) if last == end]
+        misses = [abs(rank - row.window_no * len(dated) / 12) for rank in ranks]
+        assert row.to_date is None or min(misses) <= 0.001 * len(dated) + 1

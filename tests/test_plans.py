@@ -3,14 +3,16 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from docferry.clients.offline import DigestModel
 from docferry.operators import versioning
-from docferry.operators.documents import versioned_actions
+from docferry.operators.documents import upsert_envelopes, versioned_actions
 from docferry.operators.embedding import Embedder, embed
 from docferry.operators.selection import NestedSelection, TopLevelSelection
+from docferry.operators.skew import probably_among
 from docferry.queries.catalog import all_queries
-from docferry.queries.common import table
+from docferry.queries.common import empty_index, table, upsert_index_copy
 from tests.helpers import plan_of
 
 QUERIES = all_queries()
@@ -100,3 +102,43 @@ def test_embedding_reads_only_the_fields_of_the_payload(accounts):
 def test_winners_are_reduced_before_the_shuffle(accounts):
     plan = plan_of(versioning.newest(versioned_actions(accounts, "record_id")))
     assert "partial_min_by" in plan and len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+
+
+def steps_above_scans(node, above=()):
+    """Each leaf of a physical plan, with the names of the steps from it up to the nearest join."""
+    children = [node.children().apply(number) for number in range(node.children().size())]
+    if not children:
+        yield node.toString(), above
+    for child in children:
+        steps = () if "Join" in node.nodeName() else (*above, node.nodeName())
+        yield from steps_above_scans(child, steps)
+
+
+@pytest.mark.parametrize("partitions", ["3", "8", "20"])
+def test_a_lookup_neither_shuffles_nor_sorts_the_index(
+    spark, datasets, accounts, settings, as_on_a_cluster, partitions
+):
+    index = upsert_index_copy(spark, datasets["sf0.001"])
+    load = upsert_envelopes(accounts, "record_id")
+    index.merge(load)
+    settings({"spark.sql.shuffle.partitions": partitions})
+    index.merge(load.filter("accountId % 2 = 0"))
+
+    found = index.table.lookup(load)
+    scans = steps_above_scans(found._jdf.queryExecution().executedPlan().initialPlan())
+    steps = [above for scan, above in scans if index.table.path in scan]
+    assert len(steps) == 2 and not {"Exchange", "Sort"} & {*steps[0], *steps[1]}
+    assert found.count() == load.select("accountId").dropna().distinct().count()
+
+
+def test_a_replay_moves_no_body_and_a_small_load_writes_only_its_changes(spark, accounts):
+    index, actions = empty_index(spark), versioned_actions(accounts, "record_id")
+    n_documents = index.merge(actions).count()
+    assert probably_among(actions, index.winners(actions).drop("error")).count() == 0
+
+    bumped = (F.col("_id") % 10 == 0).cast("bigint")
+    later = versioning.writable(actions).withColumn("version", F.col("version") + bumped)
+    n_changed = probably_among(later, index.winners(later).drop("error")).count()
+    index.merge(later)
+    stored = [spark.read.parquet(folder).count() for folder in index.table.folders_in_use()]
+    assert stored == [n_documents, n_changed] and 0 < n_changed < n_documents / 4

@@ -3,10 +3,12 @@ import json
 import time
 import urllib.error
 import urllib.request
+from functools import partial
 
 import pytest
 from pyspark.errors import PythonException
 
+from docferry.clients.connectors import SETTING_NAMES, Connector, WriteSettings
 from docferry.clients.offline import DigestModel
 from docferry.clients.protocols import BulkAction, BulkAnswer, ModelRefusal, Retry
 from docferry.clients.web import (
@@ -24,10 +26,10 @@ from docferry.operators.selection import NestedSelection, TopLevelSelection
 from docferry.plans.arguments import JobArguments
 from docferry.plans.reindex import reindex, reindex_by_upsert
 from docferry.sinks.remote_indexes import ConnectorIndex, ServiceIndex
-from docferry.sinks.target import RunReport
+from docferry.sinks.target import RunReport, StrictWriteAborted
 from tests.helpers import by_key, rows_of
 from tests.records import numbered_records, record, records
-from tests.services import journal
+from tests.services import bulk_transport, journal, model_transport
 
 NESTED, TOP_LEVEL = NestedSelection(("PUBLIC",)), TopLevelSelection(("PUBLIC",))
 
@@ -127,8 +129,8 @@ def test_a_connector_gets_flat_rows_or_envelopes(spark, tmp_path):
 
     def written(job, arguments, name):
         path = str(tmp_path / name)
-        report = job(rows, arguments, ConnectorIndex("json", {"path": path}, f"{path}-reports"))
-        assert report == RunReport("done", 1, docs_indexed=1)
+        index = ConnectorIndex(Connector.data_source("json"), {"path": path}, f"{path}-reports")
+        assert job(rows, arguments, index) == RunReport("done", 1, docs_indexed=1)
         return rows_of(spark.read.json(path))
 
     body = {"accountId": 9, "state": "PUBLIC", "country": "US"}
@@ -138,6 +140,56 @@ def test_a_connector_gets_flat_rows_or_envelopes(spark, tmp_path):
     assert enveloped == [{"accountId": 1, "version": 3, "doc": body}]
 
 
+@pytest.mark.parametrize("kind", ["service", "connector"])
+@pytest.mark.parametrize("offender", [record(9, None), record(9, 5, -1), record(9, 1)])
+def test_a_strict_write_aborts_before_any_row_leaves(spark, tmp_path, kind, offender):
+    service, calls = scripted_service(tmp_path)
+    never = Connector(lambda rows, options: pytest.fail("rows have left"))
+    index = service if kind == "service" else ConnectorIndex(never, {}, str(tmp_path / "reports"))
+    rows = records(spark, record(1, 1), record(2, 2), offender)
+    with pytest.raises(StrictWriteAborted) as abort:
+        reindex(rows, JobArguments(NESTED, mode="fragile"), index)
+    assert list(by_key(abort.value.report.rejected, "sequence")) == [9] and not calls()
+
+
+@pytest.mark.parametrize(("batch_size", "max_entries"), [(None, "1000"), (250, "250")])
+def test_a_connector_is_handed_the_settings_under_its_own_names(
+    spark, tmp_path, batch_size, max_entries
+):
+    handed, names = {}, {setting: f"x.{setting}" for setting in SETTING_NAMES}
+    connector = Connector(lambda rows, options: handed.update(options), names)
+    index = ConnectorIndex(connector, {"host": "h"}, str(tmp_path), WriteSettings("resumes"))
+    rows = records(spark, record(1, 1), record(2, None))
+    report = reindex_by_upsert(rows, JobArguments(TOP_LEVEL, batch_size=batch_size), index)
+    assert list(by_key(report.rejected, "sequence")) == [2]
+    assert handed == {
+        "host": "h",
+        "x.target": "resumes",
+        "x.operation": "upsert",
+        "x.id_field": "accountId",
+        "x.max_entries": max_entries,
+        "x.max_bytes": "5242880",
+        "x.retries": "5",
+        "x.retry_wait": "10s",
+    }
+
+
+def test_a_connector_error_is_logged_and_fails_the_job(spark, tmp_path, caplog):
+    index = ConnectorIndex(Connector.data_source("no_such_source"), {}, str(tmp_path))
+    with pytest.raises(Exception, match="no_such_source"):
+        reindex_by_upsert(numbered_records(spark, 1), JobArguments(TOP_LEVEL), index)
+    assert "the run failed" in caplog.text
+
+
+def test_the_http_clients_carry_a_whole_run(spark, tmp_path):
+    model = partial(HostedModel, Endpoint("test:", transport=model_transport))
+    service = partial(SearchService, Endpoint("test:", transport=bulk_transport))
+    index = ServiceIndex("resumes", BulkWriter(service), str(tmp_path))
+    arguments = JobArguments(NESTED, with_embedding=True)
+    report = reindex(numbered_records(spark, 210), arguments, index, model)
+    assert report == RunReport("done", 210, docs_indexed=180, version_conflicts=30)
+
+
 def endpoint(responses, lifetime=3600):
     """An endpoint that gives these responses in turn, and the list of what it is sent."""
     sent, replies, numbers = [], iter(responses), iter(range(100))
@@ -189,15 +241,23 @@ def test_model_responses_map_to_errors(response, error):
 def test_the_service_client_reads_an_answer_per_action():
     conflict = {"status": 409, "error": {"type": "conflict", "reason": "older"}}
     items = json.dumps({"items": [{"index": {"status": 201}}, {"update": conflict}]})
-    place, sent = endpoint([(200, items), (413, "large")])
+    place, sent = endpoint([(200, items), (400, "bad")])
     service = SearchService(place)
     actions = [BulkAction(1, 1, 1, "a\n"), BulkAction(2, 2, 1, "b\n")]
 
     assert service(actions) == [BulkAnswer(201), BulkAnswer(409, "conflict: older")]
-    assert service(actions) == [BulkAnswer(413, "request_refused: large")] * 2
+    assert service(actions) == [BulkAnswer(400, "request_refused: bad")] * 2
     assert sent[0][1] == "a\nb\n"
 
 
+def test_a_request_that_is_too_large_is_halved():
+    large, taken = (413, "large"), (200, json.dumps({"items": [{"index": {"status": 201}}]}))
+    place, sent = endpoint([large, taken, large, large, taken])
+    answers = SearchService(place)([BulkAction(1, 1, 1, text) for text in "abc"])
+    assert [answer.status for answer in answers] == [201, 413, 201]
+    assert [body for _, body in sent] == ["abc", "a", "bc", "b", "c"]
+
+
 def test_http_errors_become_responses_and_network_errors_are_transient(monkeypatch):
     throttled = urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"x"))
     errors = [urllib.error.URLError("no route"), throttled]

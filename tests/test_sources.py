@@ -8,7 +8,7 @@ from docferry.sources.collection import (
     schema_from_file,
     schema_from_table,
 )
-from docferry.sources.json_lines import ingest_export, read_inferred
+from docferry.sources.json_lines import conform_lines, ingest_export, read_inferred, read_lines
 from tests.helpers import by_key
 
 SCHEMA = """id bigint, n int, at timestamp_ntz,
@@ -87,6 +87,24 @@ def test_an_object_that_repeats_a_key_keeps_its_row_and_its_fields(spark, tmp_pa
     assert (counts["id"], counts["x"], counts["esDocument.headline"]) == (3, 1, 1)
 
 
+def test_known_types_stay_and_unknown_fields_are_added(spark, tmp_path):
+    lines = [
+        '{"id": "1", "n": 3, "doc": {"tags": "alone", "Tags": 1, "new": {}}}',
+        '{"id": 2, "doc": {"tags": [1, {"a": null}], "more": {"k": 2}}, "at": "2024-01-02T03:04"}',
+        '{"id": 3, "n": 3000000000}',
+        '{"id": 4, "doc": {"tags": {}}}',
+        '{"id": 5, "at": "last week"}',
+    ]
+    source = read_lines(spark, export(tmp_path / "in", lines))
+    conform_lines(source, StructType.fromDDL(SCHEMA)).write.parquet(str(tmp_path / "out"))
+    found = by_key(spark.read.parquet(str(tmp_path / "out")).select("record.*"), "id")
+
+    assert found[1]["doc"] == {"tags": ["alone"], "more": None, "Tags_2": 1, "new": "{}"}
+    assert (found[2]["doc"]["tags"], found[2]["doc"]["more"]) == (["1", '{"a":null}'], {"k": "2"})
+    reasons = {key: row["_misfit"] for key, row in found.items() if row["_misfit"]}
+    assert reasons == {3: "wrong_type: $.n", 4: "wrong_type: $.doc.tags", 5: "wrong_type: $.at"}
+
+
 @pytest.mark.parametrize("source_format", ["parquet", "json", "orc"])
 def test_a_stored_schema_drops_and_fills_fields(spark, tmp_path, source_format):
     path = str(tmp_path / "in")

@@ -3,6 +3,7 @@ from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from docferry.clients.offline import DigestModel
 from docferry.operators import versioning
@@ -12,7 +13,7 @@ from docferry.plans.arguments import InvalidArguments, JobArguments
 from docferry.plans.reindex import reindex, reindex_by_upsert
 from docferry.sinks.keyed_table import MissingTable
 from docferry.sinks.table_indexes import UpsertIndex, VersionedIndex
-from docferry.sinks.target import RunReport, StrictWriteAborted
+from docferry.sinks.target import RunReport, StrictWriteAborted, UnsupportedWrite
 from docferry.workspace import scratch_path
 from tests.helpers import by_key
 from tests.records import frame, record, records, stored_index
@@ -222,3 +223,27 @@ def test_tracked_upserts_do_not_depend_on_how_they_are_delivered(spark, sent, ra
     stored = by_key(index.read(), "accountId")
     found = {key: {"version": row["version"], "doc": row["doc"]} for key, row in stored.items()}
     assert overlaid({}, found) == expected
+
+
+@pytest.mark.parametrize("dtype", ["string", "double"])
+def test_versions_of_another_type_compare_as_whole_numbers(spark, index, dtype):
+    versions = F.lit(["9", "10", "10.5"])[F.col("record_id")].cast(dtype)
+    load = records(spark, *[record(n, 1) for n in range(3)]).withColumn("version", versions)
+    assert reindex(load, TOLERANT, index) == RunReport("done", 3, 1, 1, 1)
+    assert by_key(index.read(), "_id")[1]["version"] == 10
+
+
+def test_keys_of_another_type_are_refused(spark, index):
+    load = records(spark, record(1, 1, 9)).withColumn("accountId", F.lit("01"))
+    with pytest.raises(UnsupportedWrite, match="bigint keys"):
+        reindex(load, TOLERANT, index)
+    assert not index.table.has_commits()
+
+
+def test_a_model_outage_shows_in_the_report_of_an_upsert(spark, tmp_path):
+    index = UpsertIndex(spark, str(tmp_path / "index"))
+    load = records(spark, record(1, 1), record(2, 2), record(3, None))
+    arguments = JobArguments(UPSERT.selection, with_embedding=True)
+    report = reindex_by_upsert(load, arguments, index, lambda: lambda payloads: [])
+    assert report == RunReport("done", 3, docs_indexed=2, docs_failed=1, model_failures=2)
+    assert sorted(by_key(report.unembedded, "accountId")) == [1, 2]
