@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from docferry.functions.vectors import has_dimensions, has_direction, is_usable,
 from docferry.layout import VECTOR
 from docferry.operators.nearest_mean import label_means, predict_labels
 
-log = logging.getLogger(__name__)
-
 _STORED_VECTOR = f"_source.{VECTOR}"
 
 
@@ -51,9 +47,9 @@ def usable_points(index: DataFrame, dimensions: int, *more: Column) -> DataFrame
 
 
 def predicted_occupations(index: DataFrame, dimensions: int, test_every: int = 5) -> DataFrame:
-    """Learn each document's first occupation from its vector, and log the held-out accuracy.
+    """Learn each document's first occupation from its vector.
 
-    An accuracy near chance means that vectors carry no meaning or sit on the wrong documents.
+    A held-out accuracy near chance means that vectors carry no meaning or sit on wrong documents.
     Labelled documents whose id is a multiple of `test_every` are held out. All get a prediction.
     """
     first_occupation = F.get("_source.allAttrs.occupations.label", 0)
@@ -65,9 +61,7 @@ def predicted_occupations(index: DataFrame, dimensions: int, test_every: int = 5
     label = F.nullif(first_occupation, F.lit("")).alias("label")
     documents = usable_points(index, dimensions, label).withColumn("role", role)
     means = label_means(documents.filter(F.col("role") == "train"), dimensions)
-    predictions = predict_labels(documents, means).select("id", "role", "label", "predicted")
-    log.info("accuracy on the held-out documents: %s", held_out_accuracy(predictions))
-    return predictions
+    return predict_labels(documents, means).select("id", "role", "label", "predicted")
 
 
 def held_out_accuracy(predictions: DataFrame) -> float | None:

@@ -1,201 +1,213 @@
-"""Approximate nearest neighbors by cosine for every point, through an inverted file.
+"""Approximate nearest neighbors by cosine for every point, in near-linear time.
 
-The sphere is divided into about sqrt(n) cells. Each point is a member of its nearest cell, and is
-compared with all members of its nearest few. How many cells that takes depends on the data, so it
-is measured: a sample of points gets exact neighbors, and enough cells are searched to find the
-wanted share of those.
+Every step sorts the points by some key and compares them within blocks of a fixed size. At first
+the keys are places on several randomly turned and shifted Z-order curves (Zhang, Li and Jestes,
+2012). Each further round also files every point under its best neighbors so far, since points that
+share a neighbor tend to be neighbors themselves (Dong, Charikar and Li, 2011).
+
+A round costs the same per point at any size. Nothing that grows with the data is collected or
+broadcast, and sorting by range spreads any crowd of equal vectors over many tasks.
 """
 
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docferry.operators.geometry import (
-    GroupTotals,
-    group_totals,
-    sample_points,
-    to_lists,
-    unit_matrix,
-    unit_rows,
-)
-from docferry.workspace import materialize
+from docferry.operators.geometry import sample_points, to_lists, unit_matrix
+from docferry.workspace import materialize, ship_package
 
 log = logging.getLogger(__name__)
 
-# This bounds all that is collected or broadcast. Beyond it cells grow, and are split into blocks.
-_MAX_CELLS = 262_144
-_CALIBRATION_POINTS = 400
+_KEY_BITS = 192
 # Similarities are computed in slabs of about this many, which fit into a processor cache.
 _SLAB = 1 << 18
+_LISTS = "id bigint, ids array<bigint>, similarities array<double>"
 
 
-def nearest_neighbors(
-    points: DataFrame, k: int, recall: float = 0.96, block_size: int = 20_000
-) -> DataFrame:
-    """`id`, `rank`, `neighbor_id` and `similarity` of each point's `k` nearest others.
+class NeighborSearch(NamedTuple):
+    """`id`, `rank`, `neighbor_id` and `similarity`, with what the search achieved and cost."""
+
+    neighbors: DataFrame
+    measured_recall: float
+    comparisons_per_point: int
 
-    A point gets all others if there are fewer. Similarities are exact, and ties go to the lowest
-    id. About `recall` of the true neighbors are found. No task holds much more than `block_size`
-    points on either side of a comparison.
+
+def nearest_neighbors(
+    points: DataFrame,
+    k: int,
+    recall: float = 0.95,
+    calibration_points: int = 400,
+    curves: int = 8,
+    block_size: int = 512,
+    max_rounds: int = 30,
+) -> NeighborSearch:
+    """Each point's `k` nearest others, or all others if there are fewer.
+
+    Similarities are exact, and ties go to the lowest id. A sample of `calibration_points` is
+    searched exactly against all points. It only decides when to stop: rounds are added until it has
+    `recall` of its true neighbors. A point meets `block_size` others on each of the `curves`.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")
-    points = materialize(points, "points")
+    ship_package(points.sparkSession)
+    points = materialize(points.select("id", "vector"), "points")
     total = points.count()
     if total < 2:
-        schema = "id bigint, rank int, neighbor_id bigint, similarity double"
-        return points.sparkSession.createDataFrame([], schema)
-
-    n_cells = min(math.isqrt(total), _MAX_CELLS)
-    sample = sample_points(points, n_cells + _CALIBRATION_POINTS, total)
-    centers = _cell_centers(points, unit_matrix(sample["vector"][:n_cells]), k + 1)
-    n_probes = _probes_needed(points, centers, sample[n_cells:], k, recall)
-    log.info("searching %d of %d cells for each of %d points", n_probes, len(centers), total)
-
-    def search(block: pa.Table) -> pa.Table:
-        return _search_block(block, k)
-
-    found = (
-        _blocks(_cell_entries(points, centers, n_probes, k), block_size)
-        .groupBy("cell", "member_block", "seeker_block")
-        .applyInArrow(search, "id bigint, found array<struct<negated: double, id: bigint>>")
-    )
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
-    return (
-        found.groupBy("id")
-        .agg(best.alias("best"))
-        .select("id", F.posexplode("best").alias("position", "neighbor"))
-        .select(
-            "id",
-            (F.col("position") + 1).alias("rank"),
-            F.col("neighbor.id").alias("neighbor_id"),
-            (-F.col("neighbor.negated")).alias("similarity"),
-        )
-    )
-
-
-def _most_similar(seekers: np.ndarray, members: np.ndarray, k: int) -> np.ndarray:
-    """For each seeker the row numbers of its `k` most similar members, best and lowest first."""
-    best = np.empty((len(seekers), min(k, len(members))), dtype=np.int32)
-    step = max(1, _SLAB // len(members))
-    for start in range(0, len(seekers), step):
-        scores = seekers[start : start + step] @ members.T
-        for place in range(best.shape[1]):
-            winners = best[start : start + step, place] = scores.argmax(axis=1)
-            scores[np.arange(len(scores)), winners] = -np.inf
-    return best
-
-
-def _cell_totals(points: DataFrame, centers: np.ndarray) -> GroupTotals:
-    shared = points.sparkSession.sparkContext.broadcast(centers)
-    return group_totals(
-        points, lambda units: _most_similar(units, shared.value, 1)[:, 0], centers.shape[1]
+        return NeighborSearch(_ranked(points.sparkSession.createDataFrame([], _LISTS), k), 1.0, 0)
+
+    k, width = min(k, total - 1), min(3 * k, total - 1)
+    on_curve, in_group = min(max(block_size, 4 * width), total), min(4 * width, total)
+    sample = sample_points(points, calibration_points, total)
+    bars = _kth_similarities(points, sample, k)
+
+    def along_curves(numbers: range) -> DataFrame:
+        entries = points.withColumn("key", F.explode(_curve_keys(numbers)("vector")))
+        return _compare_in_order(entries, total * len(numbers), on_curve, width)
+
+    found, comparisons = along_curves(range(curves)), curves * on_curve
+    for curve in range(curves, curves + max_rounds):
+        lists = materialize(_merge_lists(found, width), "neighbors")
+        neighbors = _ranked(lists, k)
+        checked = neighbors.filter(F.expr(f"id IN ({', '.join(map(str, bars))})")).collect()
+        measured = sum(row.similarity >= bars[row.id] - 1e-6 for row in checked) / (k * len(bars))
+        log.info("recall is %.3f after %d comparisons per point", measured, comparisons)
+        if measured >= recall:
+            return NeighborSearch(neighbors, measured, comparisons)
+
+        hubs = F.explode(F.array_append("ids", F.col("id"))).alias("key")
+        entries = points.join(lists, "id").select("id", "vector", hubs)
+        shared = _compare_in_order(entries, total * (width + 1), in_group, width)
+        found = lists.union(shared).union(along_curves(range(curve, curve + 1)))
+        comparisons += (width + 1) * in_group + on_curve
+    raise RuntimeError(f"recall is still {measured:.3f} after {max_rounds} rounds")
+
+
+def _ranked(lists: DataFrame, k: int) -> DataFrame:
+    best = F.posexplode(F.slice(F.arrays_zip("ids", "similarities"), 1, k))
+    return lists.select("id", best.alias("position", "neighbor")).select(
+        "id",
+        (F.col("position") + 1).alias("rank"),
+        F.col("neighbor.ids").alias("neighbor_id"),
+        F.col("neighbor.similarities").alias("similarity"),
     )
 
 
-def _cell_centers(points: DataFrame, seeds: np.ndarray, min_size: int) -> np.ndarray:
-    """Move each seed to the middle of its points, and keep the cells of at least `min_size`."""
-    first = _cell_totals(points, seeds)
-    cancels_out = ~first.sums.any(axis=1, keepdims=True)
-    centers = unit_rows(np.where(cancels_out, seeds[first.groups], first.sums))
-    second = _cell_totals(points, centers)
-    return centers[second.groups[second.sizes >= min(min_size, second.sizes.max())]]
+def _take_best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's highest scores, the lowest column first on a tie."""
+    rows, columns, values = np.arange(len(scores)), [], []
+    for _ in range(count):
+        columns.append(scores.argmax(axis=1))
+        values.append(scores[rows, columns[-1]])
+        scores[rows, columns[-1]] = -np.inf
+    return np.column_stack(columns), np.column_stack(values)
 
 
-def _probes_needed(
-    points: DataFrame, centers: np.ndarray, sample: pa.Table, k: int, recall: float
-) -> int:
-    """How many cells the sample points must search to find `recall` of their true neighbors."""
+def _kth_similarities(points: DataFrame, sample: pa.Table, k: int) -> dict[int, float]:
+    """By id, the similarity of each sample point to its true `k`th nearest other."""
     sample_ids, seekers = sample["id"].to_numpy(), unit_matrix(sample["vector"])
 
     def exact_search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks:
-            members = unit_matrix(block["vector"])
-            best = _most_similar(seekers, members, k + 1)
-            seeker, place = np.nonzero(block["id"].to_numpy()[best] != sample_ids[:, None])
-            hits = best[seeker, place]
-            similarity = np.einsum("ij,ij->i", seekers[seeker], members[hits])
-            vectors = block["vector"].take(hits)
-            yield pa.record_batch({"seeker": seeker, "similarity": similarity, "vector": vectors})
-
-    vector_type = points.schema["vector"].dataType.simpleString()
-    place = F.row_number().over(Window.partitionBy("seeker").orderBy(F.desc("similarity")))
-    truth = (
-        points.mapInArrow(exact_search, f"seeker bigint, similarity double, vector {vector_type}")
-        .withColumn("place", place)
-        .filter(F.col("place") <= k)
-        .toArrow()
-    )
-    homes = _most_similar(unit_matrix(truth["vector"]), centers, 1)[:, 0]
-    needed = []
-    for seeker, home in zip(truth["seeker"].to_numpy(), homes):
-        scores = centers @ seekers[seeker]
-        needed.append((scores >= scores[home]).sum())
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _cell_entries(points: DataFrame, centers: np.ndarray, n_probes: int, k: int) -> DataFrame:
-    """Each point as a seeker in each cell that it searches, and as a member of the nearest.
-
-    Of identical vectors only the `k` + 1 lowest ids become members. That loses nothing: ties go to
-    the lowest id, so the others are nobody's neighbor.
-    """
-    shared = points.sparkSession.sparkContext.broadcast(centers)
-
-    @F.arrow_udf("array<int>")
-    def nearest_cells(vectors: pa.Array) -> pa.Array:
-        return to_lists(_most_similar(unit_matrix(vectors), shared.value, n_probes))
-
-    placed = materialize(points.withColumn("cells", nearest_cells("vector")), "cells")
-    copy_number = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    members = (
-        placed.withColumn("copy", copy_number)
-        .filter(F.col("copy") <= k + 1)
-        .select("id", "vector", F.col("cells")[0].alias("cell"), F.lit(True).alias("is_member"))
-    )
-    return members.union(placed.select("id", "vector", F.explode("cells"), F.lit(False)))
-
-
-def _blocks(entries: DataFrame, block_size: int) -> DataFrame:
-    """Split each cell into a grid of blocks in which every seeker meets every member once."""
-    is_member = F.col("is_member")
-    sides = {"member": is_member, "seeker": ~is_member}
-    grids = entries.groupBy("cell").agg(
-        *[
-            F.floor(F.count_if(is_side) / block_size).alias(f"last_{side}_block")
-            for side, is_side in sides.items()
-        ]
-    )
-    blocks = entries.join(F.broadcast(grids), "cell")
-    for side, is_side in sides.items():
-        last = F.col(f"last_{side}_block")
-        own = F.array(F.pmod(F.xxhash64("id"), last + 1))
-        numbers = F.when(is_side, own).otherwise(F.sequence(F.lit(0), last))
-        blocks = blocks.withColumn(f"{side}_block", F.explode(numbers)).drop(last)
-    return blocks
-
-
-def _search_block(block: pa.Table, k: int) -> pa.Table:
-    """Each seeker's best members, as negated similarity and id so that they sort best first."""
-    is_member = block["is_member"].to_numpy()
-    ids, units = block["id"].to_numpy(), unit_matrix(block["vector"])
-    members = np.flatnonzero(is_member)[np.argsort(ids[is_member])]
-    seekers = np.flatnonzero(~is_member & is_member.any())
-    hits = np.empty((0, 0), dtype=np.int64)
-    if len(seekers):
-        rough = units.astype(np.float32)
-        hits = members[_most_similar(rough[seekers], rough[members], k + 1)]
-
-    similarity = np.einsum("ij,ikj->ik", units[seekers], units[hits]).round(12)
-    is_other = ids[hits] != ids[seekers, None]
-    fields = [-similarity[is_other], ids[hits][is_other]]
-    found = pa.StructArray.from_arrays(fields, ["negated", "id"])
-    offsets = np.concatenate([[0], is_other.sum(axis=1).cumsum()]).astype(np.int32)
-    return pa.table({"id": ids[seekers], "found": pa.ListArray.from_arrays(offsets, found)})
+            scores = seekers @ unit_matrix(block["vector"]).T
+            scores[sample_ids[:, None] == block["id"].to_numpy()] = -np.inf
+            _, best = _take_best(scores, k)
+            yield pa.record_batch({"id": sample_ids.repeat(k), "similarity": best.ravel()})
+
+    place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity")))
+    found = points.mapInArrow(exact_search, "id bigint, similarity double")
+    return dict(found.withColumn("place", place).filter(F.col("place") == k).drop("place").collect())
+
+
+def _curve_keys(curves: range):
+    """A function from a vector to its place on each curve, as bytes that sort in that order."""
+
+    @F.arrow_udf("array<binary>")
+    def keys(vectors: pa.Array) -> pa.Array:
+        units = unit_matrix(vectors)
+        n_axes = min(units.shape[1], _KEY_BITS)
+        places = []
+        for curve in curves:
+            random = np.random.default_rng(curve)
+            axes, _ = np.linalg.qr(random.standard_normal((units.shape[1], n_axes)))
+            cells = ((units @ axes / 2 + random.random(n_axes)) % 1 * 65535).astype(">u2")
+            bits = np.unpackbits(cells[..., None].view(np.uint8), axis=2)[..., : _KEY_BITS // n_axes]
+            interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(len(units), -1), axis=1)
+            places.append(np.insert(interleaved, 0, curve % 256, axis=1))
+        table = np.stack(places, axis=1)
+        buffers = [None, pa.py_buffer(table.tobytes())]
+        flat = pa.Array.from_buffers(pa.binary(table.shape[2]), len(units) * len(curves), buffers)
+        offsets = np.arange(len(units) + 1, dtype=np.int32) * len(curves)
+        return pa.ListArray.from_arrays(offsets, flat.cast(pa.binary()))
+
+    return keys
+
+
+def _compare_in_order(entries: DataFrame, n_entries: int, size: int, width: int) -> DataFrame:
+    """Sort by `key`, and give each entry its `width` best in a block of `size` consecutive ones."""
+    step = max(1, _SLAB // size**2) * size
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = batch if held is None else pa.concat_batches([held, batch])
+            while len(held) >= step + size:
+                yield _compare_blocks(held[:step], size, width)
+                held = held[step:]
+        if held is not None:
+            yield _compare_blocks(held, min(size, len(held)), width)
+
+    most_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = entries.repartitionByRange(min(most_tasks, 1 + n_entries // (8 * size)), "key", "id")
+    return ranged.sortWithinPartitions("key", "id").drop("key").mapInArrow(compare, _LISTS)
+
+
+def _compare_blocks(entries: pa.RecordBatch, size: int, width: int) -> pa.RecordBatch:
+    """The last block reaches back to be full. A point that is twice in a block counts once."""
+    ids, units = entries["id"].to_numpy(), unit_matrix(entries["vector"])
+    blocks = np.minimum(np.arange(0, len(ids), size), len(ids) - size)[:, None] + np.arange(size)
+    blocks = np.take_along_axis(blocks, ids[blocks].argsort(axis=1), axis=1)
+    is_first = np.insert(ids[blocks[:, 1:]] != ids[blocks[:, :-1]], 0, True, axis=1)
+
+    rough = units.astype(np.float32)[blocks]
+    scores = rough @ rough.transpose(0, 2, 1).copy()
+    scores.transpose(0, 2, 1)[~is_first] = -np.inf
+    scores[:, np.arange(size), np.arange(size)] = -np.inf
+    columns, best = _take_best(scores[is_first], width)
+
+    seekers, hits = blocks[is_first], blocks[np.nonzero(is_first)[0][:, None], columns]
+    exact = np.einsum("ij,ikj->ik", units[seekers], units[hits]).round(12)
+    return _as_lists(ids[seekers], ids[hits], np.where(best > -np.inf, exact, -np.inf))
+
+
+def _as_lists(ids: np.ndarray, others: np.ndarray, similarities: np.ndarray) -> pa.RecordBatch:
+    columns = {"id": ids, "ids": to_lists(others), "similarities": to_lists(similarities)}
+    return pa.record_batch(columns)
+
+
+def _merge_lists(found: DataFrame, width: int) -> DataFrame:
+    """Each point's `width` best distinct neighbors. It has one list for each block it was in."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch["ids"].value_lengths().to_numpy()
+            is_given = np.arange(lengths.max()) < lengths[:, None]
+            ids, scores = np.zeros(is_given.shape, np.int64), np.full(is_given.shape, -np.inf)
+            ids[is_given] = batch["ids"].flatten().to_numpy()
+            scores[is_given] = batch["similarities"].flatten().to_numpy()
+
+            order = np.lexsort((-scores, ids))
+            ids, scores = (np.take_along_axis(values, order, axis=1) for values in (ids, scores))
+            scores[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
+            columns, best = _take_best(scores, width)
+            yield _as_lists(batch["id"], np.take_along_axis(ids, columns, axis=1), best)
+
+    lists = found.groupBy("id").agg(F.collect_list(F.struct("ids", "similarities")).alias("all"))
+    joined = [F.flatten(f"all.{name}").alias(name) for name in ("ids", "similarities")]
+    return lists.select("id", *joined).mapInArrow(merge, _LISTS)

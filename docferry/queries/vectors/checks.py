@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docferry import files
 from docferry.audits import vectors
 from docferry.layout import DIMENSIONS
 from docferry.operators.clustering import cluster_points
 from docferry.operators.neighbors import nearest_neighbors
 from docferry.queries.common import table
+from docferry.workspace import scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -24,19 +26,27 @@ def vector_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_resumes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview vector search: give the five most similar resumes for every embedded resume."""
     points = vectors.usable_points(table(spark, data_dir, "resume_index"), DIMENSIONS)
-    return nearest_neighbors(points, k=5).withColumnRenamed("id", "account_id")
+    neighbors, recall, comparisons = nearest_neighbors(points, k=5)
+    _save_report(spark, "search", {"measured_recall": recall, "comparisons_per_point": comparisons})
+    return neighbors.withColumnRenamed("id", "account_id")
 
 
 def cluster_resume_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the indexed vectors into twelve clusters, and log the size and mean of each."""
+    """Group the indexed vectors into twelve clusters, and store the size and mean of each."""
     points = vectors.usable_points(table(spark, data_dir, "resume_index"), DIMENSIONS)
     clustering = cluster_points(points, k=12)
-    for number, (size, mean) in enumerate(zip(clustering.sizes, clustering.means)):
-        log.info("cluster %d has %d documents and the mean %s", number, size, mean)
+    _save_report(spark, "clusters", {"sizes": clustering.sizes, "means": clustering.means})
     return clustering.members.select(F.col("id").alias("account_id"), "cluster_id", "distance")
 
 
 def occupation_from_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each resume's first occupation from its vector, as a check on the vectors."""
     predictions = vectors.predicted_occupations(table(spark, data_dir, "resume_index"), DIMENSIONS)
+    _save_report(spark, "accuracy", {"held_out_accuracy": vectors.held_out_accuracy(predictions)})
     return predictions.withColumnRenamed("id", "account_id")
+
+
+def _save_report(spark: SparkSession, name: str, figures: dict) -> None:
+    path = f"{scratch_path(spark, 'reports')}/{name}.json"
+    files.publish_json(spark, path, figures)
+    log.info("%s holds %s", path, figures)

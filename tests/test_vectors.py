@@ -90,18 +90,20 @@ def test_the_queries(spark, datasets, name):
 @pytest.mark.parametrize("shape", SHAPES)
 def test_neighbors(spark, shape):
     points, units = as_points(spark, SHAPES[shape])
-    check_neighbors(nearest_neighbors(points, 5), units)
+    check_neighbors(nearest_neighbors(points, 5).neighbors, units)
 
 
-def test_splitting_cells_into_blocks_loses_no_neighbor(spark, as_on_a_cluster):
-    points, _ = as_points(spark, np.vstack([NOISE[:300], NOISE[:20], np.tile(NOISE[0], (100, 1))]))
-    split = nearest_neighbors(points, 5, block_size=12)
-    assert sorted(split.collect()) == sorted(nearest_neighbors(points, 5).collect())
+def test_further_rounds_make_up_for_small_blocks(spark, as_on_a_cluster):
+    matrix = np.vstack([NOISE[:600], NOISE[:20], np.tile(NOISE[0], (300, 1))])
+    points, units = as_points(spark, matrix)
+    search = nearest_neighbors(points, 5, curves=2, block_size=60)
+    check_neighbors(search.neighbors, units)
+    assert search.comparisons_per_point > 2 * 60
 
 
 def test_among_equal_vectors_the_lowest_ids_are_the_neighbors(spark):
     points, units = as_points(spark, np.tile(NOISE[0], (50, 1)))
-    found = nearest_neighbors(points, 5).filter(F.col("id") == max(units))
+    found = nearest_neighbors(points, 5).neighbors.filter(F.col("id") == max(units))
     assert [row.neighbor_id for row in sorted(found.collect())] == sorted(units)[:5]
 
 
