@@ -37,5 +37,5 @@ def _submodules(package: ModuleType) -> list[ModuleType]:
 def expected_sql(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result, or None if the result is not fixed."""
     package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{query.__name__}.sql"
-    return statement.read_text(encoding="utf-8") if statement.is_file() else None
+    statement = package and resources.files(package) / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement and statement.is_file() else None
