@@ -48,11 +48,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's `token_ids`, their number, and whether they decode to its text again."""
     tokenizer, ids = standard_tokenizer(spark), F.col("token_ids")
-    return tokenizer.encode(docs.select(ID, TEXT)).select(
+    return tokenizer.round_trip(docs.select(ID, TEXT)).select(
         ID,
         ids,
         F.size(ids).cast("long").alias("n_tokens"),
-        (tokenizer.decode(ids) == whole_text()).alias("round_trip"),
+        (F.col("decoded") == whole_text()).alias("round_trip"),
     )
 
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import marshal
 import math
 from array import array
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Hashable, Iterable, Iterator, Sequence
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +31,8 @@ from docferry.workspace import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _DECODE_CHUNK = 1 << 16
+# The last marshal format in which equal values always give equal bytes.
+_WITHOUT_REFERENCES = 2
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -83,6 +87,18 @@ class Merges:
 Guess = tuple[tuple[int, ...], bytes]
 
 
+class _Numbering(list):
+    """Distinct values in the order of their arrival."""
+
+    def __init__(self) -> None:
+        self._numbers: dict = {}
+
+    def number(self, value: Hashable) -> int:
+        if self._numbers.setdefault(value, len(self)) == len(self):
+            self.append(value)
+        return self._numbers[value]
+
+
 class Transducer(dict):
     """Maps a piece of text to its token ids, packed as 32-bit integers.
 
@@ -90,6 +106,7 @@ class Transducer(dict):
     tokens on which all guesses have come to agree. A guess dies once its open bytes begin no token,
     so the lookahead is bounded by the vocabulary, however long the piece. States and transitions
     are built when first needed. They and the finished pieces are forgotten beyond `capacity`.
+    To save memory, states are kept marshalled and transitions as single integers.
     """
 
     def __init__(self, merges: Merges, capacity: int = 400_000):
@@ -97,9 +114,9 @@ class Transducer(dict):
         self._reset()
 
     def _reset(self) -> None:
-        self._states: list[tuple[Guess, ...]] = [(((), b""),)]
-        self._numbers = {self._states[0]: 0}
-        self._transitions: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._states, self._outputs = _Numbering(), _Numbering()
+        self._states.number(marshal.dumps([((), b"")], _WITHOUT_REFERENCES))
+        self._transitions: dict[int, int] = {}
 
     def _advance(self, guesses: Sequence[Guess], byte: int) -> list[Guess]:
         """The guesses after one more byte. The last has no open bytes, and only it."""
@@ -113,28 +130,28 @@ class Transducer(dict):
                     closed = (*tokens, token)
         return [*alive, (closed, b"")]
 
-    def _build(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        guesses, certain = self._advance(self._states[state], byte), ()
+    def _build(self, state: int, byte: int) -> int:
+        """A transition: the number of its output above 32 bits that hold its target."""
+        guesses, certain = self._advance(marshal.loads(self._states[state]), byte), ()
         while (head := guesses[0][0][:1]) and all(tokens[:1] == head for tokens, _ in guesses):
             guesses, certain = [(tokens[1:], tail) for tokens, tail in guesses], certain + head
         if is_full := len(self._transitions) >= self.capacity:
             self._reset()
-        guesses = tuple(guesses)
-        target = self._numbers.setdefault(guesses, len(self._states))
-        if target == len(self._states):
-            self._states.append(guesses)
+        target = self._states.number(marshal.dumps(guesses, _WITHOUT_REFERENCES))
+        transition = self._outputs.number(certain) << 32 | target
         if not is_full:
-            self._transitions[state << 8 | byte] = target, certain
-        return target, certain
+            self._transitions[state << 8 | byte] = transition
+        return transition
 
     def run(self, data: Iterable[int]) -> Iterator[int]:
         """Yield the tokens of a stream of bytes, each as soon as it is certain."""
         state = 0
         for byte in data:
-            state, certain = self._transitions.get(state << 8 | byte) or self._build(state, byte)
-            if certain:
+            transition = self._transitions.get(state << 8 | byte) or self._build(state, byte)
+            state = transition & 0xFFFFFFFF
+            if certain := self._outputs[transition >> 32]:
                 yield from certain
-        yield from self._states[state][-1][0]
+        yield from marshal.loads(self._states[state])[-1][0]
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= self.capacity:
@@ -163,6 +180,14 @@ def decode_stream(chunks: Iterable[Sequence[int]], spelled: pa.Array) -> Iterato
     yield decoder.decode(b"", final=True)
 
 
+def _texts(lists: pa.ListArray, spelled: pa.Array) -> pa.Array:
+    lengths, texts = lists.value_lengths().fill_null(0).to_numpy(), []
+    for ids in np.split(lists.flatten().fill_null(-1).to_numpy(), np.cumsum(lengths))[:-1]:
+        chunks = (ids[at : at + _DECODE_CHUNK] for at in range(0, len(ids), _DECODE_CHUNK))
+        texts.append("".join(decode_stream(chunks, spelled)).encode())
+    return pa.array(texts, pa.string())
+
+
 class Tokenizer:
     """Encodes and decodes columns by a rank file, which only the calling process has to reach.
 
@@ -183,30 +208,33 @@ class Tokenizer:
         Every row comes back, repeated or not, with its other columns. A null or empty text has no
         tokens. A long text is encoded whole, in linear time even if it is a single word.
         """
-
-        def encode_block(texts: pa.Array) -> dict:
-            ids_of = self._transducer.value.__getitem__
-            packed = [
-                b"".join(map(ids_of, self._pattern.findall(text.decode(errors="replace"))))
-                for text in texts.to_pylist()
-            ]
-            offsets = offsets_of(np.fromiter(map(len, packed), np.int64) // 4)
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            return {"token_ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids)}
-
-        return annotate(docs, encode_block, "token_ids array<int>")
+        return annotate(docs, lambda texts: {"token_ids": self._ids(texts)}, "token_ids array<int>")
 
     def decode(self, token_ids: Column) -> Column:
         """The text of a list of ids, as `decode_stream` gives it. A null list is an empty text."""
+        spelled = self._spelled
 
+        @F.arrow_udf("string")
         def decode_lists(lists: pa.Array) -> pa.Array:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            rows = np.split(lists.flatten().fill_null(-1).to_numpy(), np.cumsum(lengths))[:-1]
-            texts = (decode_row(ids).encode() for ids in rows)
-            return pa.array(texts, pa.string(), size=len(rows))
+            return _texts(lists, spelled.value)
+
+        return decode_lists(token_ids)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Like `encode`, but also add the `decoded` ids. One Python worker does both."""
+
+        def both_ways(texts: pa.Array) -> dict:
+            ids = self._ids(texts)
+            return {"token_ids": ids, "decoded": _texts(ids, self._spelled.value)}
 
-        def decode_row(ids: np.ndarray) -> str:
-            chunks = (ids[at : at + _DECODE_CHUNK] for at in range(0, len(ids), _DECODE_CHUNK))
-            return "".join(decode_stream(chunks, self._spelled.value))
+        return annotate(docs, both_ways, "token_ids array<int>, decoded string")
 
-        return F.arrow_udf(decode_lists, "string")(token_ids)
+    def _ids(self, texts: pa.Array) -> pa.ListArray:
+        ids_of = self._transducer.value.__getitem__
+        split = partial(self._pattern.findall, concurrent=False)
+        packed = [
+            b"".join(map(ids_of, split(text.decode(errors="replace"))))
+            for text in texts.to_pylist()
+        ]
+        offsets = offsets_of(np.fromiter(map(len, packed), np.int64) // 4).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))

@@ -19,7 +19,7 @@ from docferry.workspace import materialize, ship_package
 
 ID, TEXT, LABEL = "doc_id", "text", "label"
 
-# Python works on about this much text at a time, which bounds its memory. No text is ever cut.
+# Python works on at most about this much text at a time, or on one longer text. None is ever cut.
 BLOCK_BYTES = 4 << 20
 # A table of short keys is sent to every executor if it has no more rows than this.
 BROADCAST_ROWS = 1_000_000
@@ -66,15 +66,15 @@ def annotate(
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
-    def measure_batch(*columns: pa.Array) -> pa.Array:
-        parts = []
-        for rows in blocks(columns[0]):
-            values = measure(*(column[rows] for column in columns))
-            arrays = [pa.array(values[field.name], field.type) for field in fields]
-            parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        return pa.concat_arrays(parts)
+    @F.arrow_udf(result_type)
+    def measure_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in (batch.flatten() for batch in batches):
+            for rows in blocks(columns[0], BLOCK_BYTES // 4):
+                values = measure(*(column[rows] for column in columns))
+                arrays = [pa.array(values[field.name], field.type) for field in fields]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    result = F.arrow_udf(measure_batch, result_type)(whole_text().cast("binary"), *arguments)
+    result = measure_blocks(F.struct(whole_text().cast("binary"), *arguments))
     return docs.withColumns({name: result[name] for name in result_type.names})
 
 

@@ -82,11 +82,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     tokenizer, ids = standard_tokenizer(spark), F.col("token_ids")
-    return tokenizer.encode(documents(spark, data_dir)).select(
+    return tokenizer.round_trip(documents(spark, data_dir)).select(
         ID,
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
