@@ -24,7 +24,10 @@ BLOCK_BYTES = 4 << 20
 # A table of short keys is sent to every executor if it has no more rows than this.
 BROADCAST_ROWS = 1_000_000
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES),
+}
 
 
 def whole_text() -> Column:
@@ -97,19 +100,21 @@ def sum_arrays(
 
 
 @contextmanager
-def shuffle_files_freed(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files as soon as it ends."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES, "false")
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """In this block, Python gets small batches and a query frees its shuffle files when done."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
     try:
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def settle(rows: DataFrame, name: str) -> DataFrame:
     """Store rows in shared scratch space, where they outlast any executor and have a known size."""
-    with shuffle_files_freed(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return materialize(rows, name)
 
 

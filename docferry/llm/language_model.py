@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -66,12 +67,11 @@ def _bigrams(tokens: Tokens, units: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        words, counts = [], []
-        for rows in blocks(batch[TEXT]):
-            tokens = _tokens(batch[TEXT][rows])
-            words.append(tokens.vocabulary)
-            counts.append(np.bincount(tokens.codes))
+    """Count several blocks together, so that fewer rows reach the shuffle."""
+    tokenized = (_tokens(batch[TEXT][rows]) for batch in batches for rows in blocks(batch[TEXT]))
+    counted = ((tokens.vocabulary, np.bincount(tokens.codes)) for tokens in tokenized)
+    while group := list(islice(counted, 8)):
+        words, counts = zip(*group)
         distinct = pa.concat_arrays(words).dictionary_encode()
         totals = np.bincount(distinct.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
         yield pa.record_batch({"word": distinct.dictionary, "count": totals})

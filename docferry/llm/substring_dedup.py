@@ -31,9 +31,10 @@ def _passage_digests(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> dict:
 
 def _with_digests(places: DataFrame, docs: DataFrame) -> DataFrame:
     """Add the digest of the words at each place. A document has few places for each word."""
-    by_doc = places.groupBy(ID).agg(F.collect_list(F.struct(*places.columns)).alias("place"))
+    by_doc = places.groupBy(ID).agg(F.collect_set(F.struct(*places.columns)).alias("place"))
+    wanted = docs.join(settle(by_doc, "wanted"), ID)
     bounds = F.col("place.start"), F.col("place.end")
-    read = annotate(docs.join(by_doc, ID), _passage_digests, "digest array<binary>", *bounds)
+    read = annotate(wanted, _passage_digests, "digest array<binary>", *bounds)
     return read.select(F.inline(F.arrays_zip("place", "digest"))).select("place.*", "digest")
 
 
@@ -123,7 +124,7 @@ def remove_repeats(docs: DataFrame, window: int = 20, layout: Layout | None = No
     spans = repeated_spans(docs, window, layout).groupBy(ID)
     spans = spans.agg(F.collect_list(F.struct("start", "end")).alias("removed"))
     cut = annotate(
-        attach(docs, F.col(ID), spans),
+        attach(docs, F.col(ID), settle(spans, "cuts")),
         _cut,
         "kept_text binary, n_words long, n_removed long,"
         "removed array<struct<start: int, end: int>>",

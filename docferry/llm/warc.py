@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.llm.frames import BLOCK_BYTES, settle, shuffle_files_freed
+from docferry.llm.frames import BLOCK_BYTES, frugally, settle
 from docferry.workspace import scratch_scope, ship_package
 
 CRLF = "\r\n"
@@ -47,7 +47,7 @@ def _base32(sha1: Column) -> Column:
 def _store(headers: DataFrame, payloads: DataFrame, path: str) -> None:
     spark = headers.sparkSession
     distinct = payloads.filter(F.length("payload") > 0).distinct()
-    with shuffle_files_freed(spark):
+    with frugally(spark):
         addressed = distinct.select(_address(F.col("payload")).alias("digest"), "payload")
         addressed.write.parquet(f"{path}/payloads", compression="zstd")
     digests = spark.read.schema("digest binary").parquet(f"{path}/payloads")
