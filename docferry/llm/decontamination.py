@@ -25,11 +25,14 @@ _MIN_HITS = 3
 _BROADCAST_HASHES = 10_000_000
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
+
+
 def _shingles(rows: DataFrame, key: Column, length: int) -> DataFrame:
     """`key`, `n_windows`, `shingle` and `hash` for each window of each text."""
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(WORD), 0)
     last = F.greatest(F.size("words") - length, F.lit(0))
-    windows = rows.select(key.alias("key"), words.alias("words"))
+    windows = rows.select(key.alias("key"), _words().alias("words"))
     windows = windows.select("*", F.explode(F.sequence(F.lit(0), last)).alias("at"))
     parts = [F.get("words", F.col("at") + offset) for offset in range(length)]
     return windows.select(
@@ -52,7 +55,10 @@ def _required(size: Column, threshold: float) -> Column:
 
 
 def _item_shingles(items: DataFrame, length: int) -> DataFrame:
-    shingles = _shingles(items, identity("item_id"), length).filter(F.col("shingle") != "")
+    """The distinct shingles of each item. Items with the same words are one, under the least id."""
+    unique = items.groupBy(F.array_join(_words(), " ").alias(TEXT))
+    unique = unique.agg(F.min("item_id").alias("item_id")).filter(F.col(TEXT) != "")
+    shingles = _shingles(unique, identity("item_id"), length)
     distinct = shingles.select(F.col("key").alias("item"), "shingle", "hash").distinct()
     return distinct.withColumn("size", F.count("*").over(Window.partitionBy("item")))
 
@@ -117,7 +123,7 @@ def flag_contamination(
     Among equally contained items the smallest id is the best. A clean document has a null item and
     containment 0. Every row comes back with its other columns and is judged by its own text, even
     if its id is null or repeated. Null and empty texts are clean, long ones are searched whole, and
-    a repeated item counts once. Existing columns of these names are replaced.
+    items with the same words count once. Existing columns of these names are replaced.
     """
     leaks = find_leaks(docs, items, shingle_words, threshold)
     best = F.min(F.struct(-F.col("containment"), F.isnull("item_id"), "item_id"))

@@ -46,7 +46,8 @@ def test_the_search_finds_exactly_what_brute_force_finds(
 
 def test_odd_documents_and_items(spark):
     item = prose(1, 20)
-    items = [(4, item), (4, item), (2, item), (None, item), (5, None), (6, "!?"), (7, "Two, words")]
+    items = [(4, item), (4, item), (2, item.title()), (3, f"{item} or")]
+    items += [(None, item.partition(" ")[2]), (5, None), (6, "!?"), (7, "Two, words")]
     items = with_clashing_columns(frame(spark, items, "item_id"), "doc_id", "hash", "words")
     disguised = f"{prose(2, 30_000)} {item.upper().replace(' ', '!!\n')} {prose(3, 30_000)}"
     dirty = [(None, item), (50, disguised), (51, item), (51, item)]
