@@ -159,20 +159,27 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 def list_pages(records: DataFrame) -> DataFrame:
     """One row per record of `archive_pages`, with each revisit followed to its response.
 
-    `payload_bytes` and `payload_digest` are measured on the response's payload, not taken from a
-    header. `refers_to` is the response's page id, for a revisit.
+    Reads nothing but the bytes of each `record`. `payload_bytes` and `payload_digest` are measured
+    on the response's payload. `refers_to` is the response's page id, for a revisit.
     """
+    warc_header, both_headers = (
+        F.substring_index(F.col("record").cast("string"), BLANK_LINE.decode(), count)
+        for count in (1, 2)
+    )
 
     def field(name: str) -> Column:
-        value = F.regexp_extract(F.col("header").cast("string"), rf"\r\n{name}: ([^\r]*)", 1)
+        value = F.regexp_extract(warc_header, rf"\r\n{name}: ([^\r]*)", 1)
         return F.nullif(value, F.lit(""))
 
+    block_end = F.octet_length(warc_header) + len(BLANK_LINE) + field("Content-Length").cast("int")
+    payload_start = F.octet_length(both_headers) + len(BLANK_LINE)
+    payload = F.substring("record", payload_start + 1, block_end - payload_start)
     listed = records.select(
         field("WARC-Page-ID").cast("long").alias("page_id"),
         field("WARC-Type").alias("record_type"),
         F.coalesce(field("WARC-Refers-To"), field("WARC-Record-ID")).alias("response_id"),
-        F.length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("sha1"),
+        F.length(payload).cast("long").alias("payload_bytes"),
+        F.sha1(payload).alias("sha1"),
     )
     listed = settle(listed, "records")
     responses = listed.filter("record_type = 'response'").drop("record_type").distinct()
