@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from docferry.llm.decontamination import decontaminate
 from docferry.llm.frames import ID, TEXT, settle, whole_text
 from docferry.llm.queries import TOXICITY_FOLD, standard_tokenizer, training_labels
-from docferry.llm.secret_scan import redact_secrets
+from docferry.llm.secret_scan import MASK, redact_secrets
 from docferry.llm.simhash import drop_near_duplicates
 from docferry.llm.toxicity import fit_lexicon
 from docferry.queries.common import table
@@ -22,9 +22,9 @@ from docferry.workspace import scratch_path, scratch_scope, store
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a lexicon from the labelled documents, and drop every document that it rejects."""
+    """Learn a lexicon from the folder's labelled documents, and drop all that it rejects."""
     labels = training_labels(spark, sf_dir, "toxic", TOXICITY_FOLD)
-    return fit_lexicon(docs, labels).drop_toxic(docs)
+    return fit_lexicon(table(spark, sf_dir, "documents"), labels).drop_toxic(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     masked = redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return masked
-    return masked.withColumn("n_chars", F.length(TEXT).cast("long"))
+    new_length = F.when(F.col(TEXT).contains(MASK), F.length(TEXT))
+    return masked.withColumn("n_chars", F.coalesce(new_length, "n_chars"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,6 +39,7 @@ PATTERNS = {
     "hex": (r"[0-9a-f]{24,}", 24),
 }
 CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+MASK = "[SECRET]"
 
 # The alphabets of common encodings, from small to large.
 ENCODINGS = {
@@ -256,7 +257,7 @@ def _masked(text: str, spans: list[Span], mask: str) -> str:
 
 def redact_secrets(
     docs: DataFrame,
-    mask: str = "[SECRET]",
+    mask: str = MASK,
     false_discovery_rate: float = 0.01,
     significance: float = 0.001,
 ) -> DataFrame:
