@@ -62,8 +62,8 @@ def _tokens(texts: pa.Array) -> Tokens:
 
 def _bigrams(tokens: Tokens, units: np.ndarray) -> np.ndarray:
     """Two rows: the unit before each token, ends included, and the token's own."""
-    sequence = units[tokens.codes]
-    return np.stack([np.insert(sequence, at, BOUNDARY) for at in (tokens.first[:-1], tokens.first[1:])])
+    sequence, starts, ends = units[tokens.codes], tokens.first[:-1], tokens.first[1:]
+    return np.stack([np.insert(sequence, starts, BOUNDARY), np.insert(sequence, ends, BOUNDARY)])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,19 +131,21 @@ class ClassModel:
             "n_tokens long, n_known long, log_counts double, log_steps double,"
             "others array<binary>",
         )
-        rows = settle(measured.drop(TEXT).withColumn("row", F.monotonically_increasing_id()), "rows")
+        numbered = measured.drop(TEXT).withColumn("row", F.monotonically_increasing_id())
+        rows = settle(numbered, "rows")
         others = rows.select("row", F.explode("others").alias("word"))
         known = others.join(self.vocabulary, "word").groupBy("row")
         known = known.agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log"))
 
         n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("log")
         score = log_counts + F.col("log_steps")
+        base_score = log_counts - n_tokens * float(np.log10(n_trained + n_distinct + 1))
         return rows.join(known, "row", "left").select(
             ID,
             "n_tokens",
             (F.col("n_known") + F.zeroifnull("n")).alias("n_known"),
             F.lit(n_trained).cast("long").alias("train_tokens"),
-            (log_counts - n_tokens * float(np.log10(n_trained + n_distinct + 1))).alias("base_score"),
+            base_score.alias("base_score"),
             score.alias("score"),
             F.pow(10, -score / n_tokens).alias("perplexity"),
         )

@@ -69,7 +69,8 @@ def _first_buckets(prints: DataFrame, max_distance: int) -> DataFrame:
 
 def _split_masks(varying: Column, parts: int) -> Column:
     """Deal the set bits of a long into so many masks."""
-    bits = F.filter(F.lit([_mask([bit]) for bit in range(64)]), lambda b: b.bitwiseAND(varying) != 0)
+    every_bit = F.expr("transform(sequence(0, 63), place -> shiftleft(1L, place))")
+    bits = F.filter(every_bit, lambda bit: bit.bitwiseAND(varying) != 0)
 
     def mask(part: Column) -> Column:
         own = F.filter(bits, lambda _, place: place % parts == part)

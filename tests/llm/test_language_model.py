@@ -73,7 +73,8 @@ def test_scores_follow_the_formula_on_odd_rows(spark, as_on_a_cluster, monkeypat
     training = [*ODD_TEXTS, "ONE one", *(prose(seed, 80) for seed in range(60))]
     docs = with_clashing_columns(frame(spark, numbered(training)), "word")
     model = fit_class_model(docs, n_classes=6, passes=1, min_share=0.004)
-    rows = [*numbered([*ODD_TEXTS, "unseen WORDS one", prose(99, 30_000)]), (3, "one"), (None, "ha")]
+    rows = numbered([*ODD_TEXTS, "unseen WORDS one", prose(99, 30_000)])
+    rows += [(3, "one"), (None, "ha")]
     scored = model.score(with_clashing_columns(frame(spark, rows), "row", "score")).collect()
 
     counts = Counter(token for text in training for token in tokens_of(text))

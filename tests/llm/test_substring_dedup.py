@@ -54,7 +54,7 @@ def test_a_branching_graph_gives_exact_results_even_if_hashes_collide(
 
 def test_odd_texts_and_a_passage_in_a_third_of_all_documents(spark):
     passage, long = prose(1, 55), prose(2, 50_000)
-    texts = [f"{prose(n, 9)}\n{passage if n % 3 == 0 else ''} {prose(-n - 1000, 4)}" for n in range(90)]
+    texts = [f"{prose(n, 9)}\n{passage * (n % 3 == 0)} {prose(n + 1000, 4)}" for n in range(90)]
     rows = numbered([*ODD_TEXTS, *texts, long, long.replace(" ", "\t "), prose(1, 19)])
     docs = with_clashing_columns(frame(spark, rows), "removed", "n_words", "row", "start", "place")
     result = remove_repeats(docs)

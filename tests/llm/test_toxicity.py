@@ -33,7 +33,8 @@ def test_disguises_are_seen_through(disguise):
 
 def test_terms_match_whole_words_stems_and_phrases():
     assert terms_in("oxymoron closer scumble jerky shut upstairs") == set()
-    assert terms_in("1osers, M0RONIC a$$hole. Shut\n up") == {"loser*", "moron*", "asshole*", "shut up"}
+    found = terms_in("1osers, M0RONIC a$$hole. Shut\n up")
+    assert found == {"loser*", "moron*", "asshole*", "shut up"}
     assert terms_in("anything", Lexicon({}, exceptions=())) == set()
 
 
@@ -64,7 +65,8 @@ def test_new_terms_are_learned_despite_many_near_copies_of_one_toxic_text(spark)
     labels = label_frame(spark, numbered([1] * len(toxic) + [0] * len(clean)))
     lexicon = fit_lexicon(frame(spark, numbered(toxic + clean)), labels)
     fresh = [insulting(901), "z0rglup and ZORGLET", prose(902, 150) + " " + rare_words[:20]]
-    assert [row.predicted for row in lexicon.score(frame(spark, numbered(fresh))).collect()] == [1, 1, 0]
+    scored = lexicon.score(frame(spark, numbered(fresh))).collect()
+    assert [row.predicted for row in scored] == [1, 1, 0]
 
 
 def test_without_usable_examples_the_general_lexicon_stands(spark):

@@ -22,10 +22,11 @@ PAGES = [
 ]
 
 # Records made up for the test, with odd spelling and bytes that are not UTF-8.
+HTTP_RECORD = b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: 8\r\n\r\n"
 FOREIGN_RECORDS = [
     b"WARC/1.0\r\nwarc-type:warcinfo\r\ncontent-length:  4\r\n\r\n\xff\x00\r\n\r\n\r\n",
-    b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: 8\r\n\r\nA\r\n\r\n\xfe\n\xfd\r\n\r\n",
-    b"WARC/1.1\r\nContent-Type: application/http\r\nContent-Length: 8\r\n\r\nB\r\n\r\n\xfe\n\xfd\r\n\r\n",
+    HTTP_RECORD + b"A\r\n\r\n\xfe\n\xfd\r\n\r\n",
+    HTTP_RECORD + b"B\r\n\r\n\xfe\n\xfd\r\n\r\n",
     b"WARC/1.1\r\nX-Folded: a\r\n b\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
 ]
 
