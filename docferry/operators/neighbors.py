@@ -122,7 +122,8 @@ def _kth_similarities(points: DataFrame, sample: pa.Table, k: int) -> dict[int,
 
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("similarity")))
     found = points.mapInArrow(exact_search, "id bigint, similarity double")
-    return dict(found.withColumn("place", place).filter(F.col("place") == k).drop("place").collect())
+    kth = found.withColumn("place", place).filter(F.col("place") == k)
+    return dict(kth.drop("place").collect())
 
 
 def _curve_keys(curves: range):
@@ -136,8 +137,8 @@ def _curve_keys(curves: range):
         for curve in curves:
             random = np.random.default_rng(curve)
             axes, _ = np.linalg.qr(random.standard_normal((units.shape[1], n_axes)))
-            cells = ((units @ axes / 2 + random.random(n_axes)) % 1 * 65535).astype(">u2")
-            bits = np.unpackbits(cells[..., None].view(np.uint8), axis=2)[..., : _KEY_BITS // n_axes]
+            cells = ((units @ axes / 2 + random.random(n_axes)) % 1 * 65535).astype(">u2")[..., None]
+            bits = np.unpackbits(cells.view(np.uint8), axis=2, count=_KEY_BITS // n_axes)
             interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(len(units), -1), axis=1)
             places.append(np.insert(interleaved, 0, curve % 256, axis=1))
         table = np.stack(places, axis=1)

@@ -7,7 +7,9 @@ WITH combined AS (
 ),
 answers AS (
     SELECT *, (account_id % 5 + 5) % 5 AS n_throttled,
-           CASE WHEN account_id IS NULL THEN 400 WHEN n_throttled = 4 THEN 429 ELSE 200 END AS status
+           CASE WHEN account_id IS NULL THEN 400
+                WHEN n_throttled = 4 THEN 429
+                ELSE 200 END AS status
     FROM combined
 )
 SELECT last_record_id, account_id, n_records, version,

@@ -12,7 +12,8 @@ newest AS (
 judged AS (
     SELECT *, CASE WHEN (_source.state IN ('PUBLIC', 'LIMITED')) IS NOT TRUE THEN 'kept'
                    WHEN accountId IS NULL THEN 'gone'
-                   WHEN source_state IN ('PUBLIC', 'LIMITED') OR source_version < version THEN 'kept'
+                   WHEN source_state IN ('PUBLIC', 'LIMITED') THEN 'kept'
+                   WHEN source_version < version THEN 'kept'
                    ELSE 'hidden' END AS status
     FROM resume_index LEFT JOIN newest ON accountId = _id
 ),

@@ -4,15 +4,15 @@ WITH objects AS (
     FROM account_dump
 ),
 rules AS (
-    SELECT unnest(['$.accountId', '$.version', '$.esDocument.accountId', '$.esDocument.lastModified',
-                   '$.esDocument.jsLastAppliedDate',
+    SELECT unnest(['$.accountId', '$.version', '$.esDocument.accountId',
+                   '$.esDocument.lastModified', '$.esDocument.jsLastAppliedDate',
                    '$.esDocument.allAttrs.skills[].monthsOfExperience']) AS place, 'integer' AS kind
     UNION ALL SELECT unnest(['$.esDocument', '$.esDocument.allAttrs']), 'OBJECT'
     UNION ALL SELECT '$.esDocument.anycompany', 'texts'
     UNION ALL SELECT '$.esDocument.allAttrs.experiences[].isCurrent', 'BOOLEAN'
     UNION ALL
     SELECT '$.esDocument.allAttrs.' || name || suffix, kind
-    FROM unnest(['skills', 'educations', 'occupations', 'certifications', 'experiences']) AS l(name),
+    FROM unnest(['skills', 'educations', 'occupations', 'certifications', 'experiences']) l(name),
          (VALUES ('', 'ARRAY'), ('[]', 'OBJECT')) AS parts(suffix, kind)
 ),
 misfits AS (

@@ -167,7 +167,7 @@ def test_a_repair_embeds_only_what_the_model_would_see_differently(spark, tmp_pa
     corrections = records(spark, *edits).withColumnRenamed("record_id", "correction_id")
 
     repaired = repairs.repair_drift(source, corrections, index, Embedder(model_that(note)))
-    assert sorted(repaired.select("_id", "fields").collect()) == [(1, ["country"]), (2, ["summary"])]
+    assert dict(repaired.select("_id", "fields").collect()) == {1: ["country"], 2: ["summary"]}
     bodies = {key: row["_source"] for key, row in by_key(index.read(), "_id").items()}
     assert {key: body["resumeVector"] for key, body in bodies.items()} == {0: [-1], 1: [-1], 2: [2]}
     assert bodies[1]["country"] is None and "allJobDescs" not in bodies[2] and calls() == [[2]]
