@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm.components import LINKS, connected_components, stars, unite
-from docferry.llm.frames import ID, TEXT, annotate, identity, settle
+from docferry.llm.frames import ID, TEXT, annotate, broadcast_if_small, identity, settle
 from docferry.workspace import scratch_path, scratch_scope, ship_package, store
 
 SEED = 42
@@ -187,9 +187,18 @@ def drop_near_duplicates(
     """One row of each group of `group_near_duplicates`, with its columns unchanged.
 
     It is the row with the least id, and of several such texts the one with the least hash. Of rows
-    that are equal in id and text, any one stays.
+    that are equal in id and text, any one stays. The texts are shuffled once if too many go for
+    their keys to be broadcast, and otherwise not at all.
     """
+    document = F.col("document")
     groups = group_near_duplicates(docs, shingle_words, max_distance)
-    staying = groups.filter(F.col("document") == F.col("representative")).select("document")
-    rows = docs.select(identity().alias("document"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["document"]).join(staying.distinct(), "document").select("row.*")
+    counted = groups.groupBy(document, (document == F.col("representative")).alias("stays")).count()
+    affected = settle(counted.filter("count > 1 OR NOT stays"), "affected")
+
+    def rows_by(keys: DataFrame, how: str) -> DataFrame:
+        keys = keys.select(document)
+        rows = docs.join(broadcast_if_small(keys), identity() == keys["document"], how)
+        return rows.select(identity().alias("document"), F.struct("*").alias("row"))
+
+    repeated = rows_by(affected.filter("stays"), "left_semi").dropDuplicates(["document"])
+    return rows_by(affected, "left_anti").union(repeated).select("row.*")
