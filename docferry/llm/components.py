@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.frames import settle
-from docferry.workspace import ship_package
+from docferry.llm.frames import prepare_workers, settle
 
 LINKS = "node long, parent long"
 
@@ -50,7 +49,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Every given link must lead from a `node` to a smaller `parent`. Each step is stored before it is
     joined, so lineage stays short and Spark can split the partition of a node with many links.
     """
-    ship_package(links.sparkSession)
+    prepare_workers(links.sparkSession)
     node, parent, least = F.col("node"), F.col("parent"), F.col("least")
     while True:
         links = settle(links.distinct().mapInArrow(_contract, LINKS), "links")

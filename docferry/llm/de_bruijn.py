@@ -20,10 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docferry.llm.frames import ID, blocks, whole_text
+from docferry.llm.frames import ID, blocks, prepare_workers, whole_text
 from docferry.llm.parcels import PARCELS, as_batch, pack, split_by, unpack
 from docferry.llm.tokens import Tokens, hash_ngrams, hash_pairs, number_values, offsets_of
-from docferry.workspace import ship_package
 
 # A group holds the windows of about this much text.
 _GROUP_BYTES = 8 << 20
@@ -136,7 +135,7 @@ def repeated_edges(docs: DataFrame, k: int, layout: Layout) -> DataFrame:
     `colour` hashes all these places relative to the earliest. Ids must not be null, and rows with
     one id must have one text.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in (batch.columns for batch in batches):

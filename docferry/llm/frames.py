@@ -24,10 +24,18 @@ BLOCK_BYTES = 4 << 20
 # A table of short keys is sent to every executor if it has no more rows than this.
 BROADCAST_ROWS = 1_000_000
 
-_FRUGAL_SETTINGS = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES),
-}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package, and have Python get its rows in batches of `BLOCK_BYTES`.
+
+    Spark reads that limit when a query runs, so it stays set. One that the user has set is kept.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES)
 
 
 def whole_text() -> Column:
@@ -65,7 +73,7 @@ def annotate(
     `measure` gets a block of texts as UTF-8 bytes, and the same rows of each argument. It returns
     one sequence of values per column. Only those inputs travel to Python.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -85,7 +93,7 @@ def sum_arrays(
     rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up an array of fixed shape over all batches: first within each task, then by Spark."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(measure, batches), np.zeros(shape)).ravel()
@@ -101,15 +109,13 @@ def sum_arrays(
 
 @contextmanager
 def frugally(spark: SparkSession) -> Iterator[None]:
-    """In this block, Python gets small batches and a query frees its shuffle files when done."""
-    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
+    """Within the block, Spark frees a query's shuffle files as soon as it ends."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        for key, value in _FRUGAL_SETTINGS.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def settle(rows: DataFrame, name: str) -> DataFrame:

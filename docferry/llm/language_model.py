@@ -23,11 +23,20 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.frames import ID, TEXT, annotate, blocks, settle, sum_arrays, whole_text
+from docferry.llm.frames import (
+    ID,
+    TEXT,
+    annotate,
+    blocks,
+    prepare_workers,
+    settle,
+    sum_arrays,
+    whole_text,
+)
 from docferry.llm.parcels import PARCELS
 from docferry.llm.tokens import Tokens, flat_bytes, offsets_of
 from docferry.llm.word_classes import BOUNDARY, Exchange
-from docferry.workspace import scratch_scope, ship_package
+from docferry.workspace import scratch_scope
 
 _ENDING_BYTES, _N_ENDINGS = 3, 4093
 # Words with this share of all tokens, hence a million at most, are broadcast with their counts.
@@ -176,7 +185,7 @@ def fit_class_model(
     if n_classes < 2 or min_share < _BROADCAST_SHARE:
         raise ValueError(f"at least 2 classes and a share of {_BROADCAST_SHARE} are needed")
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     texts = docs.select(whole_text().cast("binary").alias(TEXT))
     counted = texts.mapInArrow(_count_words, "word binary, count long")
     vocabulary = settle(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")

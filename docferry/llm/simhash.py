@@ -24,8 +24,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docferry.llm.components import LINKS, connected_components, stars, unite
-from docferry.llm.frames import ID, TEXT, annotate, broadcast_if_small, identity, settle
-from docferry.workspace import scratch_path, scratch_scope, ship_package, store
+from docferry.llm.frames import (
+    ID,
+    TEXT,
+    annotate,
+    broadcast_if_small,
+    identity,
+    prepare_workers,
+    settle,
+)
+from docferry.workspace import scratch_path, scratch_scope, store
 
 SEED = 42
 
@@ -130,7 +138,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = 3, max_bucket: int
     """
     if not 1 <= max_distance <= 15 or max_bucket < 2**max_distance:
         raise ValueError("the distance d must be 1 to 15, and a bucket must hold at least 2 ** d")
-    ship_package(prints.sparkSession)
+    prepare_workers(prints.sparkSession)
     levels = _bounded_buckets(_first_buckets(prints, max_distance), max_distance, max_bucket)
     buckets = reduce(DataFrame.unionByName, levels).groupBy("bucket", "start")
     buckets = buckets.agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))

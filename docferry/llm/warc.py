@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docferry.llm.frames import BLOCK_BYTES, frugally, settle
-from docferry.workspace import scratch_scope, ship_package
+from docferry.llm.frames import BLOCK_BYTES, frugally, prepare_workers, settle
+from docferry.workspace import scratch_scope
 
 CRLF = "\r\n"
 BLANK_LINE = b"\r\n\r\n"
@@ -222,7 +222,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
     An HTTP header counts as header, so that equal bodies are equal payloads. A task holds one file
     in memory as it is stored, and unpacks it piece by piece. A damaged file fails the job.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     schema = pa.schema({"header": pa.binary(), "payload": pa.binary()})
 
     def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
