@@ -216,7 +216,9 @@ def fit_cutoffs(docs: DataFrame, false_discovery_rate: float, significance: floa
         lambda texts: {"found": _candidates(texts, significance)},
         "found array<struct<encoding: string, band: int, evidence: int, start: int, end: int>>",
     )
-    histogram = candidates.select(F.inline("found")).groupBy("encoding", "band", "evidence").count()
+    # For a plain inline, Spark would run the search a second time to skip the empty lists.
+    found = candidates.select(F.inline_outer("found")).dropna()
+    histogram = found.groupBy("encoding", "band", "evidence").count()
     stratum = Window.partitionBy("encoding", "band")
     rank = F.sum("count").over(stratum.orderBy(F.desc("evidence")))
     allowed = false_discovery_rate * rank / F.sum("count").over(stratum)
