@@ -71,7 +71,10 @@ class Exchange:
         return as_batch({shard: pack(part) for shard, part in shards.items()})
 
     def merge(self, parcels: DataFrame) -> DataFrame:
-        """Add up the parcels of `count`, one at a time, into a single one per shard."""
+        """Add up the parcels of `count`, one at a time, into a single one per shard.
+
+        A shard's parcels are first added up in as many lanes as it takes to keep all tasks busy.
+        """
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = np.zeros((_SHARD_UNITS, 2 * self.n_units), np.int64)
@@ -84,7 +87,11 @@ class Exchange:
             links = np.stack([rows * self._n_shards + shard, neighbors, totals[rows, neighbors]])
             yield as_batch({shard: pack(links)})
 
-        return parcels.groupBy("destination").applyInArrow(add_up, PARCELS)
+        n_tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        for lanes in sorted({math.ceil(n_tasks / self._n_shards), 1}, reverse=True):
+            in_lanes = parcels.withColumn("lane", F.spark_partition_id() % lanes)
+            parcels = in_lanes.groupBy("destination", "lane").applyInArrow(add_up, PARCELS)
+        return parcels
 
     def _class_bigrams(self, shards: DataFrame, classes: np.ndarray) -> np.ndarray:
         size = self.n_classes

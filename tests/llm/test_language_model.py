@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from docferry.llm import language_model, queries
+from docferry.llm import language_model, queries, word_classes
 from docferry.llm.language_model import fit_class_model
 from docferry.llm.word_classes import gains, log_likelihood
 from tests.helpers import by_key
@@ -70,6 +70,7 @@ def test_exchange_finds_the_parts_of_speech_of_a_toy_grammar(spark):
 
 def test_scores_follow_the_formula_on_odd_rows(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(language_model, "_BROADCAST_SHARE", 0.003)
+    monkeypatch.setattr(word_classes, "_SHARD_UNITS", 2000)
     training = [*ODD_TEXTS, "ONE one", *(prose(seed, 80) for seed in range(60))]
     docs = with_clashing_columns(frame(spark, numbered(training)), "word")
     model = fit_class_model(docs, n_classes=6, passes=1, min_share=0.004)
