@@ -139,5 +139,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     """
     usable = labels.filter(F.col(ID).isNotNull() & F.col(LABEL).isin(0, 1))
     by_id = usable.groupBy(ID).agg(F.max(LABEL).cast("int").alias(LABEL))
-    sample = settle(by_id.orderBy(F.xxhash64(ID), ID).limit(max_examples), "labels")
+    # Thinned first, so that only about twice the sample meets in the task that cuts it.
+    lot = F.xxhash64(ID) / 2.0**64 + 0.5
+    likely = by_id.filter(lot * by_id.count() < 2 * max_examples + 100)
+    sample = settle(likely.orderBy(lot, ID).limit(max_examples), "labels")
     return docs.select(ID, TEXT).join(F.broadcast(sample), ID)

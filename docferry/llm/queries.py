@@ -115,7 +115,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, and which one most completely."""
-    return flag_contamination(documents(spark, data_dir), table(spark, data_dir, "benchmark"))
+    items = table(spark, data_dir, "benchmark")
+    return flag_contamination(documents(spark, data_dir), items).drop(TEXT)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

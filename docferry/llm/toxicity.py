@@ -55,6 +55,7 @@ _EXTRA_WORDS = 100
 _MIN_EVIDENCE = 10.83
 
 _LETTER_OF = {other: letter for letter, others in LOOK_ALIKES.items() for other in others}
+# A symbol between letters, or a dollar sign before them. Anywhere else it is punctuation.
 _SYMBOL_IN_WORD = re.compile(r"[$@!](?<=\w[$@!]|[^\w]\$)(?=\$?\w)")
 
 
