@@ -137,7 +137,8 @@ def _curve_keys(curves: range):
         for curve in curves:
             random = np.random.default_rng(curve)
             axes, _ = np.linalg.qr(random.standard_normal((units.shape[1], n_axes)))
-            cells = ((units @ axes / 2 + random.random(n_axes)) % 1 * 65535).astype(">u2")[..., None]
+            shifted = (units @ axes / 2 + random.random(n_axes)) % 1
+            cells = (shifted[..., None] * 65535).astype(">u2")
             bits = np.unpackbits(cells.view(np.uint8), axis=2, count=_KEY_BITS // n_axes)
             interleaved = np.packbits(bits.transpose(0, 2, 1).reshape(len(units), -1), axis=1)
             places.append(np.insert(interleaved, 0, curve % 256, axis=1))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,6 @@ from docferry.operators.history import current_documents, pool_history
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.target import IndexTarget, RunReport
 
-log = logging.getLogger(__name__)
-
 
 def rebuild_by_region(
     records: DataFrame, updates: DataFrame, path: str, home: str = HOME_COUNTRY
@@ -49,5 +45,5 @@ def rebuild_by_region(
 def migrate_upserts(upsert_index: DataFrame, target: IndexTarget) -> RunReport:
     """Take each body out of its envelope and write it, vector and all, under its own version."""
     report = target.write(versioned_actions(upsert_index, ACCOUNT, document="doc"))
-    log.info("migration finished with %s", report)
+    target.save_counters(upsert_index.sparkSession, report.summary())
     return report

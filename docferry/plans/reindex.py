@@ -9,7 +9,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from docferry import files
 from docferry.audits.collection import unpaired_job_lists
 from docferry.clients.protocols import ModelFactory, Retry
 from docferry.functions.payload import PayloadLayout
@@ -77,11 +76,6 @@ def _run(
 ) -> RunReport:
     """Select, write and store the counters. A dry run only reads the selected records in full."""
     log.info("starting with %s", arguments)
-
-    def save_counters(report: RunReport) -> None:
-        path = f"{target.report_path('counters')}.json"
-        files.publish_json(records.sparkSession, path, report.summary())
-
     try:
         if arguments.batch_size is not None:
             target = target.with_batch_size(arguments.batch_size)
@@ -90,11 +84,11 @@ def _run(
             report = RunReport("dry", _read_in_full(selected))
         else:
             report = write(selected, target)
-            save_counters(report)
+            target.save_counters(records.sparkSession, report.summary())
     except Exception as error:
         log.error("the run failed: %s", error)
         if isinstance(error, StrictWriteAborted):
-            save_counters(error.report)
+            target.save_counters(records.sparkSession, error.report.summary())
         raise
     log.info("finished with %s", report)
     return report

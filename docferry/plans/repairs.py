@@ -51,11 +51,12 @@ def repair_drift(
     for name in drifted.schema["_source"].dataType.names:
         if name not in drifted.schema[DOCUMENT].dataType.names:
             document = document.withField(f"`{name}`", F.col("_source")[name])
-    repairs = drifted.select("_id", "version", "fields", action, document.alias("_source"))
-    repairs = materialize(repairs, "repairs")
+    if "sequence" not in drifted.columns:
+        drifted = drifted.withColumn("sequence", F.lit(None).cast("bigint"))
+    columns = "_id", "version", "sequence", "fields", action, document.alias("_source")
+    repairs = materialize(drifted.select(*columns), "repairs")
 
     kept = drop_document_fields(repairs.filter(keeps_vector), "_source")
     embedded = embed_bodies(repairs.filter(~keeps_vector), embedder, "_source")
-    repaired = kept.unionByName(embedded, allowMissingColumns=True)
-    index.put(repaired.withColumn("sequence", F.lit(None).cast("bigint")))
-    return index.save_report("repaired", repairs.drop("_source"))
+    index.put(kept.unionByName(embedded, allowMissingColumns=True))
+    return index.save_report("repaired", repairs.drop("sequence", "_source"))

@@ -35,6 +35,7 @@ def embed_backlog(actions: DataFrame, index: VersionedIndex, embedder: Embedder)
     )
     n_sent, n_candidates = written.count(), candidates.agg(F.sum("n")).first()[0] or 0
     log.info("sent %d payloads to the model and saved %d", n_sent, n_candidates - n_sent)
+    index.save_counters(actions.sparkSession, {"sent": n_sent, "saved": n_candidates - n_sent})
     return written.join(candidates.select("_id", (F.col("n") - 1).alias("n_skipped")), "_id")
 
 

@@ -31,13 +31,25 @@ def _entered(
         spark.sql(f"DROP TABLE {name}")
 
 
-def append_rows(rows: DataFrame, folder: str, keys: Sequence[str], buckets: int | None) -> None:
-    """Add rows to a folder: as one file per bucket, sorted by key, or else as they come."""
+def append_rows(
+    rows: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    buckets: int | None,
+    partition_by: Sequence[str] = (),
+) -> DataFrame:
+    """Add rows to a folder: as one file per bucket, sorted by key, or else by `partition_by`.
+
+    Returns a reader of the files that the folder holds now, which later additions do not change.
+    """
     if buckets is None:
-        rows.write.mode("append").parquet(folder)
-        return
-    with _entered(rows.sparkSession, folder, rows.schema, keys, buckets) as name:
-        rows.repartition(buckets, *keys).write.insertInto(name)
+        rows.write.mode("append").partitionBy(*partition_by).parquet(folder)
+    elif partition_by:
+        raise ValueError("a bucketed folder cannot be partitioned as well")
+    else:
+        with _entered(rows.sparkSession, folder, rows.schema, keys, buckets) as name:
+            rows.repartition(buckets, *keys).write.insertInto(name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def read_rows(
@@ -50,8 +62,8 @@ def read_rows(
         return spark.table(name)
 
 
-def join_keys(rows: DataFrame, keys: DataFrame, buckets: int | None, how: str) -> DataFrame:
-    """A semi or anti join that brings the keys to the buckets. The rows stream past, unsorted."""
+def with_keys(rows: DataFrame, keys: DataFrame, buckets: int | None) -> DataFrame:
+    """A semi-join that brings the keys to the buckets. The rows stream past, unsorted."""
     if buckets is not None:
         keys = keys.repartition(buckets, *keys.columns).hint("shuffle_hash")
-    return rows.join(keys, keys.columns, how)
+    return rows.join(keys, keys.columns, "semi")

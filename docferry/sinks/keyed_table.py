@@ -20,8 +20,7 @@ from pyspark.sql.types import StructType
 
 from docferry import files
 from docferry.operators.documents import widened
-from docferry.sinks.buckets import append_rows, join_keys, read_rows
-from docferry.workspace import store
+from docferry.sinks.buckets import append_rows, read_rows, with_keys
 
 _PREFIX = "commit-"
 _MARKER = "_COMMITTED"
@@ -75,7 +74,7 @@ class KeyedTable:
         """The rows whose key occurs in `wanted`."""
         keys, contents = wanted.select(*self.keys).distinct(), self._contents()
         buckets = [layer.buckets for layer in self._layers()] or [None]
-        found = [join_keys(rows, keys, count, "semi") for rows, count in zip(contents, buckets)]
+        found = [with_keys(rows, keys, count) for rows, count in zip(contents, buckets)]
         return self._topmost(_stack(found)) if len(found) > 1 else found[0]
 
     def merge(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -83,12 +82,12 @@ class KeyedTable:
         if not self.exists():
             return self.replace(rows, label)
         layers, contents, folder = self._layers(), self._contents(), self._next_folder()
-        changed = self._append(widened(rows, contents[-1]), folder)
+        changed = append_rows(widened(rows, contents[-1]), folder, self.keys, self.buckets)
         kept = self._layers_to_keep(layers, files.size(self.spark, folder))
         if absorbed := contents[len(kept) :]:
-            untouched = self._without_keys_of(self._flatten(absorbed), changed)
-            self._append(widened(untouched, changed), folder)
-        self._commit(kept, folder, changed.schema, label, self.buckets)
+            untouched = self._flatten(absorbed).join(changed, list(self.keys), "anti")
+            append_rows(widened(untouched, changed), folder, self.keys, self.buckets)
+        self._commit(kept, folder, changed.schema, label)
         return changed
 
     def replace(
@@ -96,15 +95,10 @@ class KeyedTable:
     ) -> DataFrame:
         """Make these rows the whole table. Returns them, read from where they now lie."""
         folder = self._next_folder()
-        stored = store(rows, folder, partition_by) if partition_by else self._append(rows, folder)
-        self._commit([], folder, stored.schema, label, None if partition_by else self.buckets)
+        stored = append_rows(rows, folder, self.keys, self.buckets, partition_by)
+        self._commit([], folder, stored.schema, label)
         return stored
 
-    def _append(self, rows: DataFrame, folder: str) -> DataFrame:
-        """Add rows to a folder, and return a reader of the files that it holds now."""
-        append_rows(rows, folder, self.keys, self.buckets)
-        return self.spark.read.schema(rows.schema).parquet(folder)
-
     def _layers_to_keep(self, layers: list[_Layer], n_bytes: int) -> list[_Layer]:
         """At `max_layers` a new layer takes in those below it, until one is over twice its size.
 
@@ -126,15 +120,10 @@ class KeyedTable:
         return f"{self.path}/{_PREFIX}{int(newest.removeprefix(_PREFIX)) + 1:010d}"
 
     def _commit(
-        self,
-        kept: list[_Layer],
-        folder: str,
-        schema: StructType,
-        label: str | None,
-        buckets: int | None,
+        self, kept: list[_Layer], folder: str, schema: StructType, label: str | None
     ) -> None:
         n_bytes = files.size(self.spark, folder)
-        top = _Layer(folder.rpartition("/")[2], n_bytes, schema.jsonValue(), buckets)
+        top = _Layer(folder.rpartition("/")[2], n_bytes, schema.jsonValue(), self.buckets)
         marker = {"label": label, "layers": [layer._asdict() for layer in (*kept, top)]}
         files.publish_json(self.spark, f"{folder}/{_MARKER}", marker)
 
@@ -164,12 +153,9 @@ class KeyedTable:
         if not above:
             return bottom
         changed = _stack(above)
-        untouched = self._without_keys_of(bottom, changed)
+        untouched = bottom.join(changed, list(self.keys), "anti")
         return untouched.unionByName(self._topmost(changed), allowMissingColumns=True)
 
-    def _without_keys_of(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        return rows.join(others.select(*self.keys), list(self.keys), "anti")
-
     def _topmost(self, stacked: DataFrame) -> DataFrame:
         """Each key's row from the latest layer. A key has at most one row per layer."""
         depth = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_layer")))

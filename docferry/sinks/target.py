@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, field, fields, replace
 from typing import Literal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -148,3 +149,6 @@ class IndexTarget:
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         return store(rows, self.report_path(name))
+
+    def save_counters(self, spark: SparkSession, counts: Mapping[str, object]) -> None:
+        files.publish_json(spark, f"{self.report_path('counters')}.json", counts)

@@ -166,6 +166,8 @@ def test_only_the_winners_of_a_backlog_reach_the_model(spark, tmp_path, caplog):
     assert (winner["sequence"], winner["n_skipped"], calls()) == (2, 1, [[1]])
     assert by_key(index.read(), "_id")[1]["_source"]["resumeVector"] == [1]
     assert "sent 1 payloads to the model and saved 2" in caplog.text
+    [counters] = tmp_path.rglob("counters-*.json")
+    assert counters.read_text() == '{"sent": 1, "saved": 2}'
 
 
 def test_filling_in_vectors_sends_only_the_documents_that_lack_one(spark, tmp_path):

@@ -1,5 +1,7 @@
 """Vector operators, checked against brute force."""
 
+import json
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -123,5 +125,8 @@ def test_labels_beyond_one_broadcast_give_the_same_predictions(spark):
     assert by_key(paged, "id") == by_key(predict_labels(points, means), "id")
 
 
-def test_occupations_can_be_told_from_the_indexed_vectors(spark, datasets):
-    assert held_out_accuracy(checks.occupation_from_vector(spark, datasets["sf0.1"])) > 0.5
+def test_occupations_can_be_told_from_the_indexed_vectors(spark, datasets, tmp_path, monkeypatch):
+    monkeypatch.setattr(checks, "scratch_path", lambda spark, name: str(tmp_path))
+    accuracy = held_out_accuracy(checks.occupation_from_vector(spark, datasets["sf0.1"]))
+    assert accuracy > 0.5
+    assert json.loads((tmp_path / "accuracy.json").read_text()) == {"held_out_accuracy": accuracy}
