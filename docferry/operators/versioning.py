@@ -81,23 +81,31 @@ def expected_counters(actions: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def rejected(actions: DataFrame, written: DataFrame) -> DataFrame:
-    """The headers of all actions but the `written` ones, with `copies`, `status` and `outcome`.
+def tally(actions: DataFrame, written: DataFrame) -> DataFrame:
+    """Each distinct header, whether it `was_written`, and what became of its other `copies`.
 
     Counting headers tells a written action from its copies. It also shuffles by the whole header,
     so neither a busy key nor a much repeated record ends up in one task.
     """
     sent = headers(actions)
     taken = written.select("_id", "version", "sequence", F.lit(-1).alias("copies"))
-    left_over = (
+    counted = (
         sent.withColumn("copies", F.lit(1))
         .unionByName(taken, allowMissingColumns=True)
         .groupBy(*sent.columns)
-        .agg(F.sum("copies").alias("copies"))
-        .filter(F.col("copies") > 0)
+        .agg(F.sum("copies").alias("copies"), (F.min("copies") < 0).alias("was_written"))
     )
     status = F.when(F.col("error").isNull(), outcomes.VERSION_CONFLICT).otherwise(outcomes.INVALID)
-    return _with_status(left_over, status)
+    return _with_status(counted, status)
+
+
+def left_over(tallied: DataFrame) -> DataFrame:
+    return tallied.filter(F.col("copies") > 0).drop("was_written")
+
+
+def rejected(actions: DataFrame, written: DataFrame) -> DataFrame:
+    """The headers of all actions but the `written` ones, with `copies`, `status` and `outcome`."""
+    return left_over(tally(actions, written))
 
 
 def outcomes_in_order(sent: DataFrame, index: DataFrame) -> DataFrame:

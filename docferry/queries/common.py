@@ -44,18 +44,18 @@ def export_folder(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def empty_index(spark: SparkSession) -> VersionedIndex:
-    return VersionedIndex(spark, scratch_path(spark, "index"))
+def empty_index(spark: SparkSession, bucketed: bool = False) -> VersionedIndex:
+    return VersionedIndex(spark, scratch_path(spark, "index"), bucketed=bucketed)
 
 
-def resume_index_copy(spark: SparkSession, data_dir: str) -> VersionedIndex:
+def resume_index_copy(spark: SparkSession, data_dir: str, bucketed: bool = False) -> VersionedIndex:
     stored = table(spark, data_dir, "resume_index")
-    return VersionedIndex(spark, scratch_path(spark, "index"), seed=stored)
+    return VersionedIndex(spark, scratch_path(spark, "index"), stored, bucketed=bucketed)
 
 
-def upsert_index_copy(spark: SparkSession, data_dir: str) -> UpsertIndex:
+def upsert_index_copy(spark: SparkSession, data_dir: str, bucketed: bool = False) -> UpsertIndex:
     stored = table(spark, data_dir, "upsert_index")
-    return UpsertIndex(spark, scratch_path(spark, "index"), seed=stored)
+    return UpsertIndex(spark, scratch_path(spark, "index"), stored, bucketed=bucketed)
 
 
 def versioned_overview(documents: DataFrame, *columns: str | Column) -> DataFrame:

@@ -52,7 +52,7 @@ def reindex_into_existing_commits(spark: SparkSession, data_dir: str) -> DataFra
     """Follow a full load with a nightly window, which writes only the documents that it changes."""
     records, updates = table(spark, data_dir, "accounts"), table(spark, data_dir, "account_updates")
     received = updates.filter(F.col("received_at") < "2025-01-30")
-    full = resume_index_copy(spark, data_dir)
+    full = resume_index_copy(spark, data_dir, bucketed=True)
     reindex(pool_records(records, received), JobArguments(_VISIBLE), full, sequence="sequence")
     before = full.read().select("_id", F.col("version").alias("previous_version"))
 

@@ -43,7 +43,7 @@ def stream_reindex_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the versioned index current for the core markets from the stream of updates."""
     feed, checkpoint = _update_feed(spark, data_dir), _checkpoint(spark)
     selection = NestedSelection(VISIBLE_STATES, CORE_MARKETS)
-    index = resume_index_copy(spark, data_dir)
+    index = resume_index_copy(spark, data_dir, bucketed=True)
     failures = KeyedTable(spark, scratch_path(spark, "failures"), ["sequence"])
     replay(
         [feed],
@@ -56,7 +56,8 @@ def stream_reindex_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_reindex_with_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Embed visible resumes as their updates arrive, into an index that starts empty."""
-    feed, checkpoint, index = _update_feed(spark, data_dir), _checkpoint(spark), empty_index(spark)
+    feed, checkpoint = _update_feed(spark, data_dir), _checkpoint(spark)
+    index = empty_index(spark, bucketed=True)
     selection, embedder = NestedSelection(VISIBLE_STATES), Embedder(DigestModel)
     replay(
         [feed],
@@ -68,7 +69,8 @@ def stream_reindex_with_embedding(spark: SparkSession, data_dir: str) -> DataFra
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the upsert index current from the stream of full and sparse updates."""
     feed, checkpoint = _update_feed(spark, data_dir), _checkpoint(spark)
-    selection, index = TopLevelSelection(VISIBLE_STATES), upsert_index_copy(spark, data_dir)
+    selection = TopLevelSelection(VISIBLE_STATES)
+    index = upsert_index_copy(spark, data_dir, bucketed=True)
     replay([feed], lambda: start_upserting(feed.stream(), selection, index, checkpoint))
     return upsert_overview(
         index.read(), "state", "summary", "additional_info", "n_companies", "n_skills", "has_vector"

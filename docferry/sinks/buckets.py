@@ -14,6 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+def usual_buckets(spark: SparkSession) -> int:
+    """With a bucket per shuffle partition, the shuffle that combines a load also lays it out."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def _entered(
     spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str], buckets: int

@@ -1,19 +1,25 @@
-"""Indexes that are kept as Parquet tables, with Spark itself applying the write rules."""
+"""Indexes that are kept as Parquet tables, with Spark itself applying the write rules.
+
+An index is `bucketed` by key unless told otherwise. That shuffles its seed once, and spares every
+later load from shuffling the index. It does not pay for a copy that takes a single load.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docferry.functions.nested import Field
+from docferry.functions.outcomes import counters
 from docferry.layout import ACCOUNT, DOCUMENT, PURGED
 from docferry.operators import versioning
 from docferry.operators.embedding import Embedder, embed_bodies
 from docferry.operators.upsert import upsert_merge
+from docferry.sinks.buckets import usual_buckets
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.sinks.target import IndexTarget, RunReport, UnsupportedWrite
 from docferry.workspace import materialize
@@ -23,12 +29,6 @@ def _reports_beside(path: str) -> str:
     return f"{path.rstrip('/')}-reports"
 
 
-def _index_table(spark: SparkSession, path: str, key: str, seed: DataFrame | None) -> KeyedTable:
-    """With a bucket per shuffle partition, the shuffle that combines a load also lays it out."""
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return KeyedTable(spark, path, [key], seed, buckets=buckets)
-
-
 def _check_key(load: DataFrame, stored: DataFrame, key: str) -> None:
     """Keys of different types would be matched by a cast, under which '7' and '07' are one."""
     given, expected = (rows.schema[key].dataType.simpleString() for rows in (load, stored))
@@ -56,9 +56,11 @@ class VersionedIndex(IndexTarget):
         seed: DataFrame | None = None,
         run: str | None = None,
         reports_path: str | None = None,
+        bucketed: bool = True,
     ):
         self.run = run or f"run-{uuid4().hex[:12]}"
-        self.table = _index_table(spark, path, "_id", seed)
+        buckets = usual_buckets(spark) if bucketed else None
+        self.table = KeyedTable(spark, path, ["_id"], seed, buckets=buckets)
         super().__init__(f"{reports_path or _reports_beside(path)}/{self.run}")
 
     def read(self) -> DataFrame:
@@ -98,14 +100,17 @@ class VersionedIndex(IndexTarget):
         ties: Sequence[str] = ("sequence",),
     ) -> DataFrame:
         """Write the actions that win, and return them. Only they are sent to the model."""
+        if not self.table.exists():
+            return self.put(versioning.newest(actions, ties), embedder)
         documents = versioning.with_bodies(self.winners(actions, ties), actions, ties)
         return self.put(documents, embedder)
 
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        written = self.merge(actions, embedder)
-        rejected = self.save_report("rejected", versioning.rejected(actions, written))
-        indexed = written.select(F.lit("indexed"), F.lit(1))
-        return RunReport.done(rejected.select("outcome", "copies").union(indexed), rejected)
+        tally, seen = versioning.tally(actions, self.merge(actions, embedder)), Observation()
+        _, *refusals = counters(F.col("outcome"), F.col("copies"))
+        counted = tally.observe(seen, F.count_if("was_written").alias("docs_indexed"), *refusals)
+        rejected = self.save_report("rejected", versioning.left_over(counted))
+        return RunReport("done", sum(seen.get.values()), **seen.get, rejected=rejected)
 
     def write_strict(self, actions: DataFrame) -> RunReport:
         """Check the whole load first, so that an abort leaves the index as it was.
@@ -131,8 +136,10 @@ class UpsertIndex(IndexTarget):
         path: str,
         seed: DataFrame | None = None,
         reports_path: str | None = None,
+        bucketed: bool = True,
     ):
-        self.table = _index_table(spark, path, ACCOUNT, seed)
+        buckets = usual_buckets(spark) if bucketed else None
+        self.table = KeyedTable(spark, path, [ACCOUNT], seed, buckets=buckets)
         super().__init__(reports_path or _reports_beside(path))
 
     def read(self) -> DataFrame:

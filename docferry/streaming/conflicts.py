@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docferry.functions.outcomes import COUNTERS
 from docferry.operators.documents import versioned_actions
 from docferry.operators.versioning import headers, outcomes_in_order
+from docferry.sinks.buckets import usual_buckets
 from docferry.sinks.keyed_table import KeyedTable
 from docferry.streaming.checkpoints import Checkpoint
 from docferry.workspace import materialize
@@ -18,7 +19,8 @@ def counter_table(index: DataFrame, path: str) -> KeyedTable:
     """The table of each account's `version` and counters, starting from the index's versions."""
     zeros = {name: F.lit(0).cast("bigint") for name in COUNTERS.values()}
     start = index.select("_id", "version").withColumns(zeros)
-    return KeyedTable(index.sparkSession, path, ["_id"], start)
+    spark = index.sparkSession
+    return KeyedTable(spark, path, ["_id"], start, buckets=usual_buckets(spark))
 
 
 def start_conflict_tracking(

@@ -118,7 +118,7 @@ def steps_above_scans(node, above=()):
 def test_a_lookup_neither_shuffles_nor_sorts_the_index(
     spark, datasets, accounts, settings, as_on_a_cluster, partitions
 ):
-    index = upsert_index_copy(spark, datasets["sf0.001"])
+    index = upsert_index_copy(spark, datasets["sf0.001"], bucketed=True)
     load = upsert_envelopes(accounts, "record_id")
     index.merge(load)
     settings({"spark.sql.shuffle.partitions": partitions})
@@ -132,7 +132,7 @@ def test_a_lookup_neither_shuffles_nor_sorts_the_index(
 
 
 def test_a_replay_moves_no_body_and_a_small_load_writes_only_its_changes(spark, accounts):
-    index, actions = empty_index(spark), versioned_actions(accounts, "record_id")
+    index, actions = empty_index(spark, bucketed=True), versioned_actions(accounts, "record_id")
     n_documents = index.merge(actions).count()
     assert probably_among(actions, index.winners(actions).drop("error")).count() == 0
 
