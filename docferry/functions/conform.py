@@ -6,6 +6,7 @@ anything fits text. Any other value fits only its own kind. Keys are case-sensit
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column
@@ -23,23 +24,33 @@ from pyspark.sql.types import (
 )
 
 
-def with_known_types(inferred: DataType | None, known: DataType | None) -> DataType:
-    """The known type, with the fields that only the inferred one has added at every depth.
+def with_unknown_fields(
+    value: Column, known: StructType, infer: Callable[[Column], StructType]
+) -> StructType:
+    """The known type, with the other fields of a column of variants added at every depth.
 
-    An object that never has a field becomes text, since Parquet cannot store it.
+    `infer` gives the type of all objects in a column of lists. It is asked again for each known
+    object that some row gives as something else, since that mix hides the fields of the others.
+    An object that never has a field becomes text, as Parquet cannot store it.
     """
-    dtype = inferred if known is None else known
-    if isinstance(dtype, ArrayType):
-        elements = (getattr(side, "elementType", None) for side in (inferred, known))
-        return ArrayType(with_known_types(*elements))
-    if not isinstance(dtype, StructType):
-        return dtype
-    ours, theirs = _field_types(known), _field_types(inferred)
-    fields = [
-        StructField(name, with_known_types(theirs.get(name), ours.get(name)))
-        for name in ours | theirs
-    ]
-    return StructType(fields) if fields else StringType()
+
+    def extend(values: Column, known: DataType | None, inferred: DataType | None) -> DataType:
+        if isinstance(known, StructType) and not isinstance(inferred, StructType | None):
+            inferred = infer(F.filter(values, _is_object))
+        dtype = inferred if known is None else known
+        if isinstance(dtype, ArrayType):
+            items = F.flatten(F.array_compact(F.transform(values, _items)))
+            elements = (getattr(side, "elementType", side) for side in (known, inferred))
+            return ArrayType(extend(items, *elements))
+        if not isinstance(dtype, StructType):
+            return dtype
+        ours, theirs, extended = _field_types(known), _field_types(inferred), StructType()
+        for name in ours | theirs:
+            members = F.transform(values, lambda item: _member(item, name))
+            extended.add(name, extend(members, ours.get(name), theirs.get(name)))
+        return extended if extended.names else StringType()
+
+    return extend(F.array(value), known, VariantType())
 
 
 def conformed(value: Column, dtype: DataType) -> Column:

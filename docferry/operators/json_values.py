@@ -71,13 +71,13 @@ def with_typed_json_value(rows: DataFrame, name: str, text: Column, dtype: DataT
     return parsed.withColumn(name, computed_once(typed))
 
 
-def infer_object_type(rows: DataFrame, text: Column) -> StructType:
-    """The narrowest struct that holds all these JSON objects. A mix of types becomes text.
+def infer_object_type(rows: DataFrame, objects: Column) -> StructType:
+    """The narrowest struct that holds all these variants. A mix of types becomes text.
 
     Spark's JSON reader takes '' for null when it infers, and then cannot parse that same line if
     the field is otherwise a number. The schema of variants has no such gap.
     """
-    described = rows.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
+    described = rows.agg(F.schema_of_variant_agg(objects)).first()[0]
     if described == "VOID":
         return StructType()
     return StructType.fromDDL(_VARIANT_TYPE.sub(lambda m: _PLAIN_TYPES.get(m[1], m[0]), described))

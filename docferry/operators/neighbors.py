@@ -52,7 +52,8 @@ def nearest_neighbors(
 
     Similarities are exact, and ties go to the lowest id. A sample of `calibration_points` is
     searched exactly against all points. It only decides when to stop: rounds are added until it has
-    `recall` of its true neighbors. A point meets `block_size` others on each of the `curves`.
+    `recall` of its true neighbors, and the job fails if that takes over `max_rounds`. A point meets
+    `block_size` others on each of the `curves`.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("k must be at least 1, and recall above 0 and at most 1")

@@ -8,22 +8,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from docferry import files
+from docferry.functions.nested import Field
 from docferry.sinks.target import IndexTarget
 from docferry.sources.json_lines import ParsedExport, conform_lines, parse_lines
 
 log = logging.getLogger(__name__)
 
+# The fields beside the document by which a run may select. They are null where no line has them.
+_SELECTED_BY = "state string, country string, lastModifiedDate string"
+
 
 def export_records(
     lines: DataFrame, target: IndexTarget, schema: StructType | None = None, dry: bool = False
 ) -> DataFrame:
-    """The records in JSON lines. Without a `schema`, the fields that the target has keep its types.
+    """The records in JSON lines.
 
+    Without a `schema`, the fields that the target has keep its types, and `record_id` is a number.
     Unless the run is `dry`, the lines are parsed once, and the bad ones and their number are stored
     among the target's reports.
     """
     if schema is None:
-        export = ParsedExport(conform_lines(lines, target.record_type().add("record_id", "long")))
+        known = StructType([*target.record_type(), *StructType.fromDDL(_SELECTED_BY)])
+        export = ParsedExport(conform_lines(lines, known))
     else:
         export = ParsedExport(parse_lines(lines, schema))
     if not dry:
@@ -32,4 +38,7 @@ def export_records(
         n_bad = export.quarantine.count()
         files.publish_json(lines.sparkSession, f"{path}.json", {"lines_quarantined": n_bad})
         log.info("%d lines were quarantined", n_bad)
-    return export.records
+    records = export.records
+    if schema is None and "record_id" in records.columns:
+        return records.withColumn("record_id", Field.of(records, "record_id").whole_number())
+    return records

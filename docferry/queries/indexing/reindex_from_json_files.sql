@@ -17,14 +17,14 @@ objects AS (
 ),
 misfits AS (
     SELECT line_id
-    FROM (SELECT line_id, node.fullkey, node.type AS found FROM objects, json_tree(j) AS node)
+    FROM (SELECT line_id, fullkey, node.type AS found, value FROM objects, json_tree(j) AS node)
     JOIN declared ON path = regexp_replace(fullkey, '\[\d+\]', '[]', 'g')
     WHERE found <> 'NULL' AND NOT CASE coalesce(type ->> 'type', type ->> '$')
         WHEN 'struct' THEN found = 'OBJECT'
         WHEN 'array' THEN found = 'ARRAY'
         WHEN 'boolean' THEN found = 'BOOLEAN'
-        WHEN 'long' THEN found IN ('BIGINT', 'UBIGINT')
-        WHEN 'integer' THEN found IN ('BIGINT', 'UBIGINT')
+        WHEN 'long' THEN found IN ('BIGINT', 'UBIGINT') AND try_cast(value AS BIGINT) IS NOT NULL
+        WHEN 'integer' THEN found IN ('BIGINT', 'UBIGINT') AND try_cast(value AS INT) IS NOT NULL
         ELSE found = 'VARCHAR'
     END
 ),

@@ -60,6 +60,7 @@ def upsert_from_inferred_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a raw export without a schema: the index keeps its types and gains unknown fields."""
     index = upsert_index_copy(spark, data_dir)
     records = export_records(read_lines(spark, export_folder(spark, data_dir)), index)
+    records = records.withColumn("record_id", Field.of(records, "record_id").typed("bigint"))
     reindex_by_upsert(records, upsert_arguments({"states": _STATES}), index)
     documents = index.read()
     body = Field.of(documents, "doc")

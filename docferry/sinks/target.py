@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from docferry import files
 from docferry.functions.outcomes import counters
-from docferry.layout import ACCOUNT
+from docferry.layout import ACCOUNT, DOCUMENT
 from docferry.operators import versioning
 from docferry.operators.embedding import Embedder, embed_bodies
 from docferry.operators.skew import salted_lookup
@@ -84,7 +84,8 @@ class IndexTarget:
 
     def record_type(self) -> StructType:
         """The types that source records should have, as far as this index fixes them."""
-        return StructType().add(ACCOUNT, "long").add("version", "long")
+        document = f"struct<{ACCOUNT}: bigint, state: string, country: string>"
+        return StructType.fromDDL(f"{ACCOUNT} bigint, version bigint, {DOCUMENT} {document}")
 
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
         """Write under external versioning, and go on past conflicts and failures.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docferry.functions.conform import conformed, first_misfit, with_known_types
+from docferry.functions.conform import conformed, first_misfit, with_unknown_fields
 from docferry.functions.nested import computed_once
 from docferry.layout import MISFIT
 from docferry.operators.json_values import infer_object_type, with_json_value, with_typed_json_value
@@ -46,12 +46,14 @@ def conform_lines(lines: DataFrame, known: StructType) -> DataFrame:
     Only a line that is not one JSON object is quarantined. A record with a value that does not fit
     a known type is loaded with the reason in `MISFIT`, so that the jobs count it as failed.
     """
-    schema = with_known_types(infer_schema(lines), known)
-    objects, value = _with_objects(_not_blank(lines), F.col("value")), F.col("variant")
-    variant = F.when(F.isnotnull("object"), F.try_parse_json("value"))
+    variants, value = _with_variants(_not_blank(lines)), F.col("variant")
+
+    def infer(objects: Column) -> StructType:
+        return infer_object_type(variants.select(F.explode(objects).alias("variant")), value)
+
+    schema = with_unknown_fields(value, known, infer)
     reason = F.concat(F.lit("wrong_type: "), first_misfit(value, schema))
-    typed = objects.withColumn("variant", computed_once(variant))
-    typed = typed.withColumn("record", computed_once(conformed(value, schema)))
+    typed = variants.withColumn("record", computed_once(conformed(value, schema)))
     return _with_verdict(typed.withColumn("record", F.col("record").withField(MISFIT, reason)))
 
 
@@ -108,10 +110,10 @@ def _with_objects(lines: DataFrame, text: Column) -> DataFrame:
     return with_json_value(lines, "object", text, StructType())
 
 
-def infer_schema(lines: DataFrame) -> StructType:
-    """The narrowest schema that holds every line which is one JSON object."""
-    line = F.col("value")
-    return infer_object_type(_with_objects(lines, line).dropna(subset="object"), line)
+def _with_variants(lines: DataFrame) -> DataFrame:
+    """Add `variant`, the parsed line if it is exactly one JSON object."""
+    variant = F.when(F.isnotnull("object"), F.try_parse_json("value"))
+    return _with_objects(lines, F.col("value")).withColumn("variant", computed_once(variant))
 
 
 def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +123,8 @@ def read_inferred(spark: SparkSession, folder: str) -> DataFrame:
     other mix of types becomes text. An object that still does not fit fails the job.
     """
     lines, line, record = read_lines(spark, folder), F.col("value"), F.col("record")
-    parsed = with_json_value(lines, "record", line, infer_schema(lines))
+    schema = infer_object_type(_with_variants(lines), F.col("variant"))
+    parsed = with_json_value(lines, "record", line, schema)
     objects = _with_objects(parsed, F.when(record.isNull(), line))
     complaint = F.raise_error(F.concat(F.lit("a line does not fit the inferred schema: "), line))
     is_record = F.when(F.isnotnull("object"), complaint).otherwise(record.isNotNull())

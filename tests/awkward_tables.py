@@ -87,6 +87,7 @@ MIXED_LINES = [
     {"accountId": 2008, "esDocument": {"allAttrs": {"skills": ["bare"]}}},
     {"accountId": 2009, "esDocument": {"allAttrs": {"experiences": [{"isCurrent": "true"}]}}},
     {"accountId": 2**63},
+    {"accountId": 2010, "record_id": "first", "version": 4},
 ]
 DAMAGED_LINES += [json.dumps(line | {"state": "PUBLIC"}) for line in MIXED_LINES]
 DAMAGED_RESPONSES = [None, "", "null", "[]", "[1]", '[["1"]]', "[[1,null]]", "[[[1]]]", "[[true]]"]

@@ -8,9 +8,18 @@ from docferry.workspace import scratch_scope
 from tests.awkward_tables import awkward_rows, write_tables
 from tests.helpers import CLUSTER_SETTINGS
 
+# The tests run thousands of tiny jobs. These cut the fixed cost of each, and change no plan.
+QUICK_JOBS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session whose clock is not on UTC, since no result may depend on that."""
     session = (
         SparkSession.builder.master("local[*]")
@@ -19,6 +28,8 @@ def spark():
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config(map=QUICK_JOBS)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

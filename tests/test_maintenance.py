@@ -22,6 +22,7 @@ from tests.records import frame, numbered_records, record, records, stored_index
 from tests.services import journal, model_that
 
 VISIBLE = ("PUBLIC", "LIMITED")
+NO_MODEL = {"model_failures": 0}
 
 
 def versions_in(index):
@@ -77,7 +78,7 @@ def test_a_backfill_equals_running_its_windows_one_after_another(spark, datasets
     for number, window in enumerate(pairwise(bounds), start=1):
         report = reindex(source, JobArguments(NestedSelection(VISIBLE, None, *window)), in_turn)
         sizes = {"window_no": number, "index_size": in_turn.read().count()}
-        assert counters[number] | {"result": "done"} == report.summary() | sizes
+        assert counters[number] | {"result": "done"} | NO_MODEL == report.summary() | sizes
 
     def winners(index):
         return sorted(index.read().select("_id", "version", "sequence").collect())
@@ -103,7 +104,7 @@ def test_a_forecast_equals_the_real_runs(spark, datasets):
             report = reindex(source, versioned_arguments(raw), resume_index_copy(spark, data))
         except StrictWriteAborted as abort:
             report = abort.report
-        assert forecast[raw["run_id"]] == report.summary() | {"run_id": raw["run_id"]}
+        assert forecast[raw["run_id"]] | NO_MODEL == report.summary() | {"run_id": raw["run_id"]}
 
 
 def test_a_second_rebuild_replaces_the_first(spark, tmp_path):

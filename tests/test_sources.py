@@ -93,7 +93,7 @@ def test_known_types_stay_and_unknown_fields_are_added(spark, tmp_path):
         '{"id": 2, "doc": {"tags": [1, {"a": null}], "more": {"k": 2}}, "at": "2024-01-02T03:04"}',
         '{"id": 3, "n": 3000000000}',
         '{"id": 4, "doc": {"tags": {}}}',
-        '{"id": 5, "at": "last week"}',
+        '{"id": 5, "at": "last week", "doc": "withheld"}',
     ]
     source = read_lines(spark, export(tmp_path / "in", lines))
     conform_lines(source, StructType.fromDDL(SCHEMA)).write.parquet(str(tmp_path / "out"))
