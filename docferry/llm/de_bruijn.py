@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docferry.llm.frames import ID, blocks, prepare_workers, whole_text
-from docferry.llm.parcels import PARCELS, as_batch, pack, split_by, unpack
+from docferry.llm.parcels import PARCELS, as_batch, by_destination, pack, split_by, unpack
 from docferry.llm.tokens import Tokens, hash_ngrams, hash_pairs, number_values, offsets_of
 
 # A group holds the windows of about this much text.
@@ -86,6 +86,7 @@ def _repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _forward(windows: np.ndarray, group: int, hop: int, layout: Layout) -> pa.RecordBatch:
+    """Send the distinct edges one hop on, and the repeats to a group with a negative number."""
     found, is_earliest = _repeats(windows)
     distinct = np.delete(windows, found[~is_earliest], axis=1)
     digits = hash_pairs(distinct[0], np.array([hop])) % np.uint64(layout.fan_out)
@@ -94,7 +95,7 @@ def _forward(windows: np.ndarray, group: int, hop: int, layout: Layout) -> pa.Re
     parcels = {base + digit: _pack_windows(part) for digit, part in parts.items()}
     if len(found):
         own = _pack_windows(windows[:, np.sort(found)])
-        parcels[~(xxhash.xxh3_64_intdigest(own) >> 1)] = own
+        parcels[~(xxhash.xxh3_64_intdigest(own) >> 33)] = own
     return as_batch(parcels)
 
 
@@ -105,7 +106,7 @@ def _relay(parcels: DataFrame, hop: int, layout: Layout) -> DataFrame:
             return group
         return pa.table(_forward(_unpack_windows(group), number, hop, layout))
 
-    return parcels.groupBy("destination").applyInArrow(relay, PARCELS)
+    return by_destination(parcels).applyInArrow(relay, PARCELS)
 
 
 def _edges_of(group: pa.Table) -> pa.Table:
@@ -148,7 +149,7 @@ def repeated_edges(docs: DataFrame, k: int, layout: Layout) -> DataFrame:
     parcels = ordered.sortWithinPartitions(ID).mapInArrow(send, PARCELS)
     for hop in range(1, layout.hops):
         parcels = _relay(parcels, hop, layout)
-    return parcels.groupBy("destination").applyInArrow(_edges_of, _EDGES)
+    return by_destination(parcels).applyInArrow(_edges_of, _EDGES)
 
 
 def compact(edges: DataFrame, k: int) -> DataFrame:

@@ -8,8 +8,9 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
 
-PARCELS = "destination long, parcel binary"
+PARCELS = "destination int, parcel binary"
 
 
 def pack(columns: np.ndarray) -> bytes:
@@ -32,5 +33,11 @@ def split_by(destinations: np.ndarray, columns: np.ndarray) -> dict[int, np.ndar
 
 
 def as_batch(parcels: dict[int, bytes]) -> pa.RecordBatch:
-    columns = [pa.array(parcels.keys(), pa.int64()), pa.array(parcels.values(), pa.binary())]
+    columns = [pa.array(parcels.keys(), pa.int32()), pa.array(parcels.values(), pa.binary())]
     return pa.record_batch(columns, ["destination", "parcel"])
+
+
+def by_destination(parcels: DataFrame) -> GroupedData:
+    """Group parcels, dealing destinations out in turn. They are too few for a hash to be even."""
+    n_tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return parcels.repartitionById(n_tasks, "destination").groupBy("destination")
