@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,8 +86,16 @@ def _repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found, np.diff(codes[found], prepend=-1) != 0
 
 
+def _scattered(*numbers: int) -> int:
+    """A 31-bit hash."""
+    return xxhash.xxh3_64_intdigest(np.array(numbers)) >> 33
+
+
 def _forward(windows: np.ndarray, group: int, hop: int, layout: Layout) -> pa.RecordBatch:
-    """Send the distinct edges one hop on, and the repeats to a group with a negative number."""
+    """Send the distinct edges one hop on, and the repeats to a group with a negative number.
+
+    No destination depends on the order of the windows, which may differ when a task is run again.
+    """
     found, is_earliest = _repeats(windows)
     distinct = np.delete(windows, found[~is_earliest], axis=1)
     digits = hash_pairs(distinct[0], np.array([hop])) % np.uint64(layout.fan_out)
@@ -94,8 +103,7 @@ def _forward(windows: np.ndarray, group: int, hop: int, layout: Layout) -> pa.Re
     parts = split_by(digits.view(np.int64), distinct)
     parcels = {base + digit: _pack_windows(part) for digit, part in parts.items()}
     if len(found):
-        own = _pack_windows(windows[:, np.sort(found)])
-        parcels[~(xxhash.xxh3_64_intdigest(own) >> 33)] = own
+        parcels[~_scattered(group, hop)] = _pack_windows(windows[:, np.sort(found)])
     return as_batch(parcels)
 
 
@@ -139,10 +147,10 @@ def repeated_edges(docs: DataFrame, k: int, layout: Layout) -> DataFrame:
     prepare_workers(docs.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in (batch.columns for batch in batches):
-            for rows in blocks(texts):
-                windows = _windows(texts[rows], ids[rows].to_numpy(), k, layout.node_bits)
-                yield _forward(windows, xxhash.xxh3_64_intdigest(ids[rows].to_numpy()), 0, layout)
+        parts = (batch[rows] for batch in batches for rows in blocks(batch["text"]))
+        for number, part in enumerate(parts):
+            windows = _windows(part["text"], part[ID].to_numpy(), k, layout.node_bits)
+            yield _forward(windows, _scattered(TaskContext.get().partitionId(), number), 0, layout)
 
     # Sorted, so that a task that is run again cuts the same blocks.
     ordered = docs.select(F.col(ID).cast("long"), whole_text().cast("binary").alias("text"))

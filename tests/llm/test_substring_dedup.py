@@ -1,8 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from docferry.llm import queries
+from docferry.llm import de_bruijn, queries
 from docferry.llm.de_bruijn import Layout, compact, repeated_edges
 from docferry.llm.substring_dedup import remove_repeats
 from tests.helpers import by_key, rows_of
@@ -70,6 +72,17 @@ def test_a_shared_passage_is_one_path_until_an_occurrence_branches_off(spark):
     assert sorted(map(tuple, sources)) == [(0, 0, 13), (0, 10, 20), (0, 17, 30)]
 
 
+def test_a_relay_that_is_run_again_sends_every_window_the_same_way():
+    windows = np.stack([np.arange(600) % 400, np.arange(600) // 7, np.arange(600) % 7])
+
+    def routes(order):
+        sent = de_bruijn._forward(windows[:, order], 5, 1, Layout(32, 4, 2))
+        parcels = {sent[0][at].as_py(): pa.table(sent[at : at + 1]) for at in range(len(sent))}
+        return {to: {*zip(*de_bruijn._unpack_windows(parcel))} for to, parcel in parcels.items()}
+
+    assert routes(np.arange(600)) == routes(np.random.default_rng(0).permutation(600))
+
+
 def test_repeated_rows_and_unusable_ids(spark):
     rows = [(None, "a b c"), (1, "a b c"), (1, "d e f"), (2, "a b c"), (2, "a b c")]
     rows += [(3, " x\ta b  c\ny\n")] * 2 + [(None, "a b c")]
