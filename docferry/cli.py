@@ -188,6 +188,8 @@ def _connector_index(options: argparse.Namespace) -> IndexTarget:
         connector = Connector.data_source(options.connector, dict(options.connector_name))
     except ValueError as reason:
         raise InvalidArguments(reason) from None
+    if options.index and "target" not in connector.option_names:
+        raise InvalidArguments("--index needs --connector-name target=OPTION")
     settings = WriteSettings(target=options.index)
     return ConnectorIndex(connector, dict(options.connector_option), options.reports, settings)
 

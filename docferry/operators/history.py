@@ -10,16 +10,6 @@ from docferry.operators import versioning
 from docferry.operators.documents import versioned_actions
 
 
-def pool_history(records: DataFrame, updates: DataFrame) -> DataFrame:
-    """Actions with whole documents from both tables, told apart by `is_update`."""
-
-    def tagged(rows: DataFrame, sequence: str, is_update: bool) -> DataFrame:
-        return versioned_actions(rows, sequence, drop=()).withColumn("is_update", F.lit(is_update))
-
-    snapshot, later = tagged(records, "record_id", False), tagged(updates, "update_id", True)
-    return snapshot.unionByName(later, allowMissingColumns=True)
-
-
 def pool_records(records: DataFrame, updates: DataFrame) -> DataFrame:
     """Both tables as one source, whose `sequence` puts the snapshot first and then goes by id."""
 
@@ -30,6 +20,11 @@ def pool_records(records: DataFrame, updates: DataFrame) -> DataFrame:
     return snapshot.unionByName(later, allowMissingColumns=True)
 
 
+def pool_history(records: DataFrame, updates: DataFrame) -> DataFrame:
+    """Actions with whole documents from both tables."""
+    return versioned_actions(pool_records(records, updates), "sequence", drop=())
+
+
 def current_documents(history: DataFrame) -> DataFrame:
     """Each account's highest version. On a tie the snapshot wins, then the earliest row."""
-    return versioning.newest(history, ties=["is_update", "sequence"])
+    return versioning.newest(history)

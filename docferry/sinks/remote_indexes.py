@@ -95,11 +95,11 @@ class ConnectorIndex(IndexTarget):
         self.combine_keys = combine_keys
 
     def with_batch_size(self, batch_size: int) -> ConnectorIndex:
-        if "max_entries" not in self.connector.option_names:
-            raise UnsupportedWrite("the connector has no option that takes a batch size")
+        option = self.connector.option_names.get("max_entries")
+        if option is None or option in self.options:
+            raise UnsupportedWrite("the connector has no free option that takes a batch size")
         resized = copy(self)
         resized.settings = replace(self.settings, max_entries=batch_size)
-        resized.options = self.options | {self.connector.option_names["max_entries"]: batch_size}
         return resized
 
     def write_strict(self, actions: DataFrame) -> RunReport:

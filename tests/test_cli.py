@@ -72,7 +72,12 @@ def test_quoted_versions_of_an_export_without_a_schema_compare_as_numbers(
 
 @pytest.mark.parametrize(
     "options",
-    [["reindex"], ["upsert", "--batch-size", "5"], ["upsert", "--connector-name", "colour=red"]],
+    [
+        ["reindex"],
+        ["upsert", "--batch-size", "5"],
+        ["upsert", "--index", "resumes"],
+        ["upsert", "--connector-name", "colour=red"],
+    ],
 )
 def test_what_a_connector_cannot_do_is_a_bad_argument(spark, datasets, tmp_path, options):
     source = ["--source", f"{datasets['sf0.001']}/accounts.parquet"]
@@ -82,6 +87,14 @@ def test_what_a_connector_cannot_do_is_a_bad_argument(spark, datasets, tmp_path,
     assert not list(tmp_path.iterdir())
 
 
+def test_the_batch_size_reaches_a_connector(spark, datasets, tmp_path):
+    source = ["--source", f"{datasets['sf0.001']}/accounts.parquet", "--states", "PUBLIC"]
+    target = ["--connector", "json", "--index", f"{tmp_path}/out", "--reports", f"{tmp_path}/r"]
+    names = ["--connector-name", "target=path", "--connector-name", "max_entries=maxRecordsPerFile"]
+    assert main(["upsert", *source, *target, *names, "--batch-size", "5"]) == 0
+    assert max(file.read_bytes().count(b"\n") for file in tmp_path.glob("out/part-*")) == 5
+
+
 def test_records_without_an_id_are_ordered_by_their_content(tmp_path, run, declared):
     without_id = StructType.fromDDL(RECORD.replace("record_id bigint,", ""))
     (tmp_path / "schema.json").write_text(without_id.json())
