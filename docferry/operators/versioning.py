@@ -82,7 +82,7 @@ def expected_counters(actions: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def tally(actions: DataFrame, written: DataFrame) -> DataFrame:
-    """Each distinct header, whether it `was_written`, and what became of its other `copies`.
+    """Each distinct header, whether one copy of it `wins`, and what became of its other `copies`.
 
     Counting headers tells a written action from its copies. It also shuffles by the whole header,
     so neither a busy key nor a much repeated record ends up in one task.
@@ -93,14 +93,14 @@ def tally(actions: DataFrame, written: DataFrame) -> DataFrame:
         sent.withColumn("copies", F.lit(1))
         .unionByName(taken, allowMissingColumns=True)
         .groupBy(*sent.columns)
-        .agg(F.sum("copies").alias("copies"), (F.min("copies") < 0).alias("was_written"))
+        .agg(F.sum("copies").alias("copies"), (F.min("copies") < 0).alias("wins"))
     )
     status = F.when(F.col("error").isNull(), outcomes.VERSION_CONFLICT).otherwise(outcomes.INVALID)
     return _with_status(counted, status)
 
 
 def left_over(tallied: DataFrame) -> DataFrame:
-    return tallied.filter(F.col("copies") > 0).drop("was_written")
+    return tallied.filter(F.col("copies") > 0).drop("wins")
 
 
 def rejected(actions: DataFrame, written: DataFrame) -> DataFrame:

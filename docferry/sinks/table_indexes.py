@@ -106,10 +106,17 @@ class VersionedIndex(IndexTarget):
         return self.put(documents, embedder)
 
     def write(self, actions: DataFrame, embedder: Embedder | None = None) -> RunReport:
-        tally, seen = versioning.tally(actions, self.merge(actions, embedder)), Observation()
+        """The report of `decisions` is stored first, since it also tells which bodies to fetch."""
+        winners = self.would_take(versioning.newest(versioning.headers(actions)))
+        tally, seen = versioning.tally(actions, winners), Observation()
         _, *refusals = counters(F.col("outcome"), F.col("copies"))
-        counted = tally.observe(seen, F.count_if("was_written").alias("docs_indexed"), *refusals)
-        rejected = self.save_report("rejected", versioning.left_over(counted))
+        counted = tally.observe(seen, F.count_if("wins").alias("docs_indexed"), *refusals)
+        decisions = self.save_report("decisions", counted)
+        if self.table.exists():
+            self.put(versioning.with_bodies(decisions.filter("wins"), actions), embedder)
+        else:
+            self.merge(actions, embedder)
+        rejected = versioning.left_over(decisions)
         return RunReport("done", sum(seen.get.values()), **seen.get, rejected=rejected)
 
     def write_strict(self, actions: DataFrame) -> RunReport:
