@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from docferry.llm.queries import standard_tokenizer
+from docferry.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, frame, numbered, prose, with_clashing_columns
 
 ITEM = prose(1, 30)
@@ -54,6 +55,14 @@ def test_a_stage_keeps_clean_odd_rows_as_they_are(spark, data_dir, name, stage):
         assert result.dtypes == docs.dtypes and set(found) <= set(docs.collect())
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, data_dir):
+    """The text is corrupted on purpose."""
+    docs = documents(spark, [(1, "")]).withColumn("text", F.lit(b"a\xff b").cast("string"))
+    for name, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, data_dir), name)
+    assert docs.select(standard_tokenizer(spark).decode(docs.token_ids)).first()[0] == "a\ufffd b"
+
+
 def test_an_empty_table_passes_all_stages(spark, data_dir):
     docs = documents(spark, [])
     assert all(stage(spark, docs, data_dir).isEmpty() for _, stage in corpus_pipeline.STAGES)
