@@ -3,8 +3,9 @@
     P(word | previous word) = P(its class | the previous class) * P(word | its class)
 
 Tokens are the words of a text, with A-Z in lower case, and one end. `word_classes` assigns the
-classes. A frequent word is a unit of its own there. Any other has too few neighbors to be placed
-alone, so it shares a unit with the words that end like it, which also gives unseen words a class.
+classes. Every word with `min_count` occurrences is a unit of its own there, however large the
+corpus. A rarer one has too few neighbors to be placed alone, so it shares a unit with the words
+that end like it, which also gives unseen words a class.
 
 Both factors are smoothed by adding one, with one more outcome per class for its unseen words. All
 counts are exact, and cover every word of the training texts.
@@ -12,7 +13,7 @@ counts are exact, and cover every word of the training texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import islice
 
@@ -20,27 +21,31 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
 
 from docferry.llm.frames import (
     ID,
     TEXT,
-    annotate,
     blocks,
+    frugally,
     prepare_workers,
     settle,
     sum_arrays,
     whole_text,
 )
-from docferry.llm.parcels import PARCELS
-from docferry.llm.tokens import Tokens, flat_bytes, offsets_of
+from docferry.llm.parcels import PARCELS, pack, unpack
+from docferry.llm.tokens import Tokens, flat_bytes
 from docferry.llm.word_classes import BOUNDARY, Exchange
-from docferry.workspace import scratch_scope
+from docferry.workspace import scratch_path, scratch_scope, store
 
 _ENDING_BYTES, _N_ENDINGS = 3, 4093
+# Spark reads a whole row group of large rows at once, so those groups are kept small.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 # Words with this share of all tokens, hence a million at most, are broadcast with their counts.
-# The others are looked up by a join, in which none of them can then be a hot key.
+# The others are looked up by a join. Either kind can be a unit of its own.
 _BROADCAST_SHARE = 1e-6
 _BROADCAST_WORD_BYTES = 64
 
@@ -54,7 +59,7 @@ class FrequentWords:
     n_own: int
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count, or 0 if it is not among the frequent ones."""
+        """Each word's unit and count. One that is not frequent gets its ending's unit, and 0."""
         data, offsets = flat_bytes(words)
         ending = np.zeros(len(words), np.int64)
         for back in range(1, _ENDING_BYTES + 1):
@@ -69,12 +74,6 @@ def _tokens(texts: pa.Array) -> Tokens:
     return Tokens(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
 
 
-def _bigrams(tokens: Tokens, units: np.ndarray) -> np.ndarray:
-    """Two rows: the unit before each token, ends included, and the token's own."""
-    sequence, starts, ends = units[tokens.codes], tokens.first[:-1], tokens.first[1:]
-    return np.stack([np.insert(sequence, starts, BOUNDARY), np.insert(sequence, ends, BOUNDARY)])
-
-
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Count several blocks together, so that fewer rows reach the shuffle."""
     tokenized = (_tokens(batch[TEXT][rows]) for batch in batches for rows in blocks(batch[TEXT]))
@@ -86,9 +85,78 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": distinct.dictionary, "count": totals})
 
 
+@dataclass(frozen=True)
+class _Block:
+    """Some texts. `units` and `counts` are what `look_up` says of their distinct tokens.
+
+    `codes` has the place there of every token, and `starts` the first token of each text. `found`
+    has what a join has found for the words that are not broadcast, by their `place`.
+    """
+
+    ids: pa.Array
+    codes: np.ndarray
+    starts: np.ndarray
+    units: np.ndarray
+    counts: np.ndarray
+    found: pa.Table
+
+    def by_token(self, values: np.ndarray, column: str) -> np.ndarray:
+        """For every token what was found in `column`, or else the value at its place."""
+        found, values = self.found.select(["place", column]).drop_null(), values.copy()
+        values[found["place"].to_numpy()] = found[column].to_numpy()
+        return values[self.codes]
+
+
+def _map_blocks(
+    docs: DataFrame,
+    frequent: Broadcast[FrequentWords],
+    table: DataFrame,
+    work: Callable[[_Block], dict],
+    schema: StructType | str,
+) -> DataFrame:
+    """The columns that `work` makes of each block, once its words are joined to `table` by `word`.
+
+    A block asks for a word only once, so that no word can be a hot key.
+    """
+    prepare_workers(docs.sparkSession)
+    layout = StructType.fromDDL("block long, place int, word binary, parcels array<binary>")
+    layout.add("ids", ArrayType(docs.select(ID).schema[0].dataType))
+    fields = to_arrow_schema(layout)
+
+    def rows_of(block: int, n_rows: int, **columns) -> pa.RecordBatch:
+        empty = {field.name: pa.nulls(n_rows, field.type) for field in fields}
+        return pa.record_batch(empty | columns | {"block": np.full(n_rows, block)}, schema=fields)
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch[rows] for batch in batches for rows in blocks(batch[TEXT])):
+            tokens, block = _tokens(part[TEXT]), part["row"][0].as_py()
+            units, counts = frequent.value.look_up(tokens.vocabulary)
+            others = np.flatnonzero(counts == 0).astype(np.int32)
+            yield rows_of(block, len(others), place=others, word=tokens.vocabulary.take(others))
+            codes = np.insert(tokens.codes, tokens.first[1:], len(units))
+            starts = tokens.first[:-1] + np.arange(len(part))
+            arrays = codes, starts, np.append(units, BOUNDARY), np.append(counts, 0)
+            ids = pa.ListArray.from_arrays([0, len(part)], part[ID])
+            yield rows_of(block, 1, parcels=[[pack(array[None]) for array in arrays]], ids=ids)
+
+    def finish(packed: pa.Table, found: pa.Table) -> pa.Table:
+        arrays = (unpack(parcel, 1)[0] for parcel in packed["parcels"][0].as_py())
+        return pa.table(work(_Block(packed["ids"][0].values, *arrays, found)))
+
+    texts = docs.select(ID, whole_text().cast("binary").alias(TEXT))
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    rows = settle(numbered.mapInArrow(split, layout), "blocks")
+    packed = rows.filter(F.isnull("place")).select(F.col("block").alias("own"), "parcels", "ids")
+    found = rows.select("block", "place", "word").join(table, "word").drop("word")
+    return packed.groupBy("own").cogroup(found.groupBy("block")).applyInArrow(finish, schema)
+
+
 @dataclass(frozen=True)
 class ClassModel:
-    """`vocabulary` is a stored table of every training `word` and its `count`."""
+    """`vocabulary` is a stored table of every training `word`, its `count` and its `class`.
+
+    That is null for broadcast words and for those that go by their ending. `classes` has theirs.
+    """
 
     vocabulary: DataFrame
     frequent: Broadcast[FrequentWords]
@@ -112,47 +180,33 @@ class ClassModel:
         A null or empty text is one end token, and a long one is scored whole. Rows with null or
         repeated ids are each scored by their own text. Other columns are ignored.
         """
-        frequent, classes, log_steps = self.frequent, self.classes, self.log_steps()
+        classes, log_steps = self.classes, self.log_steps()
         n_ends, n_trained = int(self.class_bigrams[BOUNDARY].sum()), int(self.class_bigrams.sum())
         n_distinct = self.class_words.sum() + (n_ends > 0)
 
-        def measure(texts: pa.Array) -> dict:
-            tokens = _tokens(texts)
-            units, counts = frequent.value.look_up(tokens.vocabulary)
-            steps = log_steps[tuple(classes[_bigrams(tokens, units)])]
-            others = np.flatnonzero((counts == 0)[tokens.codes])
-            n_others = np.bincount(tokens.row[others], minlength=len(texts))
-            log_counts = tokens.sum_by_text(np.log10(counts + 1)[tokens.codes])
+        def measure(block: _Block) -> dict:
+            sequence = block.by_token(classes[block.units], "class")
+            counts = np.where(sequence == BOUNDARY, n_ends, block.by_token(block.counts, "count"))
+            steps = log_steps[np.roll(sequence, 1), sequence]
             return {
-                "n_tokens": tokens.counts + 1,
-                "n_known": tokens.counts - n_others + (n_ends > 0),
-                "log_counts": log_counts + np.log10(n_ends + 1),
-                "log_steps": np.add.reduceat(steps, offsets_of(tokens.counts + 1)[:-1]),
-                "others": pa.ListArray.from_arrays(
-                    offsets_of(n_others).astype(np.int32),
-                    tokens.vocabulary.take(tokens.codes[others]),
-                ),
+                "n_tokens": np.diff(block.starts, append=len(sequence)),
+                "n_known": np.add.reduceat(counts > 0, block.starts, dtype=np.int64),
+                "log_counts": np.add.reduceat(np.log10(counts + 1), block.starts),
+                "log_steps": np.add.reduceat(steps, block.starts),
+                ID: block.ids,
             }
 
-        measured = annotate(
-            docs.select(ID, TEXT),
-            measure,
-            "n_tokens long, n_known long, log_counts double, log_steps double,"
-            "others array<binary>",
-        )
-        numbered = measured.drop(TEXT).withColumn("row", F.monotonically_increasing_id())
-        rows = settle(numbered, "rows")
-        others = rows.select("row", F.explode("others").alias("word"))
-        known = others.join(self.vocabulary, "word").groupBy("row")
-        known = known.agg(F.count("*").alias("n"), F.sum(F.log10(F.col("count") + 1)).alias("log"))
+        sums = "n_tokens long, n_known long, log_counts double, log_steps double"
+        schema = StructType.fromDDL(sums).add(ID, docs.select(ID).schema[0].dataType)
+        rows = _map_blocks(docs, self.frequent, self.vocabulary, measure, schema)
 
-        n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts") + F.zeroifnull("log")
+        n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
         score = log_counts + F.col("log_steps")
         base_score = log_counts - n_tokens * float(np.log10(n_trained + n_distinct + 1))
-        return rows.join(known, "row", "left").select(
+        return rows.select(
             ID,
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("n")).alias("n_known"),
+            "n_known",
             F.lit(n_trained).cast("long").alias("train_tokens"),
             base_score.alias("base_score"),
             score.alias("score"),
@@ -160,51 +214,80 @@ class ClassModel:
         )
 
 
-def _frequent_words(vocabulary: DataFrame, min_share: float, min_count: int) -> FrequentWords:
-    n_words = vocabulary.agg(F.sum("count")).first()[0] or 0
-    is_frequent = F.col("count") >= _BROADCAST_SHARE * n_words
-    table = vocabulary.filter(is_frequent & (F.length("word") <= _BROADCAST_WORD_BYTES)).toArrow()
-    table = table.sort_by([("count", "descending"), ("word", "ascending")])
+def _frequent_words(words: DataFrame, min_count: int) -> FrequentWords:
+    table = words.toArrow().sort_by([("count", "descending"), ("word", "ascending")])
     counts = table["count"].to_numpy()
-    n_own = np.count_nonzero(counts >= max(min_share * n_words, min_count))
+    n_own = np.count_nonzero(counts >= min_count)
     return FrequentWords(table["word"].combine_chunks(), counts, int(n_own))
 
 
+def _keep_only(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store the large rows that a step gives, and free all other space that it has used."""
+    path = scratch_path(spark, step.__name__)
+    with scratch_scope(spark), frugally(spark):
+        rows = step()
+        rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _bigram_shards(
+    texts: DataFrame, frequent: Broadcast[FrequentWords], joined: DataFrame, exchange: Exchange
+) -> DataFrame:
+    """Count the bigrams of units. `joined` has the `unit` of words that are not broadcast."""
+
+    def as_units(block: _Block) -> dict:
+        return {"parcel": [pack(block.by_token(block.units, "unit")[None])]}
+
+    def sequences() -> DataFrame:
+        docs = texts.withColumn(ID, F.lit(0))
+        return _map_blocks(docs, frequent, joined, as_units, "parcel binary")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parcel in (parcel.as_py() for batch in batches for parcel in batch["parcel"]):
+            (units,) = unpack(parcel, 1)
+            yield exchange.count(np.roll(units, 1), units)
+
+    def bigrams() -> DataFrame:
+        return exchange.merge(_keep_only(texts.sparkSession, sequences).mapInArrow(count, PARCELS))
+
+    return _keep_only(texts.sparkSession, bigrams)
+
+
 def fit_class_model(
-    docs: DataFrame,
-    n_classes: int = 64,
-    passes: int = 4,
-    min_share: float = 1e-5,
-    min_count: int = 10,
+    docs: DataFrame, n_classes: int = 64, passes: int = 4, min_count: int = 10
 ) -> ClassModel:
     """Learn from all texts, which are read twice. Repeated rows count each time.
 
-    A word is placed alone if it has `min_share` of all words and `min_count` occurrences, and is at
-    most 64 bytes long. An empty table gives a uniform model that knows no token.
+    Every word with `min_count` occurrences is placed alone, whatever its share or its length. An
+    empty table gives a uniform model that knows no token.
     """
-    if n_classes < 2 or min_share < _BROADCAST_SHARE:
-        raise ValueError(f"at least 2 classes and a share of {_BROADCAST_SHARE} are needed")
+    if n_classes < 2:
+        raise ValueError("at least 2 classes are needed")
     spark = docs.sparkSession
     prepare_workers(spark)
     texts = docs.select(whole_text().cast("binary").alias(TEXT))
-    counted = texts.mapInArrow(_count_words, "word binary, count long")
-    vocabulary = settle(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    frequent = spark.sparkContext.broadcast(_frequent_words(vocabulary, min_share, min_count))
-    exchange = Exchange(1 + frequent.value.n_own + _N_ENDINGS, n_classes)
-
-    def count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in blocks(batch[TEXT]):
-                tokens = _tokens(batch[TEXT][rows])
-                units, _ = frequent.value.look_up(tokens.vocabulary)
-                yield exchange.count(*_bigrams(tokens, units))
-
+    path = scratch_path(spark, "vocabulary")
     with scratch_scope(spark):
-        shards = settle(exchange.merge(texts.mapInArrow(count_bigrams, PARCELS)), "bigrams")
-        classes, class_bigrams = exchange.cluster(shards, passes)
+        counted = texts.mapInArrow(_count_words, "word binary, count long")
+        words = settle(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
+        n_words = words.agg(F.sum("count")).first()[0] or 0
+        is_short = F.length("word") <= _BROADCAST_WORD_BYTES
+        is_hot = is_short & (F.col("count") >= _BROADCAST_SHARE * n_words)
+        frequent = spark.sparkContext.broadcast(_frequent_words(words.filter(is_hot), min_count))
+        exchange = Exchange.sized_for(n_words, 1 + frequent.value.n_own + _N_ENDINGS, n_classes)
+
+        unit = exchange.number("word", F.desc("count")).alias("unit")
+        joined = words.filter(~is_hot & (F.col("count") >= min_count)).select("word", unit)
+        joined = settle(joined, "units")
+        shards = _bigram_shards(texts, frequent, joined, exchange)
+        classes, unit_classes, class_bigrams = exchange.cluster(shards, passes)
+        placed = joined.join(unit_classes, "unit").drop("unit")
+        with frugally(spark):
+            vocabulary = store(words.join(placed, "word", "left"), path)
 
     def count_members(batch: pa.RecordBatch) -> np.ndarray:
-        return np.bincount(classes[frequent.value.look_up(batch["word"])[0]], minlength=n_classes)
+        shared = classes[frequent.value.look_up(batch["word"])[0]].astype(np.int32)
+        return np.bincount(pc.coalesce(batch["class"], shared).to_numpy(), minlength=n_classes)
 
-    class_words = sum_arrays(vocabulary.select("word"), count_members, (n_classes,))
+    class_words = sum_arrays(vocabulary.drop("count"), count_members, (n_classes,))
     return ClassModel(vocabulary, frequent, classes, class_bigrams, class_words)

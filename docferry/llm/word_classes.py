@@ -1,8 +1,12 @@
 """Exchange clustering: assign units of text to the classes that best predict each other.
 
-The bigram counts are cut into shards of a few units each. In every round the tasks run the exchange
-algorithm on a third of the shards, each as if no other unit moved (Uszkoreit and Brants, 2008).
-The class bigrams are then counted afresh, and the moves stand if the likelihood has risen.
+The bigram counts are cut into shards by unit. In every round the tasks run the exchange algorithm
+on a third of the shards, each as if no other unit moved (Uszkoreit and Brants, 2008). The class
+bigrams are then counted afresh, and the moves stand if the likelihood has risen.
+
+Only the classes of the shared units, which most shards need, go to every task. All others lie in a
+table, the mail, in which each shard tells each other one the classes of its neighbors. That table
+is joined to the shards in every round, so no process has to hold the classes of all units.
 """
 
 from __future__ import annotations
@@ -10,21 +14,32 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docferry.llm.frames import sum_arrays
-from docferry.llm.parcels import PARCELS, as_batch, pack, split_by, unpack
+from docferry.llm.frames import frugally, settle, sum_arrays
+from docferry.llm.parcels import as_batch, by_destination, pack, split_by, unpack
+from docferry.llm.tokens import pieces
+from docferry.sinks.buckets import append_rows, read_rows
+from docferry.workspace import scratch_path
 
 # The unit that stands before and after every text. It is alone in the class of the same number.
 BOUNDARY = 0
 
-_SHARD_UNITS = 16
+# There is a shard for so many words of text. Beyond what `split_by` can address, shards get larger.
+_SHARD_WORDS, _MAX_SHARDS = 1_000_000, 65_535
+_BUCKET_SHARDS = 6
 _ROUNDS_PER_PASS = 3
 
+_SHARDS = "destination int, own binary, readers binary, after binary, before binary"
+_MAIL = "sender int, destination int, classes binary"
+# The destination of the classes of shared units.
+_EVERYONE = -1
+
 
 def _x_log_x(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
@@ -40,115 +55,244 @@ def gains(bigrams: np.ndarray, after: np.ndarray, before: np.ndarray, loops: flo
 
     `after` and `before` count the classes of its other neighbors, and `loops` its own repeats.
     """
-    base = _x_log_x(bigrams)
-    cells = _x_log_x(bigrams + after) - base + (_x_log_x(bigrams + before[:, None]) - base).T
-    np.fill_diagonal(cells, _x_log_x(bigrams.diagonal() + after + before + loops) - base.diagonal())
-    sizes = bigrams.sum(axis=1) + before
-    return cells.sum(axis=1) - 2 * (_x_log_x(sizes + after.sum() + loops) - _x_log_x(sizes))
+    added = np.concatenate([after, before])
+    (used,) = added.nonzero()
+    cells = np.concatenate([bigrams.T, bigrams])[used]
+    apart = (_x_log_x(cells + added[used, None]) - _x_log_x(cells)).sum(axis=0)
+    # Both directions and the loops meet in a class's own cell, which `apart` takes one by one.
+    own, sizes = bigrams.diagonal(), bigrams.sum(axis=1) + before
+    terms = [own + after + before + loops, own + after, own + before, own]
+    terms += [sizes + (after.sum() + loops), sizes]
+    return apart + np.dot([1.0, -1.0, -1.0, 1.0, -2.0, 2.0], _x_log_x(np.array(terms)))
+
+
+def _paired(high: np.ndarray | int, low: np.ndarray) -> np.ndarray:
+    return np.asarray(high, np.int64) << 32 | low
+
+
+def _halves(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _added_up(parts: list[np.ndarray]) -> np.ndarray:
+    """Of lists of (key, count), the sorted keys and their totals."""
+    keys, counts = np.hstack(parts)
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return np.stack([keys[starts], np.add.reduceat(counts[order], starts)])
+
+
+def _links(parcel: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = unpack(parcel, 2)
+    return *_halves(pairs), counts
 
 
 @dataclass(frozen=True)
 class Exchange:
-    """Clusters the units numbered below `n_units`.
+    """Clusters any number of units, of which those below `n_shared` are the shared ones.
 
-    A shard lists (unit, neighbor, count). Neighbors below `n_units` follow the unit, and those
-    that precede it are numbered from `n_units` on. No shard grows with the corpus.
+    A unit lies in shard `unit % n_shards`, and there in row `unit // n_shards`.
     """
 
-    n_units: int
+    n_shared: int
+    n_shards: int
     n_classes: int
 
+    @classmethod
+    def sized_for(cls, n_words: int, n_shared: int, n_classes: int) -> Exchange:
+        """For `n_words` of text. Every shard gets the same number of shared units."""
+        n_shards = min(max(math.ceil(n_words / _SHARD_WORDS), _ROUNDS_PER_PASS), _MAX_SHARDS)
+        return cls(math.ceil(n_shared / n_shards) * n_shards, n_shards, n_classes)
+
     @property
-    def _n_shards(self) -> int:
-        return math.ceil(self.n_units / _SHARD_UNITS)
+    def _shared_rows(self) -> int:
+        return self.n_shared // self.n_shards
+
+    @property
+    def _class_type(self) -> np.dtype:
+        return np.min_scalar_type(self.n_classes)
+
+    def number(self, key: str, order: Column) -> Column:
+        """For each of some distinct keys, a unit that is not shared."""
+        shard = F.pmod(F.xxhash64(key), F.lit(self.n_shards))
+        row = F.row_number().over(Window.partitionBy(shard).orderBy(order, key)).cast("long") - 1
+        return self.n_shared + row * self.n_shards + shard
 
     def count(self, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
         """Count some bigrams, into one parcel for each shard."""
-        pairs, counts = np.unique(left.astype(np.int64) * self.n_units + right, return_counts=True)
-        left, right = np.divmod(pairs, self.n_units)
-        links = np.hstack([[left, right, counts], [right, left + self.n_units, counts]])
-        shards = split_by(links[0] % self._n_shards, links)
-        return as_batch({shard: pack(part) for shard, part in shards.items()})
+        pairs, counts = np.unique(_paired(left, right), return_counts=True)
+        left, right = _halves(pairs)
+        rows, shards = np.divmod(np.concatenate([left, right]), self.n_shards)
+        keys = _paired(2 * rows + np.repeat([0, 1], len(pairs)), np.concatenate([right, left]))
+        parts = split_by(shards, np.stack([keys, np.tile(counts, 2)]))
+        return as_batch({shard: pack(part) for shard, part in parts.items()})
 
     def merge(self, parcels: DataFrame) -> DataFrame:
-        """Add up the parcels of `count`, one at a time, into a single one per shard.
-
-        A shard's parcels are first added up in as many lanes as it takes to keep all tasks busy.
-        """
+        """Add up the parcels of `count`, some at a time, into a single row per shard."""
 
         def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = np.zeros((_SHARD_UNITS, 2 * self.n_units), np.int64)
+            parts, n_waiting = [], 0
             for batch in batches:
                 shard = batch["destination"][0].as_py()
                 for parcel in batch["parcel"]:
-                    units, neighbors, counts = unpack(parcel.as_py(), 3)
-                    totals[units // self._n_shards, neighbors] += counts
-            rows, neighbors = np.nonzero(totals)
-            links = np.stack([rows * self._n_shards + shard, neighbors, totals[rows, neighbors]])
-            yield as_batch({shard: pack(links)})
-
-        n_tasks = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        for lanes in sorted({math.ceil(n_tasks / self._n_shards), 1}, reverse=True):
-            in_lanes = parcels.withColumn("lane", F.spark_partition_id() % lanes)
-            parcels = in_lanes.groupBy("destination", "lane").applyInArrow(add_up, PARCELS)
-        return parcels
-
-    def _class_bigrams(self, shards: DataFrame, classes: np.ndarray) -> np.ndarray:
+                    parts.append(unpack(parcel.as_py(), 2))
+                    n_waiting += parts[-1].shape[1]
+                    if n_waiting > max(2 * _SHARD_WORDS, parts[0].shape[1]):
+                        parts, n_waiting = [_added_up(parts)], 0
+            parts = _added_up(parts)
+            yield self._lay_out(shard, *parts)
+
+        return by_destination(parcels).applyInArrow(add_up, _SHARDS)
+
+    def _lay_out(self, shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """A shard, which names each unit by its place among the classes that `_known` lists.
+
+        `own` has the place of each row, and `readers` each (shard, row) to be mailed. `after` and
+        `before` have (row, place of a neighbor, count). As every bigram is listed at both of its
+        units, sender and reader agree on the units in the mail, and only their classes are sent.
+        """
+        sides, neighbors = _halves(keys)
+        rows, precedes = sides >> 1, (sides & 1).astype(bool)
+        own = np.arange(max(rows[-1] + 1, self._shared_rows))
+        units = np.concatenate([own * self.n_shards + shard, neighbors])
+        homes, holders = units % self.n_shards, np.concatenate([own, rows])
+        sent, received = holders >= self._shared_rows, units >= self.n_shared
+        readers, _ = np.unique(_paired(homes[sent], holders[sent]), return_counts=True)
+        _, ranks = np.unique(_paired(homes[received], units[received]), return_inverse=True)
+        units[received] = self.n_shared + ranks
+        links = np.stack([_paired(rows, units[len(own) :]), counts])
+        parts = {
+            "own": units[None, : len(own)],
+            "readers": readers[None],
+            "after": links[:, ~precedes],
+            "before": links[:, precedes],
+        }
+        packed = {name: [pack(part)] for name, part in parts.items()}
+        return pa.record_batch({"destination": pa.array([shard], pa.int32()), **packed})
+
+    def _known(self, shard: dict, shared: np.ndarray) -> np.ndarray:
+        """The classes of the shared units, and then those in a shard's mail, by sender and row."""
+        received = np.frombuffer(b"".join(shard["inbox"] or []), self._class_type)
+        return np.concatenate([shared, received]).astype(np.int64)
+
+    def _letters(self, shard: dict, classes: np.ndarray) -> pa.RecordBatch:
+        """The mail of a shard whose rows have these classes."""
+        readers, rows = _halves(unpack(shard["readers"], 1)[0])
+        readers = np.concatenate([np.full(self._shared_rows, _EVERYONE), readers]).astype(np.int32)
+        sent = np.append(classes[: self._shared_rows], classes[rows]).astype(self._class_type)
+        destinations, starts = np.unique(readers, return_index=True)
+        letters = pieces(sent.view(np.uint8), np.append(starts, len(sent)) * sent.itemsize)
+        senders = np.full_like(destinations, shard["destination"])
+        return pa.record_batch({"sender": senders, "destination": destinations, "classes": letters})
+
+    def _first_classes(self, units: np.ndarray) -> np.ndarray:
+        classes = np.where(units == BOUNDARY, BOUNDARY, 1 + units % (self.n_classes - 1))
+        return classes.astype(self._class_type)
+
+    def _first_mail(self, shards: DataFrame) -> DataFrame:
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in (shard for batch in batches for shard in batch.to_pylist()):
+                rows = np.arange(unpack(shard["own"], 1).size)
+                classes = self._first_classes(rows * self.n_shards + shard["destination"])
+                yield self._letters(shard, classes)
+
+        return settle(shards.drop("after", "before").mapInArrow(send, _MAIL), "mail")
+
+    def _class_bigrams(self, shards: DataFrame, shared: np.ndarray) -> np.ndarray:
         size = self.n_classes
 
         def count(batch: pa.RecordBatch) -> np.ndarray:
             totals = np.zeros(size * size)
-            for parcel in batch["parcel"]:
-                links = unpack(parcel.as_py(), 3)
-                left, right, counts = links[:, links[1] < self.n_units]
-                totals += np.bincount(classes[left] * size + classes[right], counts, size * size)
+            for shard in batch.to_pylist():
+                known, (rows, places, counts) = self._known(shard, shared), _links(shard["after"])
+                starts = known[unpack(shard["own"], 1)[0]] * size
+                totals += np.bincount(starts[rows] + known[places], counts, size * size)
             return totals.reshape(size, size)
 
-        return sum_arrays(shards, count, (size, size))
+        with frugally(shards.sparkSession):
+            return sum_arrays(shards.select("own", "after", "inbox"), count, (size, size))
 
-    def _moves(self, parcel: bytes, classes: np.ndarray, bigrams: np.ndarray) -> Iterator[dict]:
-        """Move each unit of a shard in turn to its best class."""
-        links, bigrams = unpack(parcel, 3), bigrams.copy()
-        slots = np.concatenate([classes, classes + self.n_classes])
-        for units, neighbors, counts in np.hsplit(links, np.flatnonzero(np.diff(links[0])) + 1):
-            unit, old = units[0], classes[units[0]]
-            if unit == BOUNDARY:
+    def _exchanged(self, shard: dict, shared: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
+        """Move each unit of a shard in turn to its best class. Returns the class of each row."""
+        known, (own,), bigrams = self._known(shard, shared), unpack(shard["own"], 1), bigrams.copy()
+        sides = []
+        for rows, places, counts in (_links(shard["after"]), _links(shard["before"])):
+            is_loop = places == own[rows]
+            repeats = np.bincount(rows[is_loop], counts[is_loop], len(own))
+            cuts = np.searchsorted(rows, np.arange(1, len(own)))
+            others = np.where(is_loop, 0.0, counts)
+            sides.append(zip(np.split(places, cuts), np.split(others, cuts)))
+        # On a tie a unit stays, or else all shards would move theirs into the same empty class.
+        rounding = 1e-14 * _x_log_x(bigrams.sum())
+        for place, loops, *links in zip(own, repeats, *sides):
+            if place == BOUNDARY or not len(links[0][0]):
                 continue
-            loops = counts[neighbors == unit].sum()
-            profile = np.bincount(slots[neighbors], counts, 2 * self.n_classes).reshape(2, -1)
-            profile[:, old] -= loops
-            after, before = profile
+            after, before = (np.bincount(known[at], counts, self.n_classes) for at, counts in links)
+            old = known[place]
             bigrams[old] -= after
             bigrams[:, old] -= before
             bigrams[old, old] -= loops
-            new = 1 + gains(bigrams, after, before, loops)[1:].argmax()
+            gained = gains(bigrams, after, before, loops)
+            gained[old] += rounding
+            known[place] = new = 1 + gained[1:].argmax()
             bigrams[new] += after
             bigrams[:, new] += before
             bigrams[new, new] += loops
-            slots[unit], slots[unit + self.n_units] = new, new + self.n_classes
-            if new != old:
-                yield {"unit": unit, "class": new}
+        return known[own]
+
+    def _moved(
+        self, shards: DataFrame, shared: np.ndarray, bigrams: np.ndarray
+    ) -> tuple[np.ndarray, DataFrame]:
+        """The shared classes after the moves in some shards, and the new mail of those shards."""
 
-    def _moved(self, shards: DataFrame, classes: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
         def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for parcel in (parcel.as_py() for batch in batches for parcel in batch["parcel"]):
-                if moves := list(self._moves(parcel, classes, bigrams)):
-                    yield pa.RecordBatch.from_pylist(moves)
-
-        moves, moved = shards.mapInArrow(propose, "unit long, class long").toArrow(), classes.copy()
-        moved[moves["unit"].to_numpy()] = moves["class"].to_numpy()
-        return moved
-
-    def cluster(self, shards: DataFrame, passes: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each unit's class, and how often each class follows each. `shards` is read many times."""
-        classes = 1 + np.arange(self.n_units) % (self.n_classes - 1)
-        classes[BOUNDARY] = BOUNDARY
-        bigrams = self._class_bigrams(shards, classes)
-        for turn in list(range(min(_ROUNDS_PER_PASS, self._n_shards))) * passes:
-            movers = shards.filter(F.col("destination") % _ROUNDS_PER_PASS == turn)
-            moved = self._moved(movers, classes, bigrams)
-            if (moved != classes).any():
-                recounted = self._class_bigrams(shards, moved)
-                if log_likelihood(recounted) > log_likelihood(bigrams):
-                    classes, bigrams = moved, recounted
-        return classes, bigrams
+            for shard in (shard for batch in batches for shard in batch.to_pylist()):
+                yield self._letters(shard, self._exchanged(shard, shared, bigrams))
+
+        mail, moved = settle(shards.mapInArrow(propose, _MAIL), "mail"), shared.copy()
+        for letter in mail.filter(F.col("destination") == _EVERYONE).collect():
+            moved[letter.sender :: self.n_shards] = np.frombuffer(letter.classes, self._class_type)
+        return moved, mail
+
+    def _class_table(self, mail: DataFrame) -> DataFrame:
+        """A shard's letter to itself has all of its units that are not shared."""
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for letter in (letter for batch in batches for letter in batch.to_pylist()):
+                classes = np.frombuffer(letter["classes"], self._class_type).astype(np.int32)
+                units = self.n_shared + np.arange(len(classes)) * self.n_shards + letter["sender"]
+                yield pa.record_batch({"unit": units, "class": classes})
+
+        return mail.filter("sender = destination").mapInArrow(read, "unit long, class int")
+
+    def cluster(self, shards: DataFrame, passes: int) -> tuple[np.ndarray, DataFrame, np.ndarray]:
+        """The classes of the shared units, each other `unit` with its `class`, and how often each
+        class follows each. The table reads from scratch space.
+        """
+        spark, by = shards.sparkSession, ["destination"]
+        n_buckets = max(spark.sparkContext.defaultParallelism, self.n_shards // _BUCKET_SHARDS)
+        n_buckets, folder = min(n_buckets, self.n_shards), scratch_path(spark, "shards")
+        with frugally(spark):
+            append_rows(shards, folder, by, n_buckets)
+        shards = read_rows(spark, folder, shards.schema, by, n_buckets)
+
+        def delivered(mail: list[DataFrame]) -> DataFrame:
+            """The mail goes to the buckets, so the shards are not shuffled again."""
+            letters = reduce(DataFrame.union, mail).filter(F.col("destination") != _EVERYONE)
+            inbox = F.sort_array(F.collect_list(F.struct("sender", "classes")))["classes"]
+            inboxes = letters.repartition(n_buckets, *by).groupBy(*by).agg(inbox.alias("inbox"))
+            return shards.join(inboxes.hint("shuffle_hash"), by, "left")
+
+        turns = list(range(_ROUNDS_PER_PASS))
+        shared, first = self._first_classes(np.arange(self.n_shared)), self._first_mail(shards)
+        mail = [first.filter(F.col("sender") % len(turns) == turn) for turn in turns]
+        bigrams = self._class_bigrams(delivered(mail), shared)
+        for turn in turns * passes:
+            movers = delivered(mail).filter(F.col("destination") % len(turns) == turn)
+            moved, letters = self._moved(movers, shared, bigrams)
+            new_mail = [*mail[:turn], letters, *mail[turn + 1 :]]
+            recounted = self._class_bigrams(delivered(new_mail), moved)
+            if log_likelihood(recounted) > log_likelihood(bigrams):
+                shared, mail, bigrams = moved, new_mail, recounted
+        return shared, self._class_table(reduce(DataFrame.union, mail)), bigrams

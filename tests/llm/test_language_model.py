@@ -7,6 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from docferry.llm import language_model, queries, word_classes
 from docferry.llm.language_model import fit_class_model
@@ -33,7 +34,9 @@ def tokens_of(text):
 def classes_of(model, words):
     words = [word for word in words if word is not END]
     units, _ = model.frequent.value.look_up(pa.array(words, pa.binary()))
-    return dict(zip(words, model.classes[units])) | {END: 0}
+    placed = model.vocabulary.dropna().select(F.col("word").cast("string"), "class")
+    joined, shared = dict(placed.collect()), model.classes[units].tolist()
+    return {word: joined.get(word, other) for word, other in zip(words, shared)} | {END: 0}
 
 
 def unigram_scores(counts, total, text):
@@ -68,12 +71,26 @@ def test_exchange_finds_the_parts_of_speech_of_a_toy_grammar(spark):
     assert sum(map(len, used)) == len(set.union(*used))
 
 
+def test_a_word_is_placed_by_its_own_neighbors_whatever_its_share_or_length(spark):
+    # Made-up words that all end alike. The filler puts each under a millionth of the corpus.
+    nouns, verbs = ([f"{part}ing", f"{part * 20}ing"] for part in ("noun", "verb"))
+    texts = [f"the {noun} is" for noun in nouns] * 10 + [f"we {verb} it" for verb in verbs] * 10
+    texts += ["the cat is " * 20_000, "we see it " * 20_000] * 90
+    model = fit_class_model(frame(spark, numbered(texts)), passes=2)
+    assert len(model.frequent.value.words) == 6
+
+    fitting = [f"the {noun} is" for noun in nouns] + [f"we {verb} it" for verb in verbs]
+    swapped = [f"the {verb} is" for verb in verbs] + [f"we {noun} it" for noun in nouns]
+    scored = by_key(model.score(frame(spark, numbered(fitting + swapped))), "doc_id")
+    assert all(scored[n]["score"] > scored[n + 4]["score"] + 1 for n in range(4))
+
+
 def test_scores_follow_the_formula_on_odd_rows(spark, as_on_a_cluster, monkeypatch):
     monkeypatch.setattr(language_model, "_BROADCAST_SHARE", 0.003)
-    monkeypatch.setattr(word_classes, "_SHARD_UNITS", 2000)
+    monkeypatch.setattr(word_classes, "_SHARD_WORDS", 500)
     training = [*ODD_TEXTS, "ONE one", *(prose(seed, 80) for seed in range(60))]
     docs = with_clashing_columns(frame(spark, numbered(training)), "word")
-    model = fit_class_model(docs, n_classes=6, passes=1, min_share=0.004)
+    model = fit_class_model(docs, n_classes=6, passes=1)
     rows = numbered([*ODD_TEXTS, "unseen WORDS one", prose(99, 30_000)])
     rows += [(3, "one"), (None, "ha")]
     scored = model.score(with_clashing_columns(frame(spark, rows), "row", "score")).collect()
