@@ -20,10 +20,11 @@ from dataclasses import dataclass
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docferry.llm.frames import LABEL, TEXT, annotate, labelled_sample, settle
+from docferry.llm.frames import LABEL, TEXT, annotate, broadcast_if_small, labelled_sample, settle
+from docferry.llm.tokens import Tokens, hash_ngrams, hash_pairs
 from docferry.workspace import scratch_scope
 
 # Common English insults and threats, and harmless phrases that hold one of them.
@@ -53,6 +54,8 @@ _LONGEST_TERM = 40
 _EXTRA_WORDS = 100
 # The G statistic of a term that is significant at 0.001.
 _MIN_EVIDENCE = 10.83
+# Near copies are told by so many min-hashes of their runs of so many words.
+_N_MIN_HASHES, _SHINGLE_WORDS = 15, 3
 
 _LETTER_OF = {other: letter for letter, others in LOOK_ALIKES.items() for other in others}
 # A symbol between letters, or a dollar sign before them. Anywhere else it is punctuation.
@@ -148,25 +151,51 @@ class Lexicon:
 GENERAL_LEXICON = Lexicon(dict.fromkeys(INSULTS, 7.0))
 
 
+def _min_hashes(texts: pa.Array) -> dict:
+    """Each text's least shingle under several hashes. A shorter text is its only shingle."""
+    tokens, seeds = Tokens(texts), np.arange(_N_MIN_HASHES)[:, None]
+    least = []
+    for words in np.split(tokens.hashes, tokens.first[1:])[:-1]:
+        shingles = hash_ngrams(words, min(_SHINGLE_WORDS, len(words)))
+        least.append(hash_pairs(seeds, shingles).min(axis=1, initial=2**64 - 1).view(np.int64))
+    return {"hashes": least}
+
+
+def _weighted(examples: DataFrame) -> DataFrame:
+    """Add a `weight`, by which a crowd of near copies with one label counts about as one example.
+
+    The size of an example's crowd is the median number of examples that share a min-hash with it.
+    """
+    hashed = annotate(examples, _min_hashes, "hashes array<long>")
+    marks = settle(hashed.select("example", LABEL, F.explode("hashes").alias("hash")), "hashes")
+    shared = broadcast_if_small(marks.groupBy(LABEL, "hash").count().filter("count > 1"))
+    crowds = marks.join(shared, [LABEL, "hash"], "left").fillna({"count": 1})
+    weights = crowds.groupBy("example").agg((1 / F.median("count")).alias("weight"))
+    return examples.join(broadcast_if_small(settle(weights, "weights")), "example")
+
+
 def _term_occurrences(examples: DataFrame) -> DataFrame:
     """Each distinct word of each example, and each stem of such a word, as a `term`."""
     word = F.col("word")
     words = F.explode(F.array_distinct(F.split(TEXT, " "))).alias("word")
-    rows = examples.select(F.xxhash64(TEXT).alias("example"), LABEL, words)
+    rows = examples.select("weight", LABEL, words)
     stems = [
         F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit("*")))
         for length in _STEM_LENGTHS
     ]
     terms = F.array(F.when(F.length(word).between(1, _LONGEST_TERM), word), *stems)
-    return rows.select("example", LABEL, F.explode(terms).alias("term")).dropna(subset="term")
+    return rows.select("weight", LABEL, F.explode(terms).alias("term")).dropna(subset="term")
 
 
-def _suggested_terms(examples: DataFrame, per_example: int) -> list[str]:
-    """The terms that two or more toxic examples count among their most telling, the best first.
-
-    Since each example names only a few, many near copies of one text cannot crowd out the rest.
-    """
-    toxic_share = examples.agg(F.avg(LABEL)).first()[0]
+def _suggested_terms(examples: DataFrame) -> list[str]:
+    """Every term that marks the toxic examples significantly, the best first."""
+    # Sums of decimals do not depend on the order of the rows, so neither does that of the terms.
+    weight = F.col("weight").cast("decimal(13, 12)")
+    totals = [
+        F.sum(weight * F.col(LABEL)).cast("double").alias("toxic"),
+        F.sum(weight).cast("double").alias("n"),
+    ]
+    toxic_share = examples.agg(*totals).select(F.col("toxic") / F.col("n")).first()[0]
     if toxic_share in (None, 0, 1):
         return []
 
@@ -174,29 +203,22 @@ def _suggested_terms(examples: DataFrame, per_example: int) -> list[str]:
         return F.when(seen > 0, seen * F.log(seen / (F.col("n") * share))).otherwise(0)
 
     toxic, clean = F.col("toxic"), F.col("n") - F.col("toxic")
-    counts = _term_occurrences(examples).groupBy("term")
-    counts = counts.agg(F.sum(LABEL).alias("toxic"), F.count("*").alias("n"))
+    counts = _term_occurrences(examples).groupBy("term").agg(*totals)
     evidence = 2 * (surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share))
     telling = counts.filter(toxic / toxic_share > 3 * clean / (1 - toxic_share))
-    telling = telling.select("term", evidence.alias("evidence"))
-    telling = settle(telling.filter(F.col("evidence") >= _MIN_EVIDENCE), "terms")
+    telling = telling.select(evidence.alias("evidence"), "term")
+    significant = telling.filter(F.col("evidence") >= _MIN_EVIDENCE).collect()
+    return [row.term for row in sorted(significant, reverse=True)]
 
-    used = _term_occurrences(examples.filter(F.col(LABEL) == 1)).join(telling, "term").distinct()
-    rank = F.row_number().over(Window.partitionBy("example").orderBy(F.desc("evidence"), "term"))
-    named = used.withColumn("rank", rank).filter(F.col("rank") <= per_example)
-    agreed = named.groupBy("evidence", "term").count().filter("count > 1").collect()
-    return [row.term for row in sorted(agreed, reverse=True)]
 
-
-def _fit_weights(
-    labels: np.ndarray, rates: list[list[tuple[str, float]]], start: Lexicon, l1: float, l2: float
-) -> Lexicon:
+def _fit_weights(examples: pa.Table, start: Lexicon, l1: float, l2: float) -> Lexicon:
     """Logistic regression by coordinate descent, with weights that are never negative.
 
     `l2` pulls each weight toward its start, and `l1` leaves out new terms that explain too little.
     """
+    labels, shares = examples[LABEL].to_numpy(), examples["weight"].to_numpy()
     columns = {term: ([], []) for term in start.weights}
-    for row, found in enumerate(rates):
+    for row, found in enumerate(examples["rates"].to_pylist()):
         for term, rate in found:
             columns[term][0].append(row)
             columns[term][1].append(rate)
@@ -209,10 +231,10 @@ def _fit_weights(
         logits[rows] += weights[term] * x
     for _ in range(60):
         for term, (rows, x) in columns.items():
-            chance = _logistic(logits[rows])
-            slope = x @ (chance - labels[rows]) + l2 * (weights[term] - priors[term])
+            chance, weighted = _logistic(logits[rows]), x * shares[rows]
+            slope = weighted @ (chance - labels[rows]) + l2 * (weights[term] - priors[term])
             slope += l1 * (priors[term] == 0)
-            step = min(1, max(-1, -slope / (x**2 @ (chance * (1 - chance)) + l2)))
+            step = min(1, max(-1, -slope / (weighted @ (x * chance * (1 - chance)) + l2)))
             step = step if term is None else max(step, -weights[term])
             weights[term] += step
             logits[rows] += step * x
@@ -225,22 +247,23 @@ def fit_lexicon(
     labels: DataFrame,
     start: Lexicon = GENERAL_LEXICON,
     max_examples: int = 40_000,
-    terms_per_example: int = 20,
     l1: float = 0.2,
     l2: float = 0.02,
 ) -> Lexicon:
     """Extend and reweigh a lexicon from the documents that `labels` (`doc_id`, `label`) marks.
 
     At most `max_examples` labelled ids are used, as `labelled_sample` picks them, and texts that
-    fold alike count once. Without examples the result equals `start`.
+    fold alike count once. Near copies share one example's weight, so that they cannot crowd out the
+    rest. Without examples the result equals `start`.
     """
     with scratch_scope(docs.sparkSession):
         sample = labelled_sample(docs, labels, max_examples).select(TEXT, LABEL)
         folded = annotate(sample, lambda texts: {TEXT: _folded(texts)}, f"{TEXT} string")
-        examples = settle(folded.distinct(), "examples")
+        distinct = folded.distinct().withColumn("example", F.xxhash64(TEXT, LABEL))
+        examples = _weighted(settle(distinct, "examples"))
 
         known = set(map(_pattern, start.weights))
-        new = [t for t in _suggested_terms(examples, terms_per_example) if _pattern(t) not in known]
+        new = [t for t in _suggested_terms(examples) if _pattern(t) not in known]
         extended = Lexicon({**start.weights, **dict.fromkeys(new, 0)}, start.bias, start.exceptions)
         rates_in = extended.matcher()
         matched = annotate(
@@ -248,6 +271,5 @@ def fit_lexicon(
             lambda texts: {"rates": [rates_in(text.decode()) for text in texts.to_pylist()]},
             "rates map<string, double>",
         )
-        table = matched.select(F.xxhash64(TEXT, LABEL).alias("order"), LABEL, "rates").toArrow()
-    table = table.sort_by("order")
-    return _fit_weights(table[LABEL].to_numpy(), table["rates"].to_pylist(), extended, l1, l2)
+        table = matched.select("example", LABEL, "weight", "rates").toArrow()
+    return _fit_weights(table.sort_by("example"), extended, l1, l2)

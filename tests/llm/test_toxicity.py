@@ -69,6 +69,16 @@ def test_new_terms_are_learned_despite_many_near_copies_of_one_toxic_text(spark)
     assert [row.predicted for row in scored] == [1, 1, 0]
 
 
+def test_a_term_is_learned_that_occurs_only_beside_more_telling_ones(spark):
+    common = "blargish crumpets dwindrek fozzwump gnarbuck hoxtrump"
+    toxic = [f"{prose(n, 60)} {common} {'vexnug' * (n < 20)}" for n in range(60)]
+    clean = [f"{prose(n, 60)} {common * (n < 130)}" for n in range(100, 500)]
+    labels = label_frame(spark, numbered([1] * len(toxic) + [0] * len(clean)))
+    lexicon = fit_lexicon(frame(spark, numbered(toxic + clean)), labels)
+    scored = lexicon.score(frame(spark, numbered(["vexnug, you vexnug", prose(900, 60)]))).collect()
+    assert [row.predicted for row in scored] == [1, 0]
+
+
 def test_without_usable_examples_the_general_lexicon_stands(spark):
     docs = with_clashing_columns(frame(spark, numbered(ODD_TEXTS)), "label", "term")
     assert fit_lexicon(docs, label_frame(spark, [(1, None), (None, 1), (99, 1)])) == GENERAL_LEXICON
