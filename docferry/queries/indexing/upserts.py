@@ -14,6 +14,7 @@ from docferry.functions.nested import Field
 from docferry.layout import ACCOUNT, VISIBLE_STATES
 from docferry.operators.bulk import BulkWriter
 from docferry.operators.documents import upsert_envelopes
+from docferry.operators.upsert import collapse
 from docferry.plans.arguments import upsert_arguments
 from docferry.plans.exports import export_records
 from docferry.plans.reindex import reindex_by_upsert
@@ -89,12 +90,15 @@ def upsert_through_connector(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bulk_upsert_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Send one combined upsert per visible account through a client that throttles."""
+    """Send one combined upsert per visible account through a client that throttles.
+
+    Each outcome comes with details of the combined body. A record without an account has none.
+    """
     selection = upsert_arguments({"states": _STATES}).selection
     envelopes = upsert_envelopes(selection.apply(table(spark, data_dir, "accounts")), "record_id")
     writer = BulkWriter(ThrottlingUpsertClient, retry=Retry(retries=3, first_wait=0.001))
     service = ServiceIndex("resumes", writer, scratch_path(spark, "reports"))
-    return service.send_upserts(envelopes).select(
+    outcomes = service.send_upserts(envelopes).select(
         F.col("sequence").alias("last_record_id"),
         F.col("_id").alias("account_id"),
         F.col("copies").alias("n_records"),
@@ -103,6 +107,8 @@ def bulk_upsert_with_retries(spark: SparkSession, data_dir: str) -> DataFrame:
         "status",
         "outcome",
     )
+    bodies = upsert_overview(collapse(envelopes), *_DETAILS).drop("version")
+    return outcomes.join(bodies, "account_id", "left").select(*outcomes.columns, *_DETAILS)
 
 
 def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
