@@ -59,12 +59,12 @@ def _listed(spans: Column) -> Column:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets, with counts and a digest of those that the patterns found."""
+    """Each document's secrets, with counts and a digest of the patterns' whole matches."""
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
 
-    return scan_secrets(documents(spark, data_dir)).select(
+    return scan_secrets(documents(spark, data_dir), whole_matches=True).select(
         ID,
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(_listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),

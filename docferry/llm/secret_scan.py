@@ -190,17 +190,20 @@ def _candidates(texts: pa.Array, significance: float) -> list[list[Candidate]]:
     return found
 
 
-def _secrets(texts: pa.Array, cutoffs: Cutoffs, significance: float) -> list[list[Span]]:
-    found = [[] for _ in range(len(texts))]
+def _secrets(
+    texts: pa.Array, cutoffs: Cutoffs, significance: float, whole_matches: bool = False
+) -> list[list[Span]]:
+    found, known = [[] for _ in range(len(texts))], set()
     for kind, (pattern, least) in PATTERNS.items():
         for row, match in _matches(texts, pattern):
             start, end = match.span(match.re.groups)
             if end - start >= least:
-                found[row].append(Span(kind, start, end))
-    for spans, candidates in zip(found, _candidates(texts, significance)):
-        known = {(span.start, span.end) for span in spans}
+                found[row].append(Span(kind, match.start() if whole_matches else start, end))
+                known.add((row, start, end))
+    for row, (spans, candidates) in enumerate(zip(found, _candidates(texts, significance))):
         for encoding, band, evidence, start, end in candidates:
-            if evidence >= cutoffs.get((encoding, band), math.inf) and (start, end) not in known:
+            is_secret = evidence >= cutoffs.get((encoding, band), math.inf)
+            if is_secret and (row, start, end) not in known:
                 spans.append(Span("random", start, end))
         spans.sort(key=lambda span: span.start)
     return found
@@ -229,13 +232,17 @@ def fit_cutoffs(docs: DataFrame, false_discovery_rate: float, significance: floa
 
 
 def scan_secrets(
-    docs: DataFrame, false_discovery_rate: float = 0.01, significance: float = 0.001
+    docs: DataFrame,
+    false_discovery_rate: float = 0.01,
+    significance: float = 0.001,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each, in code points, ordered by start.
 
     Kinds are those of `PATTERNS`, in that order at one start, and `random` for what only the tests
     find. Spans may overlap. The battery dismisses about `significance` of all truly random strings.
-    The texts are read twice and never shuffled.
+    The span of an assignment is its value, or with `whole_matches` all from its name on. The texts
+    are read twice and never shuffled.
 
     Every row comes back, repeated or not, with its other columns. A null or empty text has no
     secrets, a long one is scanned whole, and an existing `secrets` column is replaced.
@@ -243,7 +250,7 @@ def scan_secrets(
     cutoffs = fit_cutoffs(docs, false_discovery_rate, significance)
     return annotate(
         docs,
-        lambda texts: {"secrets": _secrets(texts, cutoffs, significance)},
+        lambda texts: {"secrets": _secrets(texts, cutoffs, significance, whole_matches)},
         "secrets array<struct<kind: string, start: int, end: int>>",
     )
 

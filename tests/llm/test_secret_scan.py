@@ -31,9 +31,10 @@ CASES = [
 ]
 
 
-def pattern_spans(text):
+def pattern_spans(text, group=2):
     text = text or ""
-    spans = [("assign", *m.span(2)) for m in re.finditer(ASSIGN, text, re.I | re.A)]
+    assignments = re.finditer(ASSIGN, text, re.I | re.A)
+    spans = [("assign", *m.span(group)) for m in assignments if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text)]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text)]
     least = {"assign": 6, "access": 20, "hex": 24}
@@ -56,13 +57,22 @@ def test_the_query_reports_every_pattern_span_and_leaves_prose_alone(spark, data
     assert "Exchange" not in plan_of(result)
     found = by_key(result, "doc_id")
     for doc in read_rows(datasets["sf0.01"], "documents"):
-        spans, row = pattern_spans(doc["text"]), found[doc["doc_id"]]
+        spans, row = pattern_spans(doc["text"], group=0), found[doc["doc_id"]]
         assert row["base_sha256"] == sha256(",".join(f"{k}:{s}:{e}" for k, s, e in spans))
         assert row["n_hex"] == sum(kind == "hex" for kind, _, _ in spans)
         for start, end in re.findall(r"random:(\d+):(\d+)", row["spans"]):
             assert not doc["text"][int(start) : int(end)].isalpha()
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = ["😀 PassWord : 'hunter22'", "token=short", "api_key=" + "ab12" * 6, None]
+    frame(spark, numbered(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(queries.secret_spans(spark, str(tmp_path)).collect())
+    spans = ["assign:2:22", "", "assign:0:32,hex:8:32", ""]
+    assert [row[1:4] for row in rows] == [(1, 0, 0), (0, 0, 0), (1, 0, 1), (0, 0, 0)]
+    assert [(row.spans, row.base_sha256) for row in rows] == [(s, sha256(s)) for s in spans]
+
+
 def test_bare_random_keys_are_found_and_long_words_are_not(spark):
     encodings = ["base16_upper", "base32", "base36", "base62", "base64", "base64_url"]
     keys = [random_key(seed, encodings[seed % 6], 32 + seed % 33) for seed in range(300)]
