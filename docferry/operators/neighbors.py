@@ -6,13 +6,14 @@ the keys are places on several randomly turned and shifted Z-order curves (Zhang
 share a neighbor tend to be neighbors themselves (Dong, Charikar and Li, 2011).
 
 A round costs the same per point at any size. Nothing that grows with the data is collected or
-broadcast, and sorting by range spreads any crowd of equal vectors over many tasks.
+broadcast, and sorting by range spreads any crowd of equal vectors over many tasks. Python works on
+slabs of a fixed size, however many rows Spark hands it at once.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from docferry.workspace import materialize, ship_package
 log = logging.getLogger(__name__)
 
 _KEY_BITS = 192
-# Similarities are computed in slabs of about this many, which fit into a processor cache.
+# Arrays are worked on in slabs of about this many numbers, which fit into a processor cache.
 _SLAB = 1 << 18
 _LISTS = "id bigint, ids array<bigint>, similarities array<double>"
 
@@ -100,6 +101,12 @@ def _ranked(lists: DataFrame, k: int) -> DataFrame:
     )
 
 
+def _slabs(batches: Iterable, numbers_per_row: int) -> Iterator:
+    """Cut Arrow batches or arrays into runs of rows that fill about one slab."""
+    step = max(1, _SLAB // numbers_per_row)
+    return (batch[at : at + step] for batch in batches for at in range(0, len(batch), step))
+
+
 def _take_best(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The columns and values of each row's highest scores, the lowest column first on a tie."""
     rows, columns, values = np.arange(len(scores)), [], []
@@ -115,7 +122,7 @@ def _kth_similarities(points: DataFrame, sample: pa.Table, k: int) -> dict[int,
     sample_ids, seekers = sample["id"].to_numpy(), unit_matrix(sample["vector"])
 
     def exact_search(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks:
+        for block in _slabs(blocks, len(seekers)):
             scores = seekers @ unit_matrix(block["vector"]).T
             scores[sample_ids[:, None] == block["id"].to_numpy()] = -np.inf
             _, best = _take_best(scores, k)
@@ -130,8 +137,7 @@ def _kth_similarities(points: DataFrame, sample: pa.Table, k: int) -> dict[int,
 def _curve_keys(curves: range):
     """A function from a vector to its place on each curve, as bytes that sort in that order."""
 
-    @F.arrow_udf("array<binary>")
-    def keys(vectors: pa.Array) -> pa.Array:
+    def slab_keys(vectors: pa.Array) -> pa.Array:
         units = unit_matrix(vectors)
         n_axes = min(units.shape[1], _KEY_BITS)
         places = []
@@ -149,6 +155,10 @@ def _curve_keys(curves: range):
         offsets = np.arange(len(units) + 1, dtype=np.int32) * len(curves)
         return pa.ListArray.from_arrays(offsets, flat.cast(pa.binary()))
 
+    @F.arrow_udf("array<binary>")
+    def keys(vectors: pa.Array) -> pa.Array:
+        return pa.concat_arrays([slab_keys(slab) for slab in _slabs([vectors], _KEY_BITS)])
+
     return keys
 
 
@@ -194,22 +204,27 @@ def _as_lists(ids: np.ndarray, others: np.ndarray, similarities: np.ndarray) ->
     return pa.record_batch(columns)
 
 
+def _best_distinct(lists: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    lengths = lists["ids"].value_lengths().to_numpy()
+    is_given = np.arange(lengths.max()) < lengths[:, None]
+    ids, scores = np.zeros(is_given.shape, np.int64), np.full(is_given.shape, -np.inf)
+    ids[is_given] = lists["ids"].flatten().to_numpy()
+    scores[is_given] = lists["similarities"].flatten().to_numpy()
+
+    order = np.lexsort((-scores, ids))
+    ids, scores = (np.take_along_axis(values, order, axis=1) for values in (ids, scores))
+    scores[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
+    columns, best = _take_best(scores, width)
+    return _as_lists(lists["id"], np.take_along_axis(ids, columns, axis=1), best)
+
+
 def _merge_lists(found: DataFrame, width: int) -> DataFrame:
     """Each point's `width` best distinct neighbors. It has one list for each block it was in."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = batch["ids"].value_lengths().to_numpy()
-            is_given = np.arange(lengths.max()) < lengths[:, None]
-            ids, scores = np.zeros(is_given.shape, np.int64), np.full(is_given.shape, -np.inf)
-            ids[is_given] = batch["ids"].flatten().to_numpy()
-            scores[is_given] = batch["similarities"].flatten().to_numpy()
-
-            order = np.lexsort((-scores, ids))
-            ids, scores = (np.take_along_axis(values, order, axis=1) for values in (ids, scores))
-            scores[:, 1:][ids[:, 1:] == ids[:, :-1]] = -np.inf
-            columns, best = _take_best(scores, width)
-            yield _as_lists(batch["id"], np.take_along_axis(ids, columns, axis=1), best)
+            longest = int(batch["ids"].value_lengths().to_numpy().max())
+            yield from (_best_distinct(slab, width) for slab in _slabs([batch], longest))
 
     lists = found.groupBy("id").agg(F.collect_list(F.struct("ids", "similarities")).alias("all"))
     joined = [F.flatten(f"all.{name}").alias(name) for name in ("ids", "similarities")]

@@ -1,6 +1,7 @@
 """Vector operators, checked against brute force."""
 
 import json
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,25 @@ def test_further_rounds_make_up_for_small_blocks(spark, as_on_a_cluster):
     assert search.comparisons_per_point > 2 * 60
 
 
+def test_working_memory_does_not_follow_the_size_of_a_batch(spark, settings, monkeypatch, tmp_path):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    points, _ = as_points(spark, np.random.default_rng(1).normal(size=(10_000, 16)))
+    map_in_arrow = type(points).mapInArrow
+
+    def map_and_trace(rows, function, schema):
+        def traced(batches):
+            tracemalloc.start()
+            yield from function(batches)
+            (tmp_path / str(tracemalloc.get_traced_memory()[1])).touch()
+            tracemalloc.stop()
+
+        return map_in_arrow(rows, traced, schema)
+
+    monkeypatch.setattr(type(points), "mapInArrow", map_and_trace)
+    nearest_neighbors(points.coalesce(1), 5)
+    assert max(int(peak.name) for peak in tmp_path.iterdir()) < 20 << 20
+
+
 def test_among_equal_vectors_the_lowest_ids_are_the_neighbors(spark):
     points, units = as_points(spark, np.tile(NOISE[0], (50, 1)))
     found = nearest_neighbors(points, 5).neighbors.filter(F.col("id") == max(units))
