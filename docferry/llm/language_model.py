@@ -13,37 +13,25 @@ counts are exact, and cover every word of the training texts.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
-
-from docferry.llm.frames import (
-    ID,
-    TEXT,
-    blocks,
-    frugally,
-    prepare_workers,
-    settle,
-    sum_arrays,
-    whole_text,
-)
+from pyspark.sql.types import StructType
+
+from docferry.llm.frames import ID, TEXT, frugally, sum_arrays
 from docferry.llm.parcels import PARCELS, pack, unpack
-from docferry.llm.tokens import Tokens, flat_bytes
+from docferry.llm.tokens import flat_bytes
+from docferry.llm.word_blocks import WordBlocks, store_large_rows
 from docferry.llm.word_classes import BOUNDARY, Exchange
 from docferry.workspace import scratch_path, scratch_scope, store
 
 _ENDING_BYTES, _N_ENDINGS = 3, 4093
-# Spark reads a whole row group of large rows at once, so those groups are kept small.
-_SMALL_ROW_GROUPS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 # Words with this share of all tokens, hence a million at most, are broadcast with their counts.
 # The others are looked up by a join. Either kind can be a unit of its own.
 _BROADCAST_SHARE = 1e-6
@@ -70,87 +58,6 @@ class FrequentWords:
         return units.astype(np.int32), np.append(self.counts, 0)[rank]
 
 
-def _tokens(texts: pa.Array) -> Tokens:
-    return Tokens(pc.ascii_lower(texts.cast(pa.binary()).view(pa.string())))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count several blocks together, so that fewer rows reach the shuffle."""
-    tokenized = (_tokens(batch[TEXT][rows]) for batch in batches for rows in blocks(batch[TEXT]))
-    counted = ((tokens.vocabulary, np.bincount(tokens.codes)) for tokens in tokenized)
-    while group := list(islice(counted, 8)):
-        words, counts = zip(*group)
-        distinct = pa.concat_arrays(words).dictionary_encode()
-        totals = np.bincount(distinct.indices.to_numpy(), np.concatenate(counts)).astype(np.int64)
-        yield pa.record_batch({"word": distinct.dictionary, "count": totals})
-
-
-@dataclass(frozen=True)
-class _Block:
-    """Some texts. `units` and `counts` are what `look_up` says of their distinct tokens.
-
-    `codes` has the place there of every token, and `starts` the first token of each text. `found`
-    has what a join has found for the words that are not broadcast, by their `place`.
-    """
-
-    ids: pa.Array
-    codes: np.ndarray
-    starts: np.ndarray
-    units: np.ndarray
-    counts: np.ndarray
-    found: pa.Table
-
-    def by_token(self, values: np.ndarray, column: str) -> np.ndarray:
-        """For every token what was found in `column`, or else the value at its place."""
-        found, values = self.found.select(["place", column]).drop_null(), values.copy()
-        values[found["place"].to_numpy()] = found[column].to_numpy()
-        return values[self.codes]
-
-
-def _map_blocks(
-    docs: DataFrame,
-    frequent: Broadcast[FrequentWords],
-    table: DataFrame,
-    work: Callable[[_Block], dict],
-    schema: StructType | str,
-) -> DataFrame:
-    """The columns that `work` makes of each block, once its words are joined to `table` by `word`.
-
-    A block asks for a word only once, so that no word can be a hot key.
-    """
-    prepare_workers(docs.sparkSession)
-    layout = StructType.fromDDL("block long, place int, word binary, parcels array<binary>")
-    layout.add("ids", ArrayType(docs.select(ID).schema[0].dataType))
-    fields = to_arrow_schema(layout)
-
-    def rows_of(block: int, n_rows: int, **columns) -> pa.RecordBatch:
-        empty = {field.name: pa.nulls(n_rows, field.type) for field in fields}
-        return pa.record_batch(empty | columns | {"block": np.full(n_rows, block)}, schema=fields)
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in blocks(batch[TEXT])):
-            tokens, block = _tokens(part[TEXT]), part["row"][0].as_py()
-            units, counts = frequent.value.look_up(tokens.vocabulary)
-            others = np.flatnonzero(counts == 0).astype(np.int32)
-            yield rows_of(block, len(others), place=others, word=tokens.vocabulary.take(others))
-            codes = np.insert(tokens.codes, tokens.first[1:], len(units))
-            starts = tokens.first[:-1] + np.arange(len(part))
-            arrays = codes, starts, np.append(units, BOUNDARY), np.append(counts, 0)
-            ids = pa.ListArray.from_arrays([0, len(part)], part[ID])
-            yield rows_of(block, 1, parcels=[[pack(array[None]) for array in arrays]], ids=ids)
-
-    def finish(packed: pa.Table, found: pa.Table) -> pa.Table:
-        arrays = (unpack(parcel, 1)[0] for parcel in packed["parcels"][0].as_py())
-        return pa.table(work(_Block(packed["ids"][0].values, *arrays, found)))
-
-    texts = docs.select(ID, whole_text().cast("binary").alias(TEXT))
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
-    rows = settle(numbered.mapInArrow(split, layout), "blocks")
-    packed = rows.filter(F.isnull("place")).select(F.col("block").alias("own"), "parcels", "ids")
-    found = rows.select("block", "place", "word").join(table, "word").drop("word")
-    return packed.groupBy("own").cogroup(found.groupBy("block")).applyInArrow(finish, schema)
-
-
 @dataclass(frozen=True)
 class ClassModel:
     """`vocabulary` is a stored table of every training `word`, its `count` and its `class`.
@@ -183,22 +90,29 @@ class ClassModel:
         classes, log_steps = self.classes, self.log_steps()
         n_ends, n_trained = int(self.class_bigrams[BOUNDARY].sum()), int(self.class_bigrams.sum())
         n_distinct = self.class_words.sum() + (n_ends > 0)
+        frequent, n_classes = self.frequent, len(log_steps)
 
-        def measure(block: _Block) -> dict:
-            sequence = block.by_token(classes[block.units], "class")
-            counts = np.where(sequence == BOUNDARY, n_ends, block.by_token(block.counts, "count"))
+        def count_and_class(words: pa.Array, found: pa.Table) -> np.ndarray:
+            shared = classes[frequent.value.look_up(words)[0]].astype(np.int32)
+            own = pc.coalesce(found["class"], shared).to_numpy()
+            return found["count"].fill_null(0).to_numpy() * n_classes + own
+
+        def measure(tokens: np.ndarray, starts: np.ndarray, ids: pa.Array) -> dict:
+            counts, sequence = np.divmod(tokens, n_classes)
+            counts[sequence == BOUNDARY] = n_ends
             steps = log_steps[np.roll(sequence, 1), sequence]
             return {
-                "n_tokens": np.diff(block.starts, append=len(sequence)),
-                "n_known": np.add.reduceat(counts > 0, block.starts, dtype=np.int64),
-                "log_counts": np.add.reduceat(np.log10(counts + 1), block.starts),
-                "log_steps": np.add.reduceat(steps, block.starts),
-                ID: block.ids,
+                "n_tokens": np.diff(starts, append=len(sequence)),
+                "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+                "log_counts": np.add.reduceat(np.log10(counts + 1), starts),
+                "log_steps": np.add.reduceat(steps, starts),
+                ID: ids,
             }
 
         sums = "n_tokens long, n_known long, log_counts double, log_steps double"
         schema = StructType.fromDDL(sums).add(ID, docs.select(ID).schema[0].dataType)
-        rows = _map_blocks(docs, self.frequent, self.vocabulary, measure, schema)
+        tokenized = WordBlocks.of(docs, int(n_distinct))
+        rows = tokenized.map(self.vocabulary, count_and_class, measure, schema)
 
         n_tokens, log_counts = F.col("n_tokens"), F.col("log_counts")
         score = log_counts + F.col("log_steps")
@@ -221,36 +135,30 @@ def _frequent_words(words: DataFrame, min_count: int) -> FrequentWords:
     return FrequentWords(table["word"].combine_chunks(), counts, int(n_own))
 
 
-def _keep_only(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
-    """Store the large rows that a step gives, and free all other space that it has used."""
-    path = scratch_path(spark, step.__name__)
-    with scratch_scope(spark), frugally(spark):
-        rows = step()
-        rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def _sequences(
+    tokenized: WordBlocks, frequent: Broadcast[FrequentWords], joined: DataFrame
+) -> DataFrame:
+    """Each block as a `parcel` of units. `joined` has the `unit` of words not broadcast."""
 
+    def unit_of(words: pa.Array, found: pa.Table) -> np.ndarray:
+        shared = frequent.value.look_up(words)[0].astype(np.int64)
+        return pc.coalesce(found["unit"], shared).to_numpy()
 
-def _bigram_shards(
-    texts: DataFrame, frequent: Broadcast[FrequentWords], joined: DataFrame, exchange: Exchange
-) -> DataFrame:
-    """Count the bigrams of units. `joined` has the `unit` of words that are not broadcast."""
+    def as_parcel(units: np.ndarray, starts: np.ndarray, ids: pa.Array) -> dict:
+        return {"parcel": [pack(units[None])]}
 
-    def as_units(block: _Block) -> dict:
-        return {"parcel": [pack(block.by_token(block.units, "unit")[None])]}
+    return tokenized.map(joined, unit_of, as_parcel, "parcel binary")
 
-    def sequences() -> DataFrame:
-        docs = texts.withColumn(ID, F.lit(0))
-        return _map_blocks(docs, frequent, joined, as_units, "parcel binary")
+
+def _bigram_shards(sequences: DataFrame, exchange: Exchange) -> DataFrame:
+    """Count the bigrams of units."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for parcel in (parcel.as_py() for batch in batches for parcel in batch["parcel"]):
             (units,) = unpack(parcel, 1)
             yield exchange.count(np.roll(units, 1), units)
 
-    def bigrams() -> DataFrame:
-        return exchange.merge(_keep_only(texts.sparkSession, sequences).mapInArrow(count, PARCELS))
-
-    return _keep_only(texts.sparkSession, bigrams)
+    return exchange.merge(sequences.mapInArrow(count, PARCELS))
 
 
 def fit_class_model(
@@ -264,22 +172,26 @@ def fit_class_model(
     if n_classes < 2:
         raise ValueError("at least 2 classes are needed")
     spark = docs.sparkSession
-    prepare_workers(spark)
-    texts = docs.select(whole_text().cast("binary").alias(TEXT))
     path = scratch_path(spark, "vocabulary")
     with scratch_scope(spark):
-        counted = texts.mapInArrow(_count_words, "word binary, count long")
-        words = settle(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
-        n_words = words.agg(F.sum("count")).first()[0] or 0
-        is_short = F.length("word") <= _BROADCAST_WORD_BYTES
-        is_hot = is_short & (F.col("count") >= _BROADCAST_SHARE * n_words)
-        frequent = spark.sparkContext.broadcast(_frequent_words(words.filter(is_hot), min_count))
-        exchange = Exchange.sized_for(n_words, 1 + frequent.value.n_own + _N_ENDINGS, n_classes)
-
-        unit = exchange.number("word", F.desc("count")).alias("unit")
-        joined = words.filter(~is_hot & (F.col("count") >= min_count)).select("word", unit)
-        joined = settle(joined, "units")
-        shards = _bigram_shards(texts, frequent, joined, exchange)
+        kept = {name: scratch_path(spark, name) for name in ("words", "units", "sequences")}
+        # The tokenized texts are freed before the bigrams, which take the most space, are counted.
+        with scratch_scope(spark), frugally(spark):
+            tokenized = WordBlocks.of(docs.select(TEXT, F.lit(0).alias(ID)))
+            words = store(tokenized.counts(), kept["words"])
+            n_words = words.agg(F.sum("count")).first()[0] or 0
+            is_short = F.length("word") <= _BROADCAST_WORD_BYTES
+            is_hot = is_short & (F.col("count") >= _BROADCAST_SHARE * n_words)
+            hot = _frequent_words(words.filter(is_hot), min_count)
+            frequent = spark.sparkContext.broadcast(hot)
+            exchange = Exchange.sized_for(n_words, 1 + hot.n_own + _N_ENDINGS, n_classes)
+
+            unit = exchange.number("word", F.desc("count")).alias("unit")
+            joined = words.filter(~is_hot & (F.col("count") >= min_count)).select("word", unit)
+            joined = store(joined, kept["units"])
+            sequences = store_large_rows(_sequences(tokenized, frequent, joined), kept["sequences"])
+        shards = _bigram_shards(sequences, exchange)
+        shards = store_large_rows(shards, scratch_path(spark, "bigrams"))
         classes, unit_classes, class_bigrams = exchange.cluster(shards, passes)
         placed = joined.join(unit_classes, "unit").drop("unit")
         with frugally(spark):

@@ -16,12 +16,15 @@ PARCELS = "destination int, parcel binary"
 def pack(columns: np.ndarray) -> bytes:
     """Compress equally long integer columns, with bytes of equal significance side by side."""
     digits = np.ascontiguousarray(columns, np.int64)[..., None].view(np.uint8)
-    return zstandard.compress(digits.transpose(0, 2, 1).tobytes(), 1)
+    return zstandard.compress(digits.transpose(0, 2, 1).copy().tobytes(), 1)
 
 
 def unpack(parcel: bytes, n_columns: int) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(n_columns, 8, -1)
-    return planes.transpose(0, 2, 1).copy().view(np.int64)[..., 0]
+    digits = np.zeros((n_columns, planes.shape[2], 8), np.uint8)
+    for column, place in zip(*planes.max(axis=2, initial=0).nonzero()):
+        digits[column, :, place] = planes[column, place]
+    return digits.view(np.int64)[..., 0]
 
 
 def split_by(destinations: np.ndarray, columns: np.ndarray) -> dict[int, np.ndarray]:

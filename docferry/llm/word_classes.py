@@ -34,6 +34,8 @@ BOUNDARY = 0
 _SHARD_WORDS, _MAX_SHARDS = 1_000_000, 65_535
 _BUCKET_SHARDS = 6
 _ROUNDS_PER_PASS = 3
+# Units are weighed in runs of at most so many. For fewer than the shortest, bounds do not pay.
+_SHORTEST_RUN, _LONGEST_RUN = 12, 128
 
 _SHARDS = "destination int, own binary, readers binary, after binary, before binary"
 _MAIL = "sender int, destination int, classes binary"
@@ -66,6 +68,99 @@ def gains(bigrams: np.ndarray, after: np.ndarray, before: np.ndarray, loops: flo
     return apart + np.dot([1.0, -1.0, -1.0, 1.0, -2.0, 2.0], _x_log_x(np.array(terms)))
 
 
+def _spread(members: np.ndarray, links: np.ndarray, loops: np.ndarray) -> np.ndarray:
+    """The class bigrams of some units, of which `members` has the weight in each class."""
+    sums, size = members.T @ links, members.shape[1]
+    return sums[:, :size] + sums[:, size:].T + np.diag(loops @ members)
+
+
+def _contenders(
+    bigrams: np.ndarray, links: np.ndarray, loops: np.ndarray, members: np.ndarray, slack: float
+) -> np.ndarray:
+    """The classes that can have each unit's highest `gains`, as the units of a run move in turn.
+
+    If a count m grows by a, then m log m grows by at least a times its first step, and by at most
+    a (a - 1) / (2 m + 1) more. No count falls below what is left without the run, or rises above
+    what it is with every unit in all of its contenders. These are widened until the bounds rule
+    out every other class.
+    """
+
+    def slope(counts: np.ndarray) -> np.ndarray:
+        return np.log(counts + 1) + counts * np.log1p(1 / np.maximum(counts, 1))
+
+    def weighed(rates: np.ndarray) -> np.ndarray:
+        return links @ np.concatenate([rates.T, rates]) + loops[:, None] * rates.diagonal()
+
+    after, before = links[:, : len(bigrams)], links[:, len(bigrams) :]
+    totals, sizes = (after.sum(axis=1) + loops)[:, None], bigrams.sum(axis=1)
+    inner, bend = after + before + loops[:, None], 1 / (2 * bigrams + 1)
+    floor = weighed(slope(bigrams - _spread(members, links, loops))) - totals**2 / (sizes + 0.5)
+    ceiling = (links * (links - 1)) @ np.concatenate([bend.T, bend])
+    ceiling += inner * (inner - 1) * bend.diagonal()
+    ceiling += slack - 2 * totals * slope(sizes - totals.T @ members)
+    floor[:, BOUNDARY] = ceiling[:, BOUNDARY] = -np.inf
+
+    least = floor - 2 * totals * slope(sizes)
+    found = least == least.max(axis=1, keepdims=True)
+    while True:
+        arrivals = found * (1 - members)
+        least = floor - 2 * totals * slope(sizes + totals.T @ arrivals)
+        most = ceiling + weighed(slope(bigrams + _spread(arrivals, links, loops)))
+        wider = found | (most >= least.max(axis=1, keepdims=True))
+        if np.array_equal(wider, found):
+            return found
+        found = wider
+
+
+def _move(bigrams: np.ndarray, links: np.ndarray, loops: float, old: int, rounding: float) -> int:
+    """Move a unit to its best class in `bigrams`, and return that class."""
+    after, before = links.reshape(2, -1)
+    bigrams[old] -= after
+    bigrams[:, old] -= before
+    bigrams[old, old] -= loops
+    gained = gains(bigrams, after, before, loops)
+    gained[old] += rounding
+    new = 1 + gained[1:].argmax()
+    bigrams[new] += after
+    bigrams[:, new] += before
+    bigrams[new, new] += loops
+    return new
+
+
+def _move_run(
+    bigrams: np.ndarray, links: np.ndarray, loops: np.ndarray, old: np.ndarray, rounding: float
+) -> np.ndarray:
+    """The same as `_move` for each unit in turn, of which no two may be neighbors.
+
+    A row of `links` counts the classes after a unit and then those before it. Units with a single
+    contender need no exact gains, and move together.
+    """
+    if len(old) < _SHORTEST_RUN:
+        return np.array([_move(bigrams, *unit, rounding) for unit in zip(links, loops, old)])
+    member_of = np.eye(len(bigrams))
+    contenders = _contenders(bigrams, links, loops, member_of[old], 1000 * rounding)
+    new, start = contenders.argmax(axis=1), 0
+    for end in [*np.flatnonzero(contenders.sum(axis=1) > 1), len(old)]:
+        if len(sure := start + np.flatnonzero(new[start:end] != old[start:end])):
+            moves = member_of[new[sure]] - member_of[old[sure]]
+            bigrams += _spread(moves, links[sure], loops[sure])
+        if end < len(old):
+            new[end] = _move(bigrams, links[end], loops[end], old[end], rounding)
+        start = end + 1
+    return new
+
+
+def _runs(latest: np.ndarray) -> Iterator[slice]:
+    """Cut units into runs without neighbors, given the last neighbor that comes before each."""
+    start = 0
+    for unit, neighbor in enumerate(latest.tolist()):
+        if neighbor >= start or unit - start == _LONGEST_RUN:
+            yield slice(start, unit)
+            start = unit
+    if start < len(latest):
+        yield slice(start, len(latest))
+
+
 def _paired(high: np.ndarray | int, low: np.ndarray) -> np.ndarray:
     return np.asarray(high, np.int64) << 32 | low
 
@@ -216,29 +311,28 @@ class Exchange:
     def _exchanged(self, shard: dict, shared: np.ndarray, bigrams: np.ndarray) -> np.ndarray:
         """Move each unit of a shard in turn to its best class. Returns the class of each row."""
         known, (own,), bigrams = self._known(shard, shared), unpack(shard["own"], 1), bigrams.copy()
-        sides = []
-        for rows, places, counts in (_links(shard["after"]), _links(shard["before"])):
-            is_loop = places == own[rows]
-            repeats = np.bincount(rows[is_loop], counts[is_loop], len(own))
-            cuts = np.searchsorted(rows, np.arange(1, len(own)))
-            others = np.where(is_loop, 0.0, counts)
-            sides.append(zip(np.split(places, cuts), np.split(others, cuts)))
+        after, before, size = _links(shard["after"]), _links(shard["before"]), self.n_classes
+        is_mover = (np.bincount(after[0], minlength=len(own)) > 0) & (own != BOUNDARY)
+        movers, turn_of = own[is_mover], np.full(len(known), len(own), np.int32)
+        turn_of[movers] = np.arange(len(movers))
+        sides, latest, loops = [], np.full(len(movers), -1, np.int32), np.zeros(len(movers))
+        for rows, places, counts in (after, before):
+            turns, others = turn_of[own][rows], turn_of[places]
+            near = np.flatnonzero((others <= turns) & (turns < len(movers)))
+            earlier, same = near[others[near] < turns[near]], near[others[near] == turns[near]]
+            np.maximum.at(latest, turns[earlier], others[earlier])
+            loops[turns[same]], counts[same] = counts[same], 0
+            cuts = np.searchsorted(rows, np.append(np.flatnonzero(is_mover), len(own)))
+            sides.append((turns, places, counts, cuts))
         # On a tie a unit stays, or else all shards would move theirs into the same empty class.
         rounding = 1e-14 * _x_log_x(bigrams.sum())
-        for place, loops, *links in zip(own, repeats, *sides):
-            if place == BOUNDARY or not len(links[0][0]):
-                continue
-            after, before = (np.bincount(known[at], counts, self.n_classes) for at, counts in links)
-            old = known[place]
-            bigrams[old] -= after
-            bigrams[:, old] -= before
-            bigrams[old, old] -= loops
-            gained = gains(bigrams, after, before, loops)
-            gained[old] += rounding
-            known[place] = new = 1 + gained[1:].argmax()
-            bigrams[new] += after
-            bigrams[:, new] += before
-            bigrams[new, new] += loops
+        for run in _runs(latest):
+            units, links = movers[run], []
+            for turns, places, counts, cuts in sides:
+                at = slice(cuts[run.start], cuts[run.stop])
+                cells = (turns[at] - run.start) * size + known[places[at]]
+                links.append(np.bincount(cells, counts[at], len(units) * size).reshape(-1, size))
+            known[units] = _move_run(bigrams, np.hstack(links), loops[run], known[units], rounding)
         return known[own]
 
     def _moved(

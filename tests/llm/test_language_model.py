@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from docferry.llm import language_model, queries, word_classes
 from docferry.llm.language_model import fit_class_model
-from docferry.llm.word_classes import gains, log_likelihood
+from docferry.llm.parcels import unpack
+from docferry.llm.word_classes import Exchange, gains, log_likelihood
 from tests.helpers import by_key
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -62,6 +63,36 @@ def test_gains_equal_the_change_in_likelihood():
     assert found - found[0] == pytest.approx(exact - exact[0])
 
 
+@pytest.mark.parametrize("n_classes", [2, 5, 64])
+def test_units_move_as_they_would_one_by_one_but_few_need_exact_gains(monkeypatch, n_classes):
+    chance, n_units = np.random.default_rng(n_classes), 1500
+    tokens = np.append(chance.integers(200, size=2_000_000), np.arange(210, n_units).repeat(5))
+    right = chance.permutation(tokens).repeat(1 + (chance.random(len(tokens)) < 0.02))
+    left, exchange = np.roll(right, 1), Exchange(n_units, 1, n_classes)
+    counted = word_classes._added_up([unpack(exchange.count(left, right)["parcel"][0].as_py(), 2)])
+    shard = exchange._lay_out(0, *counted).to_pylist()[0] | {"inbox": None}
+    pairs = np.bincount(left * n_units + right, minlength=n_units**2).reshape(n_units, n_units)
+    classes = exchange._first_classes(np.arange(n_units))
+    bigrams = np.eye(n_classes)[classes].T @ pairs @ np.eye(n_classes)[classes]
+    calls = []
+    monkeypatch.setattr(word_classes, "gains", lambda *unit: calls.append(1) or gains(*unit))
+    found = exchange._exchanged(shard, classes, bigrams)
+
+    def add(unit, sign):
+        bigrams[classes[unit]] += sign * after
+        bigrams[:, classes[unit]] += sign * before
+        bigrams[classes[unit], classes[unit]] += sign * pairs[unit, unit]
+
+    others = pairs - np.diag(pairs.diagonal())
+    for unit in np.unique(right)[1:]:
+        after, before = (np.bincount(classes, side[unit], n_classes) for side in (others, others.T))
+        add(unit, -1)
+        classes[unit] = 1 + gains(bigrams, after, before, pairs[unit, unit])[1:].argmax()
+        add(unit, 1)
+    assert found.tolist() == classes.tolist()
+    assert len(calls) < n_units / 2
+
+
 def test_exchange_finds_the_parts_of_speech_of_a_toy_grammar(spark):
     chance = random.Random(1)
     parts = [[f"{part}{n}" for n in range(20)] for part in ("the", "noun", "verb")]
