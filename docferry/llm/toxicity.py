@@ -167,7 +167,10 @@ def _weighted(examples: DataFrame) -> DataFrame:
     The size of an example's crowd is the median number of examples that share a min-hash with it.
     """
     hashed = annotate(examples, _min_hashes, "hashes array<long>")
-    marks = settle(hashed.select("example", LABEL, F.explode("hashes").alias("hash")), "hashes")
+    # No list is empty. To skip such lists, a plain explode would hash every text twice, in a second
+    # Python worker per task that then stays alive and holds memory in all later jobs.
+    marks = hashed.select("example", LABEL, F.explode_outer("hashes").alias("hash"))
+    marks = settle(marks, "hashes")
     shared = broadcast_if_small(marks.groupBy(LABEL, "hash").count().filter("count > 1"))
     crowds = marks.join(shared, [LABEL, "hash"], "left").fillna({"count": 1})
     weights = crowds.groupBy("example").agg((1 / F.median("count")).alias("weight"))

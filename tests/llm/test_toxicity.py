@@ -1,9 +1,13 @@
 """The insults in this file are made up for the test."""
 
+import re
+
 import pytest
 
-from docferry.llm import queries
+from docferry.llm import queries, toxicity
+from docferry.llm.frames import settle
 from docferry.llm.toxicity import GENERAL_LEXICON, Lexicon, fit_lexicon, fold
+from tests.helpers import plan_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     frame,
@@ -91,3 +95,16 @@ def test_held_out_documents_are_classified_right(spark, datasets):
     scored = queries.toxicity_scores(spark, datasets["sf0.1"])
     clean, toxic = held_out_rates(scored, read_rows(datasets["sf0.1"], "labels"), "toxic")
     assert clean >= 0.99 and toxic >= 0.9
+
+
+def test_fitting_needs_only_one_python_worker_per_task(spark, monkeypatch):
+    workers = []
+
+    def count_and_settle(rows, name):
+        workers.append(len(re.findall(r"\(\d+\) ArrowEvalPython", plan_of(rows))))
+        return settle(rows, name)
+
+    monkeypatch.setattr(toxicity, "settle", count_and_settle)
+    docs = frame(spark, numbered([prose(1, 20), "you stupid idiot"]))
+    fit_lexicon(docs, label_frame(spark, [(0, 0), (1, 1)]))
+    assert max(workers) == 1
