@@ -1,5 +1,6 @@
 """Vector operators, checked against brute force."""
 
+import importlib
 import json
 import tracemalloc
 
@@ -111,6 +112,9 @@ def test_working_memory_does_not_follow_the_size_of_a_batch(spark, settings, mon
 
     def map_and_trace(rows, function, schema):
         def traced(batches):
+            # Neither the input as Spark sends it nor Arrow's import of pandas is working memory.
+            batches = iter(list(batches))
+            importlib.import_module("pandas")
             tracemalloc.start()
             yield from function(batches)
             (tmp_path / str(tracemalloc.get_traced_memory()[1])).touch()
